@@ -1,0 +1,122 @@
+"""Several processing runs on one backlog, each event handled by exactly one of them.
+
+A worker claims the oldest unclaimed id range with a commit, so two claims never overlap,
+and gives the claim up in the commit that stores its results. Claims are made in id order
+and their stage rows rank in that order, so the highest raw id wins whoever finishes
+first. A claim whose lease has run out is taken over, and its first owner can then no
+longer commit. Workers may be threads or separate Spark applications.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+import time
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyrail.entities import RECORD
+from tallyrail.functions.times import FIXED_RUN_TIME, run_time
+from tallyrail.operators.landing import near_positions
+from tallyrail.operators.staging import assess, winners
+from tallyrail.plans.process import BACKLOG_TURN, CLAIM_PREFIX, ProcessResult, oldest_span, open_claims, plan_batch
+from tallyrail.session import cached, side_by_side
+from tallyrail.sources.catalog import OUTCOMES, RAW, STAGE_TABLES
+from tallyrail.sources.layers import BACKLOG_FLOOR, Installation, Layers
+from tallyrail.sources.warehouse import ConcurrentChange
+
+log = logging.getLogger(__name__)
+
+LEASE = timedelta(hours=1)
+
+
+class Claim(NamedTuple):
+    """A claim's progress entry, and the layers as of the commit that granted it."""
+
+    name: str
+    layers: Layers
+
+
+def claim_batch(site: Installation, batch_size: int, lease: timedelta = LEASE) -> Claim | None:
+    """Claim an expired range or else the oldest free one; None if there is neither."""
+    while True:
+        layers = site.layers()
+        progress = _expired_range(layers) or _free_range(layers, batch_size)
+        if not progress:
+            return None
+        name = next(name for name in progress if name.startswith(CLAIM_PREFIX))
+        progress[name] = {**progress[name], "expires": time.time() + lease.total_seconds()}
+        try:
+            version = site.commit(layers, progress={**progress, BACKLOG_TURN: layers.snapshot.version})
+        except ConcurrentChange:
+            continue
+        return Claim(name, site.layers(version))
+
+
+def finish_claim(site: Installation, claim: Claim, holders: DataFrame, now: datetime) -> ProcessResult:
+    """Handle the events of a claim, checking their positions against the stage rows ``holders``."""
+    held = claim.layers.progress[claim.name]
+    events = claim.layers.backlog().where(F.col("id").between(held["first_id"], held["last_id"]))
+    ranked = replace(claim.layers, snapshot=replace(claim.layers.snapshot, version=held["rank"]))
+    with cached(assess(events, near_positions(holders, events))) as assessed:
+        batch = plan_batch(assessed, winners(assessed), now)
+        site.commit(ranked, batch.writes, {claim.name: None}, shared=True)
+    return batch.result
+
+
+def work(
+    site: Installation, batch_size: int, start: Layers | None = None, now: datetime | None = None
+) -> list[ProcessResult]:
+    """Be one worker until nothing is left to claim.
+
+    Positions are checked against the stage tables of ``start``, by default as they are
+    now, so that outcomes do not depend on how the workers interleave.
+    """
+    holders = (start or site.layers()).stage_records()
+    results = []
+    while claim := claim_batch(site, batch_size):
+        try:
+            results.append(finish_claim(site, claim, holders, run_time(now)))
+        except ConcurrentChange:
+            log.warning("Another worker has taken over %s", claim.name)
+    return results
+
+
+def process_with_concurrent_workers(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    workers: int = 3,
+    batch_size: int | None = None,
+    now: datetime = FIXED_RUN_TIME,
+) -> DataFrame:
+    """Drain the backlog with several workers at once and return each event's outcome.
+
+    Without a ``batch_size``, the backlog is shared out evenly.
+    """
+    site = Installation.open(spark, data_dir, work_dir, [RAW, *STAGE_TABLES])
+    start = site.layers()
+    batch_size = batch_size or max(1, math.ceil(start.backlog().count() / workers))
+    side_by_side(spark, [partial(work, site, batch_size, start, now)] * workers)
+    return site.read(OUTCOMES).select("id", *RECORD, "processing_status", "error_message")
+
+
+def _expired_range(layers: Layers) -> dict:
+    expired = ({name: held} for name, held in open_claims(layers).items() if held["expires"] < time.time())
+    return next(expired, {})
+
+
+def _free_range(layers: Layers, batch_size: int) -> dict:
+    taken = [held["last_id"] for held in open_claims(layers).values()]
+    free = layers.backlog().where(F.col("id") > max(taken)) if taken else layers.backlog()
+    span = oldest_span(free, batch_size)
+    if span is None:
+        return {}
+    first_id, last_id = span
+    progress = {f"{CLAIM_PREFIX}{first_id}": {"first_id": first_id, "last_id": last_id, "rank": layers.snapshot.version}}
+    return progress if taken else {**progress, BACKLOG_FLOOR: first_id - 1}
