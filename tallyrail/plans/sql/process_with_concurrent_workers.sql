@@ -1,0 +1,2 @@
+SELECT id, entity, if(applies, 'PROCESSED', 'ERROR') AS processing_status, 1::BIGINT AS times_handled
+FROM ${assessed_backlog}

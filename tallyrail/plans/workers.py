@@ -20,7 +20,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import RECORD
 from tallyrail.functions.times import FIXED_RUN_TIME, run_time
 from tallyrail.operators.landing import near_positions
 from tallyrail.operators.staging import assess, winners
@@ -95,7 +94,7 @@ def process_with_concurrent_workers(
     batch_size: int | None = None,
     now: datetime = FIXED_RUN_TIME,
 ) -> DataFrame:
-    """Drain the backlog with several workers at once and return each event's outcome.
+    """Drain the backlog with several workers at once; returns each outcome and how often it was stored.
 
     Without a ``batch_size``, the backlog is shared out evenly.
     """
@@ -103,7 +102,8 @@ def process_with_concurrent_workers(
     start = site.layers()
     batch_size = batch_size or max(1, math.ceil(start.backlog().count() / workers))
     side_by_side(spark, [partial(work, site, batch_size, start, now)] * workers)
-    return site.read(OUTCOMES).select("id", *RECORD, "processing_status", "error_message")
+    every_outcome = site.read(replace(OUTCOMES, key=()))
+    return every_outcome.groupBy("id", "entity", "processing_status").agg(F.count("*").alias("times_handled"))
 
 
 def _expired_range(layers: Layers) -> dict:
