@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.entities import BUSINESS_COLUMNS, LOG_ORDER, PARTITION, POSITION, RECORD
 from tallyrail.operators.decoding import COMPLETE_POSITION, well_formed_messages, with_header
-from tallyrail.operators.ordered import running_max, with_running
+from tallyrail.operators.ordered import Running, with_running
 from tallyrail.operators.records import union_all
 from tallyrail.session import materialize
 from tallyrail.sources.layers import Layers, read_layers
@@ -100,13 +100,13 @@ def raw_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Every position is labelled with the landed offset before it, which names its gap, so
     no range join is needed.
     """
-    landed_offset = F.when(F.col("landed"), F.col("kafka_offset"))
+    landed_offset = "IF(landed, kafka_offset, NULL)"
     positions = materialize(_positions(read_layers(spark, data_dir)))
-    labelled = with_running(positions, PARTITION, ["kafka_offset"], {"landed_before": running_max(landed_offset)})
+    labelled = with_running(positions, PARTITION, ["kafka_offset"], {"landed_before": Running("max", landed_offset)})
     gaps = (
         labelled.where("landed_before IS NOT NULL AND (NOT landed OR kafka_offset - 1 > landed_before)")
         .groupBy(*PARTITION, (F.col("landed_before") + 1).alias("gap_start"))
-        .agg((F.max(landed_offset) - 1).alias("gap_end"), F.count_if(~F.col("landed")).alias("recoverable"))
+        .agg(F.expr(f"max({landed_offset}) - 1 AS gap_end"), F.expr("count_if(NOT landed) AS recoverable"))
     )
     return gaps.where("gap_end IS NOT NULL").selectExpr(
         *PARTITION, "gap_start", "gap_end", "gap_end - gap_start + 1 AS missing_offsets", "recoverable"

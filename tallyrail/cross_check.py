@@ -18,9 +18,13 @@ from tallyrail.sources.catalog import INPUT_TABLES
 _SHARED = Path(__file__).parent / "operators" / "sql"
 
 
+def has_sql(job: Callable) -> bool:
+    return _file_of(job).exists()
+
+
 def sql_for(job: Callable) -> str:
     """The SQL that gives the rows of the job with its default parameters."""
-    return _expand(Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql")
+    return _expand(_file_of(job))
 
 
 def connect(data_dir: str):
@@ -36,6 +40,10 @@ def connect(data_dir: str):
     return connection
 
 
+def _file_of(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+
+
 def _expand(path: Path) -> str:
     template = Template(path.read_text(encoding="utf-8"))
     return template.safe_substitute({name: f"(\n{_expand(_SHARED / f'{name}.sql')})" for name in template.get_identifiers()})

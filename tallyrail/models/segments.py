@@ -31,7 +31,8 @@ def segment_accounts(spark: SparkSession, data_dir: str, work_dir: str | None =
         return accounts.withColumn("segment", F.lit(0))
 
     points = with_features(accounts, [f"({s['coordinate']} - {s['mean']!r}D) * {s['factor']!r}D" for s in scaling])
-    model = KMeans(k=segments, seed=0, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    # Unlike the block solver, the row solver bears fewer distinct points than segments.
+    model = KMeans(k=segments, seed=0, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(points)
     by_coordinate = zip(*(center.tolist() for center in model.clusterCenters()))
     rows = ({**scale, "segment_means": means} for scale, means in zip(scaling, by_coordinate))
     site.replace(SEGMENT_MODEL, small_frame(spark, rows, SEGMENT_MODEL.schema))

@@ -3,30 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyrail.entities import BUSINESS_COLUMNS, RECORD
-from tallyrail.operators.ordered import running_count, running_max, running_min, with_running
+from tallyrail.operators.ordered import ROWS_AFTER, ROWS_BEFORE, Running, with_running
 from tallyrail.session import materialize
 
 
 def versions(events: DataFrame) -> DataFrame:
     """One row for each run of a record's well-formed events that have equal business values."""
-    values = F.struct(*BUSINESS_COLUMNS)
+    state = f"struct({', '.join(BUSINESS_COLUMNS)})"
     placed = with_running(
         materialize(events.select("id", "received_at", "entity", *BUSINESS_COLUMNS)),
         RECORD,
         ["id"],
-        before={"previous": running_max(F.struct("id", values.alias("state")))},
-        after={"events_after": running_count()},
+        {"previous": Running("max", f"struct(id, {state} AS state)"), "events_after": ROWS_AFTER},
     )
-    starts = materialize(placed.where(~values.eqNullSafe(F.col("previous.state"))).drop("previous"))
+    starts = materialize(placed.where(f"NOT {state} <=> previous.state").drop("previous"))
     linked = with_running(
         starts,
         RECORD,
         ["id"],
-        before={"versions_before": running_count()},
-        after={"next": running_min(F.struct("id", "events_after"))},
+        {"versions_before": ROWS_BEFORE, "next": Running("min", "struct(id, events_after)", after=True)},
     )
     return linked.selectExpr(
         "entity",
@@ -45,8 +42,7 @@ def late_events(events: DataFrame) -> DataFrame:
         materialize(events.select("id", *RECORD, "event_timestamp")),
         RECORD,
         ["id"],
-        before={"newest_before": running_max(F.col("event_timestamp"))},
-        after={"events_after": running_count()},
+        {"newest_before": Running("max", "event_timestamp"), "events_after": ROWS_AFTER},
     )
     return placed.where("event_timestamp < newest_before").selectExpr(
         "id", *RECORD, "event_timestamp", "newest_before", "events_after = 0 AS is_last"

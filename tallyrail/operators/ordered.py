@@ -13,10 +13,10 @@ must tell the rows of a group apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,73 +26,56 @@ TARGET_SLICE_ROWS = 1_000_000
 SAMPLED_ROWS_PER_SLICE = 64
 
 
-@dataclass(frozen=True)
-class Running:
-    """An aggregate of ``value`` whose partial results ``combine`` into the whole."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[..., Column]
-
-
-def running_sum(value: Column) -> Running:
-    """The sum; 0 over no rows."""
-    return Running(value, F.sum, lambda *parts: sum(F.coalesce(part, F.lit(0)) for part in parts))
+class Running(NamedTuple):
+    """An aggregate of a SQL ``value`` over the rows of a group strictly before, or after, a row.
 
+    The ``function`` is ``sum``, which is 0 over no rows, ``min`` or ``max``. The greatest
+    earlier struct that starts with the order columns is the previous row, and the least
+    later one is the next row.
+    """
 
-def running_count() -> Running:
-    """The number of rows."""
-    return running_sum(F.lit(1))
+    function: str
+    value: str
+    after: bool = False
 
+    def over(self, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
+        direction = "DESC" if self.after else "ASC"
+        return f"{self.function}({value}) {_window(keys, [f'{c} {direction}' for c in order], 'UNBOUNDED')}"
 
-def running_max(value: Column) -> Running:
-    """The greatest value. A struct that starts with the order columns gives the previous row."""
-    return Running(value, F.max, lambda *parts: F.array_max(F.array(*parts)))
+    def combined(self, own: str, carried: str) -> str:
+        if self.function == "sum":
+            return f"coalesce({own}, 0) + coalesce({carried}, 0)"
+        return f"{'greatest' if self.function == 'max' else 'least'}({own}, {carried})"
 
 
-def running_min(value: Column) -> Running:
-    """The least value. A struct that starts with the order columns gives the next row."""
-    return Running(value, F.min, lambda *parts: F.array_min(F.array(*parts)))
+ROWS_BEFORE = Running("sum", "1")
+ROWS_AFTER = Running("sum", "1", after=True)
 
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    before: Mapping[str, Running],
-    after: Mapping[str, Running] | None = None,
+    columns: Mapping[str, Running],
     row_count: int | None = None,
 ) -> DataFrame:
-    """Add aggregates over the rows of the group strictly ``before`` or ``after`` each row."""
-    wanted = [(name, running, F.asc) for name, running in before.items()]
-    wanted += [(name, running, F.desc) for name, running in (after or {}).items()]
-    sliced, is_cut = _slice(rows, keys, order, row_count)
-    result = sliced.select(
-        "*",
-        *(
-            running.aggregate(running.value).over(_earlier(["_slice", *keys], order, direction)).alias(name)
-            for name, running, direction in wanted
-        ),
-    )
+    """Add the running aggregates; a known ``row_count`` saves a pass over the rows."""
+    sliced, is_cut = _slice(rows, keys, order, row_count, SAMPLED_ROWS_PER_SLICE)
+    result = sliced.selectExpr("*", *(f"{r.over(r.value, ['_slice', *keys], order)} AS {n}" for n, r in columns.items()))
     if not is_cut:
-        return result.select(*rows.columns, *(r.combine(F.col(name)).alias(name) for name, r, _ in wanted))
+        return result.selectExpr(*rows.columns, *(f"{r.combined(n, 'NULL')} AS {n}" for n, r in columns.items()))
 
-    partial = (
+    # At most 2 * MAX_SLICES rows: the groups at the two ends of each slice.
+    carried = (
         sliced.where("_begun_earlier OR _continued_later")
         .groupBy("_slice", "_group")
-        .agg(*(running.aggregate(running.value).alias(name) for name, running, _ in wanted))
+        .agg(*(F.expr(f"{r.function}({r.value}) AS {n}") for n, r in columns.items()))
+        .selectExpr("_slice", "_group", *(f"{r.over(n, ['_group'], ['_slice'])} AS _{n}" for n, r in columns.items()))
     )
-    carried = partial.select(
-        "_slice",
-        "_group",
-        *(
-            running.aggregate(F.col(name)).over(_earlier(["_group"], ["_slice"], direction)).alias(f"_carried_{name}")
-            for name, running, direction in wanted
-        ),
-    )
-    return result.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
-        *rows.columns,
-        *(r.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, r, _ in wanted),
+    return (
+        result.withColumn("_group", F.expr(_comparable(rows, keys)))
+        .join(F.broadcast(carried), ["_slice", "_group"], "left")
+        .selectExpr(*rows.columns, *(f"{r.combined(n, f'_{n}')} AS {n}" for n, r in columns.items()))
     )
 
 
@@ -100,72 +83,73 @@ def with_row_index(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
 ) -> DataFrame:
     """Add ``row_index``, which counts the rows of each group from 0."""
-    return with_running(rows, keys, order, {"row_index": running_count()}, row_count=row_count)
+    return with_running(rows, keys, order, {"row_index": ROWS_BEFORE}, row_count)
 
 
 def with_recent(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int, aggregates: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int, aggregates: Mapping[str, str]
 ) -> DataFrame:
-    """Add aggregates over the up to ``depth`` rows of the group directly before each row.
+    """Add SQL aggregates over the up to ``depth`` rows of the group directly before each row.
 
     Each slice borrows the last rows of the slice before it, which has at least ``depth``.
     """
     sliced, _ = _slice(rows, keys, order, None, max(depth, SAMPLED_ROWS_PER_SLICE))
-    newest_first = Window.partitionBy("_slice").orderBy(*map(F.desc, order))
+    newest_first = ", ".join(f"{column} DESC" for column in order)
     borrowed = (
         sliced.where("_continued_later")
-        .withColumn("_borrowed", F.row_number().over(newest_first))
-        .where(F.col("_borrowed") <= depth)
-        .withColumn("_slice", F.col("_slice") + 1)
+        .selectExpr("*", f"row_number() OVER (PARTITION BY _slice ORDER BY {newest_first}) AS _age")
+        .where(f"_age <= {depth:d}")
+        .selectExpr(*rows.columns, "_slice + 1", "false")
     )
-    recent = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(-depth, -1)
+    recent = _window(["_slice", *keys], order, str(depth))
     return (
-        sliced.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns({name: aggregate.over(recent) for name, aggregate in aggregates.items()})
-        .where("_borrowed IS NULL")
-        .select(*rows.columns, *aggregates)
+        sliced.selectExpr(*rows.columns, "_slice", "true AS _is_own")
+        .union(borrowed)
+        .selectExpr("*", *(f"{aggregate} {recent} AS {name}" for name, aggregate in aggregates.items()))
+        .where("_is_own")
+        .drop("_slice", "_is_own")
     )
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+def _window(keys: Sequence[str], order: Sequence[str], depth: str) -> str:
+    frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
 
 
-def _slice(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    row_count: int | None,
-    least_rows: int = SAMPLED_ROWS_PER_SLICE,
-) -> tuple[DataFrame, bool]:
-    """Add each row's slice and whether its group holds one of the slice's two cuts."""
-    exact = {"timestamp": "unix_micros", "date": "unix_date"}
+def _comparable(rows: DataFrame, columns: Sequence[str]) -> str:
+    """A struct that sorts like the columns and comes through JSON unchanged."""
+    as_number = {"timestamp": "unix_micros", "date": "unix_date"}
     types = dict(rows.dtypes)
+    members = [f"{as_number.get(types[column], '')}({column}) AS {column}" for column in columns]
+    return f"struct({', '.join(members) or '0 AS whole'})"
 
-    def members(columns: Sequence[str]) -> str:
-        return ", ".join(f"{exact.get(types[c], '')}({c}) AS {c}" for c in columns) or "0 AS whole"
 
-    group = f"struct({members(keys)})"
-    placed = rows.selectExpr("*", f"{group} AS _group", f"struct({group} AS _group, {members(order)}) AS _place")
+def _slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None, least_rows: int
+) -> tuple[DataFrame, bool]:
+    """Add each row's slice and whether its group holds either of the slice's cuts; say if there is any cut."""
+    group = _comparable(rows, keys)
+    placed = rows.selectExpr("*", f"{group} AS _group", f"({group} AS _group, {_comparable(rows, order)}) AS _place")
     cut_count, cuts_json = _cuts(placed, rows.count() if row_count is None else row_count, least_rows)
     cuts = F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType))
-    halving_steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length() or 1))])
-    cuts_below = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda n, step: F.when(F.get(cuts, n + step - 1) < F.col("_place"), n + step).otherwise(n),
-    )
-    sliced = placed.withColumn("_slice", cuts_below).withColumns(
-        {
-            "_begun_earlier": F.get(cuts, F.expr("_slice - 1"))["_group"] == F.col("_group"),
-            "_continued_later": F.get(cuts, "_slice")["_group"] == F.col("_group"),
-        }
+    placed = placed.withColumns({"_cuts": cuts, "_below": F.lit(0)})
+    # A binary search for the number of cuts below the row, unrolled so that it is compiled.
+    for bit in reversed(range(cut_count.bit_length() or 1)):
+        further = f"IF(get(_cuts, _below + {2**bit - 1}) < _place, {2**bit}, 0)"
+        placed = placed.selectExpr("* EXCEPT (_below)", f"_below + {further} AS _below")
+    # The generator keeps Spark from copying the search into the filters that follow.
+    sliced = placed.selectExpr("*", "explode(array(_below)) AS _slice").selectExpr(
+        *rows.columns,
+        "_slice",
+        "_group",
+        "get(_cuts, _slice - 1)._group = _group AS _begun_earlier",
+        "get(_cuts, _slice)._group = _group AS _continued_later",
     )
     return sliced, cut_count > 0
 
 
 def _cuts(placed: DataFrame, row_count: int, least_rows: int) -> tuple[int, str]:
-    """The number of cuts and their JSON: every ``least_rows``-th place of a sorted sample."""
+    """The number of cuts and their JSON: every ``least_rows``-th place of a sorted sample of bounded size."""
     cores = placed.sparkSession.sparkContext.defaultParallelism
     slices = min(max(4 * cores, row_count // TARGET_SLICE_ROWS), row_count // MIN_SLICE_ROWS, MAX_SLICES)
     if slices < 2:

@@ -41,18 +41,14 @@ class _FailingWarehouse(Warehouse):
         super().write_part(write, part)
 
 
-def stop_before_writing(site: Installation, table: Table, job: Callable[[Installation], object]) -> Installation:
-    """Run the job until it writes the table, and return the installation as a restart finds it."""
-    before = site.warehouse.snapshot().version
+def stop_before_writing(site: Installation, table: Table, job: Callable[[Installation], object]) -> None:
+    """Run the job until it comes to write the table."""
     doomed = Installation(site.spark, site.root)
     doomed.warehouse = _FailingWarehouse(site.spark, site.root, table)
     try:
         job(doomed)
     except ForcedStop as stop:
         log.info("%s", stop)
-        if site.warehouse.snapshot().version != before:
-            raise RuntimeError("A stopped job has changed the tables") from stop
-    return Installation(site.spark, site.root)
 
 
 def extract_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +56,8 @@ def extract_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the stage table, with each payment's count of raw events and the final mark.
     """
-    site = Installation.open(spark, data_dir, None, [CORE[PAYMENTS], MARKS])
-    site = stop_before_writing(site, MARKS, lambda doomed: extract(doomed, [PAYMENTS]))
+    site = Installation.start(spark, data_dir, None, [CORE[PAYMENTS], MARKS])
+    site = _stop_and_reopen(site, MARKS, lambda doomed: extract(doomed, [PAYMENTS]))
     extract(site, [PAYMENTS])
     ingest(site)
     process(site, None)
@@ -82,14 +78,25 @@ def process_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the staged records, each with the count of its events stored as processed.
     """
-    site = Installation.open(spark, data_dir, None, [RAW])
-    third = max(1, site.layers().backlog().count() // 3)
-    process(site, third)
-    site = stop_before_writing(site, OUTCOMES, lambda doomed: process(doomed, third))
-    process(site, third)
+    site = Installation.start(spark, data_dir, None, [RAW])
+    thirds = site.layers().backlog().agg(F.percentile_approx("id", [1 / 3, 2 / 3])).first()[0]
+    first_end, second_end = thirds or (None, None)
+    process(site, None, through_id=first_end)
+    site = _stop_and_reopen(site, OUTCOMES, lambda doomed: process(doomed, None, through_id=second_end))
+    process(site, None, through_id=second_end)
     process(site, None)
 
     layers = site.layers()
     processed = layers.read(OUTCOMES).where(F.col("processing_status") == PROCESSED)
     counts = processed.groupBy(*RECORD).agg(F.count("*").alias("events_processed"))
     return layers.stage_records().join(counts, RECORD).select(*RECORD, "raw_id", *HEADLINE, "events_processed")
+
+
+def _stop_and_reopen(site: Installation, table: Table, step: Callable[[Installation], object]) -> Installation:
+    """Stop a step, check that readers see nothing of it, and open the installation as a restart would."""
+    before = site.warehouse.snapshot()
+    stop_before_writing(site, table, step)
+    reopened = Installation(site.spark, site.root)
+    if reopened.warehouse.snapshot() != before:
+        raise RuntimeError("A stopped step has changed the tables")
+    return reopened

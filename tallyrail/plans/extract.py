@@ -160,7 +160,7 @@ def publish_keyed_log(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Topics that already have messages are left as they are.
     """
-    site = Installation.open(spark, data_dir, work_dir, CORE_TABLES)
+    site = Installation.start(spark, data_dir, work_dir, CORE_TABLES)
     if not site.topics.last_publication():
         layers = site.layers()
         site.topics.publish(union_all(to_messages(layers.core(e), e) for e in ENTITIES), run_time(None))

@@ -46,7 +46,7 @@ def run_flow(site: Installation, now: datetime | None = None, created_before: da
 
 def install(spark: SparkSession, data_dir: str, work_dir: str | None, now: datetime | None = None) -> Installation:
     """A fresh installation over the core tables of ``data_dir``: marks of 0, all else empty."""
-    site = Installation.open(spark, data_dir, work_dir, CORE_TABLES)
+    site = Installation.start(spark, data_dir, work_dir, CORE_TABLES)
     layers = site.layers()
     if not layers.snapshot.has(MARKS):
         values = ((SOURCE_SCHEMA, entity.name, entity.id_column, 0, run_time(now)) for entity in ENTITIES)

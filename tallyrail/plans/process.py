@@ -54,11 +54,12 @@ def process(
     batch_size: int | None = BATCH_SIZE,
     *,
     entity: Entity | None = None,
+    through_id: int | None = None,
     now: datetime | None = None,
 ) -> ProcessResult:
     """Handle the ``batch_size`` oldest waiting events, or the whole backlog if it is None.
 
-    With an ``entity``, all events of other types keep waiting.
+    Events of other types than those of ``entity``, and above ``through_id``, keep waiting.
     """
     layers = site.layers()
     progress = exclusive_turn(layers)
@@ -66,6 +67,8 @@ def process(
     holders = layers.stage_records([entity] if entity else ENTITIES)
     if entity:
         events = events.where(F.col("event_type").isin(entity.event_types))
+    if through_id is not None:
+        events = events.where(F.col("id") <= through_id)
     if batch_size is not None:
         span = oldest_span(events, batch_size)
         if span is None:

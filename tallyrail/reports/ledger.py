@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.entities import CREDIT, ENTITIES, PAYMENTS, TRANSACTIONS
 from tallyrail.functions.money import TOTAL_TYPE, difference, total
-from tallyrail.operators.ordered import running_count, running_sum, with_running
+from tallyrail.operators.ordered import ROWS_BEFORE, Running, with_running
 from tallyrail.operators.records import union_all
 from tallyrail.sources.layers import read_layers
 
@@ -21,7 +21,7 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("status") == "COMPLETED") & F.col("transaction_type").isin(*TRANSACTIONS.kinds))
         .selectExpr(*statement, *order, "IF(transaction_type = 'DEPOSIT', amount, -amount) AS signed_amount")
     )
-    before = {"lines_before": running_count(), "opening": running_sum(F.col("signed_amount"))}
+    before = {"lines_before": ROWS_BEFORE, "opening": Running("sum", "signed_amount")}
     return with_running(lines, statement, order, before).selectExpr(
         "transaction_id",
         *statement,

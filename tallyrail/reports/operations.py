@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ERROR, PROCESSED
-from tallyrail.operators.ordered import running_max, running_sum, with_row_index, with_running
+from tallyrail.operators.ordered import Running, with_row_index, with_running
 from tallyrail.operators.staging import assess
 from tallyrail.plans.process import BATCH_SIZE
 from tallyrail.session import materialize
@@ -26,7 +26,7 @@ def extract_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "entity", "date_trunc('minute', created_at) + INTERVAL 1 MINUTE AS run_at", "record_id"
     )
     runs = materialize(rows.groupBy(*run).agg(F.max("record_id").alias("highest_id")))
-    marks = with_running(runs, ["entity"], ["run_at"], {"highest_before": running_max(F.col("highest_id"))}).selectExpr(
+    marks = with_running(runs, ["entity"], ["run_at"], {"highest_before": Running("max", "highest_id")}).selectExpr(
         *run, "greatest(highest_before, 0) AS previous_watermark", "greatest(highest_before, highest_id, 0) AS new_watermark"
     )
     is_new = F.col("record_id") > F.col("previous_watermark")
@@ -73,9 +73,9 @@ def backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.date_trunc("hour", "at").alias("hour_start"))
         .agg(*(F.count_if(F.col("step") == step).alias(name) for name, step in counts.items()))
     )
-    growth = F.expr("arrived - processed - errors")
-    opened = with_running(materialize(hours), [], ["hour_start"], {"backlog": running_sum(growth)})
-    return opened.withColumn("backlog", F.col("backlog") + growth)
+    growth = "arrived - processed - errors"
+    opened = with_running(materialize(hours), [], ["hour_start"], {"opening": Running("sum", growth)})
+    return opened.selectExpr(*hours.columns, f"opening + {growth} AS backlog")
 
 
 def failed_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:

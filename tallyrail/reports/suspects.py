@@ -17,7 +17,7 @@ def duplicate_payment_suspects(spark: SparkSession, data_dir: str, within_minute
     alike, order = ["debtor_account", "creditor_account", "amount", "currency"], ["created_at", "payment_id"]
     live = read_layers(spark, data_dir).core(PAYMENTS).where("status NOT IN ('FAILED', 'CANCELLED')")
     return (
-        with_recent(live.select(*alike, *order), alike, order, 1, {"previous": F.last(F.struct(*order))})
+        with_recent(live.select(*alike, *order), alike, order, 1, {"previous": "last(struct(created_at, payment_id))"})
         .withColumn("gap_micros", micros_between("previous.created_at", "created_at"))
         .where(F.col("gap_micros") <= within_minutes * MINUTE_MICROS)
         .selectExpr("payment_id", "previous.payment_id AS previous_payment_id", *alike, "gap_micros")
@@ -30,7 +30,7 @@ def flag_unusual_transactions(
     """Transactions over ``factor`` times the mean of their account's previous ones in that currency."""
     account, order = ["account_id", "currency"], ["created_at", "transaction_id"]
     transactions = read_layers(spark, data_dir).core(TRANSACTIONS).select(*account, *order, "amount")
-    aggregates = {"history_rows": F.count("*"), "history_total": F.sum("amount")}
+    aggregates = {"history_rows": "count(*)", "history_total": "sum(amount)"}
     return (
         with_recent(transactions, account, order, history, aggregates)
         .where(F.col("history_rows") >= least_history)

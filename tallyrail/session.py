@@ -104,7 +104,8 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     if measured.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    sources = measured._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
     tasks = min(cores, size // _SPREAD_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SPREAD_BELOW_BYTES_PER_CORE else rows
 

@@ -109,20 +109,35 @@ class Installation:
         self.topics = TopicFolders(spark, f"{self.root}/topics")
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None, adopt: Sequence[Table]) -> Installation:
-        """The installation in ``work_dir``, first started from the tables ``adopt`` of ``data_dir``.
+    def start(cls, spark: SparkSession, data_dir: str, work_dir: str | None, adopt: Sequence[Table]) -> Installation:
+        """The installation in ``work_dir``; a new one has the tables ``adopt`` of ``data_dir`` and no others.
 
-        Without ``work_dir`` it is a new one in shared scratch space.
+        Without ``work_dir`` it is made in shared scratch space.
         """
         site = cls(spark, work_dir or scratch_folder(spark, "installation"))
         if not site.warehouse.exists():
             given = _plain_tables(spark, data_dir, adopt)
-            publishes = any(table in adopt for table in CORE.values())
-            placed = [given.read(table) for table in (MESSAGES, RAW, *STAGE_TABLES) if publishes and table in adopt]
-            site.topics.create(union_all([MESSAGES.empty(spark), *placed]) if placed else None)
+            placed = [given.read(table) for table in (MESSAGES, RAW, *STAGE_TABLES) if table in adopt]
+            may_publish = work_dir or MARKS in adopt
+            site.topics.create(union_all([MESSAGES.empty(spark), *placed]) if placed and may_publish else None)
             site.warehouse.create(given.adopted)
         return site
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None, needs: Sequence[Table]) -> Installation:
+        """The installation that a job works in.
+
+        That is ``work_dir``, started from all tables of ``data_dir`` if it is new; else
+        ``data_dir`` if that is an installation; else one in scratch space with the tables
+        that the job ``needs``.
+        """
+        site = cls(spark, work_dir or data_dir)
+        if site.warehouse.exists():
+            return site
+        if work_dir:
+            needs = [t for t in INPUT_TABLES if t in needs or Location(spark, f"{data_dir}/{t.name}.parquet").exists()]
+        return cls.start(spark, data_dir, work_dir, needs)
+
     def layers(self, version: int | None = None) -> Layers:
         """The layers as of a commit, by default the last."""
         return Layers(self.warehouse.snapshot(version), self.topics)

@@ -18,10 +18,10 @@ from tallyrail.operators.staging import STAGED_COLUMNS, assess, winners
 from tallyrail.operators.validation import dead_letter_reason
 from tallyrail.plans.extract import required_marks
 from tallyrail.plans.ingest import land
-from tallyrail.plans.process import plan_batch, stage_writes
+from tallyrail.plans.process import exclusive_turn, plan_batch, process, stage_writes
 from tallyrail.session import cached
 from tallyrail.sources.broker import Broker
-from tallyrail.sources.catalog import CORE, CORE_TABLES, MARKS, MESSAGES, RAW, STAGE_TABLES
+from tallyrail.sources.catalog import CORE, CORE_TABLES, MARKS, MESSAGES, OUTCOMES, RAW, STAGE_TABLES
 from tallyrail.sources.layers import IS_WAITING, Installation, Layers
 from tallyrail.sources.warehouse import Table, Write
 from tallyrail.streaming.runner import CATCH_UP, Pace, message_stream, run_batches, run_stream, table_stream
@@ -53,16 +53,25 @@ def stream_extract_events(
     )
 
 
-def ingest_raw_events(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP, broker: Broker | None = None
-) -> DataFrame:
-    """Stream the topics, or those of a ``broker``, into the raw table; returns the landed events."""
-    site = Installation.open(spark, data_dir, work_dir, [RAW] if broker else [MESSAGES, RAW])
+def follow_topics(site: Installation, pace: Pace, broker: Broker | None = None, and_process: bool = False) -> None:
+    """Land the topics, or those of a ``broker``, batch by batch, and optionally process what has landed."""
 
     def store(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
         land(site, layers, batch, run_time(None), progress)
+        if and_process:
+            process(site, None)
+
+    if and_process:
+        process(site, None)
+    run_stream(site, "ingest", broker.stream(site.spark) if broker else message_stream(site, pace), store, pace)
+
 
-    run_stream(site, "ingest", broker.stream(spark) if broker else message_stream(site, pace), store, pace)
+def ingest_raw_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Stream the topics into the raw table, each position once, and return the events landed so."""
+    site = Installation.open(spark, data_dir, work_dir, [MESSAGES, RAW])
+    follow_topics(site, pace)
     landed_here = site.layers().raw_events().where("published_at IS NOT NULL")
     return landed_here.select(*POSITION, "id", "event_id", "event_type", "payload", "processing_status")
 
@@ -79,9 +88,10 @@ def stream_process_raw_events(
     holders = site.layers(0).stage_records()
 
     def merge(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
-        with cached(assess(batch, near_positions(holders, batch))) as assessed:
+        waiting = batch.join(touched_by(layers.read(OUTCOMES), batch, ["id"]), "id", "left_anti")
+        with cached(assess(waiting, near_positions(holders, batch))) as assessed:
             newest = later_than_stored(winners(assessed), layers.stage_records(), RECORD, ["raw_id"])
-            site.commit(layers, plan_batch(assessed, newest, run_time(None)).writes, progress)
+            site.commit(layers, plan_batch(assessed, newest, run_time(None)).writes, {**progress, **exclusive_turn(layers)})
 
     run_stream(site, "process", table_stream(site, RAW, pace).where(IS_WAITING), merge, pace)
     return site.layers().stage_records().select(*RECORD, "raw_id", *HEADLINE)
@@ -92,9 +102,10 @@ def stream_topics_to_stage(
 ) -> DataFrame:
     """Keep the stage tables straight from the topics: a record's last good message in log order wins.
 
-    All other messages go to a dead-letter table, each position once.
+    The stage tables start empty. Messages that are not well-formed go to a dead-letter
+    table, each position once.
     """
-    site = Installation.open(spark, data_dir, work_dir, [MESSAGES])
+    site = Installation.start(spark, data_dir, work_dir, [MESSAGES])
 
     def merge(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
         judged = decode_messages(batch).select(
