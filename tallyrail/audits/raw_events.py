@@ -77,7 +77,10 @@ def audit_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which members, of which JSON types, each event type really carries; shows schema drift."""
+    """Which members, of which JSON types, each event type really carries; shows schema drift.
+
+    Payloads are first grouped by their shape, so only one of each shape is parsed.
+    """
 
     def members(found_in: str, path: str) -> str:
         entries = f"map_entries(try_variant_get(envelope, '{path}', 'map<string,variant>'))"
@@ -87,13 +90,17 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                 WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' ELSE 'number' END AS json_type)"""
         return f"coalesce(transform({entries}, m -> {described}), array())"
 
-    envelope = let("json", json_tokens.unwrapped("payload"), json_tokens.parse_variant("json"))
+    shapes = (
+        spread(read_layers(spark, data_dir).raw_history())
+        .groupBy("event_type", F.expr(json_tokens.shape("payload")).alias("shape"))
+        .agg(F.count("*").alias("events"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    )
+    envelope = let("json", json_tokens.unwrapped("shape"), json_tokens.parse_variant("json"))
     all_members = let("envelope", envelope, f"concat({members('envelope', '$')}, {members('data', '$.data')})")
     return (
-        spread(read_layers(spark, data_dir).raw_history())
-        .selectExpr("id", "event_type", f"inline({all_members})")
+        shapes.selectExpr("*", f"inline({all_members})")
         .groupBy("event_type", "found_in", "member_name", "json_type")
-        .agg(F.count("*").alias("events"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .agg(F.sum("events").alias("events"), F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     )
 
 

@@ -1,13 +1,15 @@
-"""Convert JSON tokens to column values, giving null for whatever does not fit.
+"""Convert JSON values to column values, giving null for whatever does not fit.
 
 Spark's casts accept more than the stage tables do ('2026-9' as a date, a tab around a
-number), so each conversion checks the written form first. All functions take and return
-SQL text; tokens are described in :mod:`tallyrail.functions.json_tokens`.
+number), so the written form is checked first. Values of a *usual form* surely fit and
+need only a cast. All others are converted from their tokens, which are described in
+:mod:`tallyrail.functions.json_tokens`. The functions take and return SQL text.
 """
 
 from __future__ import annotations
 
 from tallyrail.entities import Field
+from tallyrail.functions.json_patterns import UNESCAPED
 from tallyrail.functions.sql_text import let
 
 _NUMBER = r"^-?[0-9]"
@@ -22,6 +24,39 @@ _ISO_STRING = (
     rf"([T ]{_CLOCK}:[0-5][0-9](\.[0-9]{{1,6}})?(Z|[+-]{_CLOCK})?)?\z"
 )
 
+_SURE_DAY = (
+    "[12][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    "|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_SURE_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?(?:[+-][01][0-7]:[0-5][0-9]|Z)?"
+
+
+def usual_form(field: Field) -> str:
+    """The pattern of the JSON values that :func:`from_usual` converts."""
+    match field.sql_type:
+        case "bigint" | "int":
+            digits = 18 if field.sql_type == "bigint" else 9
+            return f'[1-9][0-9]{{0,{digits - 1}}}|" *[+-]?[0-9]{{1,{digits}}} *"'
+        case "string":
+            return f'"{UNESCAPED}{{1,{field.max_length}}}+ *"'
+        case "date" | "timestamp":
+            return f'"{_SURE_DAY}(?:[T ]{_SURE_TIME})?"'
+        case decimal:
+            # One whole digit fewer than the type has, so that rounding cannot overflow.
+            digits = {"decimal(18,2)": 15, "decimal(5,2)": 2}[decimal]
+            number = rf"-?(?:0|[1-9][0-9]{{0,{digits - 1}}})(?:\.[0-9]{{1,9}})?"
+            return f'" *{number} *"|{number}'
+
+
+def from_usual(text: str, field: Field) -> str:
+    """The value of the text, without its quotes, of a JSON value in the usual form."""
+    needed = {
+        "string": f"substring({text}, 1, {field.max_length})",
+        "date": f"substring({text}, 1, 10)",
+        "timestamp": f"replace({text}, '+00:00')",
+    }
+    return f"CAST({needed.get(field.sql_type, text)} AS {field.sql_type})"
+
 
 def convert(token: str, number: str, field: Field) -> str:
     """The token as a value of the field; ``number`` is the token's :func:`as_number`.

@@ -23,20 +23,8 @@ from __future__ import annotations
 
 from tallyrail.functions.sql_text import let
 
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                 'columnNameOfCorruptRecord', 'corrupt')"""
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
-
-
-def parse_typed(json: str, members: str) -> str:
-    """The object as a struct of ``members``; null if it is no JSON or has other types."""
-    schema = f"items array<struct<{members}, seal: bigint>>, corrupt string"
-    return let(
-        "parsed",
-        f"from_json({_sealed(json)}, '{schema}', {_STRICT})",
-        f"""IF(parsed.corrupt IS NULL AND get(parsed.items, 1).seal = xxhash64({json}),
-               parsed.items[0], NULL)""",
-    )
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_OR_NUMBER = rf'"({_CONTENT})"|(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_tokens(json: str, members: str) -> str:
@@ -66,6 +54,13 @@ def unwrapped(json: str) -> str:
                   {json}, try_variant_get(try_parse_json({json}), '$', 'string'))"""
 
 
+def shape(json: str) -> str:
+    """A valid object with its string values emptied and its numbers cut to one digit; other text as it is."""
+    name = rf'("{_CONTENT}"\s*+:)'
+    blanked = rf"""regexp_replace({json}, r'{name}|("){_CONTENT}(")|([0-9])[0-9.eE+-]*+', '$1$2$3$4')"""
+    return f"IF(startswith({json}, '{{'), {blanked}, {json})"
+
+
 def _sealed(json: str) -> str:
     """Put the text in an array before its own hash, which is second only after one value."""
     return f"""concat('{{"items":[', {json}, ',{{"seal":', string(xxhash64({json})), '}}]}}')"""

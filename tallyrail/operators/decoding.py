@@ -14,45 +14,35 @@ the fields of the record layout, and ``event_timestamp``
 ``content_ok``, ``well_formed``
     whether a stage table could take the event, ignoring or including its position.
 
-Most envelopes hold their values just as the extracts write them, and need one typed parse
-and one pattern match. Only the others are read token by token.
+Most envelopes have all their values in a usual form and are read with one pattern match.
+Only the others are parsed and converted token by token. Both ways give the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
-from tallyrail.entities import ENTITIES, EVENT_FIELDS, EVENT_TIMESTAMP, POSITION, Entity, Field
-from tallyrail.functions import conversion, json_tokens
+from tallyrail.entities import BUSINESS_FIELDS, ENTITIES, EVENT_FIELDS, EVENT_TIMESTAMP, POSITION, Entity, Field
+from tallyrail.functions import conversion, json_patterns, json_tokens
 from tallyrail.functions.sql_text import let, literals, struct_of
 from tallyrail.session import spread
 
 MAX_HEADER_LENGTH = 100
 COMPLETE_POSITION = " AND ".join(f"{column} IS NOT NULL" for column in POSITION)
 
-# How the extracts write values. Text of these forms surely fits and needs only a cast.
-_DAY = (
-    "[12][0-9]{3}-((0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8])"
-    "|(0[13-9]|1[0-2])-(29|30)|(0[13578]|1[02])-31)"
-)
-_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+_HEADER = ("event_id", "event_type")
+_DATA_FIELDS = {column: field for entity in ENTITIES for column, field in entity.fields.items()}
 _USUAL_FORMS = {
-    "decimal(18,2)": r"-?[0-9]{1,13}\.[0-9]{2}",
-    "decimal(5,2)": r"-?[0-9]{1,3}\.[0-9]{2}",
-    "date": _DAY,
-    "timestamp": f"{_DAY}[T ]{_TIME}(Z|[+-]0[0-9]:[0-5][0-9])?",
+    **dict.fromkeys(_HEADER, f'[1-9][0-9]{{0,18}}|"{json_patterns.UNESCAPED}{{1,{MAX_HEADER_LENGTH}}}"'),
+    "event_timestamp": conversion.usual_form(EVENT_TIMESTAMP),
+    **{column: conversion.usual_form(field) for column, field in _DATA_FIELDS.items()},
 }
-_USUAL_TEXT = r'(?![-0-9\[{"]|true|false)[^;]'
-
-_HEADER = ("event_id", "event_type")
-_TYPED_HEADER = "event_id: bigint, event_type: string"
+_FOUND = {name: f"found[{index}]" for index, name in enumerate(_USUAL_FORMS)}
+_USUAL_HEADER = {"storable": "true", **{name: _FOUND[name] for name in _HEADER}}
 _TOKEN_HEADER = "`|event_id`: string, `|event_type`: string"
 _TOKEN_BODY = "`|event_timestamp`: string, `|data`: map<string,string>"
-_USUAL_HEADER = {
-    "storable": "true",
-    "event_id": "string(typed.event_id)",
-    "event_type": "typed.event_type",
-}
 
 
 def entity_of(event_type: str) -> str:
@@ -63,21 +53,19 @@ def entity_of(event_type: str) -> str:
 
 def decode_events(events: DataFrame) -> DataFrame:
     """Decode raw events; a payload that is a JSON string stands for the JSON inside it."""
-    typed = json_tokens.parse_typed("payload", _typed_body())
     tokens = let(
         "json",
         json_tokens.unwrapped("payload"),
         f"IF({json_tokens.is_json('json')}, {json_tokens.parse_tokens('json', _TOKEN_BODY)}, NULL)",
     )
-    usual = let("typed", typed, _usual_record("event_type", {}))
+    usual = _if_usual("payload", list(_USUAL_FORMS), _usual_record("event_type", {}))
     exact = let("envelope", tokens, _exact_record("event_type", {}))
     return _with_verdicts(_with_columns_of(events, usual, exact))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode topic messages, adding the columns of :func:`with_header` too."""
-    typed = json_tokens.parse_typed("message_value", f"{_TYPED_HEADER}, {_typed_body()}")
-    usual = let("typed", typed, _usual_record("typed.event_type", _USUAL_HEADER))
+    usual = _if_usual("message_value", list(_USUAL_FORMS), _usual_record(_FOUND["event_type"], _USUAL_HEADER))
     record = _exact_record("header.event_type", {name: f"header.{name}" for name in _USUAL_HEADER})
     exact = _with_exact_header(f"{_TOKEN_HEADER}, {_TOKEN_BODY}", record)
     return _with_verdicts(_with_columns_of(messages, usual, exact))
@@ -102,11 +90,7 @@ def with_header(messages: DataFrame) -> DataFrame:
 
     The raw table can store any valid JSON whose header values fit their columns.
     """
-    usual = let(
-        "typed",
-        json_tokens.parse_typed("message_value", _TYPED_HEADER),
-        f"IF({entity_of('typed.event_type')} IS NULL, NULL, {struct_of(_USUAL_HEADER)})",
-    )
+    usual = _if_usual("message_value", _HEADER, f"IF({_all_found(_HEADER)}, {struct_of(_USUAL_HEADER)}, NULL)")
     return _with_columns_of(messages, usual, _with_exact_header(_TOKEN_HEADER, "header"))
 
 
@@ -114,7 +98,7 @@ def _with_columns_of(rows: DataFrame, usual: str, exact: str) -> DataFrame:
     """Add the members of the first struct that is not null.
 
     A generator is used because Spark would copy a projected expression into every later
-    filter that uses it, and so parse the JSON again. Filters on the given columns still
+    filter that uses it, and so read the JSON again. Filters on the given columns still
     reach the scan.
     """
     return spread(rows).selectExpr("*", f"inline(array(coalesce({usual}, {exact})))")
@@ -127,46 +111,40 @@ def _with_verdicts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _is_integer(field: Field) -> bool:
-    return field.sql_type in ("bigint", "int")
+def _if_usual(json: str, wanted: Sequence[str], body: str) -> str:
+    """Give ``body`` the values of the wanted members as ``found``; null if any is not usual."""
 
+    def patterns(names: Iterable[str]) -> dict[str, str]:
+        return {n: json_patterns.group(n, _USUAL_FORMS[n]) if n in wanted else json_patterns.SCALAR for n in names}
 
-def _typed_body() -> str:
-    members = {
-        column: field.sql_type if _is_integer(field) else "string"
-        for entity in ENTITIES
-        for column, field in entity.fields.items()
-    }
-    data = ", ".join(f"{column}: {sql_type}" for column, sql_type in members.items())
-    return f"event_timestamp: string, data: struct<{data}>"
+    # Naming the other members that the extracts write only makes them match sooner.
+    top = patterns(["source_(?:system|schema|table)", *_HEADER, "event_timestamp"])
+    data = patterns(["(?:crea|upda)ted_at", *(name for name in wanted if name in _DATA_FIELDS)])
+    envelope = json_patterns.object_pattern({**top, "data": json_patterns.only_inner_object(data)})
+    return let("found", json_patterns.captured(json, envelope, wanted), f"IF(found[{len(wanted)}] != '', {body}, NULL)")
+
+
+def _all_found(names: Iterable[str]) -> str:
+    return f"least({', '.join(_FOUND[name] for name in names)}) != ''"
 
 
 def _usual_record(event_type: str, header: dict[str, str]) -> str:
-    """The record in the struct ``typed``, or null unless every value has its usual form."""
-    return f"CASE {' '.join(_usual_branch(entity, event_type, header) for entity in ENTITIES)} END"
-
-
-def _usual_branch(entity: Entity, event_type: str, header: dict[str, str]) -> str:
-    members = {field: f"typed.data.{column}" for column, field in entity.fields.items()}
-    members[EVENT_TIMESTAMP] = "typed.event_timestamp"
-    checks = [f"{event_type} IN ({literals(entity.event_types)})"]
-    texts, forms = [], []
-    for field, member in members.items():
-        if not _is_integer(field):
-            form = _USUAL_FORMS.get(field.sql_type, f"{_USUAL_TEXT}{{0,{field.max_length}}}")
-            texts.append(member if field.required else f"coalesce(concat('=', {member}), '')")
-            forms.append(form if field.required else f"(={form})?")
-        elif field.required:
-            checks.append(f"{member} IS NOT NULL")
-    joined, pattern = ", ';', ".join(texts), ";".join(forms)
-    checks.append(rf"concat({joined}) RLIKE r'^{pattern}\z'")
-    values = {f.name: f"try_cast({members.get(f, 'NULL')} AS {f.sql_type})" for f in EVENT_FIELDS}
+    """The record in the array ``found``, or null if it lacks anything."""
     faultless = {
         "payload_fault": "string(NULL)",
         "faults": "CAST(array() AS array<struct<field_name: string, problem: string>>)",
     }
-    record = struct_of({**header, "entity": f"'{entity.name}'", **values, **faultless})
-    return f"WHEN {' AND '.join(checks)} THEN {record}"
+    branches = []
+    for entity in ENTITIES:
+        fields = {**entity.fields, "event_timestamp": EVENT_TIMESTAMP}
+        values = {field.name: f"CAST(NULL AS {field.sql_type})" for field in EVENT_FIELDS}
+        for name, field in fields.items():
+            value = conversion.from_usual(_FOUND[name], field)
+            values[field.name] = value if field.required else f"IF({_FOUND[name]} = '', NULL, {value})"
+        needed = [*(_HEADER if header else ()), *(name for name, field in fields.items() if field.required)]
+        record = struct_of({**header, "entity": f"'{entity.name}'", **values, **faultless})
+        branches.append(f"WHEN {event_type} IN ({literals(entity.event_types)}) AND {_all_found(needed)} THEN {record}")
+    return f"CASE {' '.join(branches)} END"
 
 
 def _with_exact_header(members: str, body: str) -> str:

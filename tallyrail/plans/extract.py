@@ -21,7 +21,7 @@ from tallyrail.functions.times import run_time
 from tallyrail.operators.decoding import well_formed_events, well_formed_messages
 from tallyrail.operators.envelopes import to_messages
 from tallyrail.operators.records import union_all
-from tallyrail.session import cached, small_frame
+from tallyrail.session import cached, materialize, small_frame
 from tallyrail.sources.broker import Broker
 from tallyrail.sources.catalog import CORE, CORE_TABLES, FLOW_TABLES, MARKS
 from tallyrail.sources.database import Database
@@ -103,7 +103,7 @@ def backfill(site: Installation, now: datetime | None = None) -> dict[str, Recei
     if not passed:
         return {}
     later = [layers.stage_records(), well_formed_events(layers.raw_history()), well_formed_messages(layers.messages())]
-    held = union_all(layer.select(*RECORD) for layer in later).distinct()
+    held = materialize(union_all(layer.select(*RECORD) for layer in later).distinct())
     with cached(union_all(passed).join(held, RECORD, "left_anti").drop("entity")) as lost:
         return site.topics.publish(lost, run_time(now))
 

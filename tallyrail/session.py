@@ -35,7 +35,7 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
+_SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
 _SPREAD_TASK_BYTES = 64 << 10
 
 
@@ -97,7 +97,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Before costly work per row, share out an input that has too few splits for the cores.
 
-    Larger inputs are left as they are, so this never shuffles more than 16 MB per core.
+    Larger inputs are left as they are, so this never shuffles more than 4 MB per core.
     A stream has no size of its own and takes that of ``sized_like``.
     """
     measured = rows if sized_like is None else sized_like
