@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.entities import ENTITIES, ENTITY_BY_NAME
 from tallyrail.functions.times import run_time, utc
-from tallyrail.jobs import all_jobs
+from tallyrail.jobs import all_jobs, all_tables
 from tallyrail.plans import extract, flow, ingest, process, upkeep, workers
 from tallyrail.session import build_session
 from tallyrail.sources.broker import Broker
@@ -106,8 +106,9 @@ def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Rewrite the tables that have come to lie in many parts."""
-    return {"compacted": upkeep.compact(Installation(spark, options.installation), options.max_parts)}
+    """Merge the parts of the tables that have come to lie in many."""
+    site = Installation(spark, options.installation)
+    return {"compacted": upkeep.compact(site, all_tables().values(), options.max_parts, options.whole)}
 
 
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,6 +153,7 @@ def _add_step_options(steps: dict[Callable, argparse.ArgumentParser]) -> None:
     _add_pace_option(steps[_follow])
     steps[_dump].add_argument("dump_dir", help="the folder to make")
     steps[_compact].add_argument("--max-parts", type=_positive, default=upkeep.MAX_PARTS, help="default: %(default)s")
+    steps[_compact].add_argument("--whole", action="store_true", help="rewrite each such table's first part too")
     for step in (_process, _work):
         steps[step].add_argument("--batch-size", type=_positive, default=process.BATCH_SIZE, help="default: %(default)s")
     for step in (_extract, _follow):

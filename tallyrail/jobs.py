@@ -1,29 +1,38 @@
-"""Find the jobs: the public functions that take a session and a data folder and return a DataFrame."""
+"""Find the library's jobs and the tables that they declare."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
 from tallyrail import audits, models, plans, reports, streaming
+from tallyrail.sources.warehouse import Table
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name, grouped by package and module."""
-    jobs = {}
+    """By name, the public functions that take a session and a data folder and return a DataFrame."""
+    return {value.__name__: value for value in _public_values() if _is_job(value)}
+
+
+def all_tables() -> dict[str, Table]:
+    """By name, the tables that jobs read or write."""
+    groups = (value.values() if isinstance(value, dict) else [value] for value in _public_values())
+    return {table.name: table for group in groups for table in group if isinstance(table, Table)}
+
+
+def _public_values() -> Iterator[object]:
     for package in (plans, streaming, audits, reports, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs |= {name: value for name, value in vars(module).items() if _is_job(value, module.__name__)}
-    return jobs
+            members = vars(importlib.import_module(found.name))
+            yield from (value for name, value in members.items() if not name.startswith("_"))
 
 
-def _is_job(value: object, module: str) -> bool:
-    if not inspect.isfunction(value) or value.__module__ != module or value.__name__.startswith("_"):
+def _is_job(value: object) -> bool:
+    if not inspect.isfunction(value):
         return False
     signature = inspect.signature(value)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

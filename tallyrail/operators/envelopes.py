@@ -1,37 +1,61 @@
-"""Shape core rows into keyed JSON messages."""
+"""Shape core records into keyed JSON messages.
+
+Address and envelope are separate steps, so that a publisher can shuffle the narrow records
+by their address and write the much longer JSON afterwards.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyrail.entities import SOURCE_SCHEMA, SOURCE_SYSTEM, Entity
+from tallyrail.entities import BUSINESS_FIELDS, ENTITIES, SOURCE_SCHEMA, SOURCE_SYSTEM, Entity
 from tallyrail.functions.json_writing import json_object, json_value, quoted
 from tallyrail.functions.sql_text import literals
 
+_TIMES = ("created_at", "updated_at")
+
+
+def with_address(core_records: DataFrame) -> DataFrame:
+    """Add ``kafka_topic`` and ``message_key``; the key is the party, so that its events stay in order."""
+    return core_records.selectExpr(
+        "*", f"concat('{SOURCE_SCHEMA}.', entity) AS kafka_topic", "string(party_id) AS message_key"
+    )
+
 
-def to_messages(core_rows: DataFrame, entity: Entity) -> DataFrame:
-    """One message per core row, keyed by its party so that a party's events stay in order."""
-    types = {column: field.sql_type for column, field in entity.fields.items()}
-    types |= {"created_at": "timestamp", "updated_at": "timestamp"}
-    event_type = f"'{entity.created_event}'"
-    if entity.settled_event:
-        is_settled = f"status IN ({literals(entity.settled_statuses)})"
-        event_type = f"IF({is_settled}, '{entity.settled_event}', {event_type})"
+def with_envelope(core_records: DataFrame) -> DataFrame:
+    """Add ``event_type``, ``event_timestamp`` and the envelope as ``message_value``."""
+    types = {**{field.name: field.sql_type for field in BUSINESS_FIELDS}, **dict.fromkeys(_TIMES, "timestamp")}
+    values = core_records.selectExpr(
+        "*",
+        f"{_by_entity({entity: _event_type(entity) for entity in ENTITIES})} AS event_type",
+        *(f"{json_value(name, sql_type)} AS _{name}" for name, sql_type in types.items()),
+    )
     # The members of the envelope, in the order in which consumers get them.
     envelope = {
-        "event_id": json_value(entity.id_column, "bigint"),
-        "event_type": quoted(event_type),
+        "event_id": "_record_id",
+        "event_type": quoted("event_type"),
         "source_system": quoted(f"'{SOURCE_SYSTEM}'"),
         "source_schema": quoted(f"'{SOURCE_SCHEMA}'"),
-        "source_table": quoted(f"'{entity.name}'"),
-        "event_timestamp": json_value("created_at", "timestamp"),
-        "data": json_object({column: json_value(column, sql_type) for column, sql_type in types.items()}),
+        "source_table": quoted("entity"),
+        "event_timestamp": "_created_at",
+        "data": _by_entity({entity: _data(entity) for entity in ENTITIES}),
     }
-    return core_rows.selectExpr(
-        f"'{entity.topic}' AS kafka_topic",
-        f"string({entity.columns['party_id']}) AS message_key",
-        f"{json_object(envelope)} AS message_value",
-        f"{entity.id_column} AS record_id",
-        f"{event_type} AS event_type",
-        "created_at AS event_timestamp",
+    return values.selectExpr(
+        *core_records.columns, "event_type", "created_at AS event_timestamp", f"{json_object(envelope)} AS message_value"
     )
+
+
+def _event_type(entity: Entity) -> str:
+    if not entity.settled_event:
+        return f"'{entity.created_event}'"
+    return f"IF(status IN ({literals(entity.settled_statuses)}), '{entity.settled_event}', '{entity.created_event}')"
+
+
+def _data(entity: Entity) -> str:
+    business = {column: f"_{field.name}" for column, field in entity.fields.items()}
+    return json_object({**business, **{column: f"_{column}" for column in _TIMES}})
+
+
+def _by_entity(values: dict[Entity, str]) -> str:
+    branches = (f"WHEN '{entity.name}' THEN {value}" for entity, value in values.items())
+    return f"CASE entity {' '.join(branches)} END"

@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.operators.merging import join_aggregate
 from tallyrail.operators.records import union_all
 from tallyrail.session import cached, materialize, materialize_and_measure
 
@@ -48,7 +49,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         labels = followed.selectExpr("node", "coalesce(root, leader) AS leader")
     labels = materialize(labels)
     groups = labels.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return labels.join(groups, "leader").drop("leader")
+    return join_aggregate(labels, groups, ["leader"]).drop("leader")
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

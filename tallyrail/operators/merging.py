@@ -1,4 +1,4 @@
-"""Compare a batch with a stored table, for jobs whose input comes in any order."""
+"""Joins that bear hot keys, and the comparison of a batch with a stored table."""
 
 from __future__ import annotations
 
@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same keys, so that a hot key is split among tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    An aggregate is already partitioned by its keys and would get none, hence the hint.
+    """
+    return rows.join(per_key.hint("rebalance"), list(keys), how)
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in the batch.
 
     Spark broadcasts the keys if it finds them few, and the table is then not shuffled.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return join_aggregate(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def later_than_stored(candidates: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

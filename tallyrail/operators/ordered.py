@@ -13,6 +13,7 @@ must tell the rows of a group apart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MAX_SLICES = 16_384
-MIN_SLICE_ROWS = 500
+MIN_SLICE_ROWS = 1000
 TARGET_SLICE_ROWS = 1_000_000
-SAMPLED_ROWS_PER_SLICE = 64
+MAX_SAMPLED_ROWS = 64 * MAX_SLICES
 
 
 class Running(NamedTuple):
@@ -60,22 +61,21 @@ def with_running(
     row_count: int | None = None,
 ) -> DataFrame:
     """Add the running aggregates; a known ``row_count`` saves a pass over the rows."""
-    sliced, is_cut = _slice(rows, keys, order, row_count, SAMPLED_ROWS_PER_SLICE)
-    result = sliced.selectExpr("*", *(f"{r.over(r.value, ['_slice', *keys], order)} AS {n}" for n, r in columns.items()))
-    if not is_cut:
+    sliced, slice_count = _slice(rows, keys, order, row_count)
+    own = (f"{running.over(running.value, [*keys, '_slice'], order)} AS {name}" for name, running in columns.items())
+    result = _task_per_slice(sliced, slice_count).selectExpr("*", *own)
+    if slice_count == 1:
         return result.selectExpr(*rows.columns, *(f"{r.combined(n, 'NULL')} AS {n}" for n, r in columns.items()))
 
-    # At most 2 * MAX_SLICES rows: the groups at the two ends of each slice.
+    # At most two rows per slice, and so small enough to broadcast.
     carried = (
-        sliced.where("_begun_earlier OR _continued_later")
-        .groupBy("_slice", "_group")
+        sliced.where("_piece IS NOT NULL")
+        .groupBy("_piece", F.expr(_comparable(rows, keys)).alias("_group"))
         .agg(*(F.expr(f"{r.function}({r.value}) AS {n}") for n, r in columns.items()))
-        .selectExpr("_slice", "_group", *(f"{r.over(n, ['_group'], ['_slice'])} AS _{n}" for n, r in columns.items()))
+        .selectExpr("_piece", *(f"{r.over(n, ['_group'], ['_piece'])} AS _{n}" for n, r in columns.items()))
     )
-    return (
-        result.withColumn("_group", F.expr(_comparable(rows, keys)))
-        .join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .selectExpr(*rows.columns, *(f"{r.combined(n, f'_{n}')} AS {n}" for n, r in columns.items()))
+    return result.join(F.broadcast(carried), "_piece", "left").selectExpr(
+        *rows.columns, *(f"{r.combined(n, f'_{n}')} AS {n}" for n, r in columns.items())
     )
 
 
@@ -93,7 +93,7 @@ def with_recent(
 
     Each slice borrows the last rows of the slice before it, which has at least ``depth``.
     """
-    sliced, _ = _slice(rows, keys, order, None, max(depth, SAMPLED_ROWS_PER_SLICE))
+    sliced, slice_count = _slice(rows, keys, order, None, depth)
     newest_first = ", ".join(f"{column} DESC" for column in order)
     borrowed = (
         sliced.where("_continued_later")
@@ -101,16 +101,22 @@ def with_recent(
         .where(f"_age <= {depth:d}")
         .selectExpr(*rows.columns, "_slice + 1", "false")
     )
-    recent = _window(["_slice", *keys], order, str(depth))
+    recent = _window([*keys, "_slice"], order, str(depth))
     return (
         sliced.selectExpr(*rows.columns, "_slice", "true AS _is_own")
         .union(borrowed)
+        .transform(_task_per_slice, slice_count)
         .selectExpr("*", *(f"{aggregate} {recent} AS {name}" for name, aggregate in aggregates.items()))
         .where("_is_own")
         .drop("_slice", "_is_own")
     )
 
 
+def _task_per_slice(sliced: DataFrame, slice_count: int) -> DataFrame:
+    """Hashing would give some tasks several slices and others none."""
+    return sliced.repartitionById(slice_count, "_slice") if slice_count > 1 else sliced
+
+
 def _window(keys: Sequence[str], order: Sequence[str], depth: str) -> str:
     frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
@@ -125,35 +131,49 @@ def _comparable(rows: DataFrame, columns: Sequence[str]) -> str:
 
 
 def _slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None, least_rows: int
-) -> tuple[DataFrame, bool]:
-    """Add each row's slice and whether its group holds either of the slice's cuts; say if there is any cut."""
-    group = _comparable(rows, keys)
-    placed = rows.selectExpr("*", f"{group} AS _group", f"({group} AS _group, {_comparable(rows, order)}) AS _place")
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None, least_rows: int = 1
+) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice``, and the number of slices.
+
+    ``_continued_later`` marks the group that holds a slice's upper cut. ``_piece`` numbers,
+    in order, the pieces into which the cuts divide groups, and is null in other groups.
+    """
+    placed = rows.selectExpr("*", f"{_comparable(rows, [*keys, *order])} AS _place")
     cut_count, cuts_json = _cuts(placed, rows.count() if row_count is None else row_count, least_rows)
     cuts = F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType))
     placed = placed.withColumns({"_cuts": cuts, "_below": F.lit(0)})
     # A binary search for the number of cuts below the row, unrolled so that it is compiled.
-    for bit in reversed(range(cut_count.bit_length() or 1)):
+    for bit in reversed(range(cut_count.bit_length())):
         further = f"IF(get(_cuts, _below + {2**bit - 1}) < _place, {2**bit}, 0)"
         placed = placed.selectExpr("* EXCEPT (_below)", f"_below + {further} AS _below")
+
+    def in_group_of(cut: str) -> str:
+        return " AND ".join([f"{cut} IS NOT NULL", *(f"{cut}.{key} <=> _place.{key}" for key in keys)])
+
+    begun, continued = in_group_of("get(_cuts, _slice - 1)"), in_group_of("get(_cuts, _slice)")
     # The generator keeps Spark from copying the search into the filters that follow.
     sliced = placed.selectExpr("*", "explode(array(_below)) AS _slice").selectExpr(
         *rows.columns,
         "_slice",
-        "_group",
-        "get(_cuts, _slice - 1)._group = _group AS _begun_earlier",
-        "get(_cuts, _slice)._group = _group AS _continued_later",
+        f"{continued} AS _continued_later",
+        f"CASE WHEN {continued} THEN 2 * _slice + 1 WHEN {begun} THEN 2 * _slice END AS _piece",
     )
-    return sliced, cut_count > 0
+    return sliced, cut_count + 1
 
 
 def _cuts(placed: DataFrame, row_count: int, least_rows: int) -> tuple[int, str]:
-    """The number of cuts and their JSON: every ``least_rows``-th place of a sorted sample of bounded size."""
+    """The number of cuts and their JSON: evenly spaced places in a sorted sample of bounded size.
+
+    Sampled rows are real rows, so a spacing of ``least_rows`` gives each slice that many.
+    """
     cores = placed.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(4 * cores, row_count // TARGET_SLICE_ROWS), row_count // MIN_SLICE_ROWS, MAX_SLICES)
+    waves = math.ceil(row_count / (cores * TARGET_SLICE_ROWS))
+    slices = min(waves * cores, row_count // MIN_SLICE_ROWS, MAX_SLICES)
     if slices < 2:
         return 0, "[]"
-    sample = placed.select("_place").sample(min(1.0, slices * least_rows / row_count), seed=0)
-    cuts = f"filter(sort_array(collect_list(_place)), (place, i) -> pmod(i + 1, {least_rows}) = 0) AS cuts"
-    return tuple(sample.selectExpr(cuts).selectExpr("size(cuts)", "to_json(cuts)").first())
+    sample = placed.select("_place").sample(min(slices * MIN_SLICE_ROWS, MAX_SAMPLED_ROWS) / row_count, seed=0)
+    spacing = f"greatest(size(places) DIV {slices} + 1, {least_rows})"
+    cuts = sample.selectExpr("sort_array(collect_list(_place)) AS places").selectExpr(
+        f"filter(places, (place, i) -> pmod(i + 1, {spacing}) = 0) AS cuts"
+    )
+    return tuple(cuts.selectExpr("size(cuts)", "to_json(cuts)").first())

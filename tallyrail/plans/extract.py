@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from tallyrail.entities import CREDIT, ENTITIES, PAYMENTS, RECORD, SOURCE_SCHEMA, TRANSACTIONS, Entity
 from tallyrail.functions.times import run_time
 from tallyrail.operators.decoding import well_formed_events, well_formed_messages
-from tallyrail.operators.envelopes import to_messages
-from tallyrail.operators.records import union_all
+from tallyrail.operators.records import to_records, union_all
 from tallyrail.session import cached, materialize, small_frame
 from tallyrail.sources.broker import Broker
 from tallyrail.sources.catalog import CORE, CORE_TABLES, FLOW_TABLES, MARKS
@@ -71,8 +70,8 @@ def extract(
         rows = rows.where(F.col(entity.id_column) > marks[entity])
         return rows.where(F.col("created_at") < created_before) if created_before else rows
 
-    messages = union_all(to_messages(new_rows(entity), entity) for entity in entities)
-    receipts = (publisher or site.topics).publish(messages, now)
+    records = union_all(to_records(new_rows(entity), entity) for entity in entities)
+    receipts = (publisher or site.topics).publish(records, now)
     if receipts:
         moved = {e.name: receipts[e.topic].highest_id for e in entities if e.topic in receipts}
         site.commit(layers, [Write(MARKS, _moved_marks(layers.read(MARKS), moved, now), replace=True)])
@@ -95,16 +94,12 @@ def required_marks(marks: Mapping[Entity, int], entities: Sequence[Entity]) -> M
 def backfill(site: Installation, now: datetime | None = None) -> dict[str, Receipt]:
     """Publish the rows that a mark has passed but no later layer holds; the marks stay."""
     layers = site.layers()
-    passed = [
-        to_messages(layers.core(entity).where(F.col(entity.id_column) <= mark), entity)
-        .withColumn("entity", F.lit(entity.name))
-        for entity, mark in layers.marks().items()
-    ]
+    passed = [layers.core_records([e]).where(F.col("record_id") <= mark) for e, mark in layers.marks().items()]
     if not passed:
         return {}
     later = [layers.stage_records(), well_formed_events(layers.raw_history()), well_formed_messages(layers.messages())]
     held = materialize(union_all(layer.select(*RECORD) for layer in later).distinct())
-    with cached(union_all(passed).join(held, RECORD, "left_anti").drop("entity")) as lost:
+    with cached(union_all(passed).join(held, RECORD, "left_anti")) as lost:
         return site.topics.publish(lost, run_time(now))
 
 
@@ -162,8 +157,7 @@ def publish_keyed_log(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     site = Installation.start(spark, data_dir, work_dir, CORE_TABLES)
     if not site.topics.last_publication():
-        layers = site.layers()
-        site.topics.publish(union_all(to_messages(layers.core(e), e) for e in ENTITIES), run_time(None))
+        site.topics.publish(site.layers().core_records(), run_time(None))
     return site.topics.read().select("kafka_topic", "record_id", "message_key", "partition_id", "kafka_offset")
 
 

@@ -28,7 +28,7 @@ from tallyrail.sources.warehouse import ConcurrentChange, Write
 log = logging.getLogger(__name__)
 
 BATCH_SIZE = 100
-MAX_TOP_N = 10_000
+MAX_TOP_N = 20_000
 
 # Progress entries: the id ranges that workers hold, and a value that each taker of events changes.
 CLAIM_PREFIX = "claim:"
@@ -130,8 +130,13 @@ def exclusive_turn(layers: Layers) -> dict[str, int]:
 
 
 def backlog_oldest_batch(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """The next batch of work: the waiting events with the lowest ids."""
-    return read_layers(spark, data_dir).backlog().select(*EVENT_TYPES).orderBy("id").limit(batch_size)
+    """The next batch of work: the waiting events with the lowest ids.
+
+    The ids are found first, so payloads are read only from the files that hold the batch.
+    """
+    waiting = read_layers(spark, data_dir).backlog().select(*EVENT_TYPES)
+    span = oldest_span(waiting, batch_size)
+    return waiting.where(F.col("id").between(*span)) if span else waiting
 
 
 def process_raw_events(

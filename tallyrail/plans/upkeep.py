@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyrail.entities import ERROR, NEW, POSITION, PROCESSED, RECORD, SOURCE_SCHEMA
 from tallyrail.functions.times import utc
 from tallyrail.operators.decoding import decode_events, entity_of, well_formed_events
+from tallyrail.operators.merging import join_aggregate
 from tallyrail.operators.records import union_all
 from tallyrail.operators.validation import dead_letter_reason
 from tallyrail.plans.process import exclusive_turn
 from tallyrail.session import cached
-from tallyrail.sources.catalog import ARCHIVE, EVENT_TYPES, OUTCOMES, QUARANTINE, RAW, STAGE_TABLES
+from tallyrail.sources.catalog import ARCHIVE, EVENT_TYPES, OUTCOMES, RAW
 from tallyrail.sources.layers import BACKLOG_FLOOR, Installation
 from tallyrail.sources.warehouse import Table, Write
 
@@ -56,7 +58,7 @@ def retry_decisions(events: DataFrame) -> DataFrame:
     applied = well_formed_events(events.where(F.col("processing_status") == PROCESSED))
     last_applied = applied.groupBy(*RECORD).agg(F.max("id").alias("last_applied"))
     decision = "CASE WHEN entity IS NULL THEN 'still_malformed' WHEN last_applied > id THEN 'superseded' ELSE 'requeued' END"
-    return failed.join(last_applied, RECORD, "left").selectExpr(
+    return join_aggregate(failed, last_applied, RECORD, "left").selectExpr(
         "id", f"{decision} AS decision", *RECORD, f"IF({decision} = 'requeued', '{NEW}', '{ERROR}') AS new_status"
     )
 
@@ -98,12 +100,14 @@ def archive_raw_events(
     )
 
 
-def compact(site: Installation, max_parts: int = MAX_PARTS) -> list[str]:
-    """Rewrite the flow's tables that frequent runs have left in many parts, and name them."""
+def compact(site: Installation, tables: Iterable[Table], max_parts: int = MAX_PARTS, whole: bool = False) -> list[str]:
+    """Merge the parts of the tables that frequent runs have left with over ``max_parts``, and name them.
+
+    A table's first and largest part stays as it is, unless the ``whole`` table is asked for.
+    """
     layers = site.layers()
-    tables = [RAW, OUTCOMES, QUARANTINE, *STAGE_TABLES]
-    scattered = [table for table in tables if len(layers.snapshot.parts.get(table.name, [])) > max_parts]
+    scattered = [table for table in tables if len(layers.snapshot.later_parts(table)) > max_parts]
     if scattered:
-        writes = [Write(table, layers.read(table), replace=True) for table in scattered]
+        writes = [Write(t, layers.read(t), replace=True) if whole else layers.snapshot.merged(t) for t in scattered]
         site.commit(layers, writes, exclusive_turn(layers))
     return [table.name for table in scattered]

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 import time
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -33,6 +35,9 @@ log = logging.getLogger(__name__)
 
 LEASE = timedelta(hours=1)
 
+# Spares the threads of one application from racing for the same range; the commit alone decides.
+_CLAIMING = threading.Lock()
+
 
 class Claim(NamedTuple):
     """A claim's progress entry, and the layers as of the commit that granted it."""
@@ -44,17 +49,15 @@ class Claim(NamedTuple):
 def claim_batch(site: Installation, batch_size: int, lease: timedelta = LEASE) -> Claim | None:
     """Claim an expired range or else the oldest free one; None if there is neither."""
     while True:
-        layers = site.layers()
-        progress = _expired_range(layers) or _free_range(layers, batch_size)
-        if not progress:
-            return None
-        name = next(name for name in progress if name.startswith(CLAIM_PREFIX))
-        progress[name] = {**progress[name], "expires": time.time() + lease.total_seconds()}
-        try:
+        with _CLAIMING, suppress(ConcurrentChange):
+            layers = site.layers()
+            progress = _expired_range(layers) or _free_range(layers, batch_size)
+            if not progress:
+                return None
+            name = next(name for name in progress if name.startswith(CLAIM_PREFIX))
+            progress[name] = {**progress[name], "expires": time.time() + lease.total_seconds()}
             version = site.commit(layers, progress={**progress, BACKLOG_TURN: layers.snapshot.version})
-        except ConcurrentChange:
-            continue
-        return Claim(name, site.layers(version))
+            return Claim(name, site.layers(version))
 
 
 def finish_claim(site: Installation, claim: Claim, holders: DataFrame, now: datetime) -> ProcessResult:

@@ -1,8 +1,14 @@
-"""Estimates from mergeable sketches: one pass, and a shuffle of sketches instead of rows."""
+"""Estimates from mergeable sketches: one pass, and a shuffle of sketches instead of rows.
+
+Sketches are merged in two steps, first within *bundles* of input partitions, so that no
+task has to merge a sketch from every partition of a very large table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import LOG_ORDER, PAYMENTS, POSITION, PROCESSED, TRANSACTIONS
@@ -16,15 +22,18 @@ DISTINCT_SKETCH_BITS = 15
 QUANTILE_SKETCH_SIZE = 16_384
 TRACKED_KEYS = 10_000
 
+PARTITIONS_PER_BUNDLE = 512
+
 
 def approx_active_accounts(spark: SparkSession, data_dir: str, trailing_days: int = 30) -> DataFrame:
     """The distinct accounts in transactions and payments of each day and of the days up to it."""
+    records = read_layers(spark, data_dir).core_records([TRANSACTIONS, PAYMENTS])
+    active = records.selectExpr("to_date(created_at) AS day", "explode(array(party_id, creditor_account)) AS account")
     daily = (
-        read_layers(spark, data_dir)
-        .core_records([TRANSACTIONS, PAYMENTS])
-        .selectExpr("to_date(created_at) AS day", "explode(array(party_id, creditor_account)) AS account")
-        .groupBy("day")
+        _bundled(active, ["day"])
         .agg(F.hll_sketch_agg("account", DISTINCT_SKETCH_BITS).alias("accounts"))
+        .groupBy("day")
+        .agg(F.hll_union_agg("accounts").alias("accounts"))
     )
     return (
         daily.selectExpr("*", f"explode(sequence(day, day + {trailing_days - 1:d})) AS activity_day")
@@ -42,36 +51,34 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sketch holds whole cents, so each estimate is an amount that really occurs.
     """
-    group = ["entity", "kind", "currency"]
-    sketches = (
-        read_layers(spark, data_dir)
-        .core_records()
-        .groupBy(*group)
-        .agg(F.count("*").alias("records"), F.expr(_quantile_sketch("bigint(amount * 100)")))
-    )
-    amounts = (f"CAST({_quantile(percent)} * 0.01 AS decimal(18,2)) AS p{percent}" for percent in (50, 95, 99))
-    return sketches.selectExpr(*group, "records", *amounts)
+    group, percents = ["entity", "kind", "currency"], (50, 95, 99)
+    cents = _quantiles(read_layers(spark, data_dir).core_records(), group, "bigint(amount * 100)", percents)
+    amounts = (f"CAST(p{percent} * 0.01 AS decimal(18,2)) AS p{percent}" for percent in percents)
+    return cents.selectExpr(*group, "size AS records", *amounts)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, the time from publication to ``landing`` and from there to ``processing``."""
     layers = read_layers(spark, data_dir)
     events = layers.raw_history().drop("published_at")
+    publications = layers.messages().select(*LOG_ORDER).dropDuplicates(POSITION)
     legs = {
-        "landing": (events.join(layers.messages().select(*LOG_ORDER).distinct(), POSITION), "published_at", "received_at"),
+        "landing": (events.join(publications, POSITION), "published_at", "received_at"),
         "processing": (events.where(F.col("processing_status") == PROCESSED), "received_at", "processed_at"),
     }
     waits = union_all(
-        rows.select(F.lit(leg).alias("leg"), "kafka_topic", "received_at", micros_between(start, end).alias("micros"))
+        rows.select(
+            F.lit(leg).alias("leg"),
+            "kafka_topic",
+            F.to_date("received_at").alias("received_day"),
+            micros_between(start, end).alias("micros"),
+        )
         for leg, (rows, start, end) in legs.items()
     )
-    sketches = (
-        waits.where("micros IS NOT NULL")
-        .groupBy("leg", "kafka_topic", F.to_date("received_at").alias("received_day"))
-        .agg(F.count("*").alias("events"), F.expr(_quantile_sketch("micros")), F.max("micros").alias("max_micros"))
+    group = ["leg", "kafka_topic", "received_day"]
+    return _quantiles(waits.where("micros IS NOT NULL"), group, "micros", (50, 99)).selectExpr(
+        *group, "size AS events", "p50 AS p50_micros", "p99 AS p99_micros", "highest AS max_micros"
     )
-    quantiles = (f"{_quantile(percent)} AS p{percent}_micros" for percent in (50, 99))
-    return sketches.selectExpr("leg", "kafka_topic", "received_day", "events", *quantiles, "max_micros")
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -80,23 +87,30 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     The cut is made at three quarters of the share, so that no such key is missed.
     """
     cut = 0.75 * share
+    keyed = read_layers(spark, data_dir).messages().where("message_key IS NOT NULL")
     topics = (
-        read_layers(spark, data_dir)
-        .messages()
-        .where("message_key IS NOT NULL")
+        _bundled(keyed, ["kafka_topic"])
+        .agg(F.expr("count(*) AS size"), F.expr(f"approx_top_k_accumulate(message_key, {TRACKED_KEYS}) AS sketch"))
         .groupBy("kafka_topic")
-        .agg(
-            F.count("*").alias("topic_rows"),
-            F.expr(f"approx_top_k(message_key, {int(2 / cut)}, {TRACKED_KEYS})").alias("keys"),
-        )
+        .agg(F.expr("sum(size) AS topic_rows"), F.expr("approx_top_k_combine(sketch) AS sketch"))
     )
-    counted = topics.selectExpr("kafka_topic", "inline(keys) AS (message_key, estimated_rows)", "topic_rows")
+    top_keys = f"inline(approx_top_k_estimate(sketch, {int(2 / cut)})) AS (message_key, estimated_rows)"
+    counted = topics.selectExpr("kafka_topic", top_keys, "topic_rows")
     return counted.where(F.col("estimated_rows") >= cut * F.col("topic_rows"))
 
 
-def _quantile_sketch(value: str) -> str:
-    return f"kll_sketch_agg_bigint({value}, {QUANTILE_SKETCH_SIZE}) AS sketch"
+def _bundled(rows: DataFrame, group: Sequence[str]) -> GroupedData:
+    return rows.selectExpr("*", f"spark_partition_id() DIV {PARTITIONS_PER_BUNDLE} AS bundle").groupBy(*group, "bundle")
 
 
-def _quantile(percent: int) -> str:
-    return f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)"
+def _quantiles(rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+    """Per group, the exact ``size`` and ``highest`` value, and an estimate ``p<percent>`` for each percent."""
+    sketch = f"kll_sketch_agg_bigint({value}, {QUANTILE_SKETCH_SIZE}) AS sketch"
+    merged = f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"
+    return (
+        _bundled(rows, group)
+        .agg(F.expr("count(*) AS size"), F.expr(f"max({value}) AS highest"), F.expr(sketch))
+        .groupBy(*group)
+        .agg(F.expr("sum(size) AS size"), F.expr("max(highest) AS highest"), F.expr(merged))
+        .selectExpr("*", *(f"kll_sketch_get_quantile_bigint(sketch, {p / 100}D) AS p{p}" for p in percents))
+    )

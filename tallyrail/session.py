@@ -46,7 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a running session."""
+    """Apply the library's settings to a running session, and make it this thread's active one.
+
+    Some expressions take their settings from the active session, which a new thread lacks.
+    """
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     for name, value in PREFERRED_SETTINGS.items():
@@ -112,9 +116,16 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once; a failure is raised after all have ended."""
+
+    def in_session(action: Callable[[], T]) -> T:
+        configure(spark)
+        return action()
+
     actions = list(actions)
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [future.result() for future in running]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ENTITIES
+from tallyrail.operators.envelopes import with_address, with_envelope
 from tallyrail.operators.ordered import with_row_index
 from tallyrail.session import cached
 from tallyrail.sources.topics import Receipt
@@ -25,9 +26,9 @@ class Broker:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     messages_per_key_and_wave: int = 5_000_000
 
-    def publish(self, messages: DataFrame, now: datetime) -> dict[str, Receipt]:
-        """Send the messages and return once all replicas have them; the broker stamps the time."""
-        with cached(with_row_index(messages, _KEY, ["record_id"])) as numbered:
+    def publish(self, core_records: DataFrame, now: datetime) -> dict[str, Receipt]:
+        """Send a message per record and return once all replicas have them; the broker stamps the time."""
+        with cached(with_row_index(with_address(core_records), _KEY, ["record_id"])) as numbered:
             topics = numbered.groupBy("kafka_topic").agg(F.count("*"), F.max("record_id"), F.max("row_index")).collect()
             for wave in self._waves(numbered, max((last_index for *_, last_index in topics), default=-1)):
                 self.send(wave)
@@ -63,7 +64,7 @@ class Broker:
         size = self.messages_per_key_and_wave
         for first in range(0, last_index + 1, size):
             wave = numbered.where(F.col("row_index").between(first, first + size - 1))
-            yield to_kafka_records(wave.repartition(*_KEY).sortWithinPartitions("record_id"))
+            yield to_kafka_records(with_envelope(wave.repartition(*_KEY).sortWithinPartitions("record_id")))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.entities import ENTITIES, PARTITION
 from tallyrail.functions.times import utc
+from tallyrail.operators.envelopes import with_address, with_envelope
 from tallyrail.operators.ordered import with_row_index
 from tallyrail.sources.catalog import MESSAGES
 from tallyrail.sources.folders import CommitLog, stream_parquet
@@ -36,9 +37,9 @@ class Receipt(NamedTuple):
 
 
 class Publisher(Protocol):
-    """Takes messages and returns, by topic, only once all of them are stored."""
+    """Sends core records as messages, and returns its receipts by topic only once all are stored."""
 
-    def publish(self, messages: DataFrame, now: datetime) -> dict[str, Receipt]: ...
+    def publish(self, core_records: DataFrame, now: datetime) -> dict[str, Receipt]: ...
 
 
 class TopicFolders:
@@ -63,8 +64,8 @@ class TopicFolders:
                     offsets[topic][partition] = max(0, offset + 1)
         self._log.commit(0, {"next_offsets": offsets, "last_micros": last_micros, "streams": {}})
 
-    def publish(self, messages: DataFrame, now: datetime, batch: tuple[str, int] | None = None) -> dict[str, Receipt]:
-        """Append messages; a key decides the partition, and ``record_id`` the order in it.
+    def publish(self, core_records: DataFrame, now: datetime, batch: tuple[str, int] | None = None) -> dict[str, Receipt]:
+        """Append a message per record; its key decides the partition, and ``record_id`` the order in it.
 
         A stream passes its name and batch number as ``batch``, so that a repeated batch is
         not published again.
@@ -77,7 +78,7 @@ class TopicFolders:
                 return {}
             state["streams"][stream] = batch_id
 
-        keyed = messages.selectExpr("*", f"int(pmod(xxhash64(message_key), {PARTITIONS_PER_TOPIC})) AS partition_id")
+        keyed = with_address(core_records).selectExpr("*", f"int(pmod(xxhash64(message_key), {PARTITIONS_PER_TOPIC})) AS partition_id")
         sizes = keyed.groupBy(*PARTITION).agg(F.count("*").alias("size"), F.max("record_id")).collect()
         if not sizes:
             return {}
@@ -113,13 +114,12 @@ class TopicFolders:
     def _write(self, keyed: DataFrame, state: dict, row_count: int) -> str:
         by_topic = (f"'{topic}', array{tuple(offsets)}" for topic, offsets in state["next_offsets"].items())
         placed = with_row_index(keyed, PARTITION, ["record_id"], row_count).selectExpr(
-            "* EXCEPT (row_index)",
+            "*",
             f"map({', '.join(by_topic)})[kafka_topic][partition_id] + row_index AS kafka_offset",
             f"timestamp_micros({state['last_micros']}) AS published_at",
-            "kafka_topic AS topic",
-            "partition_id AS `partition`",
         )
+        messages = with_envelope(placed).selectExpr(*_STORED.columns, "kafka_topic AS topic", "partition_id AS `partition`")
         folder = self._log.hidden_folder()
-        in_order = placed.sortWithinPartitions("topic", "partition", "kafka_offset")
+        in_order = messages.sortWithinPartitions("topic", "partition", "kafka_offset")
         in_order.write.partitionBy("topic", "partition").parquet(folder)
         return folder

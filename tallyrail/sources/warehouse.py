@@ -54,11 +54,12 @@ class Table:
 
 @dataclass(frozen=True)
 class Write:
-    """Rows, at most one per key, to add to a table or to ``replace`` all of it."""
+    """Rows, at most one per key, to add to a table, to ``replace`` all of it, or to stand for some parts."""
 
     table: Table
     rows: DataFrame
     replace: bool = False
+    instead_of: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -80,26 +81,32 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        parts = self.parts.get(table.name, [])
+        if not self.has(table):
+            return table.empty(self.spark)
         if table.name in self.adopted:
             base = self.spark.read.schema(table.schema).parquet(self.adopted[table.name])
-        elif parts:
-            in_base = 1 if table.key else len(parts)
-            base, parts = self._read_parts(table, parts[:in_base]), parts[in_base:]
         else:
-            return table.empty(self.spark)
-        if parts:
-            later = self._read_parts(table, parts)
-            if table.key:
-                base = base.join(later, list(table.key), "left_anti")
-                later = last_per_key(later, table.key, ["part"]) if len(parts) > 1 else later
-            base = union_all([base, later])
-        return base.selectExpr(*table.columns)
+            base = self._read_parts(table, self.parts[table.name][:1])
+        if not self.later_parts(table):
+            return base.selectExpr(*table.columns)
+        later = self._read_parts(table, self.later_parts(table))
+        kept = base.join(later, list(table.key), "left_anti") if table.key else base
+        return kept.unionByName(later).selectExpr(*table.columns)
+
+    def later_parts(self, table: Table) -> list[str]:
+        """The parts that lie over the adopted data or, without that, over the first part."""
+        return self.parts.get(table.name, [])[0 if table.name in self.adopted else 1 :]
+
+    def merged(self, table: Table) -> Write:
+        """The write that makes one part of all the later ones."""
+        parts = self.later_parts(table)
+        return Write(table, self._read_parts(table, parts), instead_of=parts)
 
     def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(f"{table.schema}, part string").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/part={part}" for part in parts))
+        rows = reader.parquet(*(f"{folder}/part={part}" for part in parts))
+        return (last_per_key(rows, table.key, ["part"]) if table.key and len(parts) > 1 else rows).drop("part")
 
 
 class Warehouse:
@@ -166,6 +173,6 @@ def _document_after(last: Snapshot, writes: Sequence[Write], part: str, progress
         if write.replace:
             adopted.pop(name, None)
             parts.pop(name, None)
-        parts[name] = sorted([*parts.get(name, []), part])
+        parts[name] = sorted({*parts.get(name, []), part} - set(write.instead_of))
     entries = {name: value for name, value in {**last.progress, **progress}.items() if value is not None}
     return {"adopted": adopted, "parts": parts, "progress": entries}

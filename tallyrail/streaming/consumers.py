@@ -15,7 +15,7 @@ from tallyrail.entities import LOG_ORDER, PAYMENTS, POSITION, TRANSACTIONS
 from tallyrail.functions.money import TOTAL_TYPE, total
 from tallyrail.functions.times import HOUR_MICROS, micros_between
 from tallyrail.operators.decoding import decode_messages, well_formed_messages
-from tallyrail.operators.merging import later_than_stored, touched_by
+from tallyrail.operators.merging import join_aggregate, later_than_stored, touched_by
 from tallyrail.operators.records import first_per_key, last_per_key, union_all
 from tallyrail.session import cached, spread
 from tallyrail.sources.catalog import MESSAGES, POSITION_TYPES
@@ -208,11 +208,8 @@ def _completions(sightings: DataFrame) -> DataFrame:
         .groupBy("payment_id")
         .agg(F.min("published_at").alias("created_seen_at"))
     )
-    completed = (
-        sightings.where(F.col("event_type") == PAYMENTS.settled_event)
-        .join(created, "payment_id")
-        .where("published_at >= created_seen_at")
-    )
+    completions = sightings.where(F.col("event_type") == PAYMENTS.settled_event)
+    completed = join_aggregate(completions, created, ["payment_id"]).where("published_at >= created_seen_at")
     outcome = f"CASE WHEN wait_micros IS NULL THEN 'open' WHEN wait_micros > {SLOW_AFTER_MICROS} THEN 'slow' ELSE 'on_time' END"
     return (
         union_all([created, completed])

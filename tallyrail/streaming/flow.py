@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tallyrail.entities import ENTITIES, HEADLINE, LOG_ORDER, POSITION, RECORD
 from tallyrail.functions.times import run_time
 from tallyrail.operators.decoding import decode_messages
-from tallyrail.operators.envelopes import to_messages
 from tallyrail.operators.landing import near_positions
 from tallyrail.operators.merging import later_than_stored, touched_by
-from tallyrail.operators.records import last_per_key, union_all
+from tallyrail.operators.records import last_per_key, to_records, union_all
 from tallyrail.operators.staging import STAGED_COLUMNS, assess, winners
 from tallyrail.operators.validation import dead_letter_reason
 from tallyrail.plans.extract import required_marks
@@ -38,8 +37,8 @@ def stream_extract_events(
     """
     site = Installation.open(spark, data_dir, work_dir, [*CORE_TABLES, MARKS])
     marks = required_marks(site.layers().marks(), ENTITIES)
-    messages = union_all(
-        to_messages(table_stream(site, CORE[entity], pace).where(F.col(entity.id_column) > marks[entity]), entity)
+    records = union_all(
+        to_records(table_stream(site, CORE[entity], pace).where(F.col(entity.id_column) > marks[entity]), entity)
         for entity in ENTITIES
     )
 
@@ -47,7 +46,7 @@ def stream_extract_events(
         with cached(batch):
             site.topics.publish(batch, run_time(None), ("extract", batch_id))
 
-    run_batches(site, "extract", messages, publish, pace)
+    run_batches(site, "extract", records, publish, pace)
     return site.topics.read().selectExpr(
         "kafka_topic", "record_id AS event_id", "message_key", "event_type", "event_timestamp"
     )

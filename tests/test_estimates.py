@@ -16,6 +16,11 @@ from tests.comparing import rows_of
 ROWS = 300_000
 
 
+@pytest.fixture(autouse=True)
+def small_bundles(monkeypatch):
+    monkeypatch.setattr(estimates, "PARTITIONS_PER_BUNDLE", 2)
+
+
 def add_generated(bank, table: Table, **columns: str) -> DataFrame:
     """Add rows whose columns are SQL expressions of ``id``."""
     values = (f"{columns.get(column, 'NULL')} AS {column}" for column in table.columns)

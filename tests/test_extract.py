@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyrail.entities import CREDIT, PAYMENTS, TRANSACTIONS
-from tallyrail.operators.envelopes import to_messages
+from tallyrail.operators.envelopes import with_address, with_envelope
+from tallyrail.operators.records import to_records
 from tallyrail.plans.extract import (
     MissingMark,
     backfill_lost_records,
@@ -31,7 +32,8 @@ def test_envelopes_equal_those_of_a_json_library(spark):
         core_row(CREDIT, i, credit_type=text, status=status, interest_rate=rate, created_at=minutes(i / 7), term_months=None)
         for i, (text, status, rate) in enumerate(zip(texts, CREDIT.statuses * 2, [None, Decimal("0.00"), Decimal("-0.50")] * 3))
     ]
-    messages = rows_of(to_messages(frame(spark, rows, **CORE[CREDIT].columns), CREDIT), "record_id")
+    records = to_records(frame(spark, rows, **CORE[CREDIT].columns), CREDIT)
+    messages = rows_of(with_envelope(with_address(records)), "record_id")
     for row, sent in zip(rows, messages, strict=True):
         expected = {
             "event_id": row["credit_id"],

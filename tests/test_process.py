@@ -71,11 +71,22 @@ def test_batches_take_the_oldest_events(six_events, monkeypatch):
     monkeypatch.setattr(processing, "MAX_TOP_N", 2)
     assert process(six_events.site(), 3) == (3, 0, 3)
     assert staged_amounts(six_events) == {1: 30, 2: 40}
-    assert compact(six_events.site(), max_parts=1) == [OUTCOMES.name, STAGE[PAYMENTS].name]
     assert process(six_events.site(), 3) == (2, 0, 2)
     assert staged_amounts(six_events) == {1: 50, 2: 60}
 
 
+def test_compaction_keeps_the_rows(six_events):
+    six_events.add(STAGE[PAYMENTS], [stage_row(PAYMENTS, record_id, record_id) for record_id in (1, 3)])
+    site, tables = six_events.site(), [RAW, OUTCOMES, STAGE[PAYMENTS]]
+    for _ in range(3):
+        process(site, 1)
+    for max_parts, whole, parts_left in ((1, False, 1), (0, True, 0)):
+        assert compact(site, tables, max_parts, whole) == [OUTCOMES.name, STAGE[PAYMENTS].name]
+        assert len(site.warehouse.snapshot().later_parts(STAGE[PAYMENTS])) == parts_left
+        assert staged_amounts(six_events) == {1: 30, 2: 20, 3: 10}
+        assert states(six_events) == [("PROCESSED", None)] * 3 + [("NEW", None)] * 3
+
+
 def test_a_stopped_batch_shows_nothing(six_events):
     stop_before_writing(six_events.site(), OUTCOMES, process)
     assert list(Path(six_events.work_dir, "stage_payments").rglob("*.parquet"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyrail.audits.raw_events import check_stage_positions, validate_envelopes, validate_field_values
 from tallyrail.audits.topics import audit_key_partitions, audit_republished_records
 from tallyrail.entities import PAYMENTS
+from tallyrail.operators.merging import join_aggregate
 from tallyrail.plans.process import backlog_oldest_batch, process
 from tallyrail.reports.ledger import account_statements
 from tallyrail.reports.lookups import lookup_account_payments, lookup_core_created_range
@@ -35,18 +36,31 @@ def data_dir(samples) -> str:
 @pytest.mark.parametrize("job", [validate_envelopes, validate_field_values, check_stage_positions, audit_republished_records])
 def test_json_is_parsed_once_and_inside_the_jvm(spark, data_dir, plan_of, job):
     plan = plan_of(job(spark, data_dir))
-    assert len(re.findall(r"regexp_replace\((payload|message_value)", plan)) == 1 and "Python" not in plan
+    assert plan.count("split(replace(regexp_replace(") == 1 and "Python" not in plan
 
 
 @pytest.mark.parametrize("job", [account_statements, duplicate_payment_suspects, flag_unusual_transactions])
-def test_no_shuffle_gathers_a_whole_account(spark, data_dir, plan_of, job):
-    shuffles = re.findall(r"hashpartitioning\((.*account.*)\)", plan_of(job(spark, data_dir)))
-    assert shuffles and all("_slice" in keys for keys in shuffles)
+def test_no_shuffle_gathers_a_whole_account(spark, samples, plan_of, job):
+    plan = plan_of(job(spark, str(samples / "sf0.1")))
+    assert re.search(r"partition_id\(_slice", plan)
+    assert not re.search(r"hashpartitioning\(.*account|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_join_with_an_aggregate_splits_its_hot_key(spark, plan_of, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    rows = session.range(0, 20_000, 1, 8).selectExpr("xxhash64(id) AS value", "IF(id % 10 > 0, 0, id) AS key")
+    joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"], how)
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)
 
 
 def test_filters_and_columns_reach_the_scans(spark, data_dir, plan_of):
     oldest = plan_of(backlog_oldest_batch(spark, data_dir))
-    assert "TakeOrderedAndProject" in oldest and "EqualTo(processing_status,NEW)" in oldest
+    assert "LessThanOrEqual(id," in oldest and "EqualTo(processing_status,NEW)" in oldest
     assert plan_of(lookup_core_created_range(spark, data_dir)).count("GreaterThanOrEqual(created_at") == 3
     assert "message_value" not in plan_of(audit_key_partitions(spark, data_dir))
 
