@@ -35,9 +35,8 @@ def broken_rules(rows: DataFrame, entity: Entity) -> DataFrame:
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids and positions that come more than once, with the offered inserts counted as loaded."""
     layers = read_layers(spark, data_dir)
-    ids = (
-        repeated_keys(union_all([layers.core(e), layers.read(INSERTS[e])]), e.id_column, [e.id_column]) for e in ENTITIES
-    )
+    loaded = {e.id_column: union_all([layers.core(e), layers.read(INSERTS[e])]) for e in ENTITIES}
+    ids = (repeated_keys(rows, id_column, [id_column]) for id_column, rows in loaded.items())
     positions = {"message_position": layers.messages(), "raw_position": layers.raw_history()}
     return union_all([*ids, *(repeated_keys(rows, name, POSITION) for name, rows in positions.items())])
 

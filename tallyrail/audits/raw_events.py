@@ -60,7 +60,11 @@ def settle_conflicts(events: DataFrame) -> DataFrame:
     def with_freed_by(accepted: DataFrame) -> DataFrame:
         moves = accepted.groupBy("entity", F.col("record_id").alias("holder_id")).agg(F.min("id").alias("moved_by"))
         return contested.join(moves, ["entity", "holder_id"], "left").selectExpr(
-            "id", *RECORD, "holder_id", "(moved_by < id) IS TRUE AS accepted", "IF(moved_by < id, moved_by, NULL) AS freed_by"
+            "id",
+            *RECORD,
+            "holder_id",
+            "(moved_by < id) IS TRUE AS accepted",
+            "IF(moved_by < id, moved_by, NULL) AS freed_by",
         )
 
     waiting = contested.selectExpr("entity", "holder_id AS record_id", "id AS waiting_id")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ENTITIES, LOG_ORDER, PAYMENTS, POSITION, RECORD, TRANSACTIONS, Entity
 from tallyrail.functions.money import difference, total
 from tallyrail.operators.decoding import well_formed_events, well_formed_messages
-from tallyrail.operators.records import last_per_key, union_all
-from tallyrail.session import small_frame
+from tallyrail.operators.records import every_entity, last_per_key, union_all
 from tallyrail.sources.catalog import CORE_TABLES, MARKS, STAGE_TABLES
 from tallyrail.sources.layers import Installation, read_layers
 from tallyrail.sources.warehouse import Table
@@ -86,7 +85,8 @@ def trace_records_through_layers(spark: SparkSession, data_dir: str) -> DataFram
         F.max("in_core").alias("in_core"),
         F.max("in_stage").alias("in_stage"),
     )
-    furthest = "CASE WHEN in_stage THEN 'stage' WHEN raw_rows > 0 THEN 'raw' WHEN messages > 0 THEN 'topic' ELSE 'core' END"
+    furthest = """CASE WHEN in_stage THEN 'stage' WHEN raw_rows > 0 THEN 'raw'
+                       WHEN messages > 0 THEN 'topic' ELSE 'core' END"""
     return records.where("in_core").selectExpr("* EXCEPT (in_core, in_stage)", f"{furthest} AS furthest_layer")
 
 
@@ -97,10 +97,11 @@ def audit_missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         *RECORD, *LOG_ORDER, "status AS published_status", "amount AS published_amount"
     )
     current = layers.core_records().selectExpr(*RECORD, "status AS core_status", "amount AS core_amount", "updated_at")
+    compared = ["published_status", "core_status", "published_amount", "core_amount", "published_at", "updated_at"]
     return (
         current.join(last_per_key(messages, RECORD, LOG_ORDER), RECORD)
         .where("updated_at > published_at AND (core_status != published_status OR core_amount != published_amount)")
-        .select(*RECORD, "published_status", "core_status", "published_amount", "core_amount", "published_at", "updated_at")
+        .select(*RECORD, *compared)
     )
 
 
@@ -112,23 +113,24 @@ def audit_extract_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = read_layers(spark, data_dir)
     marks = layers.marks()
-    mark = F.expr("map({})[entity]".format(", ".join(f"'{e.name}', bigint({marks.get(e, 'NULL')})" for e in ENTITIES)))
     oldest_message = layers.messages().agg(F.min("published_at")).scalar()
+    is_recent = (F.col("created_at") >= oldest_message).alias("recent")
     sightings = [
-        small_frame(spark, [{"entity": entity.name} for entity in ENTITIES], "entity string"),
-        layers.core_records().select(*RECORD, "created_at", (F.col("created_at") >= oldest_message).alias("recent")),
+        layers.core_records().select(*RECORD, F.lit(True).alias("in_core"), is_recent),
         well_formed_messages(layers.messages()).selectExpr(*RECORD, "true AS published"),
     ]
-    records = union_all(sightings).groupBy(*RECORD).agg(
-        (F.count("created_at") > 0).alias("in_core"), F.max("recent").alias("recent"), (F.count("published") > 0).alias("published")
-    )
-
-    def counted(condition: str) -> Column:
-        return F.expr(f"IF(stored_mark IS NULL, NULL, count_if(in_core AND {condition}))")
-
-    return records.withColumn("stored_mark", mark).groupBy("entity", "stored_mark").agg(
-        F.expr("max(IF(published, record_id, NULL))").alias("published_mark"),
-        counted("record_id > stored_mark").alias("pending"),
-        counted("record_id > stored_mark AND published").alias("would_repeat"),
-        counted("record_id <= stored_mark AND recent AND NOT published").alias("passed_over"),
+    flags = (F.expr(f"any({flag}) IS TRUE AS {flag}") for flag in ("in_core", "recent", "published"))
+    records = union_all(sightings).groupBy(*RECORD).agg(*flags)
+    by_entity = ", ".join(f"'{entity.name}', bigint({marks.get(entity, 'NULL')})" for entity in ENTITIES)
+    conditions = {
+        "pending": "record_id > stored_mark",
+        "would_repeat": "record_id > stored_mark AND published",
+        "passed_over": "record_id <= stored_mark AND recent AND NOT published",
+    }
+    counts = (f"IF(stored_mark IS NULL, NULL, count_if(in_core AND {sql})) AS {n}" for n, sql in conditions.items())
+    return (
+        union_all([records, every_entity(spark)])
+        .withColumn("stored_mark", F.expr(f"map({by_entity})[entity]"))
+        .groupBy("entity", "stored_mark")
+        .agg(F.expr("max(IF(published, record_id, NULL)) AS published_mark"), *map(F.expr, counts))
     )

@@ -88,9 +88,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         heads.join(tails, PARTITION, "left")
         .fillna(0, ["waiting"])
-        .selectExpr(
-            *PARTITION, "messages", "end_offset", "landed_offset", "waiting", "not_landed - waiting AS holes", "oldest_waiting_at"
-        )
+        .selectExpr(*heads.columns, "waiting", "not_landed - waiting AS holes", "oldest_waiting_at")
+        .drop("not_landed")
     )
 
 

@@ -1,6 +1,7 @@
 """The command line: the flow's steps, for a scheduler to call, and every job by its name.
 
-A step prints its counts as one line of JSON. A job prints its first rows or writes all.
+A step prints its counts as one line of JSON, and a stream logs those of each batch. A job
+prints its first rows or writes all.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.entities import ENTITIES, ENTITY_BY_NAME
@@ -22,6 +24,7 @@ from tallyrail.jobs import all_jobs, all_tables
 from tallyrail.plans import extract, flow, ingest, process, upkeep, workers
 from tallyrail.session import build_session
 from tallyrail.sources.broker import Broker
+from tallyrail.sources.catalog import MARKS
 from tallyrail.sources.database import Database
 from tallyrail.sources.dumps import write_dump
 from tallyrail.sources.layers import Installation
@@ -31,6 +34,16 @@ from tallyrail.streaming.runner import Pace
 
 log = logging.getLogger("tallyrail")
 
+# Failures whose message says all that the user needs; others keep their traceback.
+_EXPECTED_FAILURES = (
+    AnalysisException,
+    ConcurrentChange,
+    FileNotFoundError,
+    IllegalArgumentException,
+    extract.MissingMark,
+    flow.LayersDisagree,
+)
+
 # How a job's parameter becomes an option, by its annotation. Other parameters keep their defaults.
 _OPTION_KINDS = {
     "int": {"type": int},
@@ -50,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (extract.MissingMark, ConcurrentChange, FileNotFoundError, flow.LayersDisagree) as error:
+    except _EXPECTED_FAILURES as error:
         log.error("%s", error)
         return 1
     if result is not None:
@@ -63,7 +76,7 @@ def _install(spark: SparkSession, options: argparse.Namespace) -> dict:
     if options.fresh:
         site = flow.install(spark, options.data_dir, options.installation)
     else:
-        site = Installation.open(spark, options.data_dir, options.installation, [])
+        site = Installation.open(spark, options.data_dir, options.installation, [MARKS])
     return {"installation": site.root, "adopted": sorted(site.warehouse.snapshot(0).adopted)}
 
 
@@ -71,7 +84,9 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> list[extract.E
     """Publish the new core rows and move the marks."""
     entities = [ENTITY_BY_NAME[name] for name in options.entity] if options.entity else ENTITIES
     database = options.jdbc_url and Database(options.jdbc_url, options.jdbc_options)
-    return extract.extract(Installation(spark, options.installation), entities, database=database, publisher=_broker(options))
+    return extract.extract(
+        Installation(spark, options.installation), entities, database=database, publisher=_broker(options)
+    )
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> ingest.IngestResult:
@@ -155,7 +170,9 @@ def _add_step_options(steps: dict[Callable, argparse.ArgumentParser]) -> None:
     steps[_compact].add_argument("--max-parts", type=_positive, default=upkeep.MAX_PARTS, help="default: %(default)s")
     steps[_compact].add_argument("--whole", action="store_true", help="rewrite each such table's first part too")
     for step in (_process, _work):
-        steps[step].add_argument("--batch-size", type=_positive, default=process.BATCH_SIZE, help="default: %(default)s")
+        steps[step].add_argument(
+            "--batch-size", type=_positive, default=process.BATCH_SIZE, help="default: %(default)s"
+        )
     for step in (_extract, _follow):
         steps[step].add_argument("--kafka-servers", help="use this broker instead of the topic folders")
         steps[step].add_argument("--kafka-options", **from_file, help="a JSON file of further Kafka options")

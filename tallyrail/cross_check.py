@@ -46,4 +46,6 @@ def _file_of(job: Callable) -> Path:
 
 def _expand(path: Path) -> str:
     template = Template(path.read_text(encoding="utf-8"))
-    return template.safe_substitute({name: f"(\n{_expand(_SHARED / f'{name}.sql')})" for name in template.get_identifiers()})
+    return template.safe_substitute(
+        {name: f"(\n{_expand(_SHARED / f'{name}.sql')})" for name in template.get_identifiers()}
+    )

@@ -30,7 +30,9 @@ def estimate_credit_rate(
 ) -> DataFrame:
     """The likely interest rate of each application from the cut on, by linear regression on earlier ones."""
     site = Installation.open(spark, data_dir, work_dir, [CORE[CREDIT]])
-    scored = _train_and_score(site, "credit_rate", "interest_rate", cut, family="gaussian", untrained=0.0, measure="rmse")
+    scored = _train_and_score(
+        site, "credit_rate", "interest_rate", cut, family="gaussian", untrained=0.0, measure="rmse"
+    )
     return scored.selectExpr("record_id AS credit_id", "interest_rate", "prediction AS estimated_rate")
 
 
@@ -43,7 +45,8 @@ def with_baseline(applications: DataFrame, examples: DataFrame) -> DataFrame:
 
     cells = sided(examples).groupBy("kind", "is_large").agg(F.avg("label").alias("cell_mean"))
     overall = examples.agg(F.avg("label")).scalar()
-    return sided(applications).join(cells, ["kind", "is_large"], "left").withColumn("baseline", F.coalesce("cell_mean", overall))
+    matched = sided(applications).join(cells, ["kind", "is_large"], "left")
+    return matched.withColumn("baseline", F.coalesce("cell_mean", overall))
 
 
 def _train_and_score(

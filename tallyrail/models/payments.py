@@ -18,6 +18,7 @@ DEBTOR_ODDS = Table("debtor_failure_odds", {"party_id": "bigint", "odds_factor":
 
 # How much the log-odds of failure are taken to vary between debtors before their history is known.
 DEBTOR_VARIANCE = 0.5
+MAX_LOG_ODDS_SHIFT = 4
 
 
 def predict_payment_failure(
@@ -34,9 +35,7 @@ def predict_payment_failure(
     examples = payments.where(F.col("created_at") < cut).where("label IS NOT NULL")
 
     train(site, MODEL, examples, "binomial")
-    factor = F.expr(f"exp(sum(label - prediction) / (sum(prediction * (1 - prediction)) + 1 / {DEBTOR_VARIANCE}D))")
-    by_debtor = score(site, MODEL, examples, 0.5).groupBy("party_id").agg(factor.alias("odds_factor"))
-    debtors = site.replace(DEBTOR_ODDS, by_debtor.withColumn("odds_factor", F.expr("least(greatest(odds_factor, 0.02), 50)")))
+    debtors = site.replace(DEBTOR_ODDS, debtor_odds(score(site, MODEL, examples, 0.5)))
 
     scored = (
         score(site, MODEL, payments.where(F.col("created_at") >= cut), 0.5)
@@ -48,3 +47,10 @@ def predict_payment_failure(
     baseline = F.coalesce("method_mean", examples.agg(F.avg("label")).scalar())
     report_errors(site, F.lit(MODEL), scored.join(by_method, "kind", "left").withColumn("baseline", baseline), "mse")
     return scored.selectExpr("record_id AS payment_id", "label", "prediction AS probability")
+
+
+def debtor_odds(scored_examples: DataFrame) -> DataFrame:
+    """Each debtor's ``odds_factor``: one Newton step from no effect toward what its payments show."""
+    evidence = f"sum(prediction * (1 - prediction)) + 1 / {DEBTOR_VARIANCE}D"
+    shift = f"greatest(-{MAX_LOG_ODDS_SHIFT}, least({MAX_LOG_ODDS_SHIFT}, sum(label - prediction) / ({evidence})))"
+    return scored_examples.groupBy("party_id").agg(F.expr(f"exp({shift}) AS odds_factor"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.entities import Entity
 from tallyrail.functions.times import utc
-from tallyrail.session import cached
+from tallyrail.session import cached, spread
 from tallyrail.sources.layers import Installation
 from tallyrail.sources.warehouse import Table, Write
 
@@ -23,7 +23,13 @@ TRAINING_CUT = utc("2025-12-01")
 
 MODEL_ERRORS = Table(
     "model_errors",
-    {"model": "string", "measure": "string", "scored_rows": "bigint", "model_error": "double", "baseline_error": "double"},
+    {
+        "model": "string",
+        "measure": "string",
+        "scored_rows": "bigint",
+        "model_error": "double",
+        "baseline_error": "double",
+    },
     key=["model"],
 )
 _MEASURES = {"mse": "avg(pow({}, 2))", "rmse": "sqrt(avg(pow({}, 2)))", "mae": "avg(abs({}))"}
@@ -45,7 +51,7 @@ def train(site: Installation, name: str, examples: DataFrame, family: str) -> No
     Each pass over the examples adds up small matrices, and a few passes suffice. Without
     examples, or with only one label, the model is that constant.
     """
-    with cached(examples.selectExpr("double(label) AS label", "features")) as rows:
+    with cached(spread(examples).selectExpr("double(label) AS label", "features")) as rows:
         lowest, highest = rows.selectExpr("min(label)", "max(label)").first()
         stored = {"constant": lowest}
         if lowest != highest:

@@ -7,11 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrail.entities import ENTITIES
 from tallyrail.functions.times import HOUR_MICROS, micros_between, utc
 from tallyrail.models.regression import report_errors
-from tallyrail.operators.records import union_all
-from tallyrail.session import small_frame
+from tallyrail.operators.records import every_entity, union_all
 from tallyrail.sources.catalog import CORE_TABLES
 from tallyrail.sources.layers import Installation
 from tallyrail.sources.warehouse import Table
@@ -79,8 +77,7 @@ def _hours_of_the_week(records: DataFrame, cut: datetime, weeks: int) -> DataFra
             f"micros DIV {HOUR_MICROS * WEEK_HOURS} - {PROFILE_WEEKS} AS week",
         )
     )
-    entities = small_frame(records.sparkSession, [{"entity": entity.name} for entity in ENTITIES], "entity string")
-    every_slot = entities.selectExpr("entity", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS slot")
+    every_slot = every_entity(records.sparkSession).selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS slot")
     week = F.col("week")
     return (
         union_all([placed, every_slot])

@@ -66,7 +66,9 @@ def _with_row_outcome(requests: DataFrame, entity: Entity) -> DataFrame:
     lengths = {column: field.max_length for column, field in entity.fields.items() if field.max_length}
     faults = {
         "too_long": [f"length(rtrim({column})) > {length}" for column, length in lengths.items()],
-        "null_value": [f"{c} IS NULL" for c, field in entity.fields.items() if field.required and c != entity.id_column],
+        "null_value": [
+            f"{c} IS NULL" for c, field in entity.fields.items() if field.required and c != entity.id_column
+        ],
     }
     outcome = " ".join(f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in faults.items())
     cut = {column: F.substring(column, 1, length) for column, length in lengths.items()}

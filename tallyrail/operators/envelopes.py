@@ -41,7 +41,10 @@ def with_envelope(core_records: DataFrame) -> DataFrame:
         "data": _by_entity({entity: _data(entity) for entity in ENTITIES}),
     }
     return values.selectExpr(
-        *core_records.columns, "event_type", "created_at AS event_timestamp", f"{json_object(envelope)} AS message_value"
+        *core_records.columns,
+        "event_type",
+        "created_at AS event_timestamp",
+        f"{json_object(envelope)} AS message_value",
     )
 
 

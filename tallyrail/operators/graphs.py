@@ -70,7 +70,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     with cached(sharded.repartition("source", "shard").sortWithinPartitions("source", "shard")) as placed:
         for _ in range(iterations if node_count else 0):
-            offered = nodes.where("shards > 0").selectExpr("node AS source", "explode(sequence(0, shards - 1)) AS shard", "score")
+            offered = nodes.where("shards > 0").selectExpr(
+                "node AS source", "explode(sequence(0, shards - 1)) AS shard", "score"
+            )
             passed = placed.join(offered, ["source", "shard"]).selectExpr("target AS node", "score * share AS received")
             gathered = (
                 union_all([passed, nodes.selectExpr("node", "shards", "0D AS received")])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import BUSINESS_COLUMNS, BUSINESS_FIELDS, Entity
+from tallyrail.entities import BUSINESS_COLUMNS, BUSINESS_FIELDS, ENTITY_BY_NAME, Entity
+from tallyrail.functions.sql_text import literals
 
 
 def to_records(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -28,6 +29,11 @@ def from_records(records: DataFrame, entity: Entity) -> DataFrame:
     return records.where(f"entity = '{entity.name}'").selectExpr(*own, *others)
 
 
+def every_entity(spark: SparkSession) -> DataFrame:
+    """One row per entity, for reports that list an entity even if it has no records."""
+    return spark.sql(f"SELECT explode(array({literals(ENTITY_BY_NAME)})) AS entity")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

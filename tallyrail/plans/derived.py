@@ -93,4 +93,6 @@ def record_version_history(spark: SparkSession, data_dir: str, work_dir: str | N
     """Store every state that the upserts overwrite, with the raw ids between which it was current."""
     site = Installation.open(spark, data_dir, work_dir, [RAW])
     history = site.replace(VERSIONS, versions(well_formed_events(site.layers().raw_history())))
-    return history.select(*RECORD, "version_no", "from_raw_id", "to_raw_id", "received_at", "events", "status", "amount")
+    return history.select(
+        *RECORD, "version_no", "from_raw_id", "to_raw_id", "received_at", "events", "status", "amount"
+    )

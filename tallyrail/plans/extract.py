@@ -10,23 +10,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import CREDIT, ENTITIES, PAYMENTS, RECORD, SOURCE_SCHEMA, TRANSACTIONS, Entity
+from tallyrail.entities import CREDIT, ENTITIES, PAYMENTS, SOURCE_SCHEMA, TRANSACTIONS, Entity
 from tallyrail.functions.times import run_time
-from tallyrail.operators.decoding import well_formed_events, well_formed_messages
 from tallyrail.operators.records import to_records, union_all
-from tallyrail.session import cached, materialize, small_frame
+from tallyrail.session import small_frame
 from tallyrail.sources.broker import Broker
-from tallyrail.sources.catalog import CORE, CORE_TABLES, FLOW_TABLES, MARKS
+from tallyrail.sources.catalog import CORE, CORE_TABLES, MARKS
 from tallyrail.sources.database import Database
 from tallyrail.sources.layers import Installation
 from tallyrail.sources.topics import Publisher, Receipt
-from tallyrail.sources.warehouse import Write
+from tallyrail.sources.warehouse import ConcurrentChange, Write
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +73,7 @@ def extract(
     records = union_all(to_records(new_rows(entity), entity) for entity in entities)
     receipts = (publisher or site.topics).publish(records, now)
     if receipts:
-        moved = {e.name: receipts[e.topic].highest_id for e in entities if e.topic in receipts}
-        site.commit(layers, [Write(MARKS, _moved_marks(layers.read(MARKS), moved, now), replace=True)])
+        _move_marks(site, {e: receipts[e.topic].highest_id for e in entities if e.topic in receipts}, now)
 
     results = []
     for entity in entities:
@@ -91,18 +90,6 @@ def required_marks(marks: Mapping[Entity, int], entities: Sequence[Entity]) -> M
     return marks
 
 
-def backfill(site: Installation, now: datetime | None = None) -> dict[str, Receipt]:
-    """Publish the rows that a mark has passed but no later layer holds; the marks stay."""
-    layers = site.layers()
-    passed = [layers.core_records([e]).where(F.col("record_id") <= mark) for e, mark in layers.marks().items()]
-    if not passed:
-        return {}
-    later = [layers.stage_records(), well_formed_events(layers.raw_history()), well_formed_messages(layers.messages())]
-    held = materialize(union_all(layer.select(*RECORD) for layer in later).distinct())
-    with cached(union_all(passed).join(held, RECORD, "left_anti")) as lost:
-        return site.topics.publish(lost, run_time(now))
-
-
 def extract_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the transactions above their mark, move it, and return the messages."""
     return _extract_one(spark, data_dir, work_dir, TRANSACTIONS)
@@ -161,21 +148,6 @@ def publish_keyed_log(spark: SparkSession, data_dir: str, work_dir: str | None =
     return site.topics.read().select("kafka_topic", "record_id", "message_key", "partition_id", "kafka_offset")
 
 
-def backfill_lost_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish again the rows that were lost behind the marks, and describe the messages sent."""
-    site = Installation.open(spark, data_dir, work_dir, FLOW_TABLES)
-    before = site.topics.last_publication()
-    backfill(site)
-    return site.topics.read(after=before).selectExpr(
-        "substring_index(kafka_topic, '.', -1) AS entity",
-        "record_id",
-        "kafka_topic",
-        "message_key",
-        "event_type",
-        "event_timestamp",
-    )
-
-
 def _extract_one(spark: SparkSession, data_dir: str, work_dir: str | None, entity: Entity) -> DataFrame:
     site = Installation.open(spark, data_dir, work_dir, [CORE[entity], MARKS])
     before = site.topics.last_publication()
@@ -185,12 +157,16 @@ def _extract_one(spark: SparkSession, data_dir: str, work_dir: str | None, entit
     )
 
 
-def _moved_marks(marks: DataFrame, moved: Mapping[str, int], now: datetime) -> DataFrame:
-    by_table = " ".join(f"WHEN '{name}' THEN {mark}L" for name, mark in moved.items())
+def _move_marks(site: Installation, highest_ids: Mapping[Entity, int], now: datetime) -> None:
+    """Raise some marks, trying again if the extract of another source stores its own first."""
+    by_table = " ".join(f"WHEN '{entity.name}' THEN {highest_id}L" for entity, highest_id in highest_ids.items())
     new_mark = F.expr(f"IF(source_schema = '{SOURCE_SCHEMA}', CASE source_table {by_table} END, NULL)")
-    return marks.withColumns(
-        {
-            "last_processed_id": F.coalesce(new_mark, "last_processed_id"),
-            "updated_at": F.when(new_mark.isNull(), F.col("updated_at")).otherwise(F.lit(now)),
-        }
-    )
+    changes = {
+        "last_processed_id": F.greatest(new_mark, "last_processed_id"),
+        "updated_at": F.when(new_mark.isNull(), F.col("updated_at")).otherwise(F.lit(now)),
+    }
+    while True:
+        with suppress(ConcurrentChange):
+            layers = site.layers()
+            site.commit(layers, [Write(MARKS, layers.read(MARKS).withColumns(changes), replace=True)])
+            return

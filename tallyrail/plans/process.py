@@ -170,6 +170,6 @@ def upsert_stage_credit(
 
 
 def _upsert_one(spark: SparkSession, data_dir: str, work_dir: str | None, entity: Entity, now: datetime) -> DataFrame:
-    site = Installation.open(spark, data_dir, work_dir, [RAW, *STAGE_TABLES])
+    site = Installation.open(spark, data_dir, work_dir, [RAW, STAGE[entity]])
     process(site, None, entity=entity, now=now)
     return site.read(STAGE[entity]).drop(*ORIGIN_TYPES)

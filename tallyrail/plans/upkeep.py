@@ -16,7 +16,7 @@ from tallyrail.operators.records import union_all
 from tallyrail.operators.validation import dead_letter_reason
 from tallyrail.plans.process import exclusive_turn
 from tallyrail.session import cached
-from tallyrail.sources.catalog import ARCHIVE, EVENT_TYPES, OUTCOMES, RAW
+from tallyrail.sources.catalog import ARCHIVE, CORE_TABLES, EVENT_TYPES, OUTCOMES, RAW
 from tallyrail.sources.layers import BACKLOG_FLOOR, Installation
 from tallyrail.sources.warehouse import Table, Write
 
@@ -57,7 +57,8 @@ def retry_decisions(events: DataFrame) -> DataFrame:
     )
     applied = well_formed_events(events.where(F.col("processing_status") == PROCESSED))
     last_applied = applied.groupBy(*RECORD).agg(F.max("id").alias("last_applied"))
-    decision = "CASE WHEN entity IS NULL THEN 'still_malformed' WHEN last_applied > id THEN 'superseded' ELSE 'requeued' END"
+    decision = """CASE WHEN entity IS NULL THEN 'still_malformed'
+                       WHEN last_applied > id THEN 'superseded' ELSE 'requeued' END"""
     return join_aggregate(failed, last_applied, RECORD, "left").selectExpr(
         "id", f"{decision} AS decision", *RECORD, f"IF({decision} = 'requeued', '{NEW}', '{ERROR}') AS new_status"
     )
@@ -68,7 +69,7 @@ def requeue_failed_events(spark: SparkSession, data_dir: str, work_dir: str | No
     site = Installation.open(spark, data_dir, work_dir, [RAW])
     layers = site.layers()
     progress = {**exclusive_turn(layers), BACKLOG_FLOOR: None}
-    with cached(retry_decisions(layers.raw_events())) as decisions:
+    with cached(retry_decisions(layers.raw_history())) as decisions:
         waiting_again = decisions.where(F.col("new_status") == NEW).selectExpr(
             "id", "new_status AS processing_status", "NULL AS processed_at", "NULL AS error_message", *RECORD
         )
@@ -104,10 +105,13 @@ def compact(site: Installation, tables: Iterable[Table], max_parts: int = MAX_PA
     """Merge the parts of the tables that frequent runs have left with over ``max_parts``, and name them.
 
     A table's first and largest part stays as it is, unless the ``whole`` table is asked for.
+    That of a core table always stays, as it is the folder in which new rows arrive.
     """
     layers = site.layers()
     scattered = [table for table in tables if len(layers.snapshot.later_parts(table)) > max_parts]
     if scattered:
-        writes = [Write(t, layers.read(t), replace=True) if whole else layers.snapshot.merged(t) for t in scattered]
+        rewritten = [table for table in scattered if whole and table not in CORE_TABLES]
+        writes = [Write(table, layers.read(table), replace=True) for table in rewritten]
+        writes += [layers.snapshot.merged(table) for table in scattered if table not in rewritten]
         site.commit(layers, writes, exclusive_turn(layers))
     return [table.name for table in scattered]

@@ -121,5 +121,7 @@ def _free_range(layers: Layers, batch_size: int) -> dict:
     if span is None:
         return {}
     first_id, last_id = span
-    progress = {f"{CLAIM_PREFIX}{first_id}": {"first_id": first_id, "last_id": last_id, "rank": layers.snapshot.version}}
+    progress = {
+        f"{CLAIM_PREFIX}{first_id}": {"first_id": first_id, "last_id": last_id, "rank": layers.snapshot.version}
+    }
     return progress if taken else {**progress, BACKLOG_FLOOR: first_id - 1}

@@ -36,7 +36,8 @@ def daily_booking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per booking day and currency, with subtotals by status and by status and type."""
     day = ["booking_date", "currency"]
     finest = [*day, "status", "transaction_type"]
-    level = "CASE WHEN grouping(status) = 1 THEN 'day' WHEN grouping(transaction_type) = 1 THEN 'status' ELSE 'type' END"
+    level = """CASE WHEN grouping(status) = 1 THEN 'day'
+                    WHEN grouping(transaction_type) = 1 THEN 'status' ELSE 'type' END"""
     return (
         read_layers(spark, data_dir)
         .stage(TRANSACTIONS)

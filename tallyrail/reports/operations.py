@@ -5,16 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import ERROR, PROCESSED
+from tallyrail.entities import ERROR, POSITION, PROCESSED
+from tallyrail.operators.decoding import entity_of
 from tallyrail.operators.ordered import Running, with_row_index, with_running
+from tallyrail.operators.records import union_all
 from tallyrail.operators.staging import assess
 from tallyrail.plans.process import BATCH_SIZE
 from tallyrail.session import materialize
-from tallyrail.sources.layers import read_layers
+from tallyrail.sources.catalog import QUARANTINE
+from tallyrail.sources.layers import IS_WAITING, read_layers
 
 ERROR_KIND_LENGTH = 60
 
 
+def flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity, how much waits at each step of the flow; cheap enough to poll, as no JSON is read.
+
+    ``not_landed`` counts the positions of the entity's topic that are neither in the raw
+    table nor in the quarantine. ``waiting`` and ``failed`` count raw events of its types.
+    """
+    layers = read_layers(spark, data_dir)
+    taken = union_all(rows.select(*POSITION) for rows in (layers.raw_history(), layers.read(QUARANTINE)))
+    untaken = layers.messages().select(*POSITION).distinct().join(taken, POSITION, "left_anti")
+    events = layers.raw_events().withColumn("entity", F.expr(entity_of("event_type"))).where("entity IS NOT NULL")
+    steps = {
+        "core_rows": layers.core_records(),
+        "not_extracted": layers.marked_core_records().where("mark IS NULL OR record_id > mark"),
+        "not_landed": untaken.selectExpr("substring_index(kafka_topic, '.', -1) AS entity"),
+        "waiting": events.where(IS_WAITING),
+        "failed": events.where(F.col("processing_status") == ERROR),
+        "staged": layers.stage_records(),
+    }
+    labelled = union_all(rows.selectExpr("entity", f"'{step}' AS step") for step, rows in steps.items())
+    return labelled.groupBy("entity").agg(*(F.expr(f"count_if(step = '{step}') AS {step}") for step in steps))
+
+
 def extract_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay an extract at every whole minute over all history, starting from marks of 0.
 
@@ -27,7 +52,9 @@ def extract_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     runs = materialize(rows.groupBy(*run).agg(F.max("record_id").alias("highest_id")))
     marks = with_running(runs, ["entity"], ["run_at"], {"highest_before": Running("max", "highest_id")}).selectExpr(
-        *run, "greatest(highest_before, 0) AS previous_watermark", "greatest(highest_before, highest_id, 0) AS new_watermark"
+        *run,
+        "greatest(highest_before, 0) AS previous_watermark",
+        "greatest(highest_before, highest_id, 0) AS new_watermark",
     )
     is_new = F.col("record_id") > F.col("previous_watermark")
     return (

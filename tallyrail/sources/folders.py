@@ -34,7 +34,7 @@ class Location:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, document: dict) -> None:
-        with closing(self._fs.create(self._path, False)) as stream:
+        with closing(self._fs.create(self._path)) as stream:
             stream.write(json.dumps(document, indent=1).encode())
 
 

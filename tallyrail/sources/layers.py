@@ -73,6 +73,14 @@ class Layers:
         rows = self.read(MARKS).where(ours).select("source_table", "last_processed_id").collect()
         return {ENTITY_BY_NAME[name]: mark for name, mark in rows}
 
+    def marked_core_records(self) -> DataFrame:
+        """The core records with the ``mark`` of their entity, null if it has none."""
+        marks = self.marks()
+        return union_all(
+            self.core_records([entity]).withColumn("mark", F.lit(marks.get(entity)).cast("bigint"))
+            for entity in ENTITIES
+        )
+
     def messages(self) -> DataFrame:
         """All messages as a consumer gets them, redeliveries included."""
         earlier = self.read(MESSAGES)
@@ -117,6 +125,8 @@ class Installation:
         site = cls(spark, work_dir or scratch_folder(spark, "installation"))
         if not site.warehouse.exists():
             given = _plain_tables(spark, data_dir, adopt)
+            if absent := [path for path in given.adopted.values() if not Location(spark, path).exists()]:
+                raise FileNotFoundError(f"No such table: {', '.join(absent)}")
             placed = [given.read(table) for table in (MESSAGES, RAW, *STAGE_TABLES) if table in adopt]
             may_publish = work_dir or MARKS in adopt
             site.topics.create(union_all([MESSAGES.empty(spark), *placed]) if placed and may_publish else None)

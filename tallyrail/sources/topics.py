@@ -7,6 +7,7 @@ job that made it stops before it stores its mark.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from typing import NamedTuple, Protocol
 
@@ -18,7 +19,7 @@ from tallyrail.functions.times import utc
 from tallyrail.operators.envelopes import with_address, with_envelope
 from tallyrail.operators.ordered import with_row_index
 from tallyrail.sources.catalog import MESSAGES
-from tallyrail.sources.folders import CommitLog, stream_parquet
+from tallyrail.sources.folders import CommitLog, Location, stream_parquet
 from tallyrail.sources.warehouse import ConcurrentChange, Table
 
 PARTITIONS_PER_TOPIC = 12
@@ -64,35 +65,33 @@ class TopicFolders:
                     offsets[topic][partition] = max(0, offset + 1)
         self._log.commit(0, {"next_offsets": offsets, "last_micros": last_micros, "streams": {}})
 
-    def publish(self, core_records: DataFrame, now: datetime, batch: tuple[str, int] | None = None) -> dict[str, Receipt]:
+    def publish(
+        self, core_records: DataFrame, now: datetime, batch: Mapping[str, int] | None = None
+    ) -> dict[str, Receipt]:
         """Append a message per record; its key decides the partition, and ``record_id`` the order in it.
 
         A stream passes its name and batch number as ``batch``, so that a repeated batch is
         not published again.
         """
-        number = self._log.last()
-        state = self._log.read(number)
-        if batch:
-            stream, batch_id = batch
-            if batch_id <= state["streams"].get(stream, -1):
-                return {}
-            state["streams"][stream] = batch_id
-
-        keyed = with_address(core_records).selectExpr("*", f"int(pmod(xxhash64(message_key), {PARTITIONS_PER_TOPIC})) AS partition_id")
+        batch = batch or {}
+        basis = self._log.read(self._log.last())
+        if any(number <= basis["streams"].get(name, -1) for name, number in batch.items()):
+            return {}
+        partition = f"int(pmod(xxhash64(message_key), {PARTITIONS_PER_TOPIC})) AS partition_id"
+        keyed = with_address(core_records).selectExpr("*", partition)
         sizes = keyed.groupBy(*PARTITION).agg(F.count("*").alias("size"), F.max("record_id")).collect()
         if not sizes:
             return {}
-        # Publication times never run backwards, so log order agrees with offset order.
-        state["last_micros"] = max((now - _EPOCH) // timedelta(microseconds=1), state["last_micros"] + 1)
-        folder = self._write(keyed, state, sum(row.size for row in sizes))
 
-        receipts: dict[str, Receipt] = {}
-        for topic, partition, size, highest_id in sizes:
-            state["next_offsets"][topic][partition] += size
+        # Publication times never run backwards, so log order agrees with offset order.
+        micros = max((now - _EPOCH) // timedelta(microseconds=1), basis["last_micros"] + 1)
+        folder = self._write(keyed, basis["next_offsets"], micros, sum(row.size for row in sizes))
+        receipts, next_offsets = {}, {}
+        for topic, partition_id, size, highest_id in sizes:
+            next_offsets.setdefault(topic, list(basis["next_offsets"][topic]))[partition_id] += size
             earlier = receipts.get(topic, Receipt(0, highest_id))
             receipts[topic] = Receipt(earlier.published + size, max(earlier.highest_id, highest_id))
-        if not self._log.commit(number + 1, state, folder):
-            raise ConcurrentChange("Another run published at the same offsets first")
+        self._commit(folder, basis, next_offsets, micros, batch)
         return receipts
 
     def last_publication(self) -> int:
@@ -111,15 +110,31 @@ class TopicFolders:
         """All messages, published so far or later, as a stream."""
         return stream_parquet(self._spark, self._log.root, MESSAGES.schema, max_bytes, recursive=True)
 
-    def _write(self, keyed: DataFrame, state: dict, row_count: int) -> str:
-        by_topic = (f"'{topic}', array{tuple(offsets)}" for topic, offsets in state["next_offsets"].items())
+    def _write(self, keyed: DataFrame, first_offsets: Mapping[str, list[int]], micros: int, row_count: int) -> str:
+        by_topic = (f"'{topic}', array{tuple(offsets)}" for topic, offsets in first_offsets.items())
         placed = with_row_index(keyed, PARTITION, ["record_id"], row_count).selectExpr(
             "*",
             f"map({', '.join(by_topic)})[kafka_topic][partition_id] + row_index AS kafka_offset",
-            f"timestamp_micros({state['last_micros']}) AS published_at",
+            f"timestamp_micros({micros}) AS published_at",
         )
-        messages = with_envelope(placed).selectExpr(*_STORED.columns, "kafka_topic AS topic", "partition_id AS `partition`")
+        subfolders = {"topic": F.col("kafka_topic"), "partition": F.col("partition_id")}
+        messages = _STORED.conform(with_envelope(placed)).withColumns(subfolders)
         folder = self._log.hidden_folder()
-        in_order = messages.sortWithinPartitions("topic", "partition", "kafka_offset")
-        in_order.write.partitionBy("topic", "partition").parquet(folder)
+        messages.sortWithinPartitions(*subfolders, "kafka_offset").write.partitionBy(*subfolders).parquet(folder)
         return folder
+
+    def _commit(self, folder: str, basis: dict, next_offsets: dict, micros: int, batch: Mapping[str, int]) -> None:
+        """Make the folder visible, after any publications that other topics have gained meanwhile."""
+        while Location(self._spark, folder).exists():
+            number = self._log.last()
+            last = self._log.read(number)
+            if any(last["next_offsets"][topic] != basis["next_offsets"][topic] for topic in next_offsets):
+                break
+            state = {
+                "next_offsets": {**last["next_offsets"], **next_offsets},
+                "last_micros": max(last["last_micros"], micros),
+                "streams": {**last["streams"], **batch},
+            }
+            if self._log.commit(number + 1, state, folder):
+                return
+        raise ConcurrentChange("Another run published at the same offsets first")

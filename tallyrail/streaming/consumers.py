@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import LOG_ORDER, PAYMENTS, POSITION, TRANSACTIONS
-from tallyrail.functions.money import TOTAL_TYPE, total
+from tallyrail.functions.money import TOTAL_TYPE
 from tallyrail.functions.times import HOUR_MICROS, micros_between
 from tallyrail.operators.decoding import decode_messages, well_formed_messages
 from tallyrail.operators.merging import join_aggregate, later_than_stored, touched_by
@@ -72,7 +72,9 @@ PAYMENT_COMPLETION = Table(
 )
 
 _WINDOW_KEY = {"account_id": "bigint", "window_start": "timestamp"}
-WINDOW_SIGHTINGS = Table("window_sightings", {**_WINDOW_KEY, "transaction_id": "bigint", "event_timestamp": "timestamp"})
+WINDOW_SIGHTINGS = Table(
+    "window_sightings", {**_WINDOW_KEY, "transaction_id": "bigint", "event_timestamp": "timestamp"}
+)
 ACCOUNT_BURSTS = Table(
     "account_bursts",
     {**_WINDOW_KEY, "transactions": "bigint", "first_at": "timestamp", "last_at": "timestamp"},
@@ -122,21 +124,12 @@ def stream_account_totals(
     site = Installation.open(spark, data_dir, work_dir, [MESSAGES])
 
     def update(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
-        stored = layers.read(CONTRIBUTIONS)
-        latest = last_per_key(_contributions(batch), CONTRIBUTIONS.key, LOG_ORDER)
-        with cached(latest):
+        stored, key = layers.read(CONTRIBUTIONS), CONTRIBUTIONS.key
+        with cached(last_per_key(_contributions(batch), key, LOG_ORDER)) as latest:
             latest.count()
-            added = later_than_stored(latest, stored, CONTRIBUTIONS.key, LOG_ORDER)
-            taken_back = touched_by(stored, added, CONTRIBUTIONS.key).withColumns(
-                {name: -F.col(name) for name in ("transactions", "deposits", "other_amount")}
-            )
-            changes = added.unionByName(taken_back).where("transactions != 0")
-            totals = (
-                union_all([touched_by(layers.read(ACCOUNT_TOTALS), changes, ACCOUNT_TOTALS.key), changes])
-                .groupBy(*ACCOUNT_TOTALS.key)
-                .agg(F.sum("transactions").alias("transactions"), *(total(c).alias(c) for c in ("deposits", "other_amount")))
-            )
-            site.commit(layers, [Write(CONTRIBUTIONS, added), Write(ACCOUNT_TOTALS, totals)], progress)
+            with cached(later_than_stored(latest, stored, key, LOG_ORDER)) as added:
+                totals = _changed_totals(layers.read(ACCOUNT_TOTALS), added, touched_by(stored, added, key))
+                site.commit(layers, [Write(CONTRIBUTIONS, added), Write(ACCOUNT_TOTALS, totals)], progress)
 
     run_stream(site, ACCOUNT_TOTALS.name, message_stream(site, pace), update, pace)
     return site.read(ACCOUNT_TOTALS).where("transactions > 0")
@@ -198,6 +191,17 @@ def _contributions(batch: DataFrame) -> DataFrame:
     )
 
 
+def _changed_totals(totals: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+    sums = ("transactions", "deposits", "other_amount")
+    taken_back = replaced.withColumns({name: -F.col(name) for name in sums})
+    changes = added.unionByName(taken_back).where("transactions != 0")
+    return (
+        union_all([touched_by(totals, changes, ACCOUNT_TOTALS.key), changes])
+        .groupBy(*ACCOUNT_TOTALS.key)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+
+
 def _payment_sightings(batch: DataFrame) -> DataFrame:
     return well_formed_messages(batch, PAYMENTS).selectExpr("record_id AS payment_id", "event_type", "published_at")
 
@@ -210,7 +214,8 @@ def _completions(sightings: DataFrame) -> DataFrame:
     )
     completions = sightings.where(F.col("event_type") == PAYMENTS.settled_event)
     completed = join_aggregate(completions, created, ["payment_id"]).where("published_at >= created_seen_at")
-    outcome = f"CASE WHEN wait_micros IS NULL THEN 'open' WHEN wait_micros > {SLOW_AFTER_MICROS} THEN 'slow' ELSE 'on_time' END"
+    outcome = f"""CASE WHEN wait_micros IS NULL THEN 'open'
+                       WHEN wait_micros > {SLOW_AFTER_MICROS} THEN 'slow' ELSE 'on_time' END"""
     return (
         union_all([created, completed])
         .groupBy("payment_id", "created_seen_at")

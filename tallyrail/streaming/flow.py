@@ -44,7 +44,7 @@ def stream_extract_events(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            site.topics.publish(batch, run_time(None), ("extract", batch_id))
+            site.topics.publish(batch, run_time(None), {"extract": batch_id})
 
     run_batches(site, "extract", records, publish, pace)
     return site.topics.read().selectExpr(
@@ -90,7 +90,8 @@ def stream_process_raw_events(
         waiting = batch.join(touched_by(layers.read(OUTCOMES), batch, ["id"]), "id", "left_anti")
         with cached(assess(waiting, near_positions(holders, batch))) as assessed:
             newest = later_than_stored(winners(assessed), layers.stage_records(), RECORD, ["raw_id"])
-            site.commit(layers, plan_batch(assessed, newest, run_time(None)).writes, {**progress, **exclusive_turn(layers)})
+            planned = plan_batch(assessed, newest, run_time(None))
+            site.commit(layers, planned.writes, {**progress, **exclusive_turn(layers)})
 
     run_stream(site, "process", table_stream(site, RAW, pace).where(IS_WAITING), merge, pace)
     return site.layers().stage_records().select(*RECORD, "raw_id", *HEADLINE)

@@ -79,7 +79,13 @@ def core_row(entity: Entity, record_id: int | None, **changes) -> dict:
 
 def marks(**by_entity: int) -> list[dict]:
     return [
-        {"source_schema": "core", "source_table": name, "id_column": "id", "last_processed_id": mark, "updated_at": NOON}
+        {
+            "source_schema": "core",
+            "source_table": name,
+            "id_column": "id",
+            "last_processed_id": mark,
+            "updated_at": NOON,
+        }
         for name, mark in (by_entity or {entity.name: 0 for entity in ENTITIES}).items()
     ]
 
@@ -90,7 +96,9 @@ def position(entity: Entity, offset: int | None) -> dict:
 
 def envelope(entity: Entity, record_id: object, event_type: str | None = None, at=NOON, **changes) -> str:
     data = business(entity, record_id, **changes)
-    members = {"event_id": record_id, "event_type": event_type or entity.created_event, "event_timestamp": at.isoformat()}
+    members = {
+        "event_id": record_id, "event_type": event_type or entity.created_event, "event_timestamp": at.isoformat()
+    }
     return json.dumps({**members, "data": data}, default=str)
 
 

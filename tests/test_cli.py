@@ -19,14 +19,20 @@ def test_the_steps_and_a_job_on_their_installation(spark, bank, capsys, tmp_path
         return json.loads(capsys.readouterr().out)
 
     bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, i) for i in (1, 2, 3)])
-    assert step("install", "--data-dir", bank.data_dir, "--fresh")["adopted"] == ["core_credit", "core_payments", "core_transactions"]
-    assert step("extract", "--entity", "payments") == [{"entity": "payments", "published": 3, "previous_watermark": 0, "new_watermark": 3}]
+    assert step("install", "--data-dir", bank.data_dir, "--fresh")["adopted"] == [
+        "core_credit", "core_payments", "core_transactions"
+    ]
+    assert step("extract", "--entity", "payments") == [
+        {"entity": "payments", "published": 3, "previous_watermark": 0, "new_watermark": 3}
+    ]
     assert step("ingest") == {"landed": 3, "quarantined": 0}
     assert step("process", "--batch-size", "2") == {"processed": 2, "errors": 0, "total": 2}
     assert step("flow")["process"]["total"] == 1
 
     output = str(tmp_path / "found")
-    assert main(["lookup_account_payments", bank.work_dir, "--account", "502", "--status", "CREATED", "--output", output]) == 0
+    assert main(
+        ["lookup_account_payments", bank.work_dir, "--account", "502", "--status", "CREATED", "--output", output]
+    ) == 0
     assert [row.direction for row in spark.read.parquet(output).collect()] == ["in"] * 3
 
 

@@ -72,7 +72,9 @@ def test_broker_options():
     broker = Broker("broker.invalid:9092", {"kafka.security.protocol": "SSL"})
     producer, consumer = broker.producer_options(), broker.consumer_options(100)
     assert (producer["kafka.acks"], producer["kafka.enable.idempotence"]) == ("all", "true")
-    assert (consumer["subscribe"], consumer["startingOffsets"]) == ("core.transactions,core.payments,core.credit", "earliest")
+    assert (consumer["subscribe"], consumer["startingOffsets"]) == (
+        "core.transactions,core.payments,core.credit", "earliest"
+    )
     assert producer["kafka.security.protocol"] == consumer["kafka.security.protocol"] == "SSL"
 
 

@@ -27,7 +27,17 @@ STRINGS = [
     *("", " ", " 12 ", "+12", "-012", "1 2", "12\n", "\t12", "1_000", "١٢", "12.", ".5", ".", "+", "1e", "e3", "1,5"),
     *("NaN", "Infinity", "0x1f", "12d", "12|", "|12", "true", "false", "null", "{}", "[1]", '"', "a;b", "=1.00"),
     *("EUR", "EUR   ", " EUR", "EUR\t", "EURO", "eur", "€", "😀😀😀", "😀😀😀😀", "A" * 20, "A" * 21, "A" * 30 + " "),
-    *("2025-02-28", "2025-02-29", "2024-02-29", "2025-04-31", "2025-9-3", "2025-09", "2025", "03.09.2025", "0000-01-01"),
+    *(
+        "2025-02-28",
+        "2025-02-29",
+        "2024-02-29",
+        "2025-04-31",
+        "2025-9-3",
+        "2025-09",
+        "2025",
+        "03.09.2025",
+        "0000-01-01",
+    ),
     *("2025-09-03T08:15:00", "2025-09-03 23:59:59.5-05:30", "2025-09-03T08:15:00.123456Z", "2025-09-03T08:15"),
     *("2025-09-03T24:00:00", "2025-09-03T08:15:60", "2025-09-03T08:15:00.1234567", "2025-09-03T08:15:00+0200"),
     *("2025-09-03T08:15:00+23:59", "2025-09-03T08:15:00-19:00", "2025-09-03T08:15:00+24:00", "2025-09-03Z"),
@@ -86,10 +96,14 @@ def test_payload_shapes_headers_and_positions(spark):
 def test_damaged_messages(spark):
     chance = random.Random(1)
     good = [envelope(entity, 7) for entity in ENTITIES]
-    values = [None, "", " ", *LITERALS, *(good[0] + tail for tail in (" ", " x", "]", "]}", ",1", good[0], ',{"seal":1}]}'))]
+    values = [
+        None, "", " ", *LITERALS, *(good[0] + tail for tail in (" ", " x", "]", "]}", ",1", good[0], ',{"seal":1}]}'))
+    ]
     values += ["NaN", "{'event_id': 1}", '{"a": 1,}', '{"a": "\t"}', '{"a": 01}', '{"a": "\\x"}', "\ufeff{}", "/**/{}"]
     texts = [*LITERALS, "9" * 100, "9" * 101, json.dumps("é" * 100), json.dumps("x" * 100 + " ")]
-    values += [with_member(CREDIT, name, text) for name in ("event_id", "event_type", "seal", "corrupt") for text in texts]
+    values += [
+        with_member(CREDIT, name, text) for name in ("event_id", "event_type", "seal", "corrupt") for text in texts
+    ]
     for _ in range(1500):
         text = chance.choice(good)
         at = chance.randrange(len(text))

@@ -49,7 +49,8 @@ def test_amount_quantiles_are_real_amounts_even_beyond_the_precision_of_a_double
 
 
 def test_hot_keys_among_many_rare_ones(spark, bank):
-    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 IN (1, 2, 4) THEN '' WHEN id % 300 = 5 THEN 'warm' ELSE string(id) END"
+    key = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 IN (1, 2, 4) THEN ''
+                  WHEN id % 300 = 5 THEN 'warm' ELSE string(id) END"""
     add_generated(bank, MESSAGES, kafka_topic="'core.credit'", message_key=key)
     add_generated(bank, MESSAGES, kafka_topic="'core.payments'")
     found = rows_of(estimates.approx_hot_keys(spark, bank.data_dir), "message_key")

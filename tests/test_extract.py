@@ -10,18 +10,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyrail.audits.reconciliation import reconcile_core_with_stage
 from tallyrail.entities import CREDIT, PAYMENTS, TRANSACTIONS
 from tallyrail.operators.envelopes import with_address, with_envelope
 from tallyrail.operators.records import to_records
-from tallyrail.plans.extract import (
-    MissingMark,
-    backfill_lost_records,
-    extract,
-    extract_payments,
-    extract_run_results,
-    publish_keyed_log,
-)
+from tallyrail.plans.extract import MissingMark, extract, extract_payments, extract_run_results, publish_keyed_log
+from tallyrail.plans.flow import run_flow
+from tallyrail.plans.repair import backfill_lost_records, republish_changed_records
 from tallyrail.sources.catalog import CORE, MARKS, MESSAGES, RAW, STAGE
+from tallyrail.sources.topics import TopicFolders
+from tallyrail.sources.warehouse import ConcurrentChange
 from tests.building import core_row, envelope, frame, marks, message, minutes, raw_event, stage_row
 from tests.comparing import rows_of
 
@@ -29,8 +27,12 @@ from tests.comparing import rows_of
 def test_envelopes_equal_those_of_a_json_library(spark):
     texts = ["", " ", "é€😀", 'a"b\\c/', "".join(map(chr, range(0x21))), "\x7f\u2028", "x.000000"]
     rows = [
-        core_row(CREDIT, i, credit_type=text, status=status, interest_rate=rate, created_at=minutes(i / 7), term_months=None)
-        for i, (text, status, rate) in enumerate(zip(texts, CREDIT.statuses * 2, [None, Decimal("0.00"), Decimal("-0.50")] * 3))
+        core_row(
+            CREDIT, i, credit_type=text, status=status, interest_rate=rate, created_at=minutes(i / 7), term_months=None
+        )
+        for i, (text, status, rate) in enumerate(
+            zip(texts, CREDIT.statuses * 2, [None, Decimal("0.00"), Decimal("-0.50")] * 3)
+        )
     ]
     records = to_records(frame(spark, rows, **CORE[CREDIT].columns), CREDIT)
     messages = rows_of(with_envelope(with_address(records)), "record_id")
@@ -73,10 +75,34 @@ def test_a_missing_mark_fails_before_anything_is_published(bank, caplog):
     assert bank.site().topics.last_publication() == 0
 
     report = sorted(map(tuple, bank.run(extract_run_results).collect()))
-    assert report == [("credit", 1, 0, 7, 7), ("credit", 2, 0, 7, 7), ("payments", 1, 1, 0, 1), ("payments", 2, 0, 1, 1)]
+    assert report == [
+        ("credit", 1, 0, 7, 7), ("credit", 2, 0, 7, 7), ("payments", 1, 1, 0, 1), ("payments", 2, 0, 1, 1)
+    ]
     assert "core.transactions" in caplog.text
 
 
+def test_overlapping_extracts_clash_only_on_the_same_source(bank, monkeypatch):
+    def overtaken_by(rival, entity):
+        """Extract the entity while a whole extract of the rival runs between its writing and its commit."""
+
+        def commit_later(*arguments):
+            monkeypatch.undo()
+            extract(bank.site(), [rival])
+            TopicFolders._commit(*arguments)
+
+        monkeypatch.setattr(TopicFolders, "_commit", commit_later)
+        return extract(bank.site(), [entity])
+
+    bank.add(MARKS, marks())
+    for entity, table in CORE.items():
+        bank.add(table, [core_row(entity, 1)])
+    assert overtaken_by(CREDIT, PAYMENTS) == [("payments", 1, 0, 1)]
+    with pytest.raises(ConcurrentChange):
+        overtaken_by(TRANSACTIONS, TRANSACTIONS)
+    assert bank.site().layers().marks() == dict.fromkeys(CORE, 1)
+    assert bank.site().topics.read().count() == 3
+
+
 def test_new_messages_follow_every_position_and_time_in_use(bank):
     bank.add(MARKS, marks())
     bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, 1)])
@@ -89,7 +115,9 @@ def test_new_messages_follow_every_position_and_time_in_use(bank):
 
 def test_the_log_keeps_keys_together_and_files_in_offset_order(bank):
     accounts = [1 if i % 3 == 0 else i for i in range(3000)]
-    bank.add(CORE[TRANSACTIONS], [core_row(TRANSACTIONS, 7 * i - 50, account_id=a) for i, a in enumerate(accounts)][::-1])
+    bank.add(
+        CORE[TRANSACTIONS], [core_row(TRANSACTIONS, 7 * i - 50, account_id=a) for i, a in enumerate(accounts)][::-1]
+    )
     bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, i, debtor_account=i) for i in range(50)])
     log = rows_of(bank.run(publish_keyed_log), "record_id")
     assert len(log) == 3050
@@ -113,7 +141,18 @@ def test_backfill_sends_each_lost_row_once_and_keeps_the_marks(bank):
     bank.add(CORE[CREDIT], [core_row(CREDIT, 1)])
     bank.add(STAGE[PAYMENTS], [stage_row(PAYMENTS, 1, 1)])
     bank.add(RAW, [raw_event(2, PAYMENTS, envelope(PAYMENTS, 2), processing_status="ERROR")])
-    bank.add(MESSAGES, [message(CREDIT, 3, envelope(PAYMENTS, 3)), message(PAYMENTS, 4, envelope(PAYMENTS, 4, amount="?"))])
+    bank.add(
+        MESSAGES, [message(CREDIT, 3, envelope(PAYMENTS, 3)), message(PAYMENTS, 4, envelope(PAYMENTS, 4, amount="?"))]
+    )
     assert [row["record_id"] for row in rows_of(bank.run(backfill_lost_records), "record_id")] == [4, 5]
     assert bank.run(backfill_lost_records).isEmpty()
     assert bank.site().layers().marks() == {PAYMENTS: 5}
+
+
+def test_republishing_brings_changed_rows_to_the_stage_table(bank):
+    bank.add(MARKS, marks(transactions=0, payments=0, credit=2))
+    bank.add(CORE[CREDIT], [core_row(CREDIT, 1), *(core_row(CREDIT, i, term_months=None) for i in (2, 3))])
+    bank.add(STAGE[CREDIT], [stage_row(CREDIT, i, i) for i in (1, 2, 3)])
+    assert [row.record_id for row in bank.run(republish_changed_records).collect()] == [2]
+    run_flow(bank.site())
+    assert bank.run(reconcile_core_with_stage).isEmpty()

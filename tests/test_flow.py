@@ -18,14 +18,20 @@ from tests.comparing import rows_of
 
 def test_odd_values_reach_the_stage_tables_unchanged(spark, bank):
     rows = {
-        TRANSACTIONS: core_row(TRANSACTIONS, 2**63 - 1, account_id=-(2**63), currency='"\\\n', created_at=minutes(1e-7)),
-        PAYMENTS: core_row(PAYMENTS, 1, amount=Decimal("9999999999999999.99"), currency="", execution_date=date(999, 1, 1)),
+        TRANSACTIONS: core_row(
+            TRANSACTIONS, 2**63 - 1, account_id=-(2**63), currency='"\\\n', created_at=minutes(1e-7)
+        ),
+        PAYMENTS: core_row(
+            PAYMENTS, 1, amount=Decimal("9999999999999999.99"), currency="", execution_date=date(999, 1, 1)
+        ),
         CREDIT: core_row(CREDIT, 1, currency="😀 \x00", interest_rate=Decimal("0.00"), term_months=None),
     }
     for entity, row in rows.items():
         bank.add(CORE[entity], [row])
     staged = rows_of(bank.run(initial_load), "entity")
-    assert [row["event_timestamp"] for row in staged] == [rows[e]["created_at"] for e in (CREDIT, PAYMENTS, TRANSACTIONS)]
+    assert [row["event_timestamp"] for row in staged] == [
+        rows[e]["created_at"] for e in (CREDIT, PAYMENTS, TRANSACTIONS)
+    ]
     assert reconcile_core_with_stage(spark, bank.work_dir).isEmpty()
 
     bank.add(CORE[CREDIT], [core_row(CREDIT, 2)])
@@ -38,7 +44,10 @@ def test_a_rerun_after_a_stop_gives_the_same_tables(bank, failing):
     bank.add(MARKS, marks(transactions=0, payments=2, credit=0))
     bank.add(RAW, [raw_event(i, PAYMENTS, envelope(PAYMENTS, i, status="FROM_RAW")) for i in (1, 2, 3)])
     far_ahead = minutes(10**7)
-    bank.add(MESSAGES, [message(CREDIT, i, envelope(PAYMENTS, i, status="FROM_TOPIC"), published_at=far_ahead) for i in (2, 3)])
+    bank.add(
+        MESSAGES,
+        [message(CREDIT, i, envelope(PAYMENTS, i, status="FROM_TOPIC"), published_at=far_ahead) for i in (2, 3)],
+    )
     bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, i) for i in (1, 2, 3)])
 
     stop_before_writing(bank.site(), failing, run_flow)

@@ -28,20 +28,32 @@ def add_payments(bank, links: list[tuple]) -> None:
 def tangle(seed: int, accounts: int, count: int) -> list[tuple]:
     chance = random.Random(seed)
     return [
-        (chance.choice([1, chance.randrange(accounts), chance.randrange(accounts)]), chance.randrange(accounts), chance.randrange(-2, 12))
+        (
+            chance.choice([1, chance.randrange(accounts), chance.randrange(accounts)]),
+            chance.randrange(accounts),
+            chance.randrange(-2, 12),
+        )
         for _ in range(count)
     ]
 
 
 def test_groups(spark, bank):
     chain = random.Random(3).sample(range(1000, 2000), 150)
-    links = [*tangle(3, 300, 200), *((a, b, 0) for a, b in zip(chain, chain[1:])), (-5, -5, 0), (7001, 7002, 0), (7002, 7001, 0)]
+    links = [
+        *tangle(3, 300, 200),
+        *((a, b, 0) for a, b in zip(chain, chain[1:])),
+        (-5, -5, 0),
+        (7001, 7002, 0),
+        (7002, 7001, 0),
+    ]
     add_payments(bank, links)
     members: dict[int, set] = {}
     for a, b, _ in links:
         joined = members.get(a, {a}) | members.get(b, {b})
         members |= dict.fromkeys(joined, joined)
-    expected = [{"account_id": a, "group_id": min(group), "group_size": len(group)} for a, group in sorted(members.items())]
+    expected = [
+        {"account_id": a, "group_id": min(group), "group_size": len(group)} for a, group in sorted(members.items())
+    ]
     assert rows_of(payment_account_groups(spark, bank.data_dir), "account_id") == expected
 
 

@@ -15,12 +15,17 @@ def test_each_position_lands_once_in_log_order(bank):
     good = envelope(PAYMENTS, 7)
     bank.add(RAW, [raw_event(1, PAYMENTS, "[]"), raw_event(40, PAYMENTS, "{}", kafka_offset=2, partition_id=None)])
     bank.add(MESSAGES, [message(PAYMENTS, offset, good) for offset in (3, 1, 2, 3, 3)])
-    bank.add(MESSAGES, [message(CREDIT, 0, "null"), *(message(CREDIT, i, v) for i, v in ((5, None), (6, good[:-1]), (5, None)))])
+    bank.add(
+        MESSAGES,
+        [message(CREDIT, 0, "null"), *(message(CREDIT, i, v) for i, v in ((5, None), (6, good[:-1]), (5, None)))],
+    )
     assert ingest(bank.site(), minutes(9)) == (3, 2)
     assert ingest(bank.site()) == (0, 0)
 
     landed = rows_of(bank.site().read(RAW).where("id > 40"), "id")
-    assert [(row["id"], row["kafka_offset"], row["event_id"]) for row in landed] == [(41, 0, None), (42, 2, "7"), (43, 3, "7")]
+    assert [(row["id"], row["kafka_offset"], row["event_id"]) for row in landed] == [
+        (41, 0, None), (42, 2, "7"), (43, 3, "7")
+    ]
     assert {(row["processing_status"], row["received_at"]) for row in landed} == {("NEW", minutes(9))}
     assert [row["message_value"] for row in rows_of(bank.site().read(QUARANTINE), "kafka_offset")] == [None, good[:-1]]
 
@@ -36,7 +41,9 @@ def test_a_dump_comes_back_unchanged_and_only_once(spark, bank, tmp_path):
     assert replay_dump(bank.site(), str(dump)) == (2, 3)
     assert replay_dump(bank.site(), str(dump)) == (0, 0)
     arrived = rows_of(arrivals(bank.site().layers()), "kafka_offset")
-    assert [(r["message_value"], r["published_at"]) for r in arrived] == [(r["message_value"], r["published_at"]) for r in rows]
+    assert [(r["message_value"], r["published_at"]) for r in arrived] == [
+        (r["message_value"], r["published_at"]) for r in rows
+    ]
     assert [row["landed"] for row in arrived] == [False, False, True, True, False]
     assert sorted(row.unreadable_line for row in bank.site().read(UNREADABLE_LINES).collect()) == sorted(unreadable)
 
@@ -44,7 +51,9 @@ def test_a_dump_comes_back_unchanged_and_only_once(spark, bank, tmp_path):
 def test_history_is_narrowed_to_the_offsets_of_a_batch(spark, monkeypatch):
     history = frame(spark, [position(entity, i) for entity in (CREDIT, PAYMENTS) for i in range(10)], **POSITION_TYPES)
     odd_topic = {**position(CREDIT, 1), "kafka_topic": "it's"}
-    batch = frame(spark, [position(CREDIT, 4), position(CREDIT, 6), position(PAYMENTS, None), odd_topic], **POSITION_TYPES)
+    batch = frame(
+        spark, [position(CREDIT, 4), position(CREDIT, 6), position(PAYMENTS, None), odd_topic], **POSITION_TYPES
+    )
     assert rows_of(landing.near_positions(history, batch), "kafka_offset") == [position(CREDIT, i) for i in (4, 5, 6)]
     monkeypatch.setattr(landing, "MAX_PRUNED_PARTITIONS", 1)
     assert landing.near_positions(history, batch).count() == 20

@@ -21,7 +21,11 @@ def offer(bank, entity, rows: list[dict]) -> None:
 
 def test_requests_are_decided_in_order_and_only_once(bank):
     cases = [
-        (core_row(TRANSACTIONS, None, status=None, booking_date=None, created_at=None, currency="EUR  "), "inserted", 91),
+        (
+            core_row(TRANSACTIONS, None, status=None, booking_date=None, created_at=None, currency="EUR  "),
+            "inserted",
+            91,
+        ),
         (core_row(TRANSACTIONS, 5), "duplicate_key", None),
         (core_row(TRANSACTIONS, 6, amount=Decimal(0)), "check_failed", None),
         (core_row(TRANSACTIONS, 6), "inserted", 6),

@@ -32,7 +32,9 @@ SUPERVISED = [
 def test_held_out_error_is_below_the_baseline_and_reported(spark, samples, tmp_path, job, entity, label):
     data_dir = samples / "sf0.1"
     rows = pd.read_parquet(data_dir / f"{CORE[entity].name}.parquet").set_index(entity.id_column)
-    rows = rows.assign(label=label, kind=rows[entity.columns["kind"]], amount=rows[entity.columns["amount"]].astype(float))
+    rows = rows.assign(
+        label=label, kind=rows[entity.columns["kind"]], amount=rows[entity.columns["amount"]].astype(float)
+    )
     is_training = (rows.created_at < TRAINING_CUT) & rows.label.notna()
     is_large = rows.amount > rows.kind.map(rows[is_training].groupby("kind").amount.mean())
     cell = rows.kind + (is_large.astype(str) if entity is CREDIT else "")
@@ -82,14 +84,22 @@ def test_forecast_does_not_see_past_the_cut(bank):
     bank.add(CORE[CREDIT], [core_row(CREDIT, 1, created_at=FORECAST_CUT - timedelta(microseconds=1))])
     before = rows_of(bank.run(forecast_record_volume), "entity", "hour_start")
     bank.add(CORE[CREDIT], [core_row(CREDIT, 2, created_at=FORECAST_CUT)])
-    assert rows_of(bank.run(forecast_record_volume), "entity", "hour_start") == [{**before[0], "actual": 1}, *before[1:]]
+    assert rows_of(bank.run(forecast_record_volume), "entity", "hour_start") == [
+        {**before[0], "actual": 1}, *before[1:]
+    ]
     assert [hour for hour, row in enumerate(before) if row["forecast"]] == [167, 335]
 
 
 def test_segments_are_tight_and_their_model_is_stored(spark, samples, tmp_path):
-    accounts = segment_accounts(spark, str(samples / "sf0.1"), str(tmp_path)).toPandas().set_index("account_id").sort_index()
+    accounts = segment_accounts(
+        spark, str(samples / "sf0.1"), str(tmp_path)
+    ).toPandas().set_index("account_id").sort_index()
     rows = pd.read_parquet(samples / "sf0.1" / "core_transactions.parquet")
-    values = [np.log1p(rows.amount.astype(float).abs()), rows.transaction_type == "DEPOSIT", rows.transaction_type == "WITHDRAWAL"]
+    values = [
+        np.log1p(rows.amount.astype(float).abs()),
+        rows.transaction_type == "DEPOSIT",
+        rows.transaction_type == "WITHDRAWAL",
+    ]
     points = np.column_stack([rows.groupby("account_id").size(), *(v.groupby(rows.account_id).mean() for v in values)])
     np.testing.assert_allclose(accounts.drop(columns="segment"), points)
     points[:, 0] = np.log(points[:, 0])

@@ -69,7 +69,9 @@ def test_recent_rows_reach_across_slices(spark, rows, depth):
 
 def test_one_group_is_shared_among_tasks(spark):
     numbered = with_row_index(spark.range(600_000).selectExpr("id", "sha2(string(id), 256) AS text"), [], ["id"])
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("text"), F.max("text"), F.expr("every(id = row_index)"))
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(
+        F.count("text"), F.max("text"), F.expr("every(id = row_index)")
+    )
     sizes, correct = zip(*((size, is_right) for _, size, _, is_right in tasks.collect()))
     assert all(correct)
     assert max(sizes) < sum(sizes) / 3

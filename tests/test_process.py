@@ -25,7 +25,9 @@ def staged_amounts(bank) -> dict[int, int]:
 
 
 def states(bank) -> list[tuple]:
-    return [(row["processing_status"], row["error_message"]) for row in rows_of(bank.site().layers().raw_events(), "id")]
+    return [
+        (row["processing_status"], row["error_message"]) for row in rows_of(bank.site().layers().raw_events(), "id")
+    ]
 
 
 @pytest.fixture
@@ -50,7 +52,9 @@ def test_the_last_good_event_wins_and_bad_ones_fail_alone(bank):
     assert process(bank.site()) == (3, 2, 5)
     assert staged_amounts(bank) == {1: -2, 8: 10, 9: 6}
     done = ("PROCESSED", None)
-    assert states(bank) == [done, done, ("ERROR", "Invalid value for amount"), (None, None), ("ERROR", "Position already used"), done]
+    assert states(bank) == [
+        done, done, ("ERROR", "Invalid value for amount"), (None, None), ("ERROR", "Position already used"), done
+    ]
 
     version = bank.site().warehouse.snapshot().version
     assert process(bank.site()) == process(bank.site(), None) == (0, 0, 0)

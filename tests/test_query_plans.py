@@ -33,7 +33,9 @@ def data_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
-@pytest.mark.parametrize("job", [validate_envelopes, validate_field_values, check_stage_positions, audit_republished_records])
+@pytest.mark.parametrize(
+    "job", [validate_envelopes, validate_field_values, check_stage_positions, audit_republished_records]
+)
 def test_json_is_parsed_once_and_inside_the_jvm(spark, data_dir, plan_of, job):
     plan = plan_of(job(spark, data_dir))
     assert plan.count("split(replace(regexp_replace(") == 1 and "Python" not in plan

@@ -37,7 +37,13 @@ def test_a_rerun_adds_no_row_twice(bank, job, folder):
 def test_requeued_events_are_processed_again(bank):
     failed = {"processing_status": "ERROR", "processed_at": NOON, "error_message": "timeout"}
     payloads = {1: envelope(PAYMENTS, 1), 2: envelope(PAYMENTS, 2), 3: envelope(PAYMENTS, 3, amount=None)}
-    bank.add(RAW, [*(raw_event(i, PAYMENTS, text, **failed) for i, text in payloads.items()), raw_event(4, PAYMENTS, payloads[2])])
+    bank.add(
+        RAW,
+        [
+            *(raw_event(i, PAYMENTS, text, **failed) for i, text in payloads.items()),
+            raw_event(4, PAYMENTS, payloads[2]),
+        ],
+    )
     process(bank.site())
     decisions = [row["decision"] for row in rows_of(bank.run(requeue_failed_events), "id")]
     assert decisions == ["requeued", "superseded", "still_malformed"]
@@ -62,9 +68,13 @@ def test_archived_events_keep_their_positions_and_ids(bank):
 
 def test_a_lookup_table_is_made_again_only_after_a_change(bank):
     def look_up(**parameters) -> list[int]:
-        return sorted(row.transaction_id for row in bank.run(lookup_account_transactions, account=501, **parameters).collect())
+        return sorted(
+            row.transaction_id for row in bank.run(lookup_account_transactions, account=501, **parameters).collect()
+        )
 
-    bank.add(STAGE[TRANSACTIONS], [stage_row(TRANSACTIONS, 1, 1, status=""), stage_row(TRANSACTIONS, 2, 2, status="odd")])
+    bank.add(
+        STAGE[TRANSACTIONS], [stage_row(TRANSACTIONS, 1, 1, status=""), stage_row(TRANSACTIONS, 2, 2, status="odd")]
+    )
     bank.add(RAW, [raw_event(3, TRANSACTIONS, envelope(TRANSACTIONS, 3))])
     assert (look_up(), look_up(status=""), look_up(status="COMPLETED")) == ([1, 2], [1], [])
     assert bank.site().warehouse.snapshot().version == 1
