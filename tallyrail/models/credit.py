@@ -37,15 +37,19 @@ def estimate_credit_rate(
 
 
 def with_baseline(applications: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``baseline``: the mean label of examples of the same type, on the same side of its mean amount."""
-    means = examples.groupBy("kind").agg(F.avg("amount").alias("mean_amount"))
+    """Add ``baseline``: the mean label of examples of the same type, on the same side of its mean amount.
+
+    Only the declared types are looked up, so the broadcast tables have a few rows at most.
+    """
+    declared = examples.where(F.col("kind").isin(*CREDIT.kinds))
+    means = declared.groupBy("kind").agg(F.avg("amount").alias("mean_amount"))
 
     def sided(rows: DataFrame) -> DataFrame:
-        return rows.join(means, "kind", "left").withColumn("is_large", F.expr("amount > mean_amount"))
+        return rows.join(F.broadcast(means), "kind", "left").withColumn("is_large", F.expr("amount > mean_amount"))
 
-    cells = sided(examples).groupBy("kind", "is_large").agg(F.avg("label").alias("cell_mean"))
+    cells = sided(declared).groupBy("kind", "is_large").agg(F.avg("label").alias("cell_mean"))
     overall = examples.agg(F.avg("label")).scalar()
-    matched = sided(applications).join(cells, ["kind", "is_large"], "left")
+    matched = sided(applications).join(F.broadcast(cells), ["kind", "is_large"], "left")
     return matched.withColumn("baseline", F.coalesce("cell_mean", overall))
 
 

@@ -43,9 +43,7 @@ def predict_payment_failure(
         .withColumn("failing", F.expr("prediction * coalesce(odds_factor, 1)"))
         .withColumn("prediction", F.expr("failing / (failing + (1 - prediction))"))
     )
-    by_method = examples.groupBy("kind").agg(F.avg("label").alias("method_mean"))
-    baseline = F.coalesce("method_mean", examples.agg(F.avg("label")).scalar())
-    report_errors(site, F.lit(MODEL), scored.join(by_method, "kind", "left").withColumn("baseline", baseline), "mse")
+    report_errors(site, F.lit(MODEL), with_baseline(scored, examples), "mse")
     return scored.selectExpr("record_id AS payment_id", "label", "prediction AS probability")
 
 
@@ -54,3 +52,11 @@ def debtor_odds(scored_examples: DataFrame) -> DataFrame:
     evidence = f"sum(prediction * (1 - prediction)) + 1 / {DEBTOR_VARIANCE}D"
     shift = f"greatest(-{MAX_LOG_ODDS_SHIFT}, least({MAX_LOG_ODDS_SHIFT}, sum(label - prediction) / ({evidence})))"
     return scored_examples.groupBy("party_id").agg(F.expr(f"exp({shift}) AS odds_factor"))
+
+
+def with_baseline(payments: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add ``baseline``: the failure rate of the examples with the same declared method, else of all."""
+    declared = examples.where(F.col("kind").isin(*PAYMENTS.kinds))
+    by_method = F.broadcast(declared.groupBy("kind").agg(F.avg("label").alias("method_mean")))
+    overall = examples.agg(F.avg("label")).scalar()
+    return payments.join(by_method, "kind", "left").withColumn("baseline", F.coalesce("method_mean", overall))

@@ -17,7 +17,7 @@ from tallyrail.operators.merging import join_aggregate
 from tallyrail.operators.records import union_all
 from tallyrail.session import cached, materialize, materialize_and_measure
 
-LINKS_PER_SHARD = 100_000
+MAX_LINKS_PER_SHARD = 100_000
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -58,28 +58,16 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     The weighted links are partitioned once and stay in place, and only scores move. The
     links of a hub are divided into shards, each of which gets a copy of its score.
     """
-    weighted = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    ends = weighted.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, NULL AS weight)))")
-    degrees = ends.groupBy("node").agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("weight") / LINKS_PER_SHARD).alias("shards")
-    )
-    nodes, node_count = materialize_and_measure(degrees, F.count("*"))
-    nodes = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
+    weighted = links.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    weighted, link_count = materialize_and_measure(weighted, F.count("*"))
+    nodes, node_count = materialize_and_measure(_out_degrees(weighted, link_count), F.count("*"))
     sharded = weighted.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
         "source", "pmod(xxhash64(target), greatest(shards, 1)) AS shard", "target", "weight / out_weight AS share"
     )
+    nodes = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     with cached(sharded.repartition("source", "shard").sortWithinPartitions("source", "shard")) as placed:
         for _ in range(iterations if node_count else 0):
-            offered = nodes.where("shards > 0").selectExpr(
-                "node AS source", "explode(sequence(0, shards - 1)) AS shard", "score"
-            )
-            passed = placed.join(offered, ["source", "shard"]).selectExpr("target AS node", "score * share AS received")
-            gathered = (
-                union_all([passed, nodes.selectExpr("node", "shards", "0D AS received")])
-                .groupBy("node")
-                .agg(F.expr("max(shards) AS shards"), F.expr("sum(received) AS received"))
-            )
-            nodes, received = materialize_and_measure(gathered, F.sum("received"))
+            nodes, received = materialize_and_measure(_pass_scores(placed, nodes), F.sum("received"))
             # Whatever was not passed along a link is spread evenly, so the scores sum to 1.
             even_share = (1 - damping * received) / node_count
             nodes = nodes.selectExpr("node", "shards", f"{even_share!r}D + {damping!r}D * received AS score")
@@ -125,3 +113,21 @@ def spread_to_ancestors(forest: DataFrame) -> DataFrame:
             .join(jumps, "id", "left")
             .selectExpr("id", "marked OR hit IS NOT NULL AS marked", "grandparent AS parent")
         )
+
+
+def _out_degrees(weighted: DataFrame, link_count: int) -> DataFrame:
+    """Each node with the weight of its outgoing links and the number of shards that they need."""
+    cores = weighted.sparkSession.sparkContext.defaultParallelism
+    shard_size = min(MAX_LINKS_PER_SHARD, link_count // (8 * cores) + 1)
+    ends = weighted.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    shards = F.ceil(F.count("weight") / shard_size)
+    return ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), shards.alias("shards"))
+
+
+def _pass_scores(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node with the sum of the score shares that it has ``received``."""
+    copies = "explode(sequence(0, shards - 1)) AS shard"
+    offered = nodes.where("shards > 0").selectExpr("node AS source", copies, "score")
+    passed = links.join(offered, ["source", "shard"]).selectExpr("target", "0L", "score * share")
+    with_own = nodes.selectExpr("node", "shards", "0D AS received").union(passed)
+    return with_own.groupBy("node").agg(F.expr("max(shards) AS shards"), F.expr("sum(received) AS received"))

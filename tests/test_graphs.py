@@ -58,7 +58,7 @@ def test_groups(spark, bank):
 
 
 def test_rank_with_a_sharded_hub(spark, bank, monkeypatch):
-    monkeypatch.setattr(graphs, "LINKS_PER_SHARD", 5)
+    monkeypatch.setattr(graphs, "MAX_LINKS_PER_SHARD", 5)
     links = [*tangle(4, 60, 150), (777, 777, 0)]
     add_payments(bank, links)
     pairs = [(a, b) for a, b, _ in links if a != b]
