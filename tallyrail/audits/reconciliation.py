@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.entities import ENTITIES, LOG_ORDER, PAYMENTS, POSITION, RECORD, TRANSACTIONS, Entity
 from tallyrail.functions.money import difference, total
+from tallyrail.functions.sql_text import by_entity
 from tallyrail.operators.decoding import well_formed_events, well_formed_messages
 from tallyrail.operators.records import every_entity, last_per_key, union_all
 from tallyrail.sources.catalog import CORE_TABLES, MARKS, STAGE_TABLES
@@ -121,7 +122,7 @@ def audit_extract_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     flags = (F.expr(f"any({flag}) IS TRUE AS {flag}") for flag in ("in_core", "recent", "published"))
     records = union_all(sightings).groupBy(*RECORD).agg(*flags)
-    by_entity = ", ".join(f"'{entity.name}', bigint({marks.get(entity, 'NULL')})" for entity in ENTITIES)
+    stored_mark = by_entity(lambda entity: f"bigint({marks.get(entity, 'NULL')})")
     conditions = {
         "pending": "record_id > stored_mark",
         "would_repeat": "record_id > stored_mark AND published",
@@ -130,7 +131,7 @@ def audit_extract_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (f"IF(stored_mark IS NULL, NULL, count_if(in_core AND {sql})) AS {n}" for n, sql in conditions.items())
     return (
         union_all([records, every_entity(spark)])
-        .withColumn("stored_mark", F.expr(f"map({by_entity})[entity]"))
+        .withColumn("stored_mark", F.expr(stored_mark))
         .groupBy("entity", "stored_mark")
         .agg(F.expr("max(IF(published, record_id, NULL)) AS published_mark"), *map(F.expr, counts))
     )

@@ -45,6 +45,9 @@ PARTITION = ["kafka_topic", "partition_id"]
 POSITION = [*PARTITION, "kafka_offset"]
 LOG_ORDER = ["published_at", *POSITION]
 
+HEADER = ["event_id", "event_type"]
+MAX_HEADER_LENGTH = 100
+
 SOURCE_SYSTEM = "CORE_BANKING"
 SOURCE_SCHEMA = "core"
 
@@ -75,6 +78,11 @@ class Entity:
         """The business columns by their own names, in table order."""
         return {self.columns[f.name]: f for f in BUSINESS_FIELDS if f.name in self.columns}
 
+    @property
+    def event_fields(self) -> dict[str, Field]:
+        """All that is read from an event: the business columns, then the event's time."""
+        return {**self.fields, EVENT_TIMESTAMP.name: EVENT_TIMESTAMP}
+
     @property
     def id_column(self) -> str:
         return self.columns["record_id"]

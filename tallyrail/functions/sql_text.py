@@ -5,7 +5,9 @@ Text reaches the JVM in one call, where a tree of Columns takes several calls pe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+
+from tallyrail.entities import ENTITIES, Entity
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -13,6 +15,13 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def let_each(steps: Mapping[str, str], body: str) -> str:
+    """Like :func:`let` for several values, each of which may use those before it."""
+    for name, value in reversed(steps.items()):
+        body = let(name, value, body)
+    return body
+
+
 def struct_of(members: Mapping[str, str]) -> str:
     """A struct of the named expressions."""
     return "named_struct({})".format(", ".join(f"'{name}', {sql}" for name, sql in members.items()))
@@ -21,3 +30,20 @@ def struct_of(members: Mapping[str, str]) -> str:
 def literals(names: Iterable[str | None]) -> str:
     """The library's own plain names as a list of literals; not meant for outside text."""
     return ", ".join("NULL" if name is None else f"'{name}'" for name in names)
+
+
+def by_entity(value: Callable[[Entity], str]) -> str:
+    """The ``value`` for the entity that the column ``entity`` names."""
+    branches = (f"WHEN '{entity.name}' THEN {value(entity)}" for entity in ENTITIES)
+    return f"CASE entity {' '.join(branches)} END"
+
+
+def by_event_type(event_type: str, value: Callable[[Entity], str], otherwise: str = "NULL") -> str:
+    """The ``value`` for the entity that an event type belongs to."""
+    branches = (f"WHEN {event_type} IN ({literals(e.event_types)}) THEN {value(e)}" for e in ENTITIES)
+    return f"CASE {' '.join(branches)} ELSE {otherwise} END"
+
+
+def entity_of(event_type: str) -> str:
+    """The name of the entity that an event type belongs to, or null."""
+    return by_event_type(event_type, lambda entity: f"'{entity.name}'")

@@ -1,4 +1,4 @@
-"""Turn JSON envelopes into typed records in one pass, without a shuffle.
+"""Turn JSON envelopes into typed records in one pass.
 
 Decoding adds these columns to raw events or messages:
 
@@ -20,55 +20,36 @@ Only the others are parsed and converted token by token. Both ways give the same
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame
 
-from tallyrail.entities import ENTITIES, EVENT_FIELDS, EVENT_TIMESTAMP, POSITION, Entity, Field
-from tallyrail.functions import conversion, json_patterns, json_tokens
-from tallyrail.functions.sql_text import let, literals, struct_of
+from tallyrail.entities import POSITION, Entity
+from tallyrail.functions import any_envelopes, usual_envelopes
 from tallyrail.session import spread
 
-MAX_HEADER_LENGTH = 100
 COMPLETE_POSITION = " AND ".join(f"{column} IS NOT NULL" for column in POSITION)
 
-_HEADER = ("event_id", "event_type")
-_DATA_FIELDS = {column: field for entity in ENTITIES for column, field in entity.fields.items()}
-_USUAL_FORMS = {
-    **dict.fromkeys(_HEADER, f'[1-9][0-9]{{0,18}}|"{json_patterns.UNESCAPED}{{1,{MAX_HEADER_LENGTH}}}"'),
-    "event_timestamp": conversion.usual_form(EVENT_TIMESTAMP),
-    **{column: conversion.usual_form(field) for column, field in _DATA_FIELDS.items()},
-}
-_FOUND = {name: f"found[{index}]" for index, name in enumerate(_USUAL_FORMS)}
-_USUAL_HEADER = {"storable": "true", **{name: _FOUND[name] for name in _HEADER}}
-_TOKEN_HEADER = "`|event_id`: string, `|event_type`: string"
-_TOKEN_BODY = "`|event_timestamp`: string, `|data`: map<string,string>"
-
-
-def entity_of(event_type: str) -> str:
-    """SQL for the name of the entity that an event type belongs to, or null."""
-    branches = (f"WHEN {event_type} IN ({literals(e.event_types)}) THEN '{e.name}'" for e in ENTITIES)
-    return f"CASE {' '.join(branches)} END"
+_CONTENT_OK = "(event_id != '' AND entity IS NOT NULL AND size(faults) = 0) IS TRUE"
+_VERDICTS = (f"{_CONTENT_OK} AS content_ok", f"{_CONTENT_OK} AND {COMPLETE_POSITION} AS well_formed")
 
 
 def decode_events(events: DataFrame) -> DataFrame:
     """Decode raw events; a payload that is a JSON string stands for the JSON inside it."""
-    tokens = let(
-        "json",
-        json_tokens.unwrapped("payload"),
-        f"IF({json_tokens.is_json('json')}, {json_tokens.parse_tokens('json', _TOKEN_BODY)}, NULL)",
-    )
-    usual = _if_usual("payload", list(_USUAL_FORMS), _usual_record("event_type", {}))
-    exact = let("envelope", tokens, _exact_record("event_type", {}))
-    return _with_verdicts(_with_columns_of(events, usual, exact))
+    readings = (way.event("payload", "event_type") for way in (usual_envelopes, any_envelopes))
+    return _with_members(events, *readings).selectExpr("*", *_VERDICTS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode topic messages, adding the columns of :func:`with_header` too."""
-    usual = _if_usual("message_value", list(_USUAL_FORMS), _usual_record(_FOUND["event_type"], _USUAL_HEADER))
-    record = _exact_record("header.event_type", {name: f"header.{name}" for name in _USUAL_HEADER})
-    exact = _with_exact_header(f"{_TOKEN_HEADER}, {_TOKEN_BODY}", record)
-    return _with_verdicts(_with_columns_of(messages, usual, exact))
+    readings = (way.message("message_value") for way in (usual_envelopes, any_envelopes))
+    return _with_members(messages, *readings).selectExpr("*", *_VERDICTS)
+
+
+def with_header(messages: DataFrame) -> DataFrame:
+    """Add ``storable``, and for storable messages their ``event_id`` and ``event_type``.
+
+    The raw table can store any valid JSON whose header values fit their columns.
+    """
+    return _with_members(messages, usual_envelopes.header("message_value"), any_envelopes.header("message_value"))
 
 
 def well_formed_events(events: DataFrame) -> DataFrame:
@@ -85,127 +66,11 @@ def well_formed_messages(messages: DataFrame, entity: Entity | None = None) -> D
     return well_formed_messages(messages.where(mentions)).where(f"entity = '{entity.name}'")
 
 
-def with_header(messages: DataFrame) -> DataFrame:
-    """Add ``storable``, and for storable messages their ``event_id`` and ``event_type``.
-
-    The raw table can store any valid JSON whose header values fit their columns.
-    """
-    usual = _if_usual("message_value", _HEADER, f"IF({_all_found(_HEADER)}, {struct_of(_USUAL_HEADER)}, NULL)")
-    return _with_columns_of(messages, usual, _with_exact_header(_TOKEN_HEADER, "header"))
-
-
-def _with_columns_of(rows: DataFrame, usual: str, exact: str) -> DataFrame:
+def _with_members(rows: DataFrame, usual: str, otherwise: str) -> DataFrame:
     """Add the members of the first struct that is not null.
 
     A generator is used because Spark would copy a projected expression into every later
     filter that uses it, and so read the JSON again. Filters on the given columns still
     reach the scan.
     """
-    return spread(rows).selectExpr("*", f"inline(array(coalesce({usual}, {exact})))")
-
-
-def _with_verdicts(decoded: DataFrame) -> DataFrame:
-    content_ok = "(event_id != '' AND entity IS NOT NULL AND size(faults) = 0) IS TRUE"
-    return decoded.selectExpr(
-        "*", f"{content_ok} AS content_ok", f"{content_ok} AND {COMPLETE_POSITION} AS well_formed"
-    )
-
-
-def _if_usual(json: str, wanted: Sequence[str], body: str) -> str:
-    """Give ``body`` the values of the wanted members as ``found``; null if any is not usual."""
-
-    def patterns(names: Iterable[str]) -> dict[str, str]:
-        return {n: json_patterns.group(n, _USUAL_FORMS[n]) if n in wanted else json_patterns.SCALAR for n in names}
-
-    # Naming the other members that the extracts write only makes them match sooner.
-    top = patterns(["source_(?:system|schema|table)", *_HEADER, "event_timestamp"])
-    data = patterns(["(?:crea|upda)ted_at", *(name for name in wanted if name in _DATA_FIELDS)])
-    envelope = json_patterns.object_pattern({**top, "data": json_patterns.only_inner_object(data)})
-    return let("found", json_patterns.captured(json, envelope, wanted), f"IF(found[{len(wanted)}] != '', {body}, NULL)")
-
-
-def _all_found(names: Iterable[str]) -> str:
-    return f"least({', '.join(_FOUND[name] for name in names)}) != ''"
-
-
-def _usual_record(event_type: str, header: dict[str, str]) -> str:
-    """The record in the array ``found``, or null if it lacks anything."""
-    faultless = {
-        "payload_fault": "string(NULL)",
-        "faults": "CAST(array() AS array<struct<field_name: string, problem: string>>)",
-    }
-    branches = []
-    for entity in ENTITIES:
-        fields = {**entity.fields, "event_timestamp": EVENT_TIMESTAMP}
-        values = {field.name: f"CAST(NULL AS {field.sql_type})" for field in EVENT_FIELDS}
-        for name, field in fields.items():
-            value = conversion.from_usual(_FOUND[name], field)
-            values[field.name] = value if field.required else f"IF({_FOUND[name]} = '', NULL, {value})"
-        needed = [*(_HEADER if header else ()), *(name for name, field in fields.items() if field.required)]
-        record = struct_of({**header, "entity": f"'{entity.name}'", **values, **faultless})
-        branches.append(f"WHEN {event_type} IN ({literals(entity.event_types)}) AND {_all_found(needed)} THEN {record}")
-    return f"CASE {' '.join(branches)} END"
-
-
-def _with_exact_header(members: str, body: str) -> str:
-    """Give ``body`` the message's tokens as ``envelope`` and its ``header``."""
-    texts = {name: conversion.as_text(f"envelope.`|{name}`") for name in _HEADER}
-    longest = f"greatest(0, {', '.join(f'length(given.{name})' for name in _HEADER)})"
-    kept = {"storable": "true", **{name: f"given.{name}" for name in _HEADER}}
-    refused = {"storable": "false", **dict.fromkeys(_HEADER, "string(NULL)")}
-    header = let(
-        "given",
-        struct_of(texts),
-        f"IF(is_json AND {longest} <= {MAX_HEADER_LENGTH}, {struct_of(kept)}, {struct_of(refused)})",
-    )
-    tokens = f"IF(is_json, {json_tokens.parse_tokens('message_value', members)}, NULL)"
-    scoped = let("envelope", tokens, let("header", header, body))
-    return let("is_json", json_tokens.is_json("message_value"), scoped)
-
-
-def _exact_record(event_type: str, header: dict[str, str]) -> str:
-    """The record in the tokens of the struct ``envelope``, with all its faults."""
-    values = {
-        field.name: conversion.convert(f"tokens[{i}]", f"numbers[{i}]", field)
-        for i, field in enumerate(EVENT_FIELDS)
-    }
-    problems = ", ".join(_problem(f"tokens[{i}]", field) for i, field in enumerate(EVENT_FIELDS))
-    named = f"zip_with(names, array({problems}), (n, p) -> named_struct('field_name', n, 'problem', p))"
-    record = {
-        **header,
-        "entity": entity_of(event_type),
-        **{name: f"converted.{name}" for name in values},
-        "payload_fault": f"""CASE WHEN envelope IS NULL THEN 'no_object'
-            WHEN envelope.`|data` IS NULL THEN 'no_data'
-            WHEN {conversion.is_blank("envelope.`|event_timestamp`")} THEN 'no_timestamp' END""",
-        "faults": f"filter({named}, f -> f.field_name IS NOT NULL AND f.problem IS NOT NULL)",
-    }
-    bindings = {
-        "names": _column_names(event_type),
-        "tokens": """transform(names, n -> IF(n = 'event_timestamp',
-            envelope.`|event_timestamp`, envelope.`|data`[concat('|', n)]))""",
-        "numbers": f"transform(tokens, t -> {conversion.as_number('t')})",
-        "converted": struct_of(values),
-    }
-    body = struct_of(record)
-    for name, value in reversed(bindings.items()):
-        body = let(name, value, body)
-    return body
-
-
-def _column_names(event_type: str) -> str:
-    """For each field, the name of the entity's column, or null if it has none."""
-    branches = []
-    for entity in ENTITIES:
-        columns = {**entity.columns, EVENT_TIMESTAMP.name: EVENT_TIMESTAMP.name}
-        names = literals(columns.get(field.name) for field in EVENT_FIELDS)
-        branches.append(f"WHEN {event_type} IN ({literals(entity.event_types)}) THEN array({names})")
-    return f"CASE {' '.join(branches)} ELSE array_repeat(string(NULL), {len(EVENT_FIELDS)}) END"
-
-
-def _problem(token: str, field: Field) -> str:
-    absent = "'missing'" if field.required else "NULL"
-    unfit = "'invalid'"
-    if field.max_length:
-        unfit = f"IF({conversion.as_text(token)} IS NULL, 'invalid', 'too_long')"
-    return f"CASE WHEN {token} IS NULL THEN {absent} WHEN converted.{field.name} IS NULL THEN {unfit} END"
+    return spread(rows).selectExpr("*", f"inline(array(coalesce({usual}, {otherwise})))")

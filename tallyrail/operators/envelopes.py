@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyrail.entities import BUSINESS_FIELDS, ENTITIES, SOURCE_SCHEMA, SOURCE_SYSTEM, Entity
+from tallyrail.entities import BUSINESS_FIELDS, SOURCE_SCHEMA, SOURCE_SYSTEM, Entity
 from tallyrail.functions.json_writing import json_object, json_value, quoted
-from tallyrail.functions.sql_text import literals
+from tallyrail.functions.sql_text import by_entity, literals
 
 _TIMES = ("created_at", "updated_at")
 
@@ -27,7 +27,7 @@ def with_envelope(core_records: DataFrame) -> DataFrame:
     types = {**{field.name: field.sql_type for field in BUSINESS_FIELDS}, **dict.fromkeys(_TIMES, "timestamp")}
     values = core_records.selectExpr(
         "*",
-        f"{_by_entity({entity: _event_type(entity) for entity in ENTITIES})} AS event_type",
+        f"{by_entity(_event_type)} AS event_type",
         *(f"{json_value(name, sql_type)} AS _{name}" for name, sql_type in types.items()),
     )
     # The members of the envelope, in the order in which consumers get them.
@@ -38,7 +38,7 @@ def with_envelope(core_records: DataFrame) -> DataFrame:
         "source_schema": quoted(f"'{SOURCE_SCHEMA}'"),
         "source_table": quoted("entity"),
         "event_timestamp": "_created_at",
-        "data": _by_entity({entity: _data(entity) for entity in ENTITIES}),
+        "data": by_entity(_data),
     }
     return values.selectExpr(
         *core_records.columns,
@@ -57,8 +57,3 @@ def _event_type(entity: Entity) -> str:
 def _data(entity: Entity) -> str:
     business = {column: f"_{field.name}" for column, field in entity.fields.items()}
     return json_object({**business, **{column: f"_{column}" for column in _TIMES}})
-
-
-def _by_entity(values: dict[Entity, str]) -> str:
-    branches = (f"WHEN '{entity.name}' THEN {value}" for entity, value in values.items())
-    return f"CASE entity {' '.join(branches)} END"

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.operators.merging import join_aggregate
-from tallyrail.operators.records import union_all
 from tallyrail.session import cached, materialize, materialize_and_measure
 
 MAX_LINKS_PER_SHARD = 100_000

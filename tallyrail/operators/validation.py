@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyrail.entities import ENTITIES, POSITION
+from tallyrail.entities import POSITION
+from tallyrail.functions.sql_text import by_entity
 from tallyrail.operators.decoding import COMPLETE_POSITION
 
 MAX_ERROR_LENGTH = 2000
 POSITION_HELD = "Position already used"
 
-_NOUN = "CASE entity {} END".format(" ".join(f"WHEN '{e.name}' THEN '{e.noun}'" for e in ENTITIES))
+_NOUN = by_entity(lambda entity: f"'{entity.noun}'")
 _MISSING = "filter(faults, f -> f.problem = 'missing').field_name"
 _NO_EVENT_ID = "coalesce(event_id, '') = ''"
 _NO_EVENT_TYPE = "coalesce(event_type, '') = ''"

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ERROR, NEW, POSITION, PROCESSED, RECORD, SOURCE_SCHEMA
+from tallyrail.functions.sql_text import entity_of
 from tallyrail.functions.times import utc
-from tallyrail.operators.decoding import decode_events, entity_of, well_formed_events
+from tallyrail.operators.decoding import decode_events, well_formed_events
 from tallyrail.operators.merging import join_aggregate
 from tallyrail.operators.records import union_all
 from tallyrail.operators.validation import dead_letter_reason

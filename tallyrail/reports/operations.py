@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ERROR, POSITION, PROCESSED
-from tallyrail.operators.decoding import entity_of
+from tallyrail.functions.sql_text import entity_of
 from tallyrail.operators.ordered import Running, with_row_index, with_running
 from tallyrail.operators.records import union_all
 from tallyrail.operators.staging import assess

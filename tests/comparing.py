@@ -25,11 +25,15 @@ def differences(actual: pa.Table, expected: pa.Table) -> dict:
     return {name: (rows.total(), sorted(rows, key=repr)[:3]) for name, rows in sides.items() if rows}
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
+def sql_result(job: Callable, data_dir: str) -> pa.Table:
     with connect(data_dir) as connection:
-        assert differences(result.toArrow(), connection.sql(sql_for(job)).to_arrow_table()) == {}
+        return connection.sql(sql_for(job)).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
+    assert differences(result.toArrow(), sql_result(job, data_dir)) == {}
 
 
 def _bag(table: pa.Table) -> Counter:
-    columns = ([round(v, 9) if isinstance(v, float) else v for v in column.to_pylist()] for column in table.columns)
+    columns = ([f"{v:.10g}" if isinstance(v, float) else v for v in column.to_pylist()] for column in table.columns)
     return Counter(zip(*columns))

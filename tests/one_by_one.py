@@ -7,7 +7,7 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-from tallyrail.entities import ENTITIES, EVENT_TIMESTAMP, POSITION, Field
+from tallyrail.entities import ENTITIES, POSITION, Field
 from tallyrail.functions.times import utc
 
 NOT_JSON = object()
@@ -64,7 +64,7 @@ def read_event(event: dict) -> tuple[str | None, dict]:
         return "event_timestamp is missing", {}
 
     given = {**payload["data"], "event_timestamp": payload["event_timestamp"]}
-    fields = {**entity.fields, "event_timestamp": EVENT_TIMESTAMP}
+    fields = entity.event_fields
     if missing := [column for column, field in fields.items() if field.required and given.get(column) is None]:
         return f"Missing {entity.noun} fields: {', '.join(missing)}", {}
     record = {field.name: fit(given.get(column), field) for column, field in fields.items()}

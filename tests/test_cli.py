@@ -30,9 +30,8 @@ def test_the_steps_and_a_job_on_their_installation(spark, bank, capsys, tmp_path
     assert step("flow")["process"]["total"] == 1
 
     output = str(tmp_path / "found")
-    assert main(
-        ["lookup_account_payments", bank.work_dir, "--account", "502", "--status", "CREATED", "--output", output]
-    ) == 0
+    options = ["--account", "502", "--status", "CREATED", "--output", output]
+    assert main(["lookup_account_payments", bank.work_dir, *options]) == 0
     assert [row.direction for row in spark.read.parquet(output).collect()] == ["in"] * 3
 
 

@@ -27,17 +27,8 @@ STRINGS = [
     *("", " ", " 12 ", "+12", "-012", "1 2", "12\n", "\t12", "1_000", "١٢", "12.", ".5", ".", "+", "1e", "e3", "1,5"),
     *("NaN", "Infinity", "0x1f", "12d", "12|", "|12", "true", "false", "null", "{}", "[1]", '"', "a;b", "=1.00"),
     *("EUR", "EUR   ", " EUR", "EUR\t", "EURO", "eur", "€", "😀😀😀", "😀😀😀😀", "A" * 20, "A" * 21, "A" * 30 + " "),
-    *(
-        "2025-02-28",
-        "2025-02-29",
-        "2024-02-29",
-        "2025-04-31",
-        "2025-9-3",
-        "2025-09",
-        "2025",
-        "03.09.2025",
-        "0000-01-01",
-    ),
+    *("2025-02-28", "2025-02-29", "2024-02-29", "2025-04-31", "0000-01-01"),
+    *("2025-9-3", "2025-09", "2025", "03.09.2025"),
     *("2025-09-03T08:15:00", "2025-09-03 23:59:59.5-05:30", "2025-09-03T08:15:00.123456Z", "2025-09-03T08:15"),
     *("2025-09-03T24:00:00", "2025-09-03T08:15:60", "2025-09-03T08:15:00.1234567", "2025-09-03T08:15:00+0200"),
     *("2025-09-03T08:15:00+23:59", "2025-09-03T08:15:00-19:00", "2025-09-03T08:15:00+24:00", "2025-09-03Z"),
@@ -120,6 +111,16 @@ def test_damaged_messages(spark):
         assert {name: decoded[name] for name in expected} == expected, row["message_value"]
 
 
+def test_very_long_members(spark):
+    long_texts = ["x" * 10**6, '\\"é\n' * 10**5, " " * 10**5, "0" * 10**5 + "7"]
+    many = ", ".join(f'"extra{i}": {i}' for i in range(20_000))
+    payloads = [
+        envelope(PAYMENTS, 7, **{name: text}) for name in ("remarks", "status", "amount") for text in long_texts
+    ]
+    payloads.append(envelope(PAYMENTS, 7).replace("{", f"{{{many}, "))
+    assert_read_alike(spark, [raw_event(0, PAYMENTS, text) for text in [*payloads, *map(json.dumps, payloads)]])
+
+
 def test_values_are_cut_and_rounded(spark):
     payload = envelope(CREDIT, 12.9, requested_amount="-12.345", currency="EUR  ", term_months=23.5, status=5)
     [row] = rows_of(decode_events(frame(spark, [raw_event(1, CREDIT, payload)], **RAW.columns)))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from tallyrail.cross_check import connect
 from tallyrail.entities import PAYMENTS, TRANSACTIONS
 from tallyrail.reports import estimates
-from tallyrail.sources.catalog import CORE, MESSAGES
+from tallyrail.sources.catalog import CORE, MESSAGES, RAW
 from tallyrail.sources.warehouse import Table
-from tests.building import core_row, minutes
+from tests.building import core_row, message, minutes, raw_event
 from tests.comparing import rows_of
 
 ROWS = 300_000
@@ -58,6 +58,19 @@ def test_hot_keys_among_many_rare_ones(spark, bank):
     assert [row["estimated_rows"] for row in found] == pytest.approx([ROWS / 100, ROWS / 3], abs=ROWS / 1000)
 
 
+def test_latencies_keep_negative_times_and_null_topics_but_not_missing_times(spark, bank):
+    done = {"processing_status": "PROCESSED", "processed_at": minutes(2)}
+    changes = [{}, {"received_at": None}, {"kafka_topic": None}, {"processed_at": None, "kafka_offset": None}]
+    bank.add(RAW, [raw_event(i, PAYMENTS, "{}", **done | change) for i, change in enumerate(changes, start=1)])
+    bank.add(MESSAGES, [message(PAYMENTS, offset, None) for offset in (1, 1, 2, 3, 4)])
+    found = {(*row[:2], *row[3:5]) for row in estimates.approx_latency_quantiles(spark, bank.data_dir).collect()}
+    assert found == {
+        ("landing", "core.payments", 1, -60_000_000),
+        ("processing", "core.payments", 1, 120_000_000),
+        ("processing", None, 1, 120_000_000),
+    }
+
+
 def test_latency_quantiles(spark, samples):
     data_dir = str(samples / "sf0.01")
     with connect(data_dir) as connection:

@@ -91,9 +91,8 @@ def test_forecast_does_not_see_past_the_cut(bank):
 
 
 def test_segments_are_tight_and_their_model_is_stored(spark, samples, tmp_path):
-    accounts = segment_accounts(
-        spark, str(samples / "sf0.1"), str(tmp_path)
-    ).toPandas().set_index("account_id").sort_index()
+    result = segment_accounts(spark, str(samples / "sf0.1"), str(tmp_path))
+    accounts = result.toPandas().set_index("account_id").sort_index()
     rows = pd.read_parquet(samples / "sf0.1" / "core_transactions.parquet")
     values = [
         np.log1p(rows.amount.astype(float).abs()),

@@ -1,37 +1,53 @@
-"""Every job that has SQL beside it returns the rows of that SQL."""
+"""Every job that has SQL beside it returns the rows of that SQL.
+
+On small tables a job mostly waits for planning, so the selected cases run a few at a time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyrail.cross_check import has_sql
 from tallyrail.jobs import all_jobs
 from tallyrail.sources.catalog import MARKS
-from tests.building import marks
-from tests.comparing import assert_matches_sql
+from tests.building import Bank, marks
+from tests.comparing import differences, sql_result
+from tests.crowded import fill_crowded
 
 WITH_SQL = [job for job in all_jobs().values() if has_sql(job)]
 WITHOUT_SQL = [job for job in all_jobs().values() if not has_sql(job)]
 
 
-@pytest.fixture
-def marked_bank(bank):
-    bank.add(MARKS, marks())
-    return bank
+@pytest.fixture(scope="module")
+def data_dirs(spark, samples, tmp_path_factory) -> dict[str, str]:
+    empty, crowded = (Bank(spark, tmp_path_factory.mktemp("tables")) for _ in range(2))
+    empty.add(MARKS, marks())
+    fill_crowded(crowded)
+    return {"sample": str(samples / "sf0.01"), "empty": empty.data_dir, "crowded": crowded.data_dir}
 
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_sample_tables(spark, samples, job):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
+    def run(job, tables: str):
+        return job(spark, data_dirs[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", WITH_SQL)
-def test_empty_tables(spark, marked_bank, job):
-    assert_matches_sql(job(spark, marked_bank.data_dir), job, marked_bank.data_dir)
+@pytest.mark.parametrize("tables", ["sample", "empty", "crowded"])
+def test_job_matches_its_sql(results, data_dirs, job, tables):
+    assert differences(results[job, tables].result(), sql_result(job, data_dirs[tables])) == {}
 
 
 @pytest.mark.parametrize("job", WITHOUT_SQL)
-def test_empty_tables_give_no_rows_but_a_forecast_of_nothing(spark, marked_bank, job):
-    rows = job(spark, marked_bank.data_dir).collect()
-    assert [row.forecast for row in rows] == [0] * (1008 if job.__name__ == "forecast_record_volume" else 0)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_jobs_give_no_rows_but_a_forecast_of_nothing(results, job, tables):
+    rows = results[job, tables].result().to_pylist()
+    assert [row["forecast"] for row in rows] == [0] * (1008 if job.__name__ == "forecast_record_volume" else 0)

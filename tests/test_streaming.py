@@ -70,9 +70,8 @@ def test_a_correction_takes_its_amount_back_from_the_old_account(bank):
     corrections = {1: {"amount": 5}, 3: {"amount": 7, "account_id": 502, "transaction_type": "FEE"}, 2: {"amount": 6}}
     for offset, changes in corrections.items():
         bank.add(MESSAGES, [message(TRANSACTIONS, offset, envelope(TRANSACTIONS, 1, **changes))])
-    assert list(
-        map(tuple, bank.run(consumers.stream_account_totals, pace=FILE_BY_FILE).collect())
-    ) == [(502, "EUR", 1, 0, 7)]
+    [totals] = bank.run(consumers.stream_account_totals, pace=FILE_BY_FILE).collect()
+    assert totals == (502, "EUR", 1, 0, 7)
 
 
 def test_an_earlier_creation_makes_an_earlier_completion_count(bank):
