@@ -26,8 +26,7 @@ def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
 
 def later_than_stored(candidates: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The candidates that are new, or later in ``order`` than the stored row of their key."""
-    place = F.struct(*order)
-    known = touched_by(stored, candidates, keys).select(*keys, place.alias("_stored"))
-    is_later = F.col("_stored").isNull() | (place > F.col("_stored"))
-    return candidates.join(known, list(keys), "left").where(is_later).drop("_stored")
+    """The candidates that are new or later in ``order`` than their stored row, which is added as ``replaced``."""
+    known = stored.select(*keys, F.struct(*stored.columns).alias("replaced"))
+    is_later = F.struct(*order) > F.struct(*(f"replaced.{column}" for column in order))
+    return candidates.join(known, list(keys), "left").where(F.col("replaced").isNull() | is_later)

@@ -76,22 +76,22 @@ def process(
         events = events.where(F.col("id").between(*span))
         holders = near_positions(holders, events)
     with cached(assess(events, holders)) as assessed:
-        batch = plan_batch(assessed, winners(assessed), run_time(now))
+        batch = plan_batch(assessed, run_time(now))
         if batch.writes:
             site.commit(layers, batch.writes, progress if entity else {**progress, BACKLOG_FLOOR: batch.last_id})
     log.info("%s", batch.result)
     return batch.result
 
 
-def plan_batch(assessed: DataFrame, records: DataFrame, now: datetime) -> Batch:
-    """Count assessed events, and list the writes of their outcomes and of the records to stage."""
+def plan_batch(assessed: DataFrame, now: datetime) -> Batch:
+    """Count assessed events, and list the writes of their stage rows and their outcomes."""
     processed, total, last_id, changed = assessed.selectExpr(
         "count_if(error_message IS NULL)",
         "count(*)",
         "max(raw_id)",
         "collect_set(entity) FILTER (WHERE error_message IS NULL)",
     ).first()
-    writes = stage_writes(records, now, map(ENTITY_BY_NAME.get, changed))
+    writes = stage_writes(winners(assessed), now, map(ENTITY_BY_NAME.get, changed))
     if total:
         writes.append(Write(OUTCOMES, outcomes(assessed, now)))
     return Batch(ProcessResult(processed, total - processed, total), last_id, writes)

@@ -109,10 +109,11 @@ def compact(site: Installation, tables: Iterable[Table], max_parts: int = MAX_PA
     That of a core table always stays, as it is the folder in which new rows arrive.
     """
     layers = site.layers()
+    turn = exclusive_turn(layers)
     scattered = [table for table in tables if len(layers.snapshot.later_parts(table)) > max_parts]
     if scattered:
         rewritten = [table for table in scattered if whole and table not in CORE_TABLES]
         writes = [Write(table, layers.read(table), replace=True) for table in rewritten]
         writes += [layers.snapshot.merged(table) for table in scattered if table not in rewritten]
-        site.commit(layers, writes, exclusive_turn(layers))
+        site.commit(layers, writes, turn if rewritten else None)
     return [table.name for table in scattered]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.functions.times import FIXED_RUN_TIME, run_time
 from tallyrail.operators.landing import near_positions
-from tallyrail.operators.staging import assess, winners
+from tallyrail.operators.staging import assess
 from tallyrail.plans.process import BACKLOG_TURN, CLAIM_PREFIX, ProcessResult, oldest_span, open_claims, plan_batch
 from tallyrail.session import cached, side_by_side
 from tallyrail.sources.catalog import OUTCOMES, RAW, STAGE_TABLES
@@ -66,7 +66,7 @@ def finish_claim(site: Installation, claim: Claim, holders: DataFrame, now: date
     events = claim.layers.backlog().where(F.col("id").between(held["first_id"], held["last_id"]))
     ranked = replace(claim.layers, snapshot=replace(claim.layers.snapshot, version=held["rank"]))
     with cached(assess(events, near_positions(holders, events))) as assessed:
-        batch = plan_batch(assessed, winners(assessed), now)
+        batch = plan_batch(assessed, now)
         site.commit(ranked, batch.writes, {claim.name: None}, shared=True)
     return batch.result
 

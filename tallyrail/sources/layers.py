@@ -50,8 +50,8 @@ class Layers:
     def progress(self) -> Mapping[str, Any]:
         return self.snapshot.progress
 
-    def read(self, table: Table) -> DataFrame:
-        return self.snapshot.read(table)
+    def read(self, table: Table, keys_of: DataFrame | None = None) -> DataFrame:
+        return self.snapshot.read(table, keys_of)
 
     def core(self, entity: Entity) -> DataFrame:
         return self.read(CORE[entity])

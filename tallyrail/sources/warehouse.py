@@ -79,17 +79,21 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.adopted or bool(self.parts.get(table.name))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written."""
+    def read(self, table: Table, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; none if it was never written.
+
+        ``keys_of``, rows with distinct keys, keeps only those keys. That happens before the
+        parts are laid over each other, so a small batch does not shuffle a large table.
+        """
         if not self.has(table):
             return table.empty(self.spark)
         if table.name in self.adopted:
-            base = self.spark.read.schema(table.schema).parquet(self.adopted[table.name])
+            base = _narrowed(self.spark.read.schema(table.schema).parquet(self.adopted[table.name]), table, keys_of)
         else:
-            base = self._read_parts(table, self.parts[table.name][:1])
+            base = self._read_parts(table, self.parts[table.name][:1], keys_of)
         if not self.later_parts(table):
             return base.selectExpr(*table.columns)
-        later = self._read_parts(table, self.later_parts(table))
+        later = self._read_parts(table, self.later_parts(table), keys_of)
         kept = base.join(later, list(table.key), "left_anti") if table.key else base
         return kept.unionByName(later).selectExpr(*table.columns)
 
@@ -102,10 +106,10 @@ class Snapshot:
         parts = self.later_parts(table)
         return Write(table, self._read_parts(table, parts), instead_of=parts)
 
-    def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+    def _read_parts(self, table: Table, parts: Sequence[str], keys_of: DataFrame | None = None) -> DataFrame:
         folder = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(f"{table.schema}, part string").option("basePath", folder)
-        rows = reader.parquet(*(f"{folder}/part={part}" for part in parts))
+        rows = _narrowed(reader.parquet(*(f"{folder}/part={part}" for part in parts)), table, keys_of)
         return (last_per_key(rows, table.key, ["part"]) if table.key and len(parts) > 1 else rows).drop("part")
 
 
@@ -141,22 +145,21 @@ class Warehouse:
     ) -> int:
         """Store writes that were computed from ``basis``, and return the new version.
 
-        A ``progress`` entry of None is dropped. The commit fails if one of its tables or
-        entries changed since ``basis``. Writers that have divided their work pass ``shared``
-        to add to the same tables; their rows then rank by basis, whoever commits first.
+        A ``progress`` entry of None is dropped. The commit fails if the rows of one of its
+        tables, or one of its entries, changed since ``basis``. Writers that have divided
+        their work pass ``shared`` to add to the same tables; their rows then rank by basis,
+        whoever commits first.
         """
         progress = progress or {}
-        part = f"{basis.version:012d}-{uuid.uuid4().hex}"
-        side_by_side(self.spark, (partial(self.write_part, write, part) for write in writes))
+        named = [(write, _part_name(write, basis)) for write in writes]
+        side_by_side(self.spark, (partial(self.write_part, write, part) for write, part in named))
         while True:
             last = self.snapshot()
             clashes = [name for name in progress if last.progress.get(name) != basis.progress.get(name)]
-            if not shared:
-                names = (write.table.name for write in writes)
-                clashes += [name for name in names if last.parts.get(name) != basis.parts.get(name)]
+            clashes += [write.table.name for write in writes if not shared and _is_outdated(write, basis, last)]
             if clashes:
                 raise ConcurrentChange(f"Changed by another run: {', '.join(clashes)}")
-            if self._log.commit(last.version + 1, _document_after(last, writes, part, progress)):
+            if self._log.commit(last.version + 1, _document_after(last, named, progress)):
                 return last.version + 1
 
     def write_part(self, write: Write, part: str) -> None:
@@ -166,9 +169,32 @@ class Warehouse:
         writer.parquet(f"{self.root}/{table.name}/part={part}")
 
 
-def _document_after(last: Snapshot, writes: Sequence[Write], part: str, progress: Mapping[str, Any]) -> dict:
+def _narrowed(rows: DataFrame, table: Table, keys_of: DataFrame | None) -> DataFrame:
+    return rows if keys_of is None else rows.join(keys_of.select(*table.key), list(table.key), "left_semi")
+
+
+def _part_name(write: Write, basis: Snapshot) -> str:
+    """Names sort in the order in which rows apply, so a merge is named after the last part in it."""
+    if write.instead_of:
+        return f"{_last_change(write.instead_of)}_{uuid.uuid4().hex}"
+    return f"{basis.version:012d}-{uuid.uuid4().hex}"
+
+
+def _last_change(parts: Sequence[str] | None) -> str | None:
+    return parts[-1].partition("_")[0] if parts else None
+
+
+def _is_outdated(write: Write, basis: Snapshot, last: Snapshot) -> bool:
+    """A merge changes no rows, so it and other writes do not stand in each other's way."""
+    name = write.table.name
+    if write.instead_of:
+        return not set(write.instead_of) <= set(last.parts[name])
+    return _last_change(last.parts.get(name)) != _last_change(basis.parts.get(name))
+
+
+def _document_after(last: Snapshot, writes: Sequence[tuple[Write, str]], progress: Mapping[str, Any]) -> dict:
     adopted, parts = dict(last.adopted), dict(last.parts)
-    for write in writes:
+    for write, part in writes:
         name = write.table.name
         if write.replace:
             adopted.pop(name, None)

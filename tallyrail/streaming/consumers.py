@@ -124,12 +124,12 @@ def stream_account_totals(
     site = Installation.open(spark, data_dir, work_dir, [MESSAGES])
 
     def update(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
-        stored, key = layers.read(CONTRIBUTIONS), CONTRIBUTIONS.key
-        with cached(last_per_key(_contributions(batch), key, LOG_ORDER)) as latest:
+        with cached(last_per_key(_contributions(batch), CONTRIBUTIONS.key, LOG_ORDER)) as latest:
             latest.count()
-            with cached(later_than_stored(latest, stored, key, LOG_ORDER)) as added:
-                totals = _changed_totals(layers.read(ACCOUNT_TOTALS), added, touched_by(stored, added, key))
-                site.commit(layers, [Write(CONTRIBUTIONS, added), Write(ACCOUNT_TOTALS, totals)], progress)
+            stored = layers.read(CONTRIBUTIONS, keys_of=latest)
+            with cached(later_than_stored(latest, stored, CONTRIBUTIONS.key, LOG_ORDER)) as added:
+                writes = [Write(CONTRIBUTIONS, added), Write(ACCOUNT_TOTALS, _changed_totals(layers, added))]
+                site.commit(layers, writes, progress)
 
     run_stream(site, ACCOUNT_TOTALS.name, message_stream(site, pace), update, pace)
     return site.read(ACCOUNT_TOTALS).where("transactions > 0")
@@ -191,15 +191,16 @@ def _contributions(batch: DataFrame) -> DataFrame:
     )
 
 
-def _changed_totals(totals: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+def _changed_totals(layers: Layers, added: DataFrame) -> DataFrame:
     sums = ("transactions", "deposits", "other_amount")
-    taken_back = replaced.withColumns({name: -F.col(name) for name in sums})
-    changes = added.unionByName(taken_back).where("transactions != 0")
-    return (
-        union_all([touched_by(totals, changes, ACCOUNT_TOTALS.key), changes])
-        .groupBy(*ACCOUNT_TOTALS.key)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
+
+    def summed(*frames: DataFrame) -> DataFrame:
+        rows = union_all(frame.select(*ACCOUNT_TOTALS.columns) for frame in frames)
+        return rows.groupBy(*ACCOUNT_TOTALS.key).agg(*(F.sum(name).alias(name) for name in sums))
+
+    taken_back = added.select("replaced.*").withColumns({name: -F.col(name) for name in sums})
+    changes = summed(added.where("transactions != 0"), taken_back.where("transactions != 0"))
+    return summed(changes, layers.read(ACCOUNT_TOTALS, keys_of=changes))
 
 
 def _payment_sightings(batch: DataFrame) -> DataFrame:

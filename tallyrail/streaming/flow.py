@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyrail.operators.decoding import decode_messages
 from tallyrail.operators.landing import near_positions
 from tallyrail.operators.merging import later_than_stored, touched_by
 from tallyrail.operators.records import last_per_key, to_records, union_all
-from tallyrail.operators.staging import STAGED_COLUMNS, assess, winners
+from tallyrail.operators.staging import STAGED_COLUMNS, assess
 from tallyrail.operators.validation import dead_letter_reason
 from tallyrail.plans.extract import required_marks
 from tallyrail.plans.ingest import land
@@ -87,11 +87,10 @@ def stream_process_raw_events(
     holders = site.layers(0).stage_records()
 
     def merge(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
-        waiting = batch.join(touched_by(layers.read(OUTCOMES), batch, ["id"]), "id", "left_anti")
+        waiting = batch.join(layers.read(OUTCOMES, keys_of=batch), "id", "left_anti")
         with cached(assess(waiting, near_positions(holders, batch))) as assessed:
-            newest = later_than_stored(winners(assessed), layers.stage_records(), RECORD, ["raw_id"])
-            planned = plan_batch(assessed, newest, run_time(None))
-            site.commit(layers, planned.writes, {**progress, **exclusive_turn(layers)})
+            writes = plan_batch(assessed, run_time(None)).writes
+            site.commit(layers, _unless_overtaken(layers, writes, ["raw_id"]), {**progress, **exclusive_turn(layers)})
 
     run_stream(site, "process", table_stream(site, RAW, pace).where(IS_WAITING), merge, pace)
     return site.layers().stage_records().select(*RECORD, "raw_id", *HEADLINE)
@@ -118,10 +117,21 @@ def stream_topics_to_stage(
         with cached(judged):
             judged.count()
             good = judged.where("reason IS NULL").select(*STAGED_COLUMNS, "published_at")
-            newest = later_than_stored(last_per_key(good, RECORD, LOG_ORDER), layers.stage_records(), RECORD, LOG_ORDER)
+            upserts = stage_writes(last_per_key(good, RECORD, LOG_ORDER), run_time(None))
             dead = judged.where("reason IS NOT NULL").dropDuplicates(POSITION)
             unseen = dead.join(touched_by(layers.read(DEAD_MESSAGES), dead, POSITION), POSITION, "left_anti")
-            site.commit(layers, [*stage_writes(newest, run_time(None)), Write(DEAD_MESSAGES, unseen)], progress)
+            writes = [*_unless_overtaken(layers, upserts, LOG_ORDER), Write(DEAD_MESSAGES, unseen)]
+            site.commit(layers, writes, progress)
 
     run_stream(site, "topics_to_stage", message_stream(site, pace), merge, pace)
     return site.layers().stage_records().select(*RECORD, *HEADLINE, *POSITION)
+
+
+def _unless_overtaken(layers: Layers, writes: Sequence[Write], order: Sequence[str]) -> list[Write]:
+    """The writes without the stage rows whose record already has a row that is later in ``order``."""
+
+    def still_due(write: Write) -> Write:
+        stored = layers.read(write.table, keys_of=write.rows)
+        return Write(write.table, later_than_stored(write.rows, stored, write.table.key, order))
+
+    return [still_due(write) if write.table in STAGE_TABLES else write for write in writes]

@@ -12,14 +12,10 @@ from pyspark.sql import SparkSession
 from tallyrail.session import build_session
 from tests.building import Bank
 
-# The tests run thousands of short queries, which the JVM's optimizing compiler only slows down.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    jvm = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": JVM_OPTIONS}
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

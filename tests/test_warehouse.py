@@ -57,6 +57,19 @@ def test_only_writers_of_the_same_data_clash(spark, warehouse):
     assert (names(warehouse, CURRENT), warehouse.snapshot().progress) == (["a"], {"first": 1, "second": 2})
 
 
+@pytest.mark.parametrize("merge_first", [True, False])
+def test_a_merge_and_a_write_may_overlap(spark, warehouse, merge_first):
+    for ids in ({"a": 1}, {"b": 1, "c": 2}, {"d": 2, "e": 3}):
+        warehouse.commit(warehouse.snapshot(), [write(spark, CURRENT, **ids)])
+    basis = warehouse.snapshot()
+    changes = [basis.merged(CURRENT), write(spark, CURRENT, f=3)]
+    for change in changes if merge_first else reversed(changes):
+        warehouse.commit(basis, [change])
+    assert (names(warehouse, CURRENT), len(warehouse.snapshot().later_parts(CURRENT))) == (list("bdf"), 2)
+    with pytest.raises(ConcurrentChange):
+        warehouse.commit(basis, [basis.merged(CURRENT)])
+
+
 def test_one_of_many_racing_writers_gets_each_number(spark, tmp_path):
     logs = [CommitLog(spark, str(tmp_path)) for _ in range(8)]
     for number in range(20):
