@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyrail.entities import POSITION, RECORD
 from tallyrail.functions import json_tokens
 from tallyrail.functions.sql_text import let
-from tallyrail.operators.decoding import decode_events, well_formed_events
+from tallyrail.operators.decoding import COMPLETE_POSITION, decode_events, well_formed_events
 from tallyrail.operators.graphs import spread_to_ancestors
 from tallyrail.operators.history import late_events
 from tallyrail.operators.staging import with_holder
@@ -31,11 +31,16 @@ def validate_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_stage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Waiting events that only their position keeps out: ``incomplete``, or ``held`` by another record."""
+    """Waiting events that only their position keeps out: ``incomplete``, or ``held`` by another record.
+
+    Only the few events with an incomplete or staged position are decoded.
+    """
     layers = read_layers(spark, data_dir)
-    sound = decode_events(layers.backlog()).where("content_ok").select("id", *RECORD, *POSITION, "well_formed")
+    backlog, staged = layers.backlog(), layers.stage_records()
+    suspects = backlog.join(staged, POSITION, "left_semi").unionByName(backlog.where(f"NOT ({COMPLETE_POSITION})"))
+    sound = decode_events(suspects).where("content_ok").select("id", *RECORD, *POSITION, "well_formed")
     return (
-        with_holder(sound, layers.stage_records())
+        with_holder(sound, staged)
         .where("holder_id IS NOT NULL OR NOT well_formed")
         .selectExpr("id", *RECORD, "IF(well_formed, 'held', 'incomplete') AS problem", "holder_id")
     )

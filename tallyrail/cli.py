@@ -84,9 +84,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> list[extract.E
     """Publish the new core rows and move the marks."""
     entities = [ENTITY_BY_NAME[name] for name in options.entity] if options.entity else ENTITIES
     database = options.jdbc_url and Database(options.jdbc_url, options.jdbc_options)
-    return extract.extract(
-        Installation(spark, options.installation), entities, database=database, publisher=_broker(options)
-    )
+    site = Installation(spark, options.installation)
+    return extract.extract(site, entities, database=database, publisher=_broker(options))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> ingest.IngestResult:

@@ -17,6 +17,7 @@ from tallyrail.operators.merging import join_aggregate
 from tallyrail.session import cached, materialize, materialize_and_measure
 
 MAX_LINKS_PER_SHARD = 100_000
+MAX_BROADCAST_FRONTIER = 500_000
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -89,6 +90,8 @@ def earliest_arrivals(links: DataFrame, origin: int, start: datetime) -> DataFra
         if not improved:
             return reached.drop("improved")
         frontier = reached.where("improved").selectExpr("node AS source", "arrival.at AS since")
+        if improved <= MAX_BROADCAST_FRONTIER:
+            frontier = F.broadcast(frontier)
         onward = usable.join(frontier, "source").where("arrival.at > since")
         candidates = onward.selectExpr("node", "arrival", "true AS improved").union(
             reached.selectExpr("node", "arrival", "false")

@@ -41,7 +41,8 @@ WITH routed AS MATERIALIZED (
             WHEN 'long' THEN try_cast(coalesce(whole, trunc(try_cast(number AS DECIMAL(38,18)))::VARCHAR,
                                                MAP {'true': '1', 'false': '0'}[token]) AS BIGINT)::VARCHAR
             WHEN 'int' THEN try_cast(try_cast(coalesce(whole, number) AS DECIMAL(38,0)) AS INT)::VARCHAR
-            WHEN 'decimal' THEN if(size = 3, try_cast(numeral AS DECIMAL(5,2)), try_cast(numeral AS DECIMAL(18,2)))::VARCHAR
+            WHEN 'decimal'
+                THEN if(size = 3, try_cast(numeral AS DECIMAL(5,2)), try_cast(numeral AS DECIMAL(18,2)))::VARCHAR
             WHEN 'text' THEN if(length(rtrim(words, ' ')) <= size, left(words, size), NULL)
             WHEN 'date' THEN try_cast(iso[:10] AS DATE)::VARCHAR
             ELSE try_cast(iso AS TIMESTAMPTZ)::VARCHAR

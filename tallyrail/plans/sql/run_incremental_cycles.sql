@@ -1,5 +1,6 @@
 WITH cycles AS (
-    SELECT unnest([1, 2, 3, 4]) AS cycle_no, entity FROM (VALUES ('transactions'), ('payments'), ('credit')) AS e(entity)
+    SELECT unnest([1, 2, 3, 4]) AS cycle_no, entity
+    FROM (VALUES ('transactions'), ('payments'), ('credit')) AS e(entity)
 ), marks AS (
     SELECT *, TIMESTAMPTZ '2025-09-01 00:00:00+00' + to_months(cycle_no) AS moment,
         (SELECT greatest(0, max(record_id)) FROM ${core_records} AS core
