@@ -52,7 +52,7 @@ def audit_position_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
         with_header(layers.messages())
         .where("storable")
         .selectExpr(*POSITION, "event_id AS message_event_id", "event_type AS message_event_type")
-        .distinct()
+        .dropDuplicates(POSITION)
     )
     landed = layers.raw_history().selectExpr(
         "id AS raw_id", *POSITION, "event_id AS raw_event_id", "event_type AS raw_event_type"

@@ -1,4 +1,4 @@
-"""The defaults and rules of the core tables, as expressions that judge each row."""
+"""The defaults and rules of the core tables, as expressions that check each row."""
 
 from __future__ import annotations
 

@@ -23,12 +23,12 @@ REQUIRED_SETTINGS = {
 }
 # Only speed depends on these, so a value that the user has set is kept.
 PREFERRED_SETTINGS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-# These take effect only when a session starts.
+# These apply only to sessions that the library starts itself.
 STARTUP_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -107,18 +107,18 @@ def stream_topics_to_stage(
     site = Installation.start(spark, data_dir, work_dir, [MESSAGES])
 
     def merge(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
-        judged = decode_messages(batch).select(
+        decoded = decode_messages(batch).select(
             *STAGED_COLUMNS,
             "published_at",
             "message_key",
             F.expr("IF(well_formed, NULL, message_value) AS message_value"),
             F.when(F.col("storable"), dead_letter_reason()).otherwise("unstorable").alias("reason"),
         )
-        with cached(judged):
-            judged.count()
-            good = judged.where("reason IS NULL").select(*STAGED_COLUMNS, "published_at")
+        with cached(decoded):
+            decoded.count()
+            good = decoded.where("reason IS NULL").select(*STAGED_COLUMNS, "published_at")
             upserts = stage_writes(last_per_key(good, RECORD, LOG_ORDER), run_time(None))
-            dead = judged.where("reason IS NOT NULL").dropDuplicates(POSITION)
+            dead = decoded.where("reason IS NOT NULL").dropDuplicates(POSITION)
             unseen = dead.join(touched_by(layers.read(DEAD_MESSAGES), dead, POSITION), POSITION, "left_anti")
             writes = [*_unless_overtaken(layers, upserts, LOG_ORDER), Write(DEAD_MESSAGES, unseen)]
             site.commit(layers, writes, progress)
