@@ -19,6 +19,7 @@ _SHARED = Path(__file__).parent / "operators" / "sql"
 
 
 def has_sql(job: Callable) -> bool:
+    """Whether SQL states the job's result."""
     return _file_of(job).exists()
 
 

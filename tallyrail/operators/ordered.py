@@ -17,7 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -70,7 +70,7 @@ def with_running(
     # At most two rows per slice, and so small enough to broadcast.
     carried = (
         sliced.where("_piece IS NOT NULL")
-        .groupBy("_piece", F.expr(_comparable(rows, keys)).alias("_group"))
+        .groupBy("_piece", "_group")
         .agg(*(F.expr(f"{r.function}({r.value}) AS {n}") for n, r in columns.items()))
         .selectExpr("_piece", *(f"{r.over(n, ['_group'], ['_piece'])} AS _{n}" for n, r in columns.items()))
     )
@@ -123,11 +123,11 @@ def _window(keys: Sequence[str], order: Sequence[str], depth: str) -> str:
 
 
 def _comparable(rows: DataFrame, columns: Sequence[str]) -> str:
-    """A struct that sorts like the columns and comes through JSON unchanged."""
+    """A struct that sorts like the columns and comes through JSON unchanged, even if there are none."""
     as_number = {"timestamp": "unix_micros", "date": "unix_date"}
     types = dict(rows.dtypes)
     members = [f"{as_number.get(types[column], '')}({column}) AS {column}" for column in columns]
-    return f"struct({', '.join(members) or '0 AS whole'})"
+    return f"struct({', '.join(members) or 'int(NULL) AS nothing'})"
 
 
 def _slice(
@@ -138,31 +138,31 @@ def _slice(
     ``_continued_later`` marks the group that holds a slice's upper cut. ``_piece`` numbers,
     in order, the pieces into which the cuts divide groups, and is null in other groups.
     """
-    placed = rows.selectExpr("*", f"{_comparable(rows, [*keys, *order])} AS _place")
-    cut_count, cuts_json = _cuts(placed, rows.count() if row_count is None else row_count, least_rows)
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType))
-    placed = placed.withColumns({"_cuts": cuts, "_below": F.lit(0)})
-    # A binary search for the number of cuts below the row, unrolled so that it is compiled.
-    for bit in reversed(range(cut_count.bit_length())):
-        further = f"IF(get(_cuts, _below + {2**bit - 1}) < _place, {2**bit}, 0)"
-        placed = placed.selectExpr("* EXCEPT (_below)", f"_below + {further} AS _below")
+    placed = rows.selectExpr(
+        "*", f"{_comparable(rows, keys)} AS _group", f"{_comparable(rows, [*keys, *order])} AS _place", "0 AS _below"
+    )
+    cuts = _cuts(placed, rows.count() if row_count is None else row_count, least_rows)
+    types = placed.schema
 
-    def in_group_of(cut: str) -> str:
-        return " AND ".join([f"{cut} IS NOT NULL", *(f"{cut}.{key} <=> _place.{key}" for key in keys)])
+    def constant(some_cuts: Sequence[str], like: str) -> Column:
+        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), ArrayType(types[like].dataType))
 
-    begun, continued = in_group_of("get(_cuts, _slice - 1)"), in_group_of("get(_cuts, _slice)")
+    # A binary search for the number of cuts below the row, unrolled so that it is compiled.
+    # Each step finds one bit and holds only the cuts that it can meet, which keeps tasks small.
+    for bit in reversed(range(len(cuts).bit_length())):
+        placed = placed.withColumn("_cuts", constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], "_place")).selectExpr(
+            "* EXCEPT (_below, _cuts)", "2 * _below + IF(get(_cuts, _below) < _place, 1, 0) AS _below"
+        )
+    begun, continued = "get(_cut_groups, _slice - 1) = _group", "get(_cut_groups, _slice) = _group"
     # The generator keeps Spark from copying the search into the filters that follow.
-    sliced = placed.selectExpr("*", "explode(array(_below)) AS _slice").selectExpr(
-        *rows.columns,
-        "_slice",
-        f"{continued} AS _continued_later",
-        f"CASE WHEN {continued} THEN 2 * _slice + 1 WHEN {begun} THEN 2 * _slice END AS _piece",
-    )
-    return sliced, cut_count + 1
+    sliced = placed.withColumns({"_slice": F.expr("explode(array(_below))"), "_cut_groups": constant(cuts, "_group")})
+    piece = f"CASE WHEN {continued} THEN 2 * _slice + 1 WHEN {begun} THEN 2 * _slice END"
+    labels = ["_slice", "_group", f"{continued} AS _continued_later", f"{piece} AS _piece"]
+    return sliced.selectExpr(*rows.columns, *labels), len(cuts) + 1
 
 
-def _cuts(placed: DataFrame, row_count: int, least_rows: int) -> tuple[int, str]:
-    """The number of cuts and their JSON: evenly spaced places in a sorted sample of bounded size.
+def _cuts(placed: DataFrame, row_count: int, least_rows: int) -> list[str]:
+    """The cuts as JSON: evenly spaced places in a sorted sample of bounded size.
 
     Sampled rows are real rows, so a spacing of ``least_rows`` gives each slice that many.
     """
@@ -170,10 +170,8 @@ def _cuts(placed: DataFrame, row_count: int, least_rows: int) -> tuple[int, str]
     waves = math.ceil(row_count / (cores * TARGET_SLICE_ROWS))
     slices = min(waves * cores, row_count // MIN_SLICE_ROWS, MAX_SLICES)
     if slices < 2:
-        return 0, "[]"
+        return []
     sample = placed.select("_place").sample(min(slices * MIN_SLICE_ROWS, MAX_SAMPLED_ROWS) / row_count, seed=0)
     spacing = f"greatest(size(places) DIV {slices} + 1, {least_rows})"
-    cuts = sample.selectExpr("sort_array(collect_list(_place)) AS places").selectExpr(
-        f"filter(places, (place, i) -> pmod(i + 1, {spacing}) = 0) AS cuts"
-    )
-    return tuple(cuts.selectExpr("size(cuts)", "to_json(cuts)").first())
+    cuts = f"transform(filter(places, (place, i) -> pmod(i + 1, {spacing}) = 0), place -> to_json(place))"
+    return sample.selectExpr("sort_array(collect_list(_place)) AS places").selectExpr(cuts).first()[0]

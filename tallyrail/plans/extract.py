@@ -34,6 +34,8 @@ RESULT_SCHEMA = "published bigint, previous_watermark bigint, new_watermark bigi
 
 
 class ExtractResult(NamedTuple):
+    """How many rows of an entity a run published, and its mark before and after."""
+
     entity: str
     published: int
     previous_watermark: int

@@ -30,6 +30,8 @@ MONTHLY_CYCLES = tuple(map(utc, ("2025-10-01", "2025-11-01", "2025-12-01", "2026
 
 
 class FlowResult(NamedTuple):
+    """The counts of each layer in one run."""
+
     extracts: list[ExtractResult]
     ingest: IngestResult
     process: ProcessResult

@@ -34,6 +34,8 @@ _LANDED_PUBLICATION = "landed_publication"
 
 
 class IngestResult(NamedTuple):
+    """How many new positions a run put in the raw table and in the quarantine."""
+
     landed: int
     quarantined: int
 

@@ -36,6 +36,8 @@ BACKLOG_TURN = "backlog_turn"
 
 
 class ProcessResult(NamedTuple):
+    """How many events a run handled, by outcome."""
+
     processed: int
     errors: int
     total: int

@@ -7,6 +7,7 @@ from tallyrail.sources.warehouse import Table
 
 
 def business_types(entity: Entity) -> dict[str, str]:
+    """The columns that an entity's core and stage tables share, with their types."""
     return {column: field.sql_type for column, field in entity.fields.items()}
 
 

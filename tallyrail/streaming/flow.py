@@ -42,9 +42,9 @@ def stream_extract_events(
         for entity in ENTITIES
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, progress: Mapping[str, int]) -> None:
         with cached(batch):
-            site.topics.publish(batch, run_time(None), {"extract": batch_id})
+            site.topics.publish(batch, run_time(None), progress)
 
     run_batches(site, "extract", records, publish, pace)
     return site.topics.read().selectExpr(

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.sources.catalog import MESSAGES
-from tallyrail.sources.folders import stream_parquet
+from tallyrail.sources.folders import Location, stream_parquet
 from tallyrail.sources.layers import Installation, Layers
 from tallyrail.sources.warehouse import Table, Write
 
@@ -59,12 +59,11 @@ def run_stream(
     site: Installation, name: str, rows: DataFrame, handle: BatchHandler, pace: Pace, output_mode: str = "append"
 ) -> None:
     """Call ``handle`` with each new batch, the current layers and the progress to commit with it."""
-    entry = f"stream:{name}"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, progress: Mapping[str, int]) -> None:
         layers = site.layers()
-        if batch_id > layers.progress.get(entry, -1):
-            handle(batch, layers, {entry: batch_id})
+        if all(number > layers.progress.get(entry, -1) for entry, number in progress.items()):
+            handle(batch, layers, progress)
         else:
             # Stateful operators keep their state only if the batch is computed to its end.
             batch.write.format("noop").mode("append").save()
@@ -76,15 +75,22 @@ def run_batches(
     site: Installation,
     name: str,
     rows: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, Mapping[str, int]], None],
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Run a stream from its checkpoint; ``on_batch`` must itself bear a repeated batch."""
+    """Run a stream from its checkpoint; ``on_batch`` must itself know a repeated batch by its progress entry."""
+    checkpoint = f"{site.root}/streams/{name}"
+
+    def with_progress(batch: DataFrame, number: int) -> None:
+        # A new checkpoint counts from 0 again, and its batches must not be taken for repeats.
+        checkpoint_id = Location(site.spark, f"{checkpoint}/metadata").read_json()["id"]
+        on_batch(batch, {f"stream:{name}:{checkpoint_id}": number})
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
+    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(with_progress)
     with _state_settings(site.spark):
-        query = writer.option("checkpointLocation", f"{site.root}/streams/{name}").start()
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,14 @@ def test_ingest_loses_nothing_and_lands_nothing_twice(spark, bank, samples, monk
     assert sorted(landed.select("id").collect()) == sorted(at_once.select("id").collect())
 
 
+def test_a_lost_checkpoint_means_reading_again_and_not_skipping(bank):
+    bank.add(MESSAGES, [message(PAYMENTS, 1, "{}")])
+    bank.run(flow.ingest_raw_events)
+    Path(bank.work_dir, "streams").rename(Path(bank.work_dir, "streams-before"))
+    bank.add(MESSAGES, [message(PAYMENTS, 2, "{}")])
+    assert [row["kafka_offset"] for row in rows_of(bank.run(flow.ingest_raw_events), "id")] == [1, 2]
+
+
 def test_a_correction_takes_its_amount_back_from_the_old_account(bank):
     corrections = {1: {"amount": 5}, 3: {"amount": 7, "account_id": 502, "transaction_type": "FEE"}, 2: {"amount": 6}}
     for offset, changes in corrections.items():
