@@ -19,6 +19,7 @@ from tallyrail.sources.catalog import CORE
 from tallyrail.sources.layers import Installation
 from tests.building import core_row
 from tests.comparing import rows_of
+from tests.crowded import fill_crowded
 
 APPROVAL = {"APPROVED": 1, "ACTIVE": 1, "CLOSED": 1, "REJECTED": 0}
 SUPERVISED = [
@@ -120,3 +121,11 @@ def test_segments_are_tight_and_their_model_is_stored(spark, samples, tmp_path):
 def test_identical_accounts_share_a_segment(bank):
     bank.add(CORE[TRANSACTIONS], [core_row(TRANSACTIONS, i, account_id=i) for i in range(3)])
     assert [row.segment for row in bank.run(segment_accounts).collect()] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("job", [*(case[0] for case in SUPERVISED), forecast_record_volume, segment_accounts])
+def test_extreme_amounts_and_terms_give_usable_values(bank, job):
+    fill_crowded(bank)
+    highest = {predict_credit_approval: 1, predict_payment_failure: 1, segment_accounts: 3}.get(job, 10_000)
+    values = [row[-1] for row in bank.run(job).collect()]
+    assert values and all(0 <= value <= highest for value in values)
