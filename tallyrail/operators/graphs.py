@@ -7,17 +7,20 @@ each task before the shuffle, and adaptive execution splits the joins at a hub.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
-from itertools import count
+from itertools import chain, count, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.operators.merging import join_aggregate
+from tallyrail.operators.ordered import Running, with_running
 from tallyrail.session import cached, materialize, materialize_and_measure
 
 MAX_LINKS_PER_SHARD = 100_000
 MAX_BROADCAST_FRONTIER = 500_000
+STEPS_WITHOUT_SHORTCUTS = 24
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -79,11 +82,14 @@ def earliest_arrivals(links: DataFrame, origin: int, start: datetime) -> DataFra
 
     Links have ``source``, ``target``, ``at`` and ``link_id``; an arrival is the ``at`` and
     ``link_id`` of a chain's last link. Each step follows links only from the nodes whose
-    arrival has just improved, until there are none.
+    arrival has just improved, until there are none. If that takes many steps, shortcuts
+    that double in length at each step are followed too, so a long trail is not walked
+    link by link. A shortcut is a real chain, and so never changes the result.
     """
     usable = links.where((F.col("at") >= start) & (F.col("target") != origin) & (F.col("source") != F.col("target")))
-    usable = materialize(usable.selectExpr("source", "target AS node", "struct(at, link_id) AS arrival"))
+    usable = materialize(usable.selectExpr("source", "at", "target AS node", "struct(at, link_id) AS arrival"))
     candidates = usable.where(F.col("source") == origin).selectExpr("node", "arrival", "true AS improved")
+    shortcuts = chain(repeat(None, STEPS_WITHOUT_SHORTCUTS), _ever_longer_shortcuts(usable))
     while True:
         best = candidates.groupBy("node").agg(F.expr("min(struct(arrival, improved)) AS best")).select("node", "best.*")
         reached, improved = materialize_and_measure(best, F.count_if("improved"))
@@ -92,10 +98,10 @@ def earliest_arrivals(links: DataFrame, origin: int, start: datetime) -> DataFra
         frontier = reached.where("improved").selectExpr("node AS source", "arrival.at AS since")
         if improved <= MAX_BROADCAST_FRONTIER:
             frontier = F.broadcast(frontier)
-        onward = usable.join(frontier, "source").where("arrival.at > since")
-        candidates = onward.selectExpr("node", "arrival", "true AS improved").union(
-            reached.selectExpr("node", "arrival", "false")
-        )
+        onward = usable.join(frontier, "source").where("at > since").select("node", "arrival")
+        if (jumps := next(shortcuts)) is not None:
+            onward = onward.union(jumps.join(reached, "arrival").select("ahead.node", "ahead.arrival"))
+        candidates = onward.selectExpr("*", "true AS improved").union(reached.selectExpr("node", "arrival", "false"))
 
 
 def spread_to_ancestors(forest: DataFrame) -> DataFrame:
@@ -117,6 +123,21 @@ def spread_to_ancestors(forest: DataFrame) -> DataFrame:
         )
 
 
+def _ever_longer_shortcuts(usable: DataFrame) -> Iterator[DataFrame]:
+    """For each ``arrival``, where always taking the first later link leads after 1, 2, 4, ... links."""
+    # At the same instant a departure sorts before an arrival, so that it does not count as later.
+    departures = usable.selectExpr("source AS here", "at", "0 AS turn", "arrival", "struct(arrival, node) AS leads_to")
+    arrivals = usable.selectExpr("node", "at", "1", "arrival", "NULL")
+    timetable = departures.union(arrivals).withColumn("link_id", F.col("arrival.link_id"))
+    following = {"ahead": Running("min", "leads_to", after=True)}
+    jumps = with_running(timetable, ["here"], ["at", "turn", "link_id"], following).where("turn = 1")
+    while True:
+        jumps = materialize(jumps.select("arrival", "ahead").where("ahead IS NOT NULL"))
+        yield jumps
+        halfway = jumps.selectExpr("arrival", "ahead.arrival AS middle")
+        jumps = halfway.join(jumps.withColumnRenamed("arrival", "middle"), "middle")
+
+
 def _out_degrees(weighted: DataFrame, link_count: int) -> DataFrame:
     """Each node with the weight of its outgoing links and the number of shards that they need."""
     cores = weighted.sparkSession.sparkContext.defaultParallelism

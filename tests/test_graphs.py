@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -72,7 +73,9 @@ def test_rank_with_a_sharded_hub(spark, bank, monkeypatch):
     assert dict(payment_account_rank(spark, bank.data_dir).collect()) == pytest.approx(scores, rel=1e-11)
 
 
-def test_reach_needs_strictly_later_payments(spark, bank):
+@pytest.mark.parametrize("plain_steps", [0, 100])
+def test_reach_needs_strictly_later_payments(spark, bank, monkeypatch, plain_steps):
+    monkeypatch.setattr(graphs, "STEPS_WITHOUT_SHORTCUTS", plain_steps)
     detour = [(1, 500, 9), (1, 501, 1), (501, 502, 2), (502, 500, 3), (500, 503, 4), (503, 504, 4), (1, 505, -1)]
     links = [*tangle(5, 120, 200), *detour]
     add_payments(bank, links)
@@ -90,6 +93,16 @@ def test_reach_needs_strictly_later_payments(spark, bank):
     assert trace_payment_reach(spark, bank.data_dir, 123456, NOON).isEmpty()
 
 
+def test_a_long_trail_takes_few_steps(spark, bank, monkeypatch):
+    step = Mock(wraps=graphs.materialize_and_measure)
+    monkeypatch.setattr(graphs, "materialize_and_measure", step)
+    monkeypatch.setattr(graphs, "STEPS_WITHOUT_SHORTCUTS", 2)
+    add_payments(bank, [(account, account + 1, min(account, 1500)) for account in range(1, 2000)])
+    reached = rows_of(trace_payment_reach(spark, bank.data_dir, 1, NOON), "account_id")
+    assert [tuple(row.values()) for row in reached] == [(i + 1, minutes(i), i - 1) for i in range(1, 1501)]
+    assert step.call_count < 20
+
+
 def test_conflict_chains_settle_as_single_upserts_would(spark, bank):
     chance = random.Random(6)
     holder_at = {offset: offset for offset in range(400)}
