@@ -1,8 +1,9 @@
 """Iterative algorithms on links between accounts or events.
 
 Every step is a join and an aggregate whose result is written to shared scratch space, so
-plans stay short and a lost executor costs one step at most. Aggregates are combined in
-each task before the shuffle, and adaptive execution splits the joins at a hub.
+plans stay short and a lost executor costs one step at most; superseded steps are removed.
+Aggregates are combined in each task before the shuffle, and adaptive execution splits the
+joins at a hub.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyrail.operators.merging import join_aggregate
 from tallyrail.operators.ordered import Running, with_running
-from tallyrail.session import cached, materialize, materialize_and_measure
+from tallyrail.scratch import Scratch
+from tallyrail.session import cached
 
 MAX_LINKS_PER_SHARD = 100_000
 MAX_BROADCAST_FRONTIER = 500_000
@@ -32,25 +34,28 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     both_ways = "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))"
     merges = []
-    for step in count():
-        lowest = f"min(least((xxhash64(node, {step}), node AS id), (xxhash64(other, {step}), other AS id))).id"
-        merge = materialize(links.selectExpr(both_ways).groupBy("node").agg(F.expr(lowest).alias("leader")))
-        merges.append(merge)
-        merged = (
-            links.join(merge.toDF("source", "a"), "source")
-            .join(merge.toDF("target", "b"), "target")
-            .where("a != b")
-            .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
-        )
-        links, remaining = materialize_and_measure(merged.distinct(), F.count("*"))
-        if not remaining:
-            break
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = merge.join(labels.toDF("leader", "root"), "leader", "left")
-        labels = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-    labels = materialize(labels)
+    with Scratch(links.sparkSession) as scratch:
+        for step in count():
+            lowest = f"min(least((xxhash64(node, {step}), node AS id), (xxhash64(other, {step}), other AS id))).id"
+            merge = scratch.store(links.selectExpr(both_ways).groupBy("node").agg(F.expr(lowest).alias("leader")))
+            merges.append(merge)
+            merged = (
+                links.join(merge.toDF("source", "a"), "source")
+                .join(merge.toDF("target", "b"), "target")
+                .where("a != b")
+                .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
+            )
+            superseded = links
+            links, remaining = scratch.store_and_measure(merged.distinct(), F.count("*"))
+            scratch.drop(superseded)
+            if not remaining:
+                break
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            followed = merge.join(labels.toDF("leader", "root"), "leader", "left")
+            labels = followed.selectExpr("node", "coalesce(root, leader) AS leader")
+        labels = scratch.store_result(labels)
     groups = labels.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return join_aggregate(labels, groups, ["leader"]).drop("leader")
 
@@ -62,19 +67,23 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     links of a hub are divided into shards, each of which gets a copy of its score.
     """
     weighted = links.groupBy("source", "target").agg(F.count("*").alias("weight"))
-    weighted, link_count = materialize_and_measure(weighted, F.count("*"))
-    nodes, node_count = materialize_and_measure(_out_degrees(weighted, link_count), F.count("*"))
-    sharded = weighted.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source", "pmod(xxhash64(target), greatest(shards, 1)) AS shard", "target", "weight / out_weight AS share"
-    )
-    nodes = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
-    with cached(sharded.repartition("source", "shard").sortWithinPartitions("source", "shard")) as placed:
-        for _ in range(iterations if node_count else 0):
-            nodes, received = materialize_and_measure(_pass_scores(placed, nodes), F.sum("received"))
-            # Whatever was not passed along a link is spread evenly, so the scores sum to 1.
-            even_share = (1 - damping * received) / node_count
-            nodes = nodes.selectExpr("node", "shards", f"{even_share!r}D + {damping!r}D * received AS score")
-    return nodes.select("node", "score")
+    with Scratch(links.sparkSession) as scratch:
+        weighted, link_count = scratch.store_and_measure(weighted, F.count("*"))
+        nodes, node_count = scratch.store_and_measure(_out_degrees(weighted, link_count), F.count("*"))
+        sharded = weighted.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+            "source", "pmod(xxhash64(target), greatest(shards, 1)) AS shard", "target", "weight / out_weight AS share"
+        )
+        scores, step = nodes.withColumn("score", F.lit(1 / max(node_count, 1))), None
+        with cached(sharded.repartition("source", "shard").sortWithinPartitions("source", "shard")) as placed:
+            for _ in range(iterations if node_count else 0):
+                superseded = step
+                step, received = scratch.store_and_measure(_pass_scores(placed, scores), F.sum("received"))
+                scratch.drop(superseded)
+                # Whatever was not passed along a link is spread evenly, so the scores sum to 1.
+                even_share = (1 - damping * received) / node_count
+                scores = step.selectExpr("node", "shards", f"{even_share!r}D + {damping!r}D * received AS score")
+        scratch.keep(nodes if step is None else step)
+    return scores.select("node", "score")
 
 
 def earliest_arrivals(links: DataFrame, origin: int, start: datetime) -> DataFrame:
@@ -87,21 +96,25 @@ def earliest_arrivals(links: DataFrame, origin: int, start: datetime) -> DataFra
     link by link. A shortcut is a real chain, and so never changes the result.
     """
     usable = links.where((F.col("at") >= start) & (F.col("target") != origin) & (F.col("source") != F.col("target")))
-    usable = materialize(usable.selectExpr("source", "at", "target AS node", "struct(at, link_id) AS arrival"))
-    candidates = usable.where(F.col("source") == origin).selectExpr("node", "arrival", "true AS improved")
-    shortcuts = chain(repeat(None, STEPS_WITHOUT_SHORTCUTS), _ever_longer_shortcuts(usable))
-    while True:
-        best = candidates.groupBy("node").agg(F.expr("min(struct(arrival, improved)) AS best")).select("node", "best.*")
-        reached, improved = materialize_and_measure(best, F.count_if("improved"))
-        if not improved:
-            return reached.drop("improved")
-        frontier = reached.where("improved").selectExpr("node AS source", "arrival.at AS since")
-        if improved <= MAX_BROADCAST_FRONTIER:
-            frontier = F.broadcast(frontier)
-        onward = usable.join(frontier, "source").where("at > since").select("node", "arrival")
-        if (jumps := next(shortcuts)) is not None:
-            onward = onward.union(jumps.join(reached, "arrival").select("ahead.node", "ahead.arrival"))
-        candidates = onward.selectExpr("*", "true AS improved").union(reached.selectExpr("node", "arrival", "false"))
+    best = F.expr("min(struct(arrival, improved)) AS best")
+    with Scratch(links.sparkSession) as scratch:
+        usable = scratch.store(usable.selectExpr("source", "at", "target AS node", "struct(at, link_id) AS arrival"))
+        found = usable.where(F.col("source") == origin).selectExpr("node", "arrival", "true AS improved")
+        shortcuts = chain(repeat(None, STEPS_WITHOUT_SHORTCUTS), _ever_longer_shortcuts(usable, scratch))
+        reached = None
+        while True:
+            superseded, earliest = reached, found.groupBy("node").agg(best).select("node", "best.*")
+            reached, improved = scratch.store_and_measure(earliest, F.count_if("improved"))
+            scratch.drop(superseded)
+            if not improved:
+                return scratch.keep(reached).drop("improved")
+            frontier = reached.where("improved").selectExpr("node AS source", "arrival.at AS since")
+            if improved <= MAX_BROADCAST_FRONTIER:
+                frontier = F.broadcast(frontier)
+            onward = usable.join(frontier, "source").where("at > since").select("node", "arrival")
+            if (jumps := next(shortcuts)) is not None:
+                onward = onward.union(jumps.join(reached, "arrival").select("ahead.node", "ahead.arrival"))
+            found = onward.selectExpr("*", "true AS improved").union(reached.selectExpr("node", "arrival", "false"))
 
 
 def spread_to_ancestors(forest: DataFrame) -> DataFrame:
@@ -109,21 +122,25 @@ def spread_to_ancestors(forest: DataFrame) -> DataFrame:
 
     The pointers double in length at each step, so a chain of n rows takes log n steps.
     """
-    while True:
-        forest, open_marks = materialize_and_measure(forest, F.expr("count_if(marked AND parent IS NOT NULL)"))
-        if not open_marks:
-            return forest.where("marked").select("id")
-        hit = forest.where("marked").selectExpr("parent AS id", "true AS hit").distinct()
-        above = forest.selectExpr("id AS parent", "parent AS grandparent")
-        jumps = forest.join(above, "parent").select("id", "grandparent")
-        forest = (
-            forest.join(hit, "id", "left")
-            .join(jumps, "id", "left")
-            .selectExpr("id", "marked OR hit IS NOT NULL AS marked", "grandparent AS parent")
-        )
-
-
-def _ever_longer_shortcuts(usable: DataFrame) -> Iterator[DataFrame]:
+    with Scratch(forest.sparkSession) as scratch:
+        step = None
+        while True:
+            superseded = step
+            step, open_marks = scratch.store_and_measure(forest, F.expr("count_if(marked AND parent IS NOT NULL)"))
+            scratch.drop(superseded)
+            if not open_marks:
+                return scratch.keep(step).where("marked").select("id")
+            hit = step.where("marked").selectExpr("parent AS id", "true AS hit").distinct()
+            above = step.selectExpr("id AS parent", "parent AS grandparent")
+            jumps = step.join(above, "parent").select("id", "grandparent")
+            forest = (
+                step.join(hit, "id", "left")
+                .join(jumps, "id", "left")
+                .selectExpr("id", "marked OR hit IS NOT NULL AS marked", "grandparent AS parent")
+            )
+
+
+def _ever_longer_shortcuts(usable: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     """For each ``arrival``, where always taking the first later link leads after 1, 2, 4, ... links."""
     # At the same instant a departure sorts before an arrival, so that it does not count as later.
     departures = usable.selectExpr("source AS here", "at", "0 AS turn", "arrival", "struct(arrival, node) AS leads_to")
@@ -132,7 +149,7 @@ def _ever_longer_shortcuts(usable: DataFrame) -> Iterator[DataFrame]:
     following = {"ahead": Running("min", "leads_to", after=True)}
     jumps = with_running(timetable, ["here"], ["at", "turn", "link_id"], following).where("turn = 1")
     while True:
-        jumps = materialize(jumps.select("arrival", "ahead").where("ahead IS NOT NULL"))
+        jumps = scratch.store(jumps.select("arrival", "ahead").where("ahead IS NOT NULL"))
         yield jumps
         halfway = jumps.selectExpr("arrival", "ahead.arrival AS middle")
         jumps = halfway.join(jumps.withColumnRenamed("arrival", "middle"), "middle")

@@ -29,6 +29,9 @@ class Location:
     def rename_to(self, target: Location) -> bool:
         return self._fs.rename(self._path, target._path)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def read_json(self) -> dict:
         with closing(self._fs.open(self._path)) as stream:
             return json.loads(stream.readAllBytes())

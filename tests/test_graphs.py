@@ -94,8 +94,8 @@ def test_reach_needs_strictly_later_payments(spark, bank, monkeypatch, plain_ste
 
 
 def test_a_long_trail_takes_few_steps(spark, bank, monkeypatch):
-    step = Mock(wraps=graphs.materialize_and_measure)
-    monkeypatch.setattr(graphs, "materialize_and_measure", step)
+    step = Mock(wraps=graphs.Scratch.store_and_measure)
+    monkeypatch.setattr(graphs.Scratch, "store_and_measure", lambda *arguments: step(*arguments))
     monkeypatch.setattr(graphs, "STEPS_WITHOUT_SHORTCUTS", 2)
     add_payments(bank, [(account, account + 1, min(account, 1500)) for account in range(1, 2000)])
     reached = rows_of(trace_payment_reach(spark, bank.data_dir, 1, NOON), "account_id")
