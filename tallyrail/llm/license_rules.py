@@ -216,7 +216,7 @@ dl-de-by-2.0            datenlizenz     datenlizenz deutschland GAPnamensnennung
 
 _WORDINGS = rules_from(70, """
 mit                     hereby          permission is hereby granted free of charge to any person obtaining a copy
-bsl-1.0                 hereby          granted free of charge to any person or organization obtaining a copy
+bsl-1.0                 hereby          hereby granted free of charge to any person or organization obtaining a copy
 isc                     hereby          for any purpose with or without fee is hereby granted provided that
 0bsd                    hereby          for any purpose with or without fee is hereby granted the software is provided
 hpnd                    hereby          and its documentation for any purpose and without fee is hereby granted

@@ -66,7 +66,7 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
             if fitted.min() > 0:
                 solution[free] = fitted
                 break
-            room = np.where(fitted <= 0, current / np.maximum(current - fitted, 1e-300), np.inf)
+            room = np.where(fitted <= 0, current / np.maximum(current - fitted, 1e-30), np.inf)
             moved = np.maximum(current + room.min() * (fitted - current), 0)
             moved[room.argmin()] = 0
             solution[free] = moved

@@ -1,8 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with a report that is compact enough to compare.
 
 The folder holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, quality). Where SQL can state a report,
-or the part of it that no model decides, a DuckDB statement in ``sql`` does.
+``benchmark`` (item_id, text) and ``labels`` (doc_id, quality).
 """
 
 from __future__ import annotations
