@@ -46,7 +46,8 @@ def fit_forest(
     edges = np.array([_bin_edges(column) for column in rows.T])
     binned = np.array([own.searchsorted(column) for own, column in zip(edges, rows.T)])
     inner = 2**depth - 1
-    forest = Forest(np.zeros((trees, inner), np.intp), np.zeros((trees, inner), rows.dtype), np.zeros((trees, inner + 1)))
+    splits = (np.zeros((trees, inner), dtype) for dtype in (np.intp, rows.dtype))
+    forest = Forest(*splits, np.zeros((trees, inner + 1)))
     margins, everyone = np.zeros(len(rows)), np.arange(len(rows))
     for features, thresholds, leaves in zip(*forest):
         probabilities = (1 + np.tanh(margins / 2)) / 2

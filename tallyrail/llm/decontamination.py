@@ -25,6 +25,7 @@ from tallyrail.scratch import Scratch
 MAX_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 400
+_FOUND = ("document", "start", "slice(template, start, width) AS found_entries", "slice(tokens, start, width) AS found")
 
 
 @dataclass(frozen=True)
@@ -63,19 +64,20 @@ def find_leaks(
         measures = F.struct(F.coalesce(size, F.lit(0)), F.sort_array(F.collect_set(F.size("entries"))))
         index = scratch.store_result(_item_windows(benchmark, matching))
         index_bytes, widths = index.agg(measures).first()[0]
+    windows = _document_windows(documents, widths or [matching.window])
     if index_bytes <= max_broadcast_bytes:
-        index = F.broadcast(index)
-        windows = _document_windows(documents, widths or [matching.window])
-        hits = windows.join(index, "hash").select(*_found_columns(), *index.columns)
+        hits = windows.join(F.broadcast(index), "hash").selectExpr(*_FOUND, *index.columns)
     else:
-        windows = _document_windows(documents, widths).select(*_found_columns(), "hash")
-        hits = windows.join(index, "hash")
+        hits = windows.selectExpr(*_FOUND, "hash").join(index, "hash")
     alignments = _alignments(hits.where("found_entries = entries"))
     return _covered_items(alignments.where(_is_consistent(F.col("slots"), matching.min_agreement)), matching)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add ``contaminated``, and the number of ``leaked_items``, their greatest ``leaked_share`` and ``reparameterised``."""
+    """Add ``contaminated``, the number of ``leaked_items``, the greatest ``leaked_share`` and ``reparameterised``.
+
+    A null or empty text is clean, and repeated rows get the same verdict.
+    """
     leaks = find_leaks(documents, benchmark, matching).groupBy("document").agg(
         F.lit(True).alias("contaminated"),
         F.count("*").alias("leaked_items"),
@@ -119,11 +121,6 @@ def _document_windows(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
     return windows.withColumn("hash", F.expr("xxhash64(slice(template, start, width))"))
 
 
-def _found_columns() -> list[Column]:
-    slices = (f"slice({whole}, start, width) AS {part}" for whole, part in [("template", "found_entries"), ("tokens", "found")])
-    return [F.col("document"), F.col("start"), *map(F.expr, slices)]
-
-
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per alignment, the ``covered`` positions of the item and its ``slots`` with both their values."""
     entries = F.expr("""transform(entries, (entry, i) ->

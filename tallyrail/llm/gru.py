@@ -66,9 +66,10 @@ def position_probabilities(network: Network, symbols: np.ndarray) -> np.ndarray:
 
 def loss_and_gradients(network: Network, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """The mean cross-entropy of all positions against their sequence's label, and its gradient per weight."""
-    steps = [list(_read(direction, symbols[order])) for direction, order in _directions(network)]
+    directions = _directions(network)
+    steps = [list(_read(direction, symbols[order])) for direction, order in directions]
     unrolled = [_Step(*map(np.stack, zip(*own))) for own in steps]
-    logits = sum((own.state @ direction.output)[order] for (direction, order), own in zip(_directions(network), unrolled))
+    logits = sum((own.state @ direction.output)[order] for (direction, order), own in zip(directions, unrolled))
     errors = _softmax(logits.transpose(0, 2, 1), network.bias, symbols).transpose(0, 2, 1)
     real, sequences = symbols != PADDING, np.arange(len(labels))
     loss = -np.log(errors[:, sequences, labels][real] + 1e-30).mean()
@@ -76,7 +77,7 @@ def loss_and_gradients(network: Network, symbols: np.ndarray, labels: np.ndarray
     errors /= real.sum()
     gradients = [
         gradient
-        for (direction, order), own in zip(_directions(network), unrolled)
+        for (direction, order), own in zip(directions, unrolled)
         for gradient in _back_through_time(direction, symbols[order], own, errors[order])
     ]
     return float(loss), [*gradients, errors.sum(axis=(0, 1))]

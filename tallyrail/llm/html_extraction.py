@@ -58,7 +58,9 @@ def fit_on_pages(marked_pages: Iterable[str]) -> Forest:
 def main_texts(forest: Forest, pages: Sequence[bytes]) -> list[str]:
     """The main text of each page; the nodes of all are scored together."""
     trees = [parse_tree(html.decode(errors="replace")) for html in pages]
-    log_odds = np.split(forest.log_odds(_feature_rows(trees)), np.cumsum([len(nodes) for nodes in trees])) if trees else []
+    if not trees:
+        return []
+    log_odds = np.split(forest.log_odds(_feature_rows(trees)), np.cumsum([len(nodes) for nodes in trees]))
     return [
         " ".join(node.text for node, kept in zip(nodes, decode(nodes, own.tolist())) if kept and node.text)
         for nodes, own in zip(trees, log_odds)

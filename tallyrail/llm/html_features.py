@@ -19,7 +19,7 @@ _TAG_FLAGS = {tag: tuple(tag in group for group in _TAG_GROUPS) for tags in _TAG
 _NO_FLAGS = (False,) * len(_TAG_GROUPS)
 _HINT_FLAGS = [tuple(hints >> bit & 1 for bit in range(len(HINTS))) for hints in range(1 << len(HINTS))]
 _CONTENT, _HEADER = (1 << list(HINTS).index(role) for role in ("content", "header"))
-_BOILERPLATE_DISCOUNT = 0.02
+_CONTENT_BONUS, _BOILERPLATE_DISCOUNT = 3, 0.02
 
 
 def node_features(nodes: Sequence[Node]) -> list[tuple]:
@@ -139,7 +139,8 @@ class _Page:
         for index, node in enumerate(self.nodes):
             if node.tag == TEXT:
                 block = node.parent if self.nodes[node.parent].tag in PROSE else self._element(index)
-                weight = _BOILERPLATE_DISCOUNT if self.boilerplate[index] else 1 + 2 * (self.inherited[index] & _CONTENT)
+                weight = _CONTENT_BONUS if self.inherited[index] & _CONTENT else 1
+                weight = _BOILERPLATE_DISCOUNT if self.boilerplate[index] else weight
                 prose[self.nodes[block].parent] += weight * (len(node.text) - node.link_chars)
         return prose
 

@@ -13,7 +13,12 @@ from random import Random
 from tallyrail.llm.html_tree import HINTS, MARK
 
 _SEMANTIC_TAGS = {
-    "content": "article", "navigation": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"
+    "content": "article",
+    "navigation": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
 }
 _MISLEADING_CLASSES = ("has-sidebar", "page menu-closed", "comments-open", "with-ads")
 
@@ -63,7 +68,8 @@ class _Composer:
         if self._chance(0.25):
             tag = self._rng.choice(("section", "div"))
             sections = [f"<{tag}>{section}</{tag}>" for section in sections]
-        body = "".join(section + self._some(0.08, self._advert, self._related, self._form, self._notice) for section in sections)
+        interruptions = (self._advert, self._related, self._form, self._notice)
+        body = "".join(section + self._some(0.08, *interruptions) for section in sections)
         if self._chance(0.3):
             body = self._part("content", body, semantic=False)
         body += self._some(0.12 * self._named, self._details, self._comments, self._footer, self._sidebar)
@@ -71,7 +77,8 @@ class _Composer:
 
     def _section(self) -> str:
         heading = f"<h2 {MARK}>{self._words(8)}</h2>" if self._chance(0.3) else ""
-        return heading + self._repeat(self._rng.choice((1, 3, 6, 12)), lambda: self._paragraph() + self._some(0.12, self._inset))
+        most = self._rng.choice((1, 3, 6, 12))
+        return heading + self._repeat(most, lambda: self._paragraph() + self._some(0.12, self._inset))
 
     def _paragraph(self) -> str:
         tag = self._paragraph_tag
@@ -103,14 +110,16 @@ class _Composer:
         def teaser() -> str:
             return f"<div><h3>{self._link(9)}</h3>{self._blurb(30)}</div>"
 
-        return self._part("sidebar", self._heading() + (self._links(10) if self._chance(0.7) else self._repeat(4, teaser)))
+        heading = self._heading()
+        return self._part("sidebar", heading + (self._links(10) if self._chance(0.7) else self._repeat(4, teaser)))
 
     def _sidebar(self) -> str:
         boxes = (self._related, self._advert, lambda: self._links(4), lambda: self._heading() + self._blurb(90))
         return self._part("sidebar", self._repeat(3, lambda: self._rng.choice(boxes)()))
 
     def _advert(self) -> str:
-        return self._part("advert", self._link(14) if self._chance(0.3) else self._blurb(30) + self._some(0.3, self._link))
+        inner = self._link(14) if self._chance(0.3) else self._blurb(30) + self._some(0.3, self._link)
+        return self._part("advert", inner)
 
     def _notice(self) -> str:
         return self._part("notice", self._blurb(50) + self._some(0.4, self._button, self._link))

@@ -15,12 +15,14 @@ MARK = "data-main"
 # The roles that a tag's name, or a word in its class, id or role, hints at.
 HINTS = {
     "content": "article main content post entry story prose text body",
-    "navigation": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar links skip",
+    "navigation": """nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar
+        links skip""",
     "header": "header masthead banner topbar top logo brand branding hdr",
     "footer": "footer foot bottom copyright colophon legal contentinfo imprint ftr",
     "sidebar": "aside sidebar side widget widgets rail related recommended popular trending complementary teaser more",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo promotion",
-    "notice": "cookie cookies consent gdpr notice alert modal popup overlay dialog newsletter subscribe paywall disclaimer",
+    "notice": """cookie cookies consent gdpr notice alert modal popup overlay dialog newsletter subscribe
+        paywall disclaimer""",
     "form": "form button label fieldset search login signup",
     "comments": "comment comments commentlist reply replies respond responses discussion disqus thread feedback",
     "details": "byline meta share sharing social tags author dateline",
@@ -37,7 +39,9 @@ _BLOCKS = PROSE | frozenset(
     legend main menu nav ol search section summary table td th tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio canvas datalist iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 # A start tag ends an open one of these siblings, unless one of these containers was opened since.
 _SIBLINGS_AND_CONTAINERS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -176,4 +180,5 @@ def _hints(tag: str, attributes: dict[str, str | None]) -> int:
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"] or "")))
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _INVISIBLE_STYLE.search(style))

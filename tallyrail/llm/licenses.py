@@ -86,7 +86,8 @@ def resolve(detections: Iterable[Detection]) -> list[Detection]:
     covering: dict[int, list[Detection]] = defaultdict(list)
     for one in sorted(detections, key=lambda detection: (-detection.priority, -detection.n_words)):
         span = range(one.first_word, one.first_word + one.n_words)
-        if not any(other.priority > one.priority or _contains(other, span) for word in span for other in covering[word]):
+        overlapping = (other for word in span for other in covering[word])
+        if not any(other.priority > one.priority or _contains(other, span) for other in overlapping):
             taken.append(one)
             for word in span:
                 covering[word].append(one)

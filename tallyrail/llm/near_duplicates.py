@@ -153,7 +153,8 @@ def _stars(members: DataFrame, least: Fraction) -> DataFrame:
 
 def _labels(stars: DataFrame, nodes: DataFrame, least: Fraction) -> DataFrame:
     best = stars.groupBy("node").agg(F.min("pivot")["node"].alias("pivot"))
-    pairs = best.join(nodes.select("node", "full"), "node").join(nodes.selectExpr("node AS pivot", "full AS other"), "pivot")
+    sets = nodes.select("node", "full")
+    pairs = best.join(sets, "node").join(sets.toDF("pivot", "other"), "pivot")
     linked = row_udf(partial(_pair_is_linked, least=least), "boolean")("full", "other")
     return pairs.select("node", F.when(linked, F.col("pivot")).otherwise(F.col("node")).alias("label"))
 
@@ -180,7 +181,8 @@ def _tile_links(members: DataFrame, nodes: DataFrame, least: Fraction, block_shi
     def block_count(rows: str) -> Column:
         return F.expr(f"ceil(sum(n_shingles + {BUCKETS}) FILTER (WHERE {rows}) / {block_shingles:d})")
 
-    blocks = members.groupBy("star").agg(block_count("outsider").alias("outer"), block_count("NOT outsider").alias("inner"))
+    outer, inner = block_count("outsider").alias("outer"), block_count("NOT outsider").alias("inner")
+    blocks = members.groupBy("star").agg(outer, inner)
     placed = join_aggregate(members, blocks.where("`outer` > 0"), ["star"]).withColumn(
         "block", F.expr("IF(outsider, pmod(xxhash64(node), `outer`), `outer` + pmod(xxhash64(node), `inner`))")
     )

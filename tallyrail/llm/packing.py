@@ -83,7 +83,8 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS, depth: int = D
     indexed = with_row_index(sized, ["size"], ["turn", "piece"], sum(histogram.values()))
     placed = indexed.join(F.broadcast(places), "size").where("row_index BETWEEN first_index AND last_index")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (row_index - first_index) DIV each"))
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "row_index").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "row_index")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select(
         F.col("piece").alias(number), "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
     )

@@ -73,20 +73,13 @@ def train_quality_model(
     shards = max(1, math.ceil(chosen.count() / SHARD_EXAMPLES))
     texts = documents.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).withColumn("turn", F.xxhash64("text"))
-
-    def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("turn", "ascending"), ("label", "ascending")])
-        weights = learner.fit([(features(text.as_py()), label.as_py()) for text, label in zip(shard["text"], shard["label"])])
-        used = np.union1d(np.flatnonzero(weights), [_BIAS])
-        return pa.table({"feature": used, "weighted": weights[used] * len(shard), "examples": np.full(len(used), len(shard))})
-
     learned = examples.groupBy(F.pmod("turn", F.lit(shards))).applyInArrow(
-        learn, "feature bigint, weighted double, examples bigint"
+        lambda shard: _learn_shard(learner, shard), "feature bigint, weighted double, examples bigint"
     )
     sums = learned.groupBy("feature").agg(F.sum("weighted"), F.sum("examples")).toArrow()
-    used, weighted, examples = (column.to_numpy() for column in sums.columns)
+    used, weighted, counts = (column.to_numpy() for column in sums.columns)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    weights[used] = weighted / examples.max(initial=1)
+    weights[used] = weighted / counts.max(initial=1)
     return weights
 
 
@@ -122,5 +115,14 @@ def features(data: bytes) -> Features:
     )
 
 
+def _learn_shard(learner: Ftrl, shard: pa.Table) -> pa.Table:
+    """The shard's weights times its number of examples; the bias is always listed, so that its row counts all."""
+    shard = shard.sort_by([("turn", "ascending"), ("label", "ascending")])
+    examples = [(features(text.as_py()), label.as_py()) for text, label in zip(shard["text"], shard["label"])]
+    weighted = learner.fit(examples) * len(examples)
+    used = np.union1d(np.flatnonzero(weighted), [_BIAS])
+    return pa.table({"feature": used, "weighted": weighted[used], "examples": np.full(len(used), len(examples))})
+
+
 def _logistic(margin: float) -> float:
     return (1 + math.tanh(margin / 2)) / 2

@@ -85,7 +85,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = tokenize_into_pieces(_texts(spark, data_dir), tokenizer_path)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

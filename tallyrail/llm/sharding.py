@@ -153,6 +153,8 @@ def _count_not_above(bounds: Sequence[str], key: Column) -> Column:
     if not bounds:
         return F.lit(0)
     table, steps = _constant(bounds, "string"), [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
-    return F.aggregate(
-        F.lit(steps), F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -18,7 +18,8 @@ _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven
 _UNIT_SIGNS = list("$€£¥₹¢%")
 # These are units only right after a number.
 _UNIT_WORDS = """mm cm m km ft yd mi mg g kg t oz lb lbs ml cl l gal ms s sec min h hr hrs mph kph kmh kb mb gb tb
-    w kw kwh v hz usd eur gbp chf yen pence percent foot feet inch inches century centuries celsius fahrenheit""".split()
+    w kw kwh v hz usd eur gbp chf yen pence percent foot feet inch inches century centuries celsius
+    fahrenheit""".split()
 _COUNTED_UNITS = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre hectare
     milligram gram kilogram kilo ton tonne ounce pound milliliter millilitre liter litre gallon pint quart cup
     second minute hour day week month year decade dollar cent euro franc peso rupee degree watt volt byte""".split()

@@ -17,7 +17,7 @@ LANGUAGES = {
     "cc": ("el la que de los y".split(), "ción ado ll rr ñ os as ue ja ga ez mi ó í co".split()),
 }
 
-_TYPES = {"doc_id": pa.int64(), "item_id": pa.int64(), "page_id": pa.int64(), "n_chars": pa.int64(), "quality": pa.int32()}
+_TYPES = {**dict.fromkeys(("doc_id", "item_id", "page_id", "n_chars"), pa.int64()), "quality": pa.int32()}
 
 
 def words(seed: int, count: int, language: str = "aa") -> list[str]:

@@ -48,7 +48,8 @@ def test_numbers_names_and_units_become_placeholders(spark):
 @pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
 def test_items_are_found_under_one_substitution_only(spark, max_broadcast_bytes):
     texts = [f"{prose(i, 40)} {text} {prose(100 + i, 40)}" for i, text in enumerate(CASES)]
-    benchmark = spark.createDataFrame(table(item_id=[1, 1, None, 3, 4, 5], text=[AS_WRITTEN] * 2 + [SHORT, GENERIC, "", None]))
+    items = [AS_WRITTEN, AS_WRITTEN, SHORT, GENERIC, "", None]
+    benchmark = spark.createDataFrame(table(item_id=[1, 1, None, 3, 4, 5], text=items))
     leaks = find_leaks(documents(spark, texts), benchmark, max_broadcast_bytes=max_broadcast_bytes).collect()
     assert sorted((leak.document.doc_id, leak.reparameterised) for leak in leaks) == [
         (i, changed) for i, changed in enumerate(CASES.values()) if changed is not None
@@ -58,7 +59,7 @@ def test_items_are_found_under_one_substitution_only(spark, max_broadcast_bytes)
 
 def test_sample_documents_are_flagged_as_a_search_would_and_inside_the_jvm(spark, samples, capsys):
     folder = samples / "sf0.01"
-    texts, items = (pq.read_table(folder / f"{name}.parquet")["text"].to_pylist() for name in ("documents", "benchmark"))
+    texts, items = (pq.read_table(folder / f"{t}.parquet")["text"].to_pylist() for t in ("documents", "benchmark"))
     result = benchmark_contamination(spark, str(folder))
     folded = [item.casefold() for item in items]
     assert by_id(result, "contaminated") == [any(item in text for item in folded) for text in map(str.casefold, texts)]

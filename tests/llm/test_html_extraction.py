@@ -33,22 +33,26 @@ LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav><ul>{links}</ul></nav></header><main><article><h1>{title}</h1>
         <p>{one}<p>{two}<p>{three}</article><section id="comments">{talk}</section></main>
         <aside><p>{other}</p></aside><footer><p>{short}</p></footer>""",
-    "classes": """<div class="cookie-banner"><p>{other}</p><button>OK</button></div><div id="topMenu"><ul>{links}</ul></div>
-        <div class="wrap"><div class="post"><h1>{title}</h1><div class="entry-content"><p>{one}</p><p>{two}</p>
-        <p>{three}</p></div></div><div class="sidebar"><p>{other}</p></div></div><div class="site-footer">{short}</div>""",
-    "interrupted": """<article><header><h1>{title}</h1></header><p>{one}</p><div class="ad-slot">{short}</div><p>{two}</p>
-        <aside><p>{other}</p></aside><form><p>{short}</p><input></form><span class="sponsored">{short}</span><p>{three}</p>
+    "classes": """<div class="cookie-banner"><p>{other}</p><button>OK</button></div>
+        <div id="topMenu"><ul>{links}</ul></div><div class="wrap"><div class="post"><h1>{title}</h1>
+        <div class="entry-content"><p>{one}</p><p>{two}</p><p>{three}</p></div></div>
+        <div class="sidebar"><p>{other}</p></div></div><div class="site-footer">{short}</div>""",
+    "interrupted": """<article><header><h1>{title}</h1></header><p>{one}</p><div class="ad-slot">{short}</div>
+        <p>{two}</p><aside><p>{other}</p></aside><form><p>{short}</p><input></form>
+        <span class="sponsored">{short}</span><p>{three}</p>
         <div class="share"><a href="/">Share</a></div><div class="comments">{talk}</div></article>""",
     "unnamed": """<div class="x1"><ul>{links}</ul></div><div class="x2"><div class="x3"><h1>{title}</h1><p>{one}</p>
-        <p>{two}</p><p>{three}</p></div><div class="x4"><h3>More</h3><ul>{links}</ul></div></div><div class="x5">{short}</div>""",
+        <p>{two}</p><p>{three}</p></div><div class="x4"><h3>More</h3><ul>{links}</ul></div></div>
+        <div class="x5">{short}</div>""",
     "unnamed_comments": """<div><ul>{links}</ul></div><div><h1>{title}</h1><p>{one}</p><p>{two}</p><p>{three}</p></div>
         <div><h3>Readers</h3>{talk}</div><div>{short}</div>""",
     "table": """<table><tr><td colspan=2><a href="/">Home</a> | <a href="/a">About</a><tr><td><ul>{links}</ul>
         <td><h1>{title}</h1><p>{one}<p>{two}<p>{three}<tr><td colspan=2>{short}</table>""",
-    "misleading": """<body class="has-sidebar"><form id="page"><ul class="nav">{links}</ul><div id="content"><h1>{title}</h1>
-        <p>{one}</p><p hidden>{other}</p><p>{two}</p><p>{three}</p></div><div id="footer">{short}</div></form></body>""",
-    "line_breaks": """<div id="menu"><ul>{links}</ul></div><div id="main"><h2>{title}</h2>{one}<br><br>{two}<br>{three}</div>
-        <div id="foot">{short}</div>""",
+    "misleading": """<body class="has-sidebar"><form id="page"><ul class="nav">{links}</ul><div id="content">
+        <h1>{title}</h1><p>{one}</p><p hidden>{other}</p><p>{two}</p><p>{three}</p></div>
+        <div id="footer">{short}</div></form></body>""",
+    "line_breaks": """<div id="menu"><ul>{links}</ul></div>
+        <div id="main"><h2>{title}</h2>{one}<br><br>{two}<br>{three}</div><div id="foot">{short}</div>""",
     "lists_and_quotes": """<nav><ul>{links}</ul></nav><article><h1>{title}</h1><section><p>{one}</p></section>
         <section><ul><li>{two}</li></ul><blockquote><p>{three}</p></blockquote></section></article>""",
     "bare": "<h1>{title}</h1><p>{one}</p><p>{two}</p><p>{three}</p>",

@@ -45,7 +45,8 @@ def test_all_of_a_text_counts_and_a_rare_language_is_learned(spark):
     assert sizes["cc"] == 5 and 10 < sizes["aa"] < 35 and sum(sizes.values()) <= 60
 
     model = train_language_model(labelled, max_examples=60, steps=60)
-    texts = [prose(1000, 8, language) for language in LANGUAGES] + [prose(1, 5000) + prose(2, 15_000, "cc"), "12 - 3", "", None]
+    texts = [prose(1000, 8, language) for language in LANGUAGES]
+    texts += [prose(1, 5000) + prose(2, 15_000, "cc"), "12 - 3", "", None]
     found = by_id(identify_languages(documents(spark, texts), model), "lang_pred", "score")
     assert [language for language, _ in found] == [*LANGUAGES, "cc", "und", "und", "und"]
     assert 0.65 < found[3][1] < 0.85 and [score for _, score in found[4:]] == [0, 0, 0]

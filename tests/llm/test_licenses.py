@@ -58,15 +58,19 @@ def test_base_places_on_random_texts(spark, tmp_path):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     parts = [*phrases, "CC", "BY", "Lesser General", "PUBLIC_LICENSE", "all", "rights\nreserved", "é", "1"]
     rng = Random(0)
-    texts = ["".join(part + rng.choice([" ", " ", "-", "", "\xa0"]) for part in rng.choices(parts, k=n % 12)) for n in range(300)]
+    parts = [part + gap for part in parts for gap in (" ", " ", "-", "", "\xa0")]
+    texts = ["".join(rng.choices(parts, k=n % 12)) for n in range(300)]
 
     def plainly(text: str) -> tuple:
         own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
-        places = {i: label for phrase, label in phrases.items() for i in range(len(own)) if f"{' '.join(own[i : i + 3])} ".startswith(f"{phrase} ")}
-        return len(own), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(set(places.values())))
+        runs = ((i, " ".join(own[i : i + width])) for i in range(len(own)) for width in (2, 3))
+        places = {i: phrases[run] for i, run in runs if run in phrases}
+        labels = ",".join(sorted(set(places.values())))
+        return len(own), len(places), min(places, default=None), max(places, default=None), labels
 
     result = license_findings(spark, write_corpus(tmp_path, documents=table(doc_id=range(300), text=texts)))
     rows = by_id(result, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     assert [row[:5] for row in rows] == list(map(plainly, texts))
     assert all(set(base.split(",")) - {""} <= set(labels.split(",")) for *_, base, labels, _ in rows)
-    assert any("gpl,lgpl" in labels for *_, labels, _ in rows) and all((score > 0) == bool(labels) for *_, labels, score in rows)
+    assert any("gpl,lgpl" in labels for *_, labels, _ in rows)
+    assert all((score > 0) == bool(labels) for *_, labels, score in rows)

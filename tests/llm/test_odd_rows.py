@@ -44,7 +44,9 @@ OPERATORS = {
     "contamination": lambda spark, docs, folder: flag_contaminated(docs, read_table(spark, folder, "benchmark")),
     "main_text": lambda spark, docs, folder: extract_main_text(docs.selectExpr("*", "'<article>' || text AS html")),
     "rules": lambda spark, docs, folder: apply_quality_rules(docs, fit_references(docs)),
-    "classifier": lambda spark, docs, folder: score_quality(docs, train_quality_model(docs, read_table(spark, folder, "labels"))),
+    "classifier": lambda spark, docs, folder: score_quality(
+        docs, train_quality_model(docs, read_table(spark, folder, "labels"))
+    ),
     "groups": lambda spark, docs, folder: near_duplicate_groups(docs),
     "spans": lambda spark, docs, folder: remove_repeated_spans(docs),
     "licenses": lambda spark, docs, folder: scan_licenses(docs),
@@ -59,7 +61,8 @@ OPERATORS = {
 def results(spark, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
     ids, texts, languages = zip(*map(ROWS.get, CASES))
     nothing = [None] * len(CASES)
-    rows = table(doc_id=ids, text=texts, lang=languages, source=nothing, n_chars=nothing, **dict.fromkeys(["case", *CLASHING], CASES))
+    extras = dict.fromkeys(["case", *CLASHING], CASES)
+    rows = table(doc_id=ids, text=texts, lang=languages, source=nothing, n_chars=nothing, **extras)
     folder = write_corpus(
         tmp_path_factory.mktemp("odd"),
         odd=rows,
@@ -83,7 +86,8 @@ def values(results):
     def of(name: str, column: str) -> dict:
         """The column by case, after checking that every row came back with its own columns."""
         rows = results[name, "odd"].result()
-        assert Counter(row["case"] for row in rows) == Counter(CASES) and all(row["document"] == row["case"] for row in rows)
+        assert Counter(row["case"] for row in rows) == Counter(CASES)
+        assert all(row["document"] == row["case"] for row in rows)
         return {row["case"]: row[column] for row in rows}
 
     return of
@@ -124,14 +128,16 @@ def test_classifier(values):
 
 
 def test_groups(results):
-    found = Counter((row["doc_id"], row["n_shingles"], row["component_id"]) for row in results["groups", "odd"].result())
+    rows = results["groups", "odd"].result()
+    found = Counter((row["doc_id"], row["n_shingles"], row["component_id"]) for row in rows)
     assert {row: count for row, count in found.items() if row[0] != 4} == {
         (1, 0, 1): 1, (2, 0, 2): 1, (3, 0, 3): 1, (5, 116, 5): 3, (None, 116, 5): 1, (None, 140, None): 1
     }
 
 
 def test_spans(values):
-    assert values("spans", "kept_bytes") == {case: (text or "").replace(TWICE, "").encode() for case, (_, text, _) in ROWS.items()}
+    left = {case: (text or "").replace(TWICE, "").encode() for case, (_, text, _) in ROWS.items()}
+    assert values("spans", "kept_bytes") == left
 
 
 def test_licenses(values):
@@ -152,7 +158,7 @@ def test_languages(values):
 
 
 def test_shards(results, values):
-    assert values("shards", "size")["null"] == 16 and all(0 <= shard < 40 for shard in values("shards", "shard").values())
+    assert values("shards", "size")["null"] == 16 and set(values("shards", "shard").values()) <= set(range(40))
     places = {(row["shard"], row["slot"]) for row in results["shards", "odd"].result()}
     assert len(places) == len(CASES) and all(slot == 0 or (shard, slot - 1) in places for shard, slot in places)
 

@@ -70,7 +70,8 @@ def test_a_plan_has_exactly_one_place_for_each_piece():
 def test_sequences_give_back_every_document(spark, ids_of):
     texts = [None, "", prose(0, 2000), *(prose(i, i % 70) for i in range(100)), *["the same text"] * 2500]
     found = defaultdict(dict)
-    for sequence in assemble_sequences(pack_documents(documents(spark, texts), length=100), 100, padding_id=7).collect():
+    packed = pack_documents(documents(spark, texts), length=100)
+    for sequence in assemble_sequences(packed, 100, padding_id=7).collect():
         ids = np.frombuffer(sequence.token_ids, "<u4").tolist()
         assert ids[sequence.n_tokens :] == [7] * (100 - sequence.n_tokens)
         for offset, length, doc_id, start in sequence.pieces:
@@ -90,4 +91,5 @@ def test_sample_documents_are_packed_without_gaps_and_with_little_padding(spark,
         *offsets, total = accumulate((piece.length for piece in pieces), initial=0)
         assert [piece.offset for piece in pieces] == offsets and total <= 2048
     tokens = sum(piece.length for pieces in sequences.values() for piece in pieces)
-    assert sorted(sequences) == list(range(len(sequences))) and tokens == sum(map(len, ids)) > 0.97 * 2048 * len(sequences)
+    assert sorted(sequences) == list(range(len(sequences)))
+    assert tokens == sum(map(len, ids)) > 0.97 * 2048 * len(sequences)

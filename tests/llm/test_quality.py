@@ -79,7 +79,7 @@ def sample_labels(samples) -> dict[int, int]:
 
 def test_the_rules_agree_with_the_sample_labels(spark, samples, sample_labels):
     verdicts = quality_rule_verdicts(spark, str(samples / "sf0.01")).where("NOT base_failed").collect()
-    kept = {label: np.mean([row.kept for row in verdicts if sample_labels.get(row.doc_id) == label]) for label in (0, 1)}
+    kept = [np.mean([row.kept for row in verdicts if sample_labels.get(row.doc_id) == label]) for label in (0, 1)]
     assert kept[0] < 0.15 and kept[1] > 0.99
 
 
@@ -89,7 +89,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, samples, sampl
     assert {row.doc_id for row in scores if row.held_out and row.doc_id in sample_labels} == held_out
     assert np.mean([scores[doc_id].predicted == sample_labels[doc_id] for doc_id in held_out]) > 0.95
 
-    flipped = table(doc_id=sample_labels, quality=[label ^ (doc_id in held_out) for doc_id, label in sample_labels.items()])
+    flipped = table(doc_id=sample_labels, quality=[label ^ (i in held_out) for i, label in sample_labels.items()])
     texts = pq.read_table(samples / "sf0.01" / "documents.parquet", columns=["doc_id", "text"])
     assert sorted(quality_scores(spark, write_corpus(tmp_path, documents=texts, labels=flipped)).collect()) == scores
 

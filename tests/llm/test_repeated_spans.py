@@ -35,7 +35,8 @@ def test_repeats_at_and_around_the_threshold(spark, tmp_path):
     passage, other = prose(1, 400), prose(2, 400, "bb")
     texts = [None, "", passage[:399], passage[:399], "z" * 400, "y" * 401, "Éa " * 500 + prose(3, 90), other, other]
     for i, length in enumerate((399, 400, 401)):
-        texts += [f"{prose(10 * i + side, 80)}{side}{prose(50 + i, 90)[:length]}{side}{prose(side + 7 * i + 99, 5)}" for side in (4, 5)]
+        shared = prose(50 + i, 90)[:length]
+        texts += [f"{prose(10 * i + side, 80)}{side}{shared}{side}{prose(side + 7 * i + 99, 5)}" for side in (4, 5)]
     # Each half has a partner, but no window across the middle has.
     texts += [passage[500:1100], passage[500:850] + "#" + prose(60, 50), prose(61, 50) + "#" + passage[750:1100]]
     texts += [f"{prose(70 + i, 3 * i)} {passage[1200 + 9 * i : 1900 - 7 * i]} {prose(170 + i, 40)}" for i in range(25)]
@@ -72,7 +73,9 @@ def test_every_window_lies_in_exactly_one_context(text):
 
 def test_ranks_follow_the_order_of_the_suffixes_and_unique_ones_are_discarded(spark):
     texts = ["aabbccdd", "aabbccda", "aabbccdd", "aabbccda", "aabbccdb", "aaaaccdd", "aaaaccdd"]
-    suffixes = documents(spark, texts).selectExpr("doc_id AS suffix", "1 AS copies", "0 AS lead", "binary(text) AS bytes")
+    suffixes = documents(spark, texts).selectExpr(
+        "doc_id AS suffix", "1 AS copies", "0 AS lead", "binary(text) AS bytes"
+    )
     with Scratch(spark) as scratch:
         ranks = dict(repeated_spans._rank_by_doubling(suffixes, 2, scratch).select("suffix", "rank").collect())
     assert 4 not in ranks and ranks[5] == ranks[6] < ranks[1] == ranks[3] < ranks[0] == ranks[2]

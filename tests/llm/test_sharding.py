@@ -27,7 +27,8 @@ def test_borders_meet_the_tolerance_even_inside_a_large_group(spark, texts, shar
     rows = shard_documents(documents(spark, texts), shards, tolerance=0.01).withColumn("key", sort_key()).collect()
     rows.sort(key=lambda row: (row.shard, row.slot))
     assert [row.key for row in rows] == sorted(row.key for row in rows) and len(passes) <= 5
-    assert sorted((row.doc_id, row["size"]) for row in rows) == [(i, len(text.encode()) + 16) for i, text in enumerate(texts)]
+    sizes = [len(text.encode()) + 16 for text in texts]
+    assert sorted((row.doc_id, row["size"]) for row in rows) == list(enumerate(sizes))
 
     by_shard, homes = defaultdict(list), defaultdict(set)
     for row in rows:
@@ -47,4 +48,5 @@ def test_documents_are_exchanged_once_inside_the_jvm_and_written_by_shard(spark,
     assert plan.count("Exchange") == 1 and "Python" not in plan
     write_shards(sharded, str(tmp_path / "shards"))
     assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1"]
-    assert sorted(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns).collect()) == sorted(sharded.collect())
+    written = spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)
+    assert sorted(written.collect()) == sorted(sharded.collect())
