@@ -17,12 +17,15 @@ from tallyrail.sources.warehouse import Table
 FORECAST_CUT = utc("2025-12-18")
 WEEK_HOURS = 168
 RECENT_WEEKS = 4
-PROFILE_WEEKS = 12
+# In the long-run profile, a record counts this much less for each week of its age.
+WEEKLY_DECAY = 0.97
 
 # With this many recent records, an hour's own mean weighs as much as the long-run profile.
 TRUSTED_RECORDS = 1000
 # This many records are added to both periods that measure growth, to keep noise from looking like a trend.
 GROWTH_PRIOR_RECORDS = 500
+# Growth of this size, as a logarithm, is as likely a change of level, such as a new source, as a trend.
+DOUBTFUL_GROWTH = 0.2
 
 FORECAST = Table(
     "volume_forecast",
@@ -35,23 +38,24 @@ def forecast_record_volume(
 ) -> DataFrame:
     """Each entity's new records in every hour of the weeks from the cut on, forecast and actual.
 
-    The recent weekly volume is shared out by the long-run profile of the hours of the week,
-    and grown at the rate between the last two four-week periods. Where records are plenty,
-    an hour's own recent mean takes over from the profile.
+    The recent weekly volume is shared out by the profile of the hours of the week in all
+    records before the cut. It is grown at the rate between the last two four-week periods,
+    which is believed the less the larger it is. Where records are plenty, an hour's own
+    recent mean takes over from the profile.
     """
     site = Installation.open(spark, data_dir, work_dir, CORE_TABLES)
     slots = _hours_of_the_week(site.layers().core_records(), cut, weeks)
     recent, earlier, long_run = (F.sum(c).over(Window.partitionBy("entity")) for c in ("recent", "earlier", "long_run"))
     trust = F.col("recent") / (F.col("recent") + TRUSTED_RECORDS)
-    by_profile = recent * F.col("long_run") / F.greatest(long_run, F.lit(1))
+    by_profile = recent * F.col("long_run") / F.greatest(long_run, F.lit(1e-9))
     fitted = slots.withColumns(
         {
             "level": (trust * F.col("recent") + (1 - trust) * by_profile) / RECENT_WEEKS,
-            "growth": (recent + GROWTH_PRIOR_RECORDS) / (earlier + GROWTH_PRIOR_RECORDS),
+            "growth": F.log((recent + GROWTH_PRIOR_RECORDS) / (earlier + GROWTH_PRIOR_RECORDS)),
         }
     )
-    # A jump of over a fifth is a change of level, such as a new source, and not a trend.
-    trend = f"pow(IF(abs(growth - 1) > 0.2, 1, growth), (week + {(RECENT_WEEKS + 1) / 2}) / {RECENT_WEEKS})"
+    believed = f"growth / (1 + pow(growth / {DOUBTFUL_GROWTH}, 4))"
+    trend = f"exp({believed} * (week + {(RECENT_WEEKS + 1) / 2}) / {RECENT_WEEKS})"
     hours = fitted.select("*", F.posexplode("actuals").alias("week", "actual")).withColumns(
         {
             "hour_start": F.lit(cut) + F.expr(f"make_dt_interval(0, int(week * {WEEK_HOURS} + slot))"),
@@ -67,14 +71,14 @@ def forecast_record_volume(
 
 def _hours_of_the_week(records: DataFrame, cut: datetime, weeks: int) -> DataFrame:
     """For each entity and all 168 hours of the week, the counts before the cut and the ``actuals`` after."""
-    start = cut - timedelta(weeks=PROFILE_WEEKS)
+    week_micros = HOUR_MICROS * WEEK_HOURS
     placed = (
-        records.where((F.col("created_at") >= start) & (F.col("created_at") < cut + timedelta(weeks=weeks)))
-        .withColumn("micros", micros_between(F.lit(start), "created_at"))
+        records.where(F.col("created_at") < cut + timedelta(weeks=weeks))
+        .withColumn("micros", micros_between(F.lit(cut), "created_at"))
         .selectExpr(
             "entity",
-            f"pmod(micros DIV {HOUR_MICROS}, {WEEK_HOURS}) AS slot",
-            f"micros DIV {HOUR_MICROS * WEEK_HOURS} - {PROFILE_WEEKS} AS week",
+            f"pmod(micros, {week_micros}) DIV {HOUR_MICROS} AS slot",
+            f"(micros - pmod(micros, {week_micros})) DIV {week_micros} AS week",
         )
     )
     every_slot = every_entity(records.sparkSession).selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS slot")
@@ -85,7 +89,7 @@ def _hours_of_the_week(records: DataFrame, cut: datetime, weeks: int) -> DataFra
         .agg(
             F.count_if(week.between(-RECENT_WEEKS, -1)).cast("double").alias("recent"),
             F.count_if(week.between(-2 * RECENT_WEEKS, -RECENT_WEEKS - 1)).alias("earlier"),
-            F.count_if(week < 0).alias("long_run"),
+            F.sum(F.when(week < 0, F.pow(F.lit(WEEKLY_DECAY), -week)).otherwise(0)).alias("long_run"),
             F.array(*(F.count_if(week == ahead) for ahead in range(weeks))).alias("actuals"),
         )
     )

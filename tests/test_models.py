@@ -91,6 +91,14 @@ def test_forecast_does_not_see_past_the_cut(bank):
     assert [hour for hour, row in enumerate(before) if row["forecast"]] == [167, 335]
 
 
+def test_forecast_learns_from_rows_of_any_age(bank):
+    ages = (timedelta(weeks=1), timedelta(weeks=60, hours=-5))
+    bank.add(CORE[CREDIT], [core_row(CREDIT, i, created_at=FORECAST_CUT - age) for i, age in enumerate(ages)])
+    rows = rows_of(bank.run(forecast_record_volume), "entity", "hour_start")
+    assert [hour for hour, row in enumerate(rows) if row["forecast"]] == [0, 5, 168, 173]
+    assert rows[0]["forecast"] > rows[5]["forecast"]
+
+
 def test_segments_are_tight_and_their_model_is_stored(spark, samples, tmp_path):
     result = segment_accounts(spark, str(samples / "sf0.1"), str(tmp_path))
     accounts = result.toPandas().set_index("account_id").sort_index()
