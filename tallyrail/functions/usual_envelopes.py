@@ -1,16 +1,17 @@
 """Read an envelope with one pattern match, if it lacks nothing and its values have usual forms.
 
-Each function returns SQL for a struct, which is null for any other text. Where it is not
-null, it equals that of its namesake in :mod:`tallyrail.functions.any_envelopes`.
+Each function returns a :class:`Reading` whose struct is null for any other text. Where it is
+not null, it equals that of its namesake in :mod:`tallyrail.functions.any_envelopes`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from tallyrail.entities import ENTITIES, EVENT_FIELDS, HEADER, MAX_HEADER_LENGTH
 from tallyrail.functions import conversion, json_patterns
-from tallyrail.functions.sql_text import let, literals, struct_of
+from tallyrail.functions.sql_text import literals, struct_of
 
 _FORMS = {
     **dict.fromkeys(HEADER, f'[1-9][0-9]{{0,18}}|"{json_patterns.UNESCAPED}{{1,{MAX_HEADER_LENGTH}}}"'),
@@ -25,22 +26,29 @@ _NO_FAULTS = {
 }
 
 
-def header(json: str) -> str:
+class Reading(NamedTuple):
+    """SQL for the array of matched values, and SQL for the struct, which reads that from a column ``found``."""
+
+    found: str
+    struct: str
+
+
+def header(json: str) -> Reading:
     """A message's header."""
     return _if_matched(json, HEADER, f"IF({_all_found(HEADER)}, {struct_of(_HEADER_VALUES)}, NULL)")
 
 
-def message(json: str) -> str:
+def message(json: str) -> Reading:
     """A message's header and record."""
     return _if_matched(json, list(_FORMS), _record(_FOUND["event_type"], _HEADER_VALUES))
 
 
-def event(json: str, event_type: str) -> str:
+def event(json: str, event_type: str) -> Reading:
     """The record in the payload of a raw event of the given type."""
     return _if_matched(json, list(_FORMS), _record(event_type, {}))
 
 
-def _if_matched(json: str, wanted: Sequence[str], body: str) -> str:
+def _if_matched(json: str, wanted: Sequence[str], body: str) -> Reading:
     """Give ``body`` the values of the wanted members as the array ``found``."""
 
     def patterns(names: Iterable[str]) -> dict[str, str]:
@@ -50,7 +58,7 @@ def _if_matched(json: str, wanted: Sequence[str], body: str) -> str:
     top = patterns(["source_(?:system|schema|table)", *_TOP_LEVEL])
     data = patterns(["(?:created|updated)_at", *(name for name in wanted if name not in _TOP_LEVEL)])
     envelope = json_patterns.object_pattern({**top, "data": json_patterns.only_inner_object(data)})
-    return let("found", json_patterns.captured(json, envelope, wanted), f"IF(found[{len(wanted)}] != '', {body}, NULL)")
+    return Reading(json_patterns.captured(json, envelope, wanted), f"IF(found[{len(wanted)}] != '', {body}, NULL)")
 
 
 def _all_found(names: Iterable[str]) -> str:

@@ -15,7 +15,10 @@ the fields of the record layout, and ``event_timestamp``
     whether a stage table could take the event, ignoring or including its position.
 
 Most envelopes have all their values in a usual form and are read with one pattern match.
-Only the others are parsed and converted token by token. Both ways give the same result.
+Only the others are parsed and converted token by token. Both ways give the same result
+within the limits of Spark's parser: nesting 997 deep, numbers of 1,000 digits and member
+names of 49,999 characters. An envelope that needs the parser and exceeds one of those, even
+in a member that is not read, counts as invalid JSON.
 """
 
 from __future__ import annotations
@@ -66,11 +69,13 @@ def well_formed_messages(messages: DataFrame, entity: Entity | None = None) -> D
     return well_formed_messages(messages.where(mentions)).where(f"entity = '{entity.name}'")
 
 
-def _with_members(rows: DataFrame, usual: str, otherwise: str) -> DataFrame:
+def _with_members(rows: DataFrame, usual: usual_envelopes.Reading, otherwise: str) -> DataFrame:
     """Add the members of the first struct that is not null.
 
-    A generator is used because Spark would copy a projected expression into every later
+    Generators are used because Spark would copy a projected expression into every later
     filter that uses it, and so read the JSON again. Filters on the given columns still
-    reach the scan.
+    reach the scan. The usual values are cast in a projection of their own, which is compiled.
     """
-    return spread(rows).selectExpr("*", f"inline(array(coalesce({usual}, {otherwise})))")
+    matched = spread(rows).selectExpr("*", f"explode(array({usual.found})) AS found")
+    cast = matched.selectExpr("* EXCEPT (found)", f"{usual.struct} AS usual")
+    return cast.selectExpr("* EXCEPT (usual)", f"inline(array(coalesce(usual, {otherwise})))")

@@ -121,6 +121,17 @@ def test_very_long_members(spark):
     assert_read_alike(spark, [raw_event(0, PAYMENTS, text) for text in [*payloads, *map(json.dumps, payloads)]])
 
 
+@pytest.mark.parametrize(("excess", "parsed"), [(0, True), (1, False)])
+def test_the_limits_of_the_parser_hold_even_for_unread_members(spark, excess, parsed):
+    depth = 997 + excess
+    members = [f'"a": {"1" * (1000 + excess)}', f'"{"a" * (49_999 + excess)}": 1', f'"a": {"[" * depth}{"]" * depth}']
+    # An array in the envelope makes it need the parser.
+    members += [f'{member}, "b": []' for member in members]
+    payloads = [envelope(PAYMENTS, 7).replace("{", f"{{{member}, ", 1) for member in members]
+    events = frame(spark, [raw_event(i, PAYMENTS, text) for i, text in enumerate(payloads)], **RAW.columns)
+    assert [row["well_formed"] for row in rows_of(decode_events(events), "id")] == [True, True, *[parsed] * 4]
+
+
 def test_values_are_cut_and_rounded(spark):
     payload = envelope(CREDIT, 12.9, requested_amount="-12.345", currency="EUR  ", term_months=23.5, status=5)
     [row] = rows_of(decode_events(frame(spark, [raw_event(1, CREDIT, payload)], **RAW.columns)))
