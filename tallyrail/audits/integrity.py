@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.entities import BUSINESS_COLUMNS, ENTITIES, POSITION, RECORD, Entity
 from tallyrail.operators.constraints import value_rules
-from tallyrail.operators.decoding import COMPLETE_POSITION, decode_events
+from tallyrail.operators.decoding import decode_events
 from tallyrail.operators.records import first_per_key, union_all
 from tallyrail.sources.catalog import INSERTS
 from tallyrail.sources.layers import read_layers
@@ -48,10 +48,13 @@ def repeated_keys(rows: DataFrame, key_name: str, key: Sequence[str]) -> DataFra
 
 
 def audit_stage_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each stage row's position back to its raw event, and say whether that explains the row."""
+    """Follow each stage row's position back to its raw event, and say whether that explains the row.
+
+    Only the events at staged positions are decoded.
+    """
     layers = read_layers(spark, data_dir)
     content = F.struct("entity", *BUSINESS_COLUMNS, "event_timestamp")
-    events = decode_events(layers.raw_history().where(COMPLETE_POSITION)).select(
+    events = decode_events(layers.raw_history().join(layers.stage_records(), POSITION, "left_semi")).select(
         *POSITION, F.col("id").alias("raw_id"), F.when(F.col("well_formed"), content).alias("event")
     )
     staged = layers.stage_records().select(*RECORD, *POSITION, content.alias("staged"))
