@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.entities import ENTITIES, ENTITY_BY_NAME
 from tallyrail.functions.times import run_time, utc
 from tallyrail.jobs import all_jobs, all_tables
-from tallyrail.plans import extract, flow, ingest, process, upkeep, workers
+from tallyrail.plans import export, extract, flow, ingest, process, upkeep
+from tallyrail.reports import lookups
 from tallyrail.session import build_session
 from tallyrail.sources.broker import Broker
 from tallyrail.sources.catalog import MARKS
@@ -96,22 +97,34 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> ingest.IngestRe
 
 def _process(spark: SparkSession, options: argparse.Namespace) -> process.ProcessResult:
     """Validate the oldest waiting events and upsert them into the stage tables."""
-    return process.process(Installation(spark, options.installation), None if options.all else options.batch_size)
-
-
-def _work(spark: SparkSession, options: argparse.Namespace) -> list[process.ProcessResult]:
-    """Process batches beside other workers until none is left to claim."""
-    return workers.work(Installation(spark, options.installation), options.batch_size)
+    result = process.process(Installation(spark, options.installation), None if options.all else options.batch_size)
+    if options.export:
+        _export(spark, options)
+    return result
 
 
 def _flow(spark: SparkSession, options: argparse.Namespace) -> flow.FlowResult:
     """Extract, ingest and process, one after the other."""
-    return flow.run_flow(Installation(spark, options.installation))
+    result = flow.run_flow(Installation(spark, options.installation))
+    if options.export:
+        _export(spark, options)
+    return result
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Write the changed stage tables out as plain Parquet folders."""
+    return {e.name: folder for e, folder in export.export_stage(Installation(spark, options.installation)).items()}
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make the lookup tables anew, so that account lookups have no newer rows to read beside them."""
+    for entity in lookups.LOOKUP_TABLES:
+        lookups.lay_out(Installation(spark, options.installation), entity)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the topics as a stream."""
-    follow_topics(Installation(spark, options.installation), options.pace, _broker(options), options.and_process)
+    follow_topics(Installation(spark, options.installation), _pace(options), _broker(options), options.and_process)
 
 
 def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,13 +133,13 @@ def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Merge the parts of the tables that have come to lie in many."""
+    """Merge the parts of the tables that lie in several."""
     site = Installation(spark, options.installation)
     return {"compacted": upkeep.compact(site, all_tables().values(), options.max_parts, options.whole)}
 
 
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace) -> None:
-    given = {"now": run_time(None), **vars(options)}
+    given = {"now": run_time(None), "pace": _pace(options) if "every" in options else None, **vars(options)}
     result = job(spark, **{name: given[name] for name in inspect.signature(job).parameters if name in given})
     if options.output:
         result.write.parquet(options.output)
@@ -145,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     steps = {}
-    for step in (_install, _extract, _ingest, _process, _work, _flow, _follow, _dump, _compact):
+    for step in (_install, _extract, _ingest, _process, _flow, _follow, _export, _index, _dump, _compact):
         steps[step] = command(step, step)
         steps[step].add_argument("installation", help="the installation's folder")
     _add_step_options(steps)
@@ -155,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_step_options(steps: dict[Callable, argparse.ArgumentParser]) -> None:
+    with_default = "default: %(default)s"
     from_file = {"type": _json_file, "default": {}, "metavar": "FILE"}
     steps[_install].add_argument("--data-dir", required=True, help="the folder of the tables to start from")
     steps[_install].add_argument("--fresh", action="store_true", help="take only the core tables, with marks of 0")
@@ -162,16 +176,15 @@ def _add_step_options(steps: dict[Callable, argparse.ArgumentParser]) -> None:
     steps[_extract].add_argument("--jdbc-url", help="read this database instead of the core tables")
     steps[_extract].add_argument("--jdbc-options", **from_file, help="a JSON file of further JDBC options")
     steps[_ingest].add_argument("--dump-dir", help="land this dump instead of the topics")
+    steps[_process].add_argument("--batch-size", type=_positive, default=process.BATCH_SIZE, help=with_default)
     steps[_process].add_argument("--all", action="store_true", help="take the whole backlog as one batch")
     steps[_follow].add_argument("--and-process", action="store_true", help="process each batch once it has landed")
     _add_pace_option(steps[_follow])
     steps[_dump].add_argument("dump_dir", help="the folder to make")
-    steps[_compact].add_argument("--max-parts", type=_positive, default=upkeep.MAX_PARTS, help="default: %(default)s")
+    steps[_compact].add_argument("--max-parts", type=_positive, default=upkeep.MAX_PARTS, help=with_default)
     steps[_compact].add_argument("--whole", action="store_true", help="rewrite each such table's first part too")
-    for step in (_process, _work):
-        steps[step].add_argument(
-            "--batch-size", type=_positive, default=process.BATCH_SIZE, help="default: %(default)s"
-        )
+    for step in (_process, _flow):
+        steps[step].add_argument("--export", action="store_true", help="end by exporting the changed stage tables")
     for step in (_extract, _follow):
         steps[step].add_argument("--kafka-servers", help="use this broker instead of the topic folders")
         steps[step].add_argument("--kafka-options", **from_file, help="a JSON file of further Kafka options")
@@ -192,7 +205,12 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def _add_pace_option(parser: argparse.ArgumentParser) -> None:
     hint = 'keep running, with a batch at this interval, such as "1 minute"'
-    parser.add_argument("--every", dest="pace", type=Pace, default=Pace(), metavar="INTERVAL", help=hint)
+    parser.add_argument("--every", metavar="INTERVAL", help=hint)
+    parser.add_argument("--state-partitions", type=_positive, help="fixed at a stream's first start")
+
+
+def _pace(options: argparse.Namespace) -> Pace:
+    return Pace(options.every, state_partitions=options.state_partitions)
 
 
 def _broker(options: argparse.Namespace) -> Broker | None:

@@ -2,8 +2,9 @@
 
 Where SQL can say it, a job has a file of its name in the ``sql`` folder beside its module.
 The SQL takes the direct way, with plain windows and one event at a time, and is meant for
-checking results on data that fits one machine. ``${name}`` includes a subquery from
-``operators/sql``. Days and hours follow DuckDB's time zone, which must be UTC.
+checking results on data that fits one machine. ``${name}`` includes another such file,
+mostly from ``operators/sql``, as a subquery. Days and hours follow DuckDB's time zone,
+which must be UTC.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from string import Template
 
 from tallyrail.sources.catalog import INPUT_TABLES
 
-_SHARED = Path(__file__).parent / "operators" / "sql"
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_sql(job: Callable) -> bool:
@@ -47,6 +48,4 @@ def _file_of(job: Callable) -> Path:
 
 def _expand(path: Path) -> str:
     template = Template(path.read_text(encoding="utf-8"))
-    return template.safe_substitute(
-        {name: f"(\n{_expand(_SHARED / f'{name}.sql')})" for name in template.get_identifiers()}
-    )
+    return template.safe_substitute({name: f"(\n{_expand(_FILES[name])})" for name in template.get_identifiers()})

@@ -3,43 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.entities import LOG_ORDER, NEW, PARTITION, POSITION
-from tallyrail.operators.decoding import COMPLETE_POSITION, with_header
+from tallyrail.entities import LOG_ORDER, NEW, POSITION
+from tallyrail.operators.decoding import with_header
 from tallyrail.operators.ordered import with_row_index
 
-MAX_PRUNED_PARTITIONS = 128
 
+def unseen_messages(messages: DataFrame, landed: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The messages with their headers, once per position, but for those that have been taken.
 
-def near_positions(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Drop the rows of ``history`` outside the offsets that ``batch`` spans in each partition.
-
-    The ranges reach the Parquet scan, so matching a small batch by position skips nearly
-    all of a large table. With very many partitions the history is returned whole.
-    """
-    spans = batch.where(COMPLETE_POSITION).groupBy(*PARTITION).agg(F.min("kafka_offset"), F.max("kafka_offset"))
-    found = spans.take(MAX_PRUNED_PARTITIONS + 1)
-    if len(found) > MAX_PRUNED_PARTITIONS:
-        return history
-    ranges: dict[str, list[str]] = {}
-    for topic, partition, first, last in found:
-        ranges.setdefault(topic, []).append(f"partition_id = {partition} AND kafka_offset BETWEEN {first} AND {last}")
-    topics = ((F.col("kafka_topic") == topic) & F.expr(" OR ".join(own)) for topic, own in ranges.items())
-    return history.where(reduce(or_, topics, F.lit(False)))
-
-
-def unseen_messages(messages: DataFrame, seen: DataFrame) -> DataFrame:
-    """The messages with their headers, once per position, unless ``seen`` has them.
-
-    ``seen`` has the positions and ``storable``: true for the raw table, false for the quarantine.
+    Only the messages at positions that have not ``landed`` are parsed. A position in the
+    quarantine keeps out an unstorable message, but not a storable one.
     """
-    identity = [*POSITION, "storable"]
-    return with_header(messages).dropDuplicates(identity).join(seen, identity, "left_anti")
+    unlanded = messages.join(landed, POSITION, "left_anti").dropDuplicates(POSITION)
+    refused = quarantined.selectExpr(*POSITION, "false AS storable")
+    return with_header(unlanded).join(refused, refused.columns, "left_anti")
 
 
 def to_raw_events(storable: DataFrame, last_id: int, now: datetime, row_count: int | None = None) -> DataFrame:

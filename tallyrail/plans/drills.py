@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import HEADLINE, PAYMENTS, PROCESSED, RECORD
+from tallyrail.entities import HEADLINE, PAYMENTS, RECORD
 from tallyrail.plans.extract import extract
 from tallyrail.plans.ingest import ingest
-from tallyrail.plans.process import process
+from tallyrail.plans.process import process, with_processed_counts
 from tallyrail.sources.catalog import CORE, MARKS, OUTCOMES, RAW
 from tallyrail.sources.layers import Installation
 from tallyrail.sources.warehouse import Table, Warehouse, Write
@@ -35,20 +35,22 @@ class _FailingWarehouse(Warehouse):
         super().__init__(spark, root)
         self._failing = failing
 
-    def write_part(self, write: Write, part: str) -> None:
+    def write_part(self, write: Write, folder: str) -> None:
         if write.table is self._failing:
             raise ForcedStop(f"Stopped before writing {write.table.name}")
-        super().write_part(write, part)
+        super().write_part(write, folder)
 
 
-def stop_before_writing(site: Installation, table: Table, job: Callable[[Installation], object]) -> None:
-    """Run the job until it comes to write the table."""
+def stop_before_writing(site: Installation, table: Table, job: Callable[[Installation], object]) -> bool:
+    """Run the job until it comes to write the table, and say whether it did."""
     doomed = Installation(site.spark, site.root)
     doomed.warehouse = _FailingWarehouse(site.spark, site.root, table)
     try:
         job(doomed)
     except ForcedStop as stop:
         log.info("%s", stop)
+        return True
+    return False
 
 
 def extract_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +59,7 @@ def extract_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the stage table, with each payment's count of raw events and the final mark.
     """
     site = Installation.start(spark, data_dir, None, [CORE[PAYMENTS], MARKS])
-    site = _stop_and_reopen(site, MARKS, lambda doomed: extract(doomed, [PAYMENTS]))
-    extract(site, [PAYMENTS])
+    site = _stop_and_restart(site, MARKS, lambda running: extract(running, [PAYMENTS]))
     ingest(site)
     process(site, None)
 
@@ -82,21 +83,19 @@ def process_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     thirds = site.layers().backlog().agg(F.percentile_approx("id", [1 / 3, 2 / 3])).first()[0]
     first_end, second_end = thirds or (None, None)
     process(site, None, through_id=first_end)
-    site = _stop_and_reopen(site, OUTCOMES, lambda doomed: process(doomed, None, through_id=second_end))
-    process(site, None, through_id=second_end)
+    site = _stop_and_restart(site, OUTCOMES, lambda running: process(running, None, through_id=second_end))
     process(site, None)
-
-    layers = site.layers()
-    processed = layers.read(OUTCOMES).where(F.col("processing_status") == PROCESSED)
-    counts = processed.groupBy(*RECORD).agg(F.count("*").alias("events_processed"))
-    return layers.stage_records().join(counts, RECORD).select(*RECORD, "raw_id", *HEADLINE, "events_processed")
+    return with_processed_counts(site.layers()).select(*RECORD, "raw_id", *HEADLINE, "events_processed")
 
 
-def _stop_and_reopen(site: Installation, table: Table, step: Callable[[Installation], object]) -> Installation:
-    """Stop a step, check that readers see nothing of it, and open the installation as a restart would."""
+def _stop_and_restart(site: Installation, table: Table, step: Callable[[Installation], object]) -> Installation:
+    """Stop a step, check that readers see nothing of it, and run it again as a restart would."""
     before = site.warehouse.snapshot()
-    stop_before_writing(site, table, step)
+    stopped = stop_before_writing(site, table, step)
     reopened = Installation(site.spark, site.root)
     if reopened.warehouse.snapshot() != before:
-        raise RuntimeError("A stopped step has changed the tables")
+        raise RuntimeError("A stopped step has changed the tables" if stopped else "The stop did not fire")
+    step(reopened)
+    if stopped == (reopened.warehouse.snapshot() == before):
+        raise RuntimeError("The restart found nothing to do" if stopped else "The stop did not fire")
     return reopened

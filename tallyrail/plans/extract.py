@@ -144,7 +144,7 @@ def publish_keyed_log(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Topics that already have messages are left as they are.
     """
-    site = Installation.start(spark, data_dir, work_dir, CORE_TABLES)
+    site = Installation.resume(spark, data_dir, work_dir, CORE_TABLES)
     if not site.topics.last_publication():
         site.topics.publish(site.layers().core_records(), run_time(None))
     return site.topics.read().select("kafka_topic", "record_id", "message_key", "partition_id", "kafka_offset")

@@ -17,12 +17,12 @@ from tallyrail.entities import BUSINESS_COLUMNS, ENTITIES, HEADLINE, RECORD, SOU
 from tallyrail.functions.money import total
 from tallyrail.functions.times import FIXED_RUN_TIME, run_time, utc
 from tallyrail.operators.records import union_all
+from tallyrail.plans.export import export_stage, exported_records
 from tallyrail.plans.extract import RESULT_SCHEMA, ExtractResult, extract
 from tallyrail.plans.ingest import IngestResult, ingest
 from tallyrail.plans.process import ProcessResult, process
-from tallyrail.plans.upkeep import compact
 from tallyrail.session import side_by_side, small_frame
-from tallyrail.sources.catalog import CORE_TABLES, FLOW_TABLES, MARKS, OUTCOMES, QUARANTINE, RAW, STAGE_TABLES
+from tallyrail.sources.catalog import CORE_TABLES, FLOW_TABLES, MARKS, OUTCOMES, QUARANTINE, RAW
 from tallyrail.sources.layers import Installation
 from tallyrail.sources.warehouse import Write
 
@@ -78,13 +78,12 @@ def run_end_to_end(
 ) -> DataFrame:
     """Run the whole flow once from the state in the data folder and return all staged records.
 
-    Unlike a scheduled :func:`run_flow`, this ends by writing each changed stage table out
-    in full, as one Parquet folder that other tools can read.
+    It ends by exporting each changed stage table in full, as a Parquet folder that other
+    tools can read.
     """
     site = Installation.open(spark, data_dir, work_dir, FLOW_TABLES)
     run_flow(site, now)
-    compact(site, STAGE_TABLES, max_parts=0, whole=True)
-    return site.layers().stage_records().select(*RECORD, *HEADLINE)
+    return exported_records(spark, export_stage(site)).select(*RECORD, *HEADLINE)
 
 
 def initial_load(

@@ -13,15 +13,16 @@ from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyrail.entities import POSITION
 from tallyrail.functions.times import run_time
-from tallyrail.operators.landing import near_positions, to_raw_events, unseen_messages
+from tallyrail.operators.landing import to_raw_events, unseen_messages
+from tallyrail.operators.pruning import near_positions
 from tallyrail.operators.records import union_all
-from tallyrail.session import cached
+from tallyrail.session import cached, side_by_side
 from tallyrail.sources.catalog import ARCHIVE, MESSAGES, QUARANTINE, RAW
 from tallyrail.sources.dumps import read_dump
+from tallyrail.sources.folders import FileMark
 from tallyrail.sources.layers import Installation, Layers
 from tallyrail.sources.warehouse import Table, Write
 
@@ -29,8 +30,9 @@ log = logging.getLogger(__name__)
 
 UNREADABLE_LINES = Table("unreadable_dump_lines", {"dump_file": "string", "unreadable_line": "string"})
 
-_LAST_RAW_ID = "last_raw_id"
-_LANDED_PUBLICATION = "landed_publication"
+# Progress entries: the highest raw id and the adopted files that it takes into account; what has been landed.
+_LAST_RAW_ID, _NUMBERED_FILES = "last_raw_id", "numbered_raw_files"
+_LANDED_PUBLICATION, _LANDED_FILES = "landed_publication", "landed_message_files"
 
 
 class IngestResult(NamedTuple):
@@ -43,13 +45,16 @@ class IngestResult(NamedTuple):
 def ingest(site: Installation, now: datetime | None = None) -> IngestResult:
     """Land everything that the topics have gained since the last call, at first all they hold."""
     layers = site.layers()
-    landed, last = layers.progress.get(_LANDED_PUBLICATION), site.topics.last_publication()
-    if landed == last:
+    waiting, progress = _unread_messages(layers)
+    if all(layers.progress.get(entry) == value for entry, value in progress.items()):
         return IngestResult(0, 0)
-    waiting = site.topics.read(after=landed or 0, through=last).select(*MESSAGES.columns)
-    if landed is None:
-        waiting = waiting.union(layers.read(MESSAGES))
-    return land(site, layers, waiting, run_time(now), {_LANDED_PUBLICATION: last})
+    return land(site, layers, waiting, run_time(now), progress)
+
+
+def untaken_messages(layers: Layers) -> DataFrame:
+    """The messages, redeliveries included, whose positions are neither in the raw table nor in the quarantine."""
+    unread = _unread_messages(layers)[0]
+    return unread.join(union_all(_taken_positions(layers, unread)), POSITION, "left_anti")
 
 
 def replay_dump(site: Installation, dump_dir: str, now: datetime | None = None) -> IngestResult:
@@ -80,13 +85,15 @@ def land(
     other_writes: Sequence[Write] = (),
 ) -> IngestResult:
     """Commit the unseen ones among the messages, together with the caller's progress."""
-    with cached(unseen_messages(messages, _seen_positions(layers, messages))) as unseen:
+    taken, (last_id, numbered) = side_by_side(
+        site.spark, [lambda: _taken_positions(layers, messages), lambda: _last_raw_id(layers)]
+    )
+    with cached(unseen_messages(messages, *taken)) as unseen:
         result = IngestResult(*unseen.selectExpr("count_if(storable)", "count_if(NOT storable)").first())
         writes = list(other_writes)
         if result.landed:
-            last_id = _last_raw_id(layers)
             writes.append(Write(RAW, to_raw_events(unseen.where("storable"), last_id, now, result.landed)))
-            progress = {**progress, _LAST_RAW_ID: last_id + result.landed}
+            progress = {**progress, _LAST_RAW_ID: last_id + result.landed, _NUMBERED_FILES: numbered}
         if result.quarantined:
             writes.append(Write(QUARANTINE, unseen.where("NOT storable")))
         site.commit(layers, writes, progress)
@@ -94,14 +101,31 @@ def land(
     return result
 
 
-def _seen_positions(layers: Layers, messages: DataFrame) -> DataFrame:
-    storable_in = {RAW: True, ARCHIVE: True, QUARANTINE: False}
-    seen = union_all(layers.read(t).selectExpr(*POSITION, f"{flag} AS storable") for t, flag in storable_in.items())
-    return near_positions(seen, messages) if any(map(layers.snapshot.has, storable_in)) else seen
-
-
-def _last_raw_id(layers: Layers) -> int:
-    if _LAST_RAW_ID in layers.progress or not layers.snapshot.has(RAW):
-        return layers.progress.get(_LAST_RAW_ID, 0)
-    ids = layers.read(RAW).select("id").union(layers.read(ARCHIVE).select("id"))
-    return ids.agg(F.max("id")).first()[0] or 0
+def _unread_messages(layers: Layers) -> tuple[DataFrame, dict[str, Any]]:
+    """The publications and message files that :func:`ingest` has not read, and the progress once it has."""
+    added = layers.snapshot.new_files(MESSAGES, layers.progress.get(_LANDED_FILES))
+    last, unread = None, MESSAGES.empty(layers.snapshot.spark)
+    if layers.topics:
+        last = layers.topics.last_publication()
+        unread = layers.topics.read(layers.progress.get(_LANDED_PUBLICATION, 0), last).select(*MESSAGES.columns)
+    unread = unread if added.rows is None else unread.union(added.rows)
+    return unread, {_LANDED_PUBLICATION: last, _LANDED_FILES: added.mark}
+
+
+def _taken_positions(layers: Layers, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The positions near those of the messages that have landed, and those in the quarantine."""
+    tables = (RAW, ARCHIVE, QUARANTINE)
+    near = near_positions(messages) if any(map(layers.snapshot.has, tables)) else "false"
+    live, archived, quarantined = (layers.read(table).where(near).select(*POSITION) for table in tables)
+    return live.union(archived), quarantined
+
+
+def _last_raw_id(layers: Layers) -> tuple[int, FileMark | None]:
+    """The highest raw id so far, also if others have added files, and the mark of the files that were looked at."""
+    added = layers.snapshot.new_files(RAW, layers.progress.get(_NUMBERED_FILES))
+    counter = layers.progress.get(_LAST_RAW_ID)
+    uncounted = added.rows
+    if counter is None or not added.intact:
+        uncounted = layers.read(RAW).select("id").union(layers.read(ARCHIVE).select("id"))
+    highest = None if uncounted is None else uncounted.selectExpr("max(id)").first()[0]
+    return max(counter or 0, highest or 0), added.mark

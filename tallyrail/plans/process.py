@@ -7,32 +7,26 @@ committed together, so each event takes effect exactly once, wherever a run stop
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import CREDIT, ENTITIES, ENTITY_BY_NAME, PAYMENTS, TRANSACTIONS, Entity
+from tallyrail.entities import CREDIT, ENTITIES, ENTITY_BY_NAME, PAYMENTS, PROCESSED, RECORD, TRANSACTIONS, Entity
 from tallyrail.functions.times import FIXED_RUN_TIME, run_time
-from tallyrail.operators.landing import near_positions
-from tallyrail.operators.ordered import with_row_index
+from tallyrail.operators.pruning import near_positions
 from tallyrail.operators.records import from_records
 from tallyrail.operators.staging import assess, outcomes, winners
 from tallyrail.session import cached
 from tallyrail.sources.catalog import EVENT_TYPES, ORIGIN_TYPES, OUTCOMES, RAW, STAGE, STAGE_TABLES, STATE_TYPES
-from tallyrail.sources.layers import BACKLOG_FLOOR, Installation, Layers, read_layers
-from tallyrail.sources.warehouse import ConcurrentChange, Write
+from tallyrail.sources.layers import FINISHED_EVENTS, Installation, Layers, read_layers
+from tallyrail.sources.warehouse import Write
 
 log = logging.getLogger(__name__)
 
 BATCH_SIZE = 100
-MAX_TOP_N = 20_000
-
-# Progress entries: the id ranges that workers hold, and a value that each taker of events changes.
-CLAIM_PREFIX = "claim:"
-BACKLOG_TURN = "backlog_turn"
 
 
 class ProcessResult(NamedTuple):
@@ -62,25 +56,28 @@ def process(
     """Handle the ``batch_size`` oldest waiting events, or the whole backlog if it is None.
 
     Events of other types than those of ``entity``, and above ``through_id``, keep waiting.
+    Of two overlapping runs only the first commits, as both write outcomes.
     """
     layers = site.layers()
-    progress = exclusive_turn(layers)
+    entities, files = ([entity], None) if entity else (ENTITIES, layers.backlog_files())
     events = layers.backlog()
-    holders = layers.stage_records([entity] if entity else ENTITIES)
     if entity:
         events = events.where(F.col("event_type").isin(entity.event_types))
     if through_id is not None:
         events = events.where(F.col("id") <= through_id)
-    if batch_size is not None:
+    if batch_size is None:
+        holders = layers.stage_records(entities)
+    else:
         span = oldest_span(events, batch_size)
         if span is None:
             return ProcessResult(0, 0, 0)
         events = events.where(F.col("id").between(*span))
-        holders = near_positions(holders, events)
+        holders = layers.stage_records_where(near_positions(events), entities)
     with cached(assess(events, holders)) as assessed:
         batch = plan_batch(assessed, run_time(now))
         if batch.writes:
-            site.commit(layers, batch.writes, progress if entity else {**progress, BACKLOG_FLOOR: batch.last_id})
+            finished = {} if entity else {FINISHED_EVENTS: {"files": files, "through_id": batch.last_id}}
+            site.commit(layers, batch.writes, finished)
     log.info("%s", batch.result)
     return batch.result
 
@@ -110,25 +107,14 @@ def oldest_span(events: DataFrame, count: int) -> tuple[int, int] | None:
     """The lowest and highest id of the ``count`` oldest events; None if there are none."""
     if count < 1:
         raise ValueError("A batch must have at least one event")
-    ids = events.select("id")
-    if count <= MAX_TOP_N:
-        oldest = ids.orderBy("id").limit(count)
-    else:
-        oldest = with_row_index(ids, [], ["id"]).where(F.col("row_index") < count)
-    first, last = oldest.selectExpr("min(id)", "max(id)").first()
+    first, last = events.select("id").orderBy("id").limit(count).selectExpr("min(id)", "max(id)").first()
     return None if first is None else (first, last)
 
 
-def open_claims(layers: Layers) -> dict[str, Mapping[str, Any]]:
-    """The progress entries of the id ranges that workers have claimed and not finished."""
-    return {name: claim for name, claim in layers.progress.items() if name.startswith(CLAIM_PREFIX)}
-
-
-def exclusive_turn(layers: Layers) -> dict[str, int]:
-    """Progress that makes a commit fail if anybody else has taken events in the meantime."""
-    if open_claims(layers):
-        raise ConcurrentChange("Workers hold parts of the backlog; run them until their claims are finished")
-    return {BACKLOG_TURN: layers.snapshot.version}
+def with_processed_counts(layers: Layers) -> DataFrame:
+    """The stage records that events have reached here, each with the number of those, ``events_processed``."""
+    processed = layers.read(OUTCOMES).where(F.col("processing_status") == PROCESSED)
+    return layers.stage_records().join(processed.groupBy(*RECORD).agg(F.count("*").alias("events_processed")), RECORD)
 
 
 def backlog_oldest_batch(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:

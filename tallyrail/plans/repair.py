@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.entities import BUSINESS_COLUMNS, RECORD
+from tallyrail.entities import BUSINESS_COLUMNS, LOG_ORDER, RECORD
 from tallyrail.functions.times import run_time
 from tallyrail.operators.decoding import well_formed_events, well_formed_messages
-from tallyrail.operators.records import union_all
+from tallyrail.operators.records import last_per_key, union_all
+from tallyrail.plans.ingest import untaken_messages
 from tallyrail.session import cached, materialize
 from tallyrail.sources.catalog import FLOW_TABLES
 from tallyrail.sources.layers import Installation, Layers
@@ -27,12 +28,21 @@ def backfill_lost_records(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def republish_changed_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the rows that a mark has passed and that differ from their stage row, and describe the messages."""
+    """Publish the rows that a mark has passed and that differ from their stage row, and describe the messages.
+
+    A row is left out if the last event or message that is on its way to the stage table has
+    its values, so a second call publishes nothing.
+    """
     site = Installation.open(spark, data_dir, work_dir, FLOW_TABLES)
     layers = site.layers()
     values = f"struct({', '.join(BUSINESS_COLUMNS)})"
     staged = layers.stage_records().selectExpr(*RECORD, f"{values} AS staged")
-    return _publish(site, _passed_records(layers).join(staged, RECORD).where(f"staged != {values}").drop("staged"))
+    changed = _passed_records(layers).join(staged, RECORD).where(f"staged != {values}")
+    events = well_formed_events(layers.backlog()).selectExpr(*RECORD, f"{values} AS coming", "1 AS layer", "id")
+    messages = well_formed_messages(untaken_messages(layers))
+    under_way = union_all([events, messages.selectExpr(*RECORD, f"{values} AS coming", "2 AS layer", *LOG_ORDER)])
+    last = last_per_key(under_way, RECORD, ["layer", "id", *LOG_ORDER]).select(*RECORD, "coming")
+    return _publish(site, changed.join(last, RECORD, "left").where(f"NOT coming <=> {values}").drop("staged", "coming"))
 
 
 def _passed_records(layers: Layers) -> DataFrame:

@@ -15,14 +15,13 @@ from tallyrail.operators.decoding import decode_events, well_formed_events
 from tallyrail.operators.merging import join_aggregate
 from tallyrail.operators.records import union_all
 from tallyrail.operators.validation import dead_letter_reason
-from tallyrail.plans.process import exclusive_turn
 from tallyrail.session import cached
-from tallyrail.sources.catalog import ARCHIVE, CORE_TABLES, EVENT_TYPES, OUTCOMES, RAW
-from tallyrail.sources.layers import BACKLOG_FLOOR, Installation
+from tallyrail.sources.catalog import ARCHIVE, EVENT_TYPES, OUTCOMES, RAW, REQUEUED
+from tallyrail.sources.layers import FINISHED_EVENTS, Installation
 from tallyrail.sources.warehouse import Table, Write
 
 ARCHIVE_CUTOFF = utc("2025-10-15")
-MAX_PARTS = 32
+MAX_PARTS = 1
 
 ROUTED = Table("routed_events", {**RAW.columns, "route": "string"}, folders=["route"])
 DEAD_LETTERS = Table("dead_letters", {"id": "bigint", "reason": "string", **EVENT_TYPES}, folders=["reason"])
@@ -65,16 +64,21 @@ def retry_decisions(events: DataFrame) -> DataFrame:
     )
 
 
-def requeue_failed_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Return failed events to the backlog if they are well-formed and would overwrite no later state."""
-    site = Installation.open(spark, data_dir, work_dir, [RAW])
+def requeue(site: Installation) -> None:
+    """Decide about the failed events, make the requeued ones wait again, and tell the streams of them."""
     layers = site.layers()
-    progress = {**exclusive_turn(layers), BACKLOG_FLOOR: None}
     with cached(retry_decisions(layers.raw_history())) as decisions:
-        waiting_again = decisions.where(F.col("new_status") == NEW).selectExpr(
+        again = decisions.where(F.col("new_status") == NEW).selectExpr(
             "id", "new_status AS processing_status", "NULL AS processed_at", "NULL AS error_message", *RECORD
         )
-        site.commit(layers, [Write(RETRY_DECISIONS, decisions, replace=True), Write(OUTCOMES, waiting_again)], progress)
+        writes = [Write(RETRY_DECISIONS, decisions, replace=True), Write(OUTCOMES, again), Write(REQUEUED, again)]
+        site.commit(layers, writes, {FINISHED_EVENTS: None})
+
+
+def requeue_failed_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Return failed events to the backlog if they are well-formed and would overwrite no later state."""
+    site = Installation.open(spark, data_dir, work_dir, [RAW])
+    requeue(site)
     return site.read(RETRY_DECISIONS)
 
 
@@ -84,7 +88,8 @@ def archive_raw_events(
     """Move events processed before the cutoff to a dated archive, and say where each event is.
 
     Both tables change in one commit. Ingest checks the archive too, so an archived position
-    cannot land again.
+    cannot land again. The live events are written anew, so the raw table no longer reads
+    an adopted folder afterwards.
     """
     site = Installation.open(spark, data_dir, work_dir, [RAW])
     layers = site.layers()
@@ -93,9 +98,7 @@ def archive_raw_events(
     due = events.where(is_due).withColumn("archive_day", F.to_date("processed_at"))
     if not due.isEmpty():
         writes = [Write(ARCHIVE, due.hint("rebalance", "archive_day")), Write(RAW, events.where(~is_due), replace=True)]
-        if layers.snapshot.has(OUTCOMES):
-            writes.append(Write(OUTCOMES, OUTCOMES.empty(spark), replace=True))
-        layers = site.layers(site.commit(layers, writes, exclusive_turn(layers)))
+        layers = site.layers(site.commit(layers, [*writes, Write(OUTCOMES, OUTCOMES.empty(spark), replace=True)]))
     places = {"archive": layers.read(ARCHIVE), "live": layers.read(RAW)}
     return union_all(rows.withColumn("kept_in", F.lit(place)) for place, rows in places.items()).select(
         "id", "kept_in", "archive_day", "payload", *POSITION
@@ -103,17 +106,16 @@ def archive_raw_events(
 
 
 def compact(site: Installation, tables: Iterable[Table], max_parts: int = MAX_PARTS, whole: bool = False) -> list[str]:
-    """Merge the parts of the tables that frequent runs have left with over ``max_parts``, and name them.
+    """Merge all later parts of the tables that have over ``max_parts``, and name those tables.
 
-    A table's first and largest part stays as it is, unless the ``whole`` table is asked for.
-    That of a core table always stays, as it is the folder in which new rows arrive.
+    Commits keep the number of parts small by themselves; this makes reads faster still. A
+    table's first and largest part stays as it is, unless the ``whole`` table is asked for.
+    That of a core or raw table always stays, as it is a folder in which new rows can arrive.
     """
     layers = site.layers()
-    turn = exclusive_turn(layers)
     scattered = [table for table in tables if len(layers.snapshot.later_parts(table)) > max_parts]
     if scattered:
-        rewritten = [table for table in scattered if whole and table not in CORE_TABLES]
+        rewritten = [table for table in scattered if whole and not table.streamed]
         writes = [Write(table, layers.read(table), replace=True) for table in rewritten]
-        writes += [layers.snapshot.merged(table) for table in scattered if table not in rewritten]
-        site.commit(layers, writes, turn if rewritten else None)
+        site.commit(layers, writes + [layers.snapshot.merged(table) for table in scattered if table not in rewritten])
     return [table.name for table in scattered]

@@ -2,8 +2,10 @@
 
 Parquet has no indexes, so the account lookups read *lookup tables*: copies of a stage
 table in folders by month and status, with the files sorted by account. A lookup then
-skips the other folders, and by their statistics the other accounts' files and pages. A
-copy is made again only when its stage table has changed.
+skips the other folders, and by their statistics the other accounts' files and pages.
+
+A copy is made by :func:`lay_out`, as upkeep, or by the first lookup if there is none. Every
+other lookup writes nothing: it reads the copy and whatever the stage table has gained since.
 """
 
 from __future__ import annotations
@@ -33,6 +35,19 @@ PAYMENTS_BY_ACCOUNT = Table(
     {"account_id": "bigint", **business_types(PAYMENTS), **_FOLDER_TYPES},
     folders=list(_FOLDER_TYPES),
 )
+LOOKUP_TABLES = {TRANSACTIONS: TRANSACTIONS_BY_ACCOUNT, PAYMENTS: PAYMENTS_BY_ACCOUNT}
+_ACCOUNTS = {TRANSACTIONS: "account_id", PAYMENTS: "explode(array_distinct(array(debtor_account, creditor_account)))"}
+
+
+def lay_out(site: Installation, entity: Entity) -> None:
+    """Make the entity's lookup table anew from its stage table."""
+    layers, table = site.layers(), LOOKUP_TABLES[entity]
+    snapshot, stage = layers.snapshot, STAGE[entity]
+    copied = {"files": snapshot.new_files(stage, None).mark, "change": snapshot.last_change(stage)}
+    # The id is part of the order so that a hot account spreads over several files.
+    order = [*table.folders, "account_id", entity.id_column]
+    laid_out = _labelled(layers.stage(entity), entity).repartitionByRange(*order).sortWithinPartitions(*order)
+    site.commit(layers, [Write(table, laid_out, replace=True)], {f"source:{table.name}": copied})
 
 
 def lookup_account_transactions(
@@ -46,7 +61,7 @@ def lookup_account_transactions(
 ) -> DataFrame:
     """An account's staged transactions booked from ``first_day`` to ``last_day``, of one status or all."""
     site = Installation.open(spark, data_dir, work_dir, [STAGE[TRANSACTIONS]])
-    rows = _lookup_table(site, TRANSACTIONS_BY_ACCOUNT, TRANSACTIONS, F.col("account_id"))
+    rows = _current_rows(site, TRANSACTIONS)
     return _matching(rows, TRANSACTIONS, account, first_day, last_day, status).drop(*ORIGIN_TYPES, *_FOLDER_TYPES)
 
 
@@ -64,8 +79,7 @@ def lookup_account_payments(
     The lookup table has a payment under each of its accounts, so one sorted read finds both sides.
     """
     site = Installation.open(spark, data_dir, work_dir, [STAGE[PAYMENTS]])
-    either_account = F.explode(F.array_distinct(F.array("debtor_account", "creditor_account")))
-    rows = _lookup_table(site, PAYMENTS_BY_ACCOUNT, PAYMENTS, either_account)
+    rows = _current_rows(site, PAYMENTS).where(f"debtor_account = {account:d} OR creditor_account = {account:d}")
     direction = "CASE debtor_account WHEN creditor_account THEN 'own' WHEN account_id THEN 'out' ELSE 'in' END"
     found = _matching(rows, PAYMENTS, account, first_day, last_day, status)
     return found.selectExpr(*PAYMENTS.fields, f"{direction} AS direction")
@@ -89,23 +103,31 @@ def lookup_core_created_range(
     return in_range.select(*RECORD, "party_id", "amount", "currency", "status", "created_at")
 
 
-def _lookup_table(site: Installation, table: Table, entity: Entity, account: Column) -> DataFrame:
-    layers = site.layers()
-    entry, source = f"copied:{table.name}", layers.snapshot.parts.get(STAGE[entity].name, [])
-    if layers.progress.get(entry) != source:
-        status = F.col("status")
-        labelled = layers.stage(entity).withColumns(
-            {
-                "account_id": account,
-                "month": F.trunc(entity.columns["business_date"], "month"),
-                "status_folder": F.when(status.isin(*entity.statuses), status).otherwise(_OTHER_STATUS),
-            }
-        )
-        # The id is part of the order so that a hot account spreads over several files.
-        order = [*table.folders, "account_id", entity.id_column]
-        laid_out = labelled.repartitionByRange(*order).sortWithinPartitions(*order)
-        layers = site.layers(site.commit(layers, [Write(table, laid_out, replace=True)], {entry: source}))
-    return layers.read(table)
+def _current_rows(site: Installation, entity: Entity) -> DataFrame:
+    """The stage table's current rows in the form of its lookup table, read from that as far as it is up to date."""
+    table, stage = LOOKUP_TABLES[entity], STAGE[entity]
+    if f"source:{table.name}" not in site.layers().progress:
+        lay_out(site, entity)
+    snapshot = site.warehouse.snapshot()
+    copied = snapshot.progress[f"source:{table.name}"]
+    added = snapshot.new_files(stage, copied["files"])
+    if not added.intact:
+        return _labelled(snapshot.read(stage), entity)
+    newer = written = snapshot.written_after(stage, copied["change"])
+    if added.rows is not None:
+        newer = written.unionByName(added.rows.join(snapshot.written_after(stage, ""), entity.id_column, "left_anti"))
+    unchanged = snapshot.read(table).join(written, entity.id_column, "left_anti")
+    return _labelled(newer, entity).unionByName(unchanged)
+
+
+def _labelled(rows: DataFrame, entity: Entity) -> DataFrame:
+    status = F.col("status")
+    labels = {
+        "account_id": F.expr(_ACCOUNTS[entity]),
+        "month": F.trunc(entity.columns["business_date"], "month"),
+        "status_folder": F.when(status.isin(*entity.statuses), status).otherwise(_OTHER_STATUS),
+    }
+    return rows.withColumns(labels).select(*LOOKUP_TABLES[entity].columns)
 
 
 def _matching(

@@ -5,28 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import ERROR, POSITION, PROCESSED
+from tallyrail.entities import ENTITIES, ERROR, POSITION, PROCESSED
 from tallyrail.functions.sql_text import entity_of
 from tallyrail.operators.ordered import Running, with_row_index, with_running
-from tallyrail.operators.records import union_all
+from tallyrail.operators.records import every_entity, union_all
 from tallyrail.operators.staging import assess
+from tallyrail.plans.ingest import untaken_messages
 from tallyrail.plans.process import BATCH_SIZE
 from tallyrail.session import materialize
-from tallyrail.sources.catalog import QUARANTINE
 from tallyrail.sources.layers import IS_WAITING, read_layers
 
 ERROR_KIND_LENGTH = 60
 
 
 def flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per entity, how much waits at each step of the flow; cheap enough to poll, as no JSON is read.
+    """For each of the three entities, how much waits at each step of the flow. No JSON is read.
 
     ``not_landed`` counts the positions of the entity's topic that are neither in the raw
-    table nor in the quarantine. ``waiting`` and ``failed`` count raw events of its types.
+    table nor in the quarantine; what a batch ingest has read is not looked at again.
+    ``waiting`` and ``failed`` count raw events of its types.
     """
     layers = read_layers(spark, data_dir)
-    taken = union_all(rows.select(*POSITION) for rows in (layers.raw_history(), layers.read(QUARANTINE)))
-    untaken = layers.messages().select(*POSITION).distinct().join(taken, POSITION, "left_anti")
+    untaken = untaken_messages(layers).where(F.col("kafka_topic").isin([entity.topic for entity in ENTITIES]))
+    untaken = untaken.select(*POSITION).distinct()
     events = layers.raw_events().withColumn("entity", F.expr(entity_of("event_type"))).where("entity IS NOT NULL")
     steps = {
         "core_rows": layers.core_records(),
@@ -36,7 +37,8 @@ def flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
         "failed": events.where(F.col("processing_status") == ERROR),
         "staged": layers.stage_records(),
     }
-    labelled = union_all(rows.selectExpr("entity", f"'{step}' AS step") for step, rows in steps.items())
+    labelled = (rows.selectExpr("entity", f"'{step}' AS step") for step, rows in steps.items())
+    labelled = union_all([every_entity(spark), *labelled])
     return labelled.groupBy("entity").agg(*(F.expr(f"count_if(step = '{step}') AS {step}") for step in steps))
 
 

@@ -18,7 +18,9 @@ STATE_TYPES = {"processing_status": "string", "processed_at": "timestamp", "erro
 
 CORE = {
     entity: Table(
-        f"core_{entity.name}", {**business_types(entity), "created_at": "timestamp", "updated_at": "timestamp"}
+        f"core_{entity.name}",
+        {**business_types(entity), "created_at": "timestamp", "updated_at": "timestamp"},
+        streamed=True,
     )
     for entity in ENTITIES
 }
@@ -45,7 +47,10 @@ MESSAGES = Table(
 QUARANTINE = Table("quarantined_messages", MESSAGES.columns)
 
 # Payloads are written once. Later changes of state go to OUTCOMES, which readers lay over RAW.
-RAW = Table("raw_events", {**EVENT_TYPES, "published_at": "timestamp", "received_at": "timestamp", **STATE_TYPES})
+RAW = Table(
+    "raw_events", {**EVENT_TYPES, "published_at": "timestamp", "received_at": "timestamp", **STATE_TYPES}, streamed=True
+)
+REQUEUED = Table("requeued_events", {"id": "bigint"}, streamed=True)
 OUTCOMES = Table(
     "event_outcomes", {"id": "bigint", **STATE_TYPES, "entity": "string", "record_id": "bigint"}, key=["id"]
 )

@@ -7,7 +7,11 @@ import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The state of a folder in two numbers: when its newest file was written, and a digest of all its files.
+FileMark = list[int]
 
 
 class Location:
@@ -81,11 +85,37 @@ class CommitLog:
         """Make a hidden folder visible as ``number``; false if another writer got there first."""
         filled = filled or self.hidden_folder()
         Location(self._spark, f"{filled}/{self._DOCUMENT}").write_json({**document, "written_as": filled})
-        target = Location(self._spark, self.folder(number))
+        source, target = Location(self._spark, filled), Location(self._spark, self.folder(number))
         if not target.exists():
-            Location(self._spark, filled).rename_to(target)
-        # A rename that loses a race reports success but nests its folder in the winner's.
-        return self.read(number)["written_as"] == filled
+            source.rename_to(target)
+        if self.read(number)["written_as"] == filled:
+            return True
+        if not source.exists():
+            # A rename that loses a race reports success but nests its folder in the winner's.
+            Location(self._spark, f"{self.folder(number)}/{filled.rpartition('/')[2]}").rename_to(source)
+        return False
+
+
+def compare_files(spark: SparkSession, path: str, since: FileMark | None) -> tuple[FileMark, bool]:
+    """A folder's mark now, and whether its files up to the time of an earlier mark are still just the same.
+
+    If so, the others are :func:`newer_than` that mark. A file that was added with an old date,
+    changed or removed shows in the digest. No file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = files.selectExpr("unix_micros(modificationTime) AS written", "xxhash64(path, length, written) AS digest")
+    newest, digest = since or (0, None)
+    *mark, earlier = files.selectExpr(
+        "coalesce(max(written), 0)",
+        "coalesce(bit_xor(digest), 0)",
+        f"coalesce(bit_xor(digest) FILTER (WHERE written <= {newest}), 0)",
+    ).first()
+    return mark, earlier == digest
+
+
+def newer_than(mark: FileMark) -> Column:
+    """Whether a row's file was written after the mark; Spark skips the other files unopened."""
+    return F.unix_micros("_metadata.file_modification_time") > mark[0]
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_bytes: int, recursive: bool = False) -> DataFrame:

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ENTITIES, ENTITY_BY_NAME, NEW, SOURCE_SCHEMA, Entity
 from tallyrail.operators.records import to_records, union_all
-from tallyrail.session import configure, scratch_folder
+from tallyrail.session import configure, scratch_folder, side_by_side
 from tallyrail.sources.catalog import (
     ARCHIVE,
     CORE,
@@ -29,14 +30,14 @@ from tallyrail.sources.catalog import (
     STAGE_TABLES,
     STATE_TYPES,
 )
-from tallyrail.sources.folders import Location
+from tallyrail.sources.folders import FileMark, Location
 from tallyrail.sources.topics import TopicFolders
-from tallyrail.sources.warehouse import Snapshot, Table, Warehouse, Write
+from tallyrail.sources.warehouse import NewFiles, Snapshot, Table, Warehouse, Write
 
 IS_WAITING = f"processing_status = '{NEW}'"
 
-# Progress entry: no raw event with this id or a lower one is waiting.
-BACKLOG_FLOOR = "backlog_floor"
+# Progress entry: the raw files that processing has seen, and the id up to which their events are finished.
+FINISHED_EVENTS = "finished_events"
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,11 @@ class Layers:
         """The stage tables together, in the record layout."""
         return union_all(to_records(self.stage(entity), entity) for entity in entities)
 
+    def stage_records_where(self, condition: Column, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+        """The stage records that meet a selective condition, which reaches the scans of all parts."""
+        reads = (partial(self.snapshot.read_where, STAGE[entity], condition) for entity in entities)
+        return union_all(map(to_records, side_by_side(self.snapshot.spark, reads), entities))
+
     def marks(self) -> dict[Entity, int]:
         """The highest published id of each entity that has a mark."""
         ours = (F.col("source_schema") == SOURCE_SCHEMA) & F.col("source_table").isin(*ENTITY_BY_NAME)
@@ -101,10 +107,27 @@ class Layers:
         return live.union(self.read(ARCHIVE).select(live.columns)) if self.snapshot.has(ARCHIVE) else live
 
     def backlog(self) -> DataFrame:
-        """The raw events that wait to be processed; files of finished events are skipped."""
+        """The raw events that wait to be processed.
+
+        What is known to be finished is skipped. That knowledge covers only the files that were
+        there at the time, so an event that comes later is found however low its id.
+        """
         waiting = self.raw_events().where(IS_WAITING)
-        floor = self.progress.get(BACKLOG_FLOOR)
-        return waiting if floor is None else waiting.where(f"id > {floor}")
+        if FINISHED_EVENTS not in self.progress:
+            return waiting
+        finished = self.progress[FINISHED_EVENTS]["through_id"]
+        if (added := self._added_raw_files.rows) is not None:
+            lowest = added.where(IS_WAITING).selectExpr("min(id)").first()[0]
+            finished = finished if lowest is None else min(finished, lowest - 1)
+        return waiting.where(f"id > {finished}")
+
+    def backlog_files(self) -> FileMark | None:
+        """A mark of the adopted raw files; a backlog that is read after this call covers them all."""
+        return self._added_raw_files.mark
+
+    @cached_property
+    def _added_raw_files(self) -> NewFiles:
+        return self.snapshot.new_files(RAW, self.progress.get(FINISHED_EVENTS, {}).get("files"))
 
 
 class Installation:
@@ -133,6 +156,12 @@ class Installation:
             site.warehouse.create(given.adopted)
         return site
 
+    @classmethod
+    def resume(cls, spark: SparkSession, data_dir: str, work_dir: str | None, adopt: Sequence[Table]) -> Installation:
+        """Like :meth:`start`, but without ``work_dir`` a ``data_dir`` that is an installation is worked in."""
+        site = cls(spark, work_dir or data_dir)
+        return site if site.warehouse.exists() else cls.start(spark, data_dir, work_dir, adopt)
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None, needs: Sequence[Table]) -> Installation:
         """The installation that a job works in.
@@ -155,15 +184,9 @@ class Installation:
     def read(self, table: Table) -> DataFrame:
         return self.layers().read(table)
 
-    def commit(
-        self,
-        basis: Layers,
-        writes: Sequence[Write] = (),
-        progress: Mapping[str, Any] | None = None,
-        shared: bool = False,
-    ) -> int:
+    def commit(self, basis: Layers, writes: Sequence[Write] = (), progress: Mapping[str, Any] | None = None) -> int:
         """Store writes and progress together; see :meth:`Warehouse.commit`."""
-        return self.warehouse.commit(basis.snapshot, writes, progress, shared)
+        return self.warehouse.commit(basis.snapshot, writes, progress)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole table and return them as stored."""

@@ -19,13 +19,20 @@ from tallyrail.functions.times import utc
 from tallyrail.operators.envelopes import with_address, with_envelope
 from tallyrail.operators.ordered import with_row_index
 from tallyrail.sources.catalog import MESSAGES
-from tallyrail.sources.folders import CommitLog, Location, stream_parquet
+from tallyrail.sources.folders import CommitLog, stream_parquet
 from tallyrail.sources.warehouse import ConcurrentChange, Table
 
 PARTITIONS_PER_TOPIC = 12
 
 _STORED = Table(
-    "topics", {**MESSAGES.columns, "record_id": "bigint", "event_type": "string", "event_timestamp": "timestamp"}
+    "topics",
+    {
+        **MESSAGES.columns,
+        "record_id": "bigint",
+        "event_type": "string",
+        "event_timestamp": "timestamp",
+        "from_stream": "boolean",
+    },
 )
 _EPOCH = utc("1970-01-01")
 
@@ -78,7 +85,7 @@ class TopicFolders:
         if any(number <= basis["streams"].get(name, -1) for name, number in batch.items()):
             return {}
         partition = f"int(pmod(xxhash64(message_key), {PARTITIONS_PER_TOPIC})) AS partition_id"
-        keyed = with_address(core_records).selectExpr("*", partition)
+        keyed = with_address(core_records).selectExpr("*", partition, f"{bool(batch)} AS from_stream")
         sizes = keyed.groupBy(*PARTITION).agg(F.count("*").alias("size"), F.max("record_id")).collect()
         if not sizes:
             return {}
@@ -99,7 +106,7 @@ class TopicFolders:
         return self._log.last()
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
-        """The messages of a range of publications, with their record's id, event type and time."""
+        """The messages of a range of publications, with their record's id, event type and time, and ``from_stream``."""
         through = self.last_publication() if through is None else through
         if through <= after:
             return _STORED.empty(self._spark)
@@ -125,11 +132,11 @@ class TopicFolders:
 
     def _commit(self, folder: str, basis: dict, next_offsets: dict, micros: int, batch: Mapping[str, int]) -> None:
         """Make the folder visible, after any publications that other topics have gained meanwhile."""
-        while Location(self._spark, folder).exists():
+        while True:
             number = self._log.last()
             last = self._log.read(number)
             if any(last["next_offsets"][topic] != basis["next_offsets"][topic] for topic in next_offsets):
-                break
+                raise ConcurrentChange("Another run published at the same offsets first")
             state = {
                 "next_offsets": {**last["next_offsets"], **next_offsets},
                 "last_micros": max(last["last_micros"], micros),
@@ -137,4 +144,3 @@ class TopicFolders:
             }
             if self._log.commit(number + 1, state, folder):
                 return
-        raise ConcurrentChange("Another run published at the same offsets first")

@@ -4,21 +4,31 @@ Plain Parquet has no update and no transaction. So a job writes each table's new
 a new folder, a *part*, and then commits one small document that lists the parts of all
 tables and the jobs' progress. A job that stops before that has changed nothing. Files
 are never rewritten or removed, so a run writes only as much as it changes.
+
+Whenever a table ends in ``MERGED_AT_ONCE`` parts that were merged equally often, they are
+merged into one. So both the number of parts and the times that a row is written grow only
+with the logarithm of the number of runs.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyrail.operators.records import last_per_key
+from tallyrail.operators.pruning import within_spans
+from tallyrail.operators.records import last_per_key, union_all
 from tallyrail.session import side_by_side
-from tallyrail.sources.folders import CommitLog, Location
+from tallyrail.sources.folders import CommitLog, FileMark, Location, compare_files, newer_than
+
+MERGED_AT_ONCE = 8
 
 
 class ConcurrentChange(RuntimeError):
@@ -30,13 +40,17 @@ class Table:
     """A declared table.
 
     In a table with a ``key``, a written row takes the place of the earlier row with that
-    key. ``folders`` are the columns by which the files are divided.
+    key. ``folders`` are the columns by which the files are divided. Merged parts are sorted
+    by ``order``, or else by the key. Rows that are added to a ``streamed`` table are written
+    into their commit's own folder, so that a stream over those folders sees committed rows only.
     """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     folders: Sequence[str] = ()
+    order: Sequence[str] = ()
+    streamed: bool = False
 
     @property
     def schema(self) -> str:
@@ -61,12 +75,28 @@ class Write:
     replace: bool = False
     instead_of: Sequence[str] = ()
 
+    @property
+    def feeds_streams(self) -> bool:
+        return self.table.streamed and not self.replace and not self.instead_of
+
+
+class NewFiles(NamedTuple):
+    """What an adopted folder has gained since a mark, and its ``mark`` now.
+
+    ``rows`` is None if it has gained nothing. Unless the earlier files are ``intact``, they are all its rows.
+    """
+
+    rows: DataFrame | None
+    mark: FileMark | None
+    intact: bool
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """All tables as of one commit.
 
     ``adopted`` maps tables to existing Parquet data that is read in place, under the parts.
+    Others may add files to it at any time.
     """
 
     spark: SparkSession
@@ -82,35 +112,80 @@ class Snapshot:
     def read(self, table: Table, keys_of: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it was never written.
 
-        ``keys_of``, rows with distinct keys, keeps only those keys. That happens before the
-        parts are laid over each other, so a small batch does not shuffle a large table.
+        ``keys_of`` keeps only the keys of those rows. Their range reaches the scans, and they
+        are picked before the parts are laid over each other, so a small batch costs little.
         """
         if not self.has(table):
             return table.empty(self.spark)
-        if table.name in self.adopted:
-            base = _narrowed(self.spark.read.schema(table.schema).parquet(self.adopted[table.name]), table, keys_of)
-        else:
-            base = self._read_parts(table, self.parts[table.name][:1], keys_of)
-        if not self.later_parts(table):
-            return base.selectExpr(*table.columns)
-        later = self._read_parts(table, self.later_parts(table), keys_of)
-        kept = base.join(later, list(table.key), "left_anti") if table.key else base
+        layers = self._base_and_later(table)
+        if keys_of is not None:
+            span, key = within_spans(keys_of, table.key), list(table.key)
+            layers = [rows.where(span).join(keys_of.select(key), key, "left_semi") for rows in layers]
+        if len(layers) == 1:
+            return layers[0].selectExpr(*table.columns)
+        later = _latest(table, layers[1], self.later_parts(table))
+        kept = layers[0].join(later, list(table.key), "left_anti") if table.key else layers[0]
         return kept.unionByName(later).selectExpr(*table.columns)
 
+    def read_where(self, table: Table, condition: Column) -> DataFrame:
+        """The current rows that meet a selective condition; only keys that ever met it are looked into."""
+        if not table.key or not self.later_parts(table):
+            return self.read(table).where(condition)
+        ever = union_all(rows.where(condition).select(*table.key) for rows in self._base_and_later(table))
+        return self.read(table, keys_of=ever).where(condition)
+
+    def new_files(self, table: Table, since: FileMark | None) -> NewFiles:
+        """The files that were added to the table's adopted data after the mark was taken."""
+        if table.name not in self.adopted:
+            return NewFiles(None, None, since is None)
+        mark, intact = compare_files(self.spark, self.adopted[table.name], since)
+        if not intact:
+            return NewFiles(self._read_adopted(table), mark, False)
+        return NewFiles(None if mark == since else self._read_adopted(table).where(newer_than(since)), mark, True)
+
+    def last_change(self, table: Table) -> str:
+        """Names the last write that changed the table's rows; later writes have greater names."""
+        return _change_of(self.parts[table.name][-1]) if self.parts.get(table.name) else ""
+
+    def written_after(self, table: Table, change: str) -> DataFrame:
+        """The current rows of the parts written after that change, which may have been merged with earlier ones."""
+        parts = [part for part in self.parts.get(table.name, []) if _change_of(part) > change]
+        return _latest(table, self._read_parts(table, parts), parts) if parts else table.empty(self.spark)
+
     def later_parts(self, table: Table) -> list[str]:
         """The parts that lie over the adopted data or, without that, over the first part."""
         return self.parts.get(table.name, [])[0 if table.name in self.adopted else 1 :]
 
-    def merged(self, table: Table) -> Write:
-        """The write that makes one part of all the later ones."""
-        parts = self.later_parts(table)
-        return Write(table, self._read_parts(table, parts), instead_of=parts)
+    def merged(self, table: Table, parts: Sequence[str] | None = None) -> Write:
+        """The write that makes one sorted part of the last ``parts``, by default of all the later ones."""
+        parts = parts or self.later_parts(table)
+        rows = _latest(table, self._read_parts(table, parts), parts)
+        if order := table.order or table.key:
+            # The hash keeps the rows of a hot value from all going to one task.
+            rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
+        return Write(table, rows, instead_of=parts)
 
-    def _read_parts(self, table: Table, parts: Sequence[str], keys_of: DataFrame | None = None) -> DataFrame:
+    def _base_and_later(self, table: Table) -> list[DataFrame]:
+        if table.name in self.adopted:
+            base = self._read_adopted(table)
+        else:
+            base = self._read_parts(table, self.parts[table.name][:1]).drop("part")
+        return [base, self._read_parts(table, self.later_parts(table))] if self.later_parts(table) else [base]
+
+    def _read_adopted(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self.adopted[table.name])
+
+    def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(f"{table.schema}, part string").option("basePath", folder)
-        rows = _narrowed(reader.parquet(*(f"{folder}/part={part}" for part in parts)), table, keys_of)
-        return (last_per_key(rows, table.key, ["part"]) if table.key and len(parts) > 1 else rows).drop("part")
+        if not table.streamed:
+            reader = self.spark.read.schema(f"{table.schema}, part string").option("basePath", folder)
+            return reader.parquet(*(f"{folder}/part={part}" for part in parts))
+
+        def folder_of(part: str) -> str:
+            in_commit = re.fullmatch(r".*@(\d+)", part)
+            return added_folder(self.root, table, in_commit[1]) if in_commit else f"{folder}/part={part}"
+
+        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*map(folder_of, parts))
 
 
 class Warehouse:
@@ -136,60 +211,77 @@ class Warehouse:
         document = self._log.read(version)
         return Snapshot(self.spark, self.root, version, document["adopted"], document["parts"], document["progress"])
 
-    def commit(
-        self,
-        basis: Snapshot,
-        writes: Sequence[Write] = (),
-        progress: Mapping[str, Any] | None = None,
-        shared: bool = False,
-    ) -> int:
+    def commit(self, basis: Snapshot, writes: Sequence[Write] = (), progress: Mapping[str, Any] | None = None) -> int:
         """Store writes that were computed from ``basis``, and return the new version.
 
         A ``progress`` entry of None is dropped. The commit fails if the rows of one of its
-        tables, or one of its entries, changed since ``basis``. Writers that have divided
-        their work pass ``shared`` to add to the same tables; their rows then rank by basis,
-        whoever commits first.
+        tables, or one of its entries, changed since ``basis``.
         """
-        progress = progress or {}
+        progress, pending = progress or {}, self._log.hidden_folder()
         named = [(write, _part_name(write, basis)) for write in writes]
-        side_by_side(self.spark, (partial(self.write_part, write, part) for write, part in named))
+
+        def folder_of(write: Write, part: str) -> str:
+            name = write.table.name
+            return f"{pending}/{name}" if write.feeds_streams else f"{self.root}/{name}/part={part}"
+
+        side_by_side(self.spark, (partial(self.write_part, write, folder_of(write, part)) for write, part in named))
         while True:
             last = self.snapshot()
             clashes = [name for name in progress if last.progress.get(name) != basis.progress.get(name)]
-            clashes += [write.table.name for write in writes if not shared and _is_outdated(write, basis, last)]
+            clashes += [write.table.name for write in writes if _is_outdated(write, basis, last)]
             if clashes:
                 raise ConcurrentChange(f"Changed by another run: {', '.join(clashes)}")
-            if self._log.commit(last.version + 1, _document_after(last, named, progress)):
+            if self._log.commit(last.version + 1, _document_after(last, named, progress), pending):
+                self._merge_small_parts([write.table for write in writes])
                 return last.version + 1
 
-    def write_part(self, write: Write, part: str) -> None:
+    def write_part(self, write: Write, folder: str) -> None:
         """Write the files of one table; no reader sees them before the commit."""
-        table = write.table
-        writer = table.conform(write.rows).write.partitionBy(*table.folders)
-        writer.parquet(f"{self.root}/{table.name}/part={part}")
+        write.table.conform(write.rows).write.partitionBy(*write.table.folders).parquet(folder)
+
+    def _merge_small_parts(self, tables: Sequence[Table]) -> None:
+        last = self.snapshot()
+        tails = {table: last.later_parts(table)[-MERGED_AT_ONCE:] for table in tables}
+        merges = [
+            last.merged(table, tail)
+            for table, tail in tails.items()
+            if len(tail) == MERGED_AT_ONCE and _times_merged(tail[0]) <= _times_merged(tail[-1])
+        ]
+        if merges:
+            with suppress(ConcurrentChange):
+                self.commit(last, merges)
+
 
+def added_folder(root: str, table: Table, version: str = "*") -> str:
+    """Where a commit keeps the rows that it added to a streamed table; by default, the pattern of all such folders."""
+    return f"{root}/commits/commit={version}/{table.name}"
 
-def _narrowed(rows: DataFrame, table: Table, keys_of: DataFrame | None) -> DataFrame:
-    return rows if keys_of is None else rows.join(keys_of.select(*table.key), list(table.key), "left_semi")
+
+def _latest(table: Table, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    return (last_per_key(rows, table.key, ["part"]) if table.key and len(parts) > 1 else rows).drop("part")
 
 
 def _part_name(write: Write, basis: Snapshot) -> str:
-    """Names sort in the order in which rows apply, so a merge is named after the last part in it."""
+    """Names sort in the order in which rows apply, so a merge is named after the last change in it."""
     if write.instead_of:
-        return f"{_last_change(write.instead_of)}_{uuid.uuid4().hex}"
+        times = max(map(_times_merged, write.instead_of)) + 1
+        return f"{_change_of(write.instead_of[-1])}_{times}_{uuid.uuid4().hex}"
     return f"{basis.version:012d}-{uuid.uuid4().hex}"
 
 
-def _last_change(parts: Sequence[str] | None) -> str | None:
-    return parts[-1].partition("_")[0] if parts else None
+def _change_of(part: str) -> str:
+    return part.partition("_")[0]
+
+
+def _times_merged(part: str) -> int:
+    return int(found[1]) if (found := re.search(r"_(\d+)_", part)) else 0
 
 
 def _is_outdated(write: Write, basis: Snapshot, last: Snapshot) -> bool:
     """A merge changes no rows, so it and other writes do not stand in each other's way."""
-    name = write.table.name
     if write.instead_of:
-        return not set(write.instead_of) <= set(last.parts[name])
-    return _last_change(last.parts.get(name)) != _last_change(basis.parts.get(name))
+        return not set(write.instead_of) <= set(last.parts[write.table.name])
+    return last.last_change(write.table) != basis.last_change(write.table)
 
 
 def _document_after(last: Snapshot, writes: Sequence[tuple[Write, str]], progress: Mapping[str, Any]) -> dict:
@@ -199,6 +291,7 @@ def _document_after(last: Snapshot, writes: Sequence[tuple[Write, str]], progres
         if write.replace:
             adopted.pop(name, None)
             parts.pop(name, None)
-        parts[name] = sorted({*parts.get(name, []), part} - set(write.instead_of))
+        listed = f"{part}@{last.version + 1}" if write.feeds_streams else part
+        parts[name] = sorted({*parts.get(name, []), listed} - set(write.instead_of))
     entries = {name: value for name, value in {**last.progress, **progress}.items() if value is not None}
     return {"adopted": adopted, "parts": parts, "progress": entries}

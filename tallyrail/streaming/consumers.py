@@ -16,6 +16,7 @@ from tallyrail.functions.money import TOTAL_TYPE
 from tallyrail.functions.times import HOUR_MICROS, micros_between
 from tallyrail.operators.decoding import decode_messages, well_formed_messages
 from tallyrail.operators.merging import join_aggregate, later_than_stored, touched_by
+from tallyrail.operators.pruning import within_spans
 from tallyrail.operators.records import first_per_key, last_per_key, union_all
 from tallyrail.session import cached, spread
 from tallyrail.sources.catalog import MESSAGES, POSITION_TYPES
@@ -57,7 +58,9 @@ CONTRIBUTIONS = Table(
 )
 
 PAYMENT_SIGHTINGS = Table(
-    "payment_sightings", {"payment_id": "bigint", "event_type": "string", "published_at": "timestamp"}
+    "payment_sightings",
+    {"payment_id": "bigint", "event_type": "string", "published_at": "timestamp"},
+    order=["payment_id"],
 )
 PAYMENT_COMPLETION = Table(
     "payment_completion",
@@ -73,7 +76,9 @@ PAYMENT_COMPLETION = Table(
 
 _WINDOW_KEY = {"account_id": "bigint", "window_start": "timestamp"}
 WINDOW_SIGHTINGS = Table(
-    "window_sightings", {**_WINDOW_KEY, "transaction_id": "bigint", "event_timestamp": "timestamp"}
+    "window_sightings",
+    {**_WINDOW_KEY, "transaction_id": "bigint", "event_timestamp": "timestamp"},
+    order=["window_start"],
 )
 ACCOUNT_BURSTS = Table(
     "account_bursts",
@@ -162,13 +167,14 @@ def _keep_summary(
     """Store what each batch shows, and summarize again the keys that it touches.
 
     These summaries need all sightings of a key. Kept as rows of a table, and not as one
-    value of streaming state, those of a hot key need not fit in one task.
+    value of streaming state, those of a hot key need not fit in one task. Only the sightings
+    within the batch's range of keys are read.
     """
 
     def update(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
         with cached(observe(batch).distinct()) as new:
-            new.count()
-            known = new.unionByName(touched_by(layers.read(sightings), new, summary.key))
+            nearby = layers.read(sightings).where(within_spans(new, summary.key))
+            known = new.unionByName(touched_by(nearby, new, summary.key))
             site.commit(layers, [Write(sightings, new), Write(summary, summarize(known))], progress)
 
     run_stream(site, summary.name, message_stream(site, pace), update, pace)

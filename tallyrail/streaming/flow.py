@@ -3,42 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import ENTITIES, HEADLINE, LOG_ORDER, POSITION, RECORD
+from tallyrail.entities import BUSINESS_COLUMNS, ENTITIES, HEADLINE, LOG_ORDER, POSITION, RECORD
 from tallyrail.functions.times import run_time
+from tallyrail.operators.constraints import INSERTED
 from tallyrail.operators.decoding import decode_messages
-from tallyrail.operators.landing import near_positions
-from tallyrail.operators.merging import later_than_stored, touched_by
+from tallyrail.operators.merging import later_than_stored
+from tallyrail.operators.pruning import near_positions, within_spans
 from tallyrail.operators.records import last_per_key, to_records, union_all
 from tallyrail.operators.staging import STAGED_COLUMNS, assess
 from tallyrail.operators.validation import dead_letter_reason
 from tallyrail.plans.extract import required_marks
-from tallyrail.plans.ingest import land
-from tallyrail.plans.process import exclusive_turn, plan_batch, process, stage_writes
-from tallyrail.session import cached
+from tallyrail.plans.ingest import ingest, land
+from tallyrail.plans.loading import RECEIPTS, load
+from tallyrail.plans.process import plan_batch, process, stage_writes, with_processed_counts
+from tallyrail.plans.upkeep import requeue
+from tallyrail.session import cached, side_by_side
 from tallyrail.sources.broker import Broker
-from tallyrail.sources.catalog import CORE, CORE_TABLES, MARKS, MESSAGES, OUTCOMES, RAW, STAGE_TABLES
+from tallyrail.sources.catalog import CORE, CORE_TABLES, INSERTS, MARKS, MESSAGES, RAW, REQUEUED, STAGE_TABLES
+from tallyrail.sources.folders import CommitLog
 from tallyrail.sources.layers import IS_WAITING, Installation, Layers
 from tallyrail.sources.warehouse import Table, Write
 from tallyrail.streaming.runner import CATCH_UP, Pace, message_stream, run_batches, run_stream, table_stream
 
-DEAD_MESSAGES = Table("dead_messages", {**MESSAGES.columns, "reason": "string"})
+DEAD_MESSAGES = Table("dead_messages", {**MESSAGES.columns, "reason": "string"}, order=POSITION)
 
 
-def stream_extract_events(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Publish core rows above the starting marks as they arrive, even after higher ids.
+def follow_core(site: Installation, pace: Pace) -> None:
+    """Publish the core rows above the starting marks as they arrive, even after higher ids.
 
-    The stream's checkpoint takes the place of the marks, which are read once and not moved.
+    The marks are copied beside the stream's checkpoint at its first start, and are not moved.
     """
-    site = Installation.open(spark, data_dir, work_dir, [*CORE_TABLES, MARKS])
-    marks = required_marks(site.layers().marks(), ENTITIES)
+    start = CommitLog(site.spark, f"{site.root}/streams/extract_start")
+    if start.last() < 0:
+        start.commit(0, {e.name: mark for e, mark in required_marks(site.layers().marks(), ENTITIES).items()})
+    marks = start.read(0)
     records = union_all(
-        to_records(table_stream(site, CORE[entity], pace).where(F.col(entity.id_column) > marks[entity]), entity)
+        to_records(table_stream(site, CORE[entity], pace).where(F.col(entity.id_column) > marks[entity.name]), entity)
         for entity in ENTITIES
     )
 
@@ -47,9 +52,16 @@ def stream_extract_events(
             site.topics.publish(batch, run_time(None), progress)
 
     run_batches(site, "extract", records, publish, pace)
-    return site.topics.read().selectExpr(
-        "kafka_topic", "record_id AS event_id", "message_key", "event_type", "event_timestamp"
-    )
+
+
+def stream_extract_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Publish new core rows continuously, and describe the messages that this stream has sent."""
+    site = Installation.open(spark, data_dir, work_dir, [*CORE_TABLES, MARKS])
+    follow_core(site, pace)
+    own = site.topics.read().where("from_stream")
+    return own.selectExpr("kafka_topic", "record_id AS event_id", "message_key", "event_type", "event_timestamp")
 
 
 def follow_topics(site: Installation, pace: Pace, broker: Broker | None = None, and_process: bool = False) -> None:
@@ -75,36 +87,80 @@ def ingest_raw_events(
     return landed_here.select(*POSITION, "id", "event_id", "event_type", "payload", "processing_status")
 
 
-def stream_process_raw_events(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Validate raw events as their files arrive and merge them into the stage tables.
+def follow_backlog(site: Installation, pace: Pace) -> None:
+    """Process raw events as they are added, landed or requeued, unless another job has finished them by then.
 
     The highest raw id wins even if it arrives first, and positions are checked against the
     stage tables as they were at the start, so the order of arrival does not matter.
     """
-    site = Installation.open(spark, data_dir, work_dir, [RAW, *STAGE_TABLES])
-    holders = site.layers(0).stage_records()
-
-    def merge(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
-        waiting = batch.join(layers.read(OUTCOMES, keys_of=batch), "id", "left_anti")
-        with cached(assess(waiting, near_positions(holders, batch))) as assessed:
+    at_start = site.layers(0)
+
+    def merge(ids: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
+        waiting = layers.raw_events().where(within_spans(ids, ["id"])).where(IS_WAITING).join(ids, "id", "left_semi")
+        holders = at_start.stage_records()
+        if any(map(at_start.snapshot.has, STAGE_TABLES)):
+            holders = holders.where(near_positions(waiting))
+        with cached(assess(waiting, holders)) as assessed:
             writes = plan_batch(assessed, run_time(None)).writes
-            site.commit(layers, _unless_overtaken(layers, writes, ["raw_id"]), {**progress, **exclusive_turn(layers)})
+            site.commit(layers, _unless_overtaken(layers, writes, ["raw_id"]), progress)
 
-    run_stream(site, "process", table_stream(site, RAW, pace).where(IS_WAITING), merge, pace)
+    arrivals = table_stream(site, RAW, pace).where(IS_WAITING).select("id")
+    run_stream(site, "process", arrivals.union(table_stream(site, REQUEUED, pace)), merge, pace)
+
+
+def stream_process_raw_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Validate raw events continuously, merge them into the stage tables, and return the staged records."""
+    site = Installation.open(spark, data_dir, work_dir, [RAW, *STAGE_TABLES])
+    follow_backlog(site, pace)
     return site.layers().stage_records().select(*RECORD, "raw_id", *HEADLINE)
 
 
+def stream_process_landed_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Let the continuous processor catch up with the backlog, then with an ingest run, then with a requeue.
+
+    The three jobs share only the stored tables, and the stage tables start empty. Returns the
+    staged records, each with the number of its events that were processed.
+    """
+    site = Installation.resume(spark, data_dir, work_dir, [RAW, MESSAGES])
+    follow_backlog(site, CATCH_UP)
+    for other_job in (ingest, requeue):
+        other_job(site)
+        follow_backlog(site, CATCH_UP)
+    return with_processed_counts(site.layers()).select(*RECORD, *HEADLINE, *POSITION, "events_processed")
+
+
+def stream_inserts_to_stage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Let the three continuous jobs catch up, load the offered inserts, and let them catch up again.
+
+    Topics, raw and stage tables start empty. Returns the staged records, each with the
+    request that inserted it, if any did.
+    """
+    site = Installation.resume(spark, data_dir, work_dir, [*CORE_TABLES, MARKS, *INSERTS.values()])
+
+    def catch_up() -> None:
+        for follow in (follow_core, follow_topics, follow_backlog):
+            follow(site, CATCH_UP)
+
+    catch_up()
+    side_by_side(spark, (partial(load, site, entity, site.read(INSERTS[entity])) for entity in ENTITIES))
+    catch_up()
+    receipts = union_all(to_records(site.read(RECEIPTS[entity]), entity) for entity in ENTITIES)
+    requests = receipts.where(F.col("outcome") == INSERTED).select(*RECORD, "request_id")
+    staged = site.layers().stage_records().join(requests, RECORD, "left")
+    return staged.select(*requests.columns, *BUSINESS_COLUMNS[1:], "event_timestamp")
+
+
 def stream_topics_to_stage(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the stage tables straight from the topics: a record's last good message in log order wins.
 
-    The stage tables start empty. Messages that are not well-formed go to a dead-letter
-    table, each position once.
+    In a new installation the stage tables start empty. Messages that are not well-formed go
+    to a dead-letter table, each position once.
     """
-    site = Installation.start(spark, data_dir, work_dir, [MESSAGES])
+    site = Installation.resume(spark, data_dir, work_dir, [MESSAGES])
 
     def merge(batch: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
         decoded = decode_messages(batch).select(
@@ -119,8 +175,9 @@ def stream_topics_to_stage(
             good = decoded.where("reason IS NULL").select(*STAGED_COLUMNS, "published_at")
             upserts = stage_writes(last_per_key(good, RECORD, LOG_ORDER), run_time(None))
             dead = decoded.where("reason IS NOT NULL").dropDuplicates(POSITION)
-            unseen = dead.join(touched_by(layers.read(DEAD_MESSAGES), dead, POSITION), POSITION, "left_anti")
-            writes = [*_unless_overtaken(layers, upserts, LOG_ORDER), Write(DEAD_MESSAGES, unseen)]
+            if layers.snapshot.has(DEAD_MESSAGES):
+                dead = dead.join(layers.read(DEAD_MESSAGES).where(near_positions(dead)), POSITION, "left_anti")
+            writes = [*_unless_overtaken(layers, upserts, LOG_ORDER), Write(DEAD_MESSAGES, dead)]
             site.commit(layers, writes, progress)
 
     run_stream(site, "topics_to_stage", message_stream(site, pace), merge, pace)
@@ -131,7 +188,9 @@ def _unless_overtaken(layers: Layers, writes: Sequence[Write], order: Sequence[s
     """The writes without the stage rows whose record already has a row that is later in ``order``."""
 
     def still_due(write: Write) -> Write:
+        if write.table not in STAGE_TABLES or not layers.snapshot.has(write.table):
+            return write
         stored = layers.read(write.table, keys_of=write.rows)
         return Write(write.table, later_than_stored(write.rows, stored, write.table.key, order))
 
-    return [still_due(write) if write.table in STAGE_TABLES else write for write in writes]
+    return side_by_side(layers.snapshot.spark, (partial(still_due, write) for write in writes))

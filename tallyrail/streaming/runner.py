@@ -8,17 +8,29 @@ event counts however late it comes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrail.session import default_settings
 from tallyrail.sources.catalog import MESSAGES
 from tallyrail.sources.folders import Location, stream_parquet
 from tallyrail.sources.layers import Installation, Layers
-from tallyrail.sources.warehouse import Table, Write
+from tallyrail.sources.warehouse import ConcurrentChange, Table, Write, added_folder
 
 BATCH_BYTES_PER_CORE = 256 << 20
+STATE_PARTITIONS = 16
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State is kept on disk, as it grows without a watermark.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _SHUFFLE_PARTITIONS: str(STATE_PARTITIONS),
+}
 
 BatchHandler = Callable[[DataFrame, Layers, Mapping[str, int]], object]
 
@@ -28,11 +40,14 @@ class Pace:
     """How a stream runs.
 
     With ``every``, such as ``"1 minute"``, it runs until it is stopped; without, it catches
-    up and ends. ``max_bytes`` bounds the files of one batch.
+    up and ends. ``max_bytes`` bounds the files of one batch. A stream's first start fixes
+    the number of its ``state_partitions`` for good; the default is the session's number of
+    shuffle partitions if that is set, and else ``STATE_PARTITIONS``.
     """
 
     every: str | None = None
     max_bytes: int | None = None
+    state_partitions: int | None = None
 
     def batch_bytes(self, spark: SparkSession) -> int:
         return self.max_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -42,31 +57,34 @@ CATCH_UP = Pace()
 
 
 def table_stream(site: Installation, table: Table, pace: Pace) -> DataFrame:
-    """An input table of the installation, and the files that are added to it."""
-    path = site.warehouse.snapshot(0).adopted[table.name]
-    return stream_parquet(site.spark, path, table.schema, pace.batch_bytes(site.spark))
+    """Each row of a streamed table once: those of its adopted files, and those that commits add."""
+    added = added_folder(site.root, table)
+    committed = stream_parquet(site.spark, added, table.schema, pace.batch_bytes(site.spark), recursive=True)
+    return _with_adopted(committed, site, table, pace)
 
 
 def message_stream(site: Installation, pace: Pace) -> DataFrame:
     """All topics as one stream, from the earliest message."""
-    published = site.topics.stream(pace.batch_bytes(site.spark))
-    if not site.warehouse.snapshot(0).has(MESSAGES):
-        return published
-    return table_stream(site, MESSAGES, pace).unionByName(published)
+    return _with_adopted(site.topics.stream(pace.batch_bytes(site.spark)), site, MESSAGES, pace)
 
 
 def run_stream(
     site: Installation, name: str, rows: DataFrame, handle: BatchHandler, pace: Pace, output_mode: str = "append"
 ) -> None:
-    """Call ``handle`` with each new batch, the current layers and the progress to commit with it."""
+    """Call ``handle`` with each new batch, the current layers and the progress to commit with it.
+
+    If another job changes the same tables first, the batch is handled again on top of that.
+    """
 
     def on_batch(batch: DataFrame, progress: Mapping[str, int]) -> None:
         layers = site.layers()
-        if all(number > layers.progress.get(entry, -1) for entry, number in progress.items()):
-            handle(batch, layers, progress)
-        else:
-            # Stateful operators keep their state only if the batch is computed to its end.
-            batch.write.format("noop").mode("append").save()
+        while all(number > layers.progress.get(entry, -1) for entry, number in progress.items()):
+            with suppress(ConcurrentChange):
+                handle(batch, layers, progress)
+                return
+            layers = site.layers()
+        # Stateful operators keep their state only if the batch is computed to its end.
+        batch.write.format("noop").mode("append").save()
 
     run_batches(site, name, rows, on_batch, pace, output_mode)
 
@@ -89,7 +107,7 @@ def run_batches(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(with_progress)
-    with _state_settings(site.spark):
+    with _state_settings(site.spark, pace):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
@@ -108,20 +126,19 @@ def keep_aggregate(site: Installation, table: Table, aggregate: DataFrame, pace:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults that a stream copies when it starts: state on disk, as it grows without a watermark."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """The settings that a stream copies when it starts."""
+    with default_settings(spark, _STATE_SETTINGS):
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, pace.state_partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def _with_adopted(rows: DataFrame, site: Installation, table: Table, pace: Pace) -> DataFrame:
+    path = site.warehouse.snapshot(0).adopted.get(table.name)
+    if path is None:
+        return rows
+    return stream_parquet(site.spark, path, table.schema, pace.batch_bytes(site.spark)).unionByName(rows)

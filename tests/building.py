@@ -46,12 +46,14 @@ class Bank:
         for table in INPUT_TABLES:
             self.add(table, [])
 
-    def add(self, table: Table, rows: Iterable[dict]) -> None:
+    def add(self, table: Table, rows: Iterable[dict]) -> Path:
         folder = Path(self.data_dir, f"{table.name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         own_columns = ORIGIN_TYPES if table in (RAW, *STAGE_TABLES) else ()
         types = {column: sql_type for column, sql_type in table.columns.items() if column not in own_columns}
-        pq.write_table(_arrow(rows, types), folder / f"{len(list(folder.iterdir()))}.parquet")
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(_arrow(rows, types), file)
+        return file
 
     def site(self) -> Installation:
         """The installation, opened anew as after a restart."""
@@ -60,6 +62,13 @@ class Bank:
     def run(self, job, **parameters) -> DataFrame:
         return job(self.spark, self.data_dir, self.work_dir, **parameters)
 
+    def result(self, job, *columns: str, **parameters) -> set[tuple]:
+        """The job's rows, or just some of their columns, which must all differ."""
+        rows = job(self.spark, self.data_dir, **parameters).select(*columns or "*").toArrow().to_pylist()
+        distinct = {tuple(row.values()) for row in rows}
+        assert len(distinct) == len(rows)
+        return distinct
+
 
 def frame(spark: SparkSession, rows: Iterable[dict], **types: str) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, types))

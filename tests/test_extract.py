@@ -16,6 +16,7 @@ from tallyrail.operators.envelopes import with_address, with_envelope
 from tallyrail.operators.records import to_records
 from tallyrail.plans.extract import MissingMark, extract, extract_payments, extract_run_results, publish_keyed_log
 from tallyrail.plans.flow import run_flow
+from tallyrail.plans.ingest import ingest
 from tallyrail.plans.repair import backfill_lost_records, republish_changed_records
 from tallyrail.sources.catalog import CORE, MARKS, MESSAGES, RAW, STAGE
 from tallyrail.sources.topics import TopicFolders
@@ -154,5 +155,8 @@ def test_republishing_brings_changed_rows_to_the_stage_table(bank):
     bank.add(CORE[CREDIT], [core_row(CREDIT, 1), *(core_row(CREDIT, i, term_months=None) for i in (2, 3))])
     bank.add(STAGE[CREDIT], [stage_row(CREDIT, i, i) for i in (1, 2, 3)])
     assert [row.record_id for row in bank.run(republish_changed_records).collect()] == [2]
+    assert bank.run(republish_changed_records).isEmpty()
+    ingest(bank.site())
+    assert bank.run(republish_changed_records).isEmpty()
     run_flow(bank.site())
     assert bank.run(reconcile_core_with_stage).isEmpty()

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyrail.audits.reconciliation import reconcile_core_with_stage
 from tallyrail.entities import CREDIT, PAYMENTS, TRANSACTIONS
+from tallyrail.plans import drills
 from tallyrail.plans.drills import stop_before_writing
+from tallyrail.plans.export import export_stage
 from tallyrail.plans.flow import LayersDisagree, check_first_load, initial_load, run_end_to_end, run_flow
+from tallyrail.plans.process import process
+from tallyrail.reports.operations import flow_status
 from tallyrail.sources.catalog import CORE, MARKS, MESSAGES, OUTCOMES, RAW
 from tests.building import core_row, envelope, marks, message, minutes, raw_event
 from tests.comparing import rows_of
@@ -50,8 +56,44 @@ def test_a_rerun_after_a_stop_gives_the_same_tables(bank, failing):
     )
     bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, i) for i in (1, 2, 3)])
 
-    stop_before_writing(bank.site(), failing, run_flow)
+    assert stop_before_writing(bank.site(), failing, run_flow)
     staged = rows_of(bank.run(run_end_to_end), "record_id")
     assert [row["status"] for row in staged] == ["FROM_RAW", "FROM_TOPIC", "CREATED"]
     again = run_flow(bank.site())
     assert (sum(run.published for run in again.extracts), again.ingest, again.process) == (0, (0, 0), (0, 0, 0))
+
+
+def test_a_file_that_is_added_to_the_messages_is_landed_by_the_next_run(spark, bank):
+    def not_landed() -> int:
+        return sum(row.not_landed for row in flow_status(spark, bank.work_dir).collect())
+
+    bank.add(MARKS, marks())
+    assert bank.run(run_end_to_end).isEmpty()
+    bank.add(MESSAGES, [message(PAYMENTS, 1, envelope(PAYMENTS, 7))])
+    assert not_landed() == 1
+    assert [row.record_id for row in bank.run(run_end_to_end).collect()] == [7]
+    assert not_landed() == 0
+
+
+def test_exports_are_plain_folders_written_only_after_a_change(bank):
+    def exports() -> list[str]:
+        export_stage(bank.site())
+        return sorted(f"{path.parent.name}/{path.name}" for path in Path(bank.work_dir).glob("exports/*/*"))
+
+    bank.add(RAW, [raw_event(i, PAYMENTS, envelope(PAYMENTS, 1, amount=i)) for i in (1, 2)])
+    process(bank.site(), 1)
+    first = exports()
+    assert first == exports() == [f"stage_{name}/commit=0" for name in ("credit", "payments", "transactions")]
+    process(bank.site(), 1)
+    assert set(exports()) - set(first) == {"stage_payments/commit=1"}
+    current = pq.read_table(Path(bank.work_dir, "exports/stage_payments/commit=1"))
+    assert current["amount"].to_pylist() == [2]
+    assert current.column_names == pq.read_table(Path(bank.data_dir, "stage_payments.parquet")).column_names
+
+
+def test_a_drill_whose_stop_does_not_fire_fails(spark, bank, monkeypatch):
+    bank.add(MARKS, marks())
+    bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, 1)])
+    monkeypatch.delattr(drills._FailingWarehouse, "write_part")
+    with pytest.raises(RuntimeError, match="did not fire"):
+        drills.extract_restart_after_stop(spark, bank.data_dir)

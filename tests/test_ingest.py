@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tallyrail.entities import CREDIT, PAYMENTS
-from tallyrail.operators import landing
+from tallyrail.operators.pruning import near_positions
 from tallyrail.plans.ingest import UNREADABLE_LINES, arrivals, ingest, replay_dump
 from tallyrail.sources.catalog import MESSAGES, POSITION_TYPES, QUARANTINE, RAW
 from tallyrail.sources.dumps import write_dump
@@ -48,12 +48,33 @@ def test_a_dump_comes_back_unchanged_and_only_once(spark, bank, tmp_path):
     assert sorted(row.unreadable_line for row in bank.site().read(UNREADABLE_LINES).collect()) == sorted(unreadable)
 
 
-def test_history_is_narrowed_to_the_offsets_of_a_batch(spark, monkeypatch):
+def test_history_is_narrowed_to_the_offsets_of_a_batch(spark):
     history = frame(spark, [position(entity, i) for entity in (CREDIT, PAYMENTS) for i in range(10)], **POSITION_TYPES)
     odd_topic = {**position(CREDIT, 1), "kafka_topic": "it's"}
     batch = frame(
         spark, [position(CREDIT, 4), position(CREDIT, 6), position(PAYMENTS, None), odd_topic], **POSITION_TYPES
     )
-    assert rows_of(landing.near_positions(history, batch), "kafka_offset") == [position(CREDIT, i) for i in (4, 5, 6)]
-    monkeypatch.setattr(landing, "MAX_PRUNED_PARTITIONS", 1)
-    assert landing.near_positions(history, batch).count() == 20
+    assert rows_of(history.where(near_positions(batch)), "kafka_offset") == [position(CREDIT, i) for i in (4, 5, 6)]
+
+
+def test_history_is_narrowed_with_five_hundred_partitions_too(spark):
+    history = spark.range(500 * 1000).selectExpr(
+        "'topic' AS kafka_topic", "int(id % 500) AS partition_id", "id DIV 500 AS kafka_offset"
+    )
+    batch = history.where("kafka_offset = 990 + partition_id % 7")
+    narrowed = history.where(near_positions(batch))
+    assert batch.subtract(narrowed).isEmpty() and narrowed.count() <= 500 * 7
+
+
+def test_ids_stay_unique_when_others_add_to_the_raw_table(bank):
+    for raw_id in (1, 3, 9):
+        bank.add(RAW, [raw_event(raw_id, PAYMENTS, "{}")])
+        bank.add(MESSAGES, [message(CREDIT, raw_id, "{}")])
+        assert ingest(bank.site()) == (1, 0)
+    assert [row["id"] for row in rows_of(bank.site().read(RAW), "id")] == [1, 2, 3, 4, 9, 10]
+
+
+def test_a_quarantined_position_keeps_out_only_unstorable_messages(bank):
+    for value, expected in (("{", (0, 1)), ("[", (0, 0)), ("{}", (1, 0))):
+        bank.add(MESSAGES, [message(CREDIT, 1, value)])
+        assert ingest(bank.site()) == expected

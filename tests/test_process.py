@@ -1,8 +1,8 @@
-"""Processing: upsert rules, batches, stops and concurrent workers."""
+"""Processing: upsert rules, batches, stops and overlapping runs."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,12 +11,11 @@ import pytest
 from tallyrail.entities import CREDIT, PAYMENTS, TRANSACTIONS
 from tallyrail.plans import process as processing
 from tallyrail.plans.drills import stop_before_writing
-from tallyrail.plans.process import process, upsert_stage_credit
+from tallyrail.plans.process import backlog_oldest_batch, process, upsert_stage_credit
 from tallyrail.plans.upkeep import compact
-from tallyrail.plans.workers import claim_batch, finish_claim, work
 from tallyrail.sources.catalog import OUTCOMES, RAW, STAGE
 from tallyrail.sources.warehouse import ConcurrentChange
-from tests.building import NOON, envelope, minutes, raw_event, stage_row
+from tests.building import envelope, minutes, raw_event, stage_row
 from tests.comparing import rows_of
 
 
@@ -70,9 +69,8 @@ def test_one_entity_is_processed_while_the_others_wait(bank):
     assert process(bank.site()) == (1, 0, 1)
 
 
-def test_batches_take_the_oldest_events(six_events, monkeypatch):
+def test_batches_take_the_oldest_events(six_events):
     assert process(six_events.site(), 1) == (1, 0, 1)
-    monkeypatch.setattr(processing, "MAX_TOP_N", 2)
     assert process(six_events.site(), 3) == (3, 0, 3)
     assert staged_amounts(six_events) == {1: 30, 2: 40}
     assert process(six_events.site(), 3) == (2, 0, 2)
@@ -92,29 +90,32 @@ def test_compaction_keeps_the_rows(six_events):
 
 
 def test_a_stopped_batch_shows_nothing(six_events):
-    stop_before_writing(six_events.site(), OUTCOMES, process)
+    assert stop_before_writing(six_events.site(), OUTCOMES, process)
     assert list(Path(six_events.work_dir, "stage_payments").rglob("*.parquet"))
     assert (staged_amounts(six_events), states(six_events)) == ({}, [("NEW", None)] * 6)
     assert process(six_events.site()) == (6, 0, 6)
     assert staged_amounts(six_events) == {1: 50, 2: 60}
 
 
-def test_the_highest_id_wins_whichever_worker_finishes_first(six_events):
-    site = six_events.site()
-    holders = site.layers().stage_records()
-    claims = [claim_batch(site, size) for size in (2, 3, 5)]
-    assert claim_batch(site, 2) is None
-    with pytest.raises(ConcurrentChange, match="Workers hold"):
-        process(site)
-    assert [finish_claim(site, claim, holders, NOON).total for claim in reversed(claims)] == [1, 3, 2]
-    assert (staged_amounts(six_events), states(six_events)) == ({1: 50, 2: 60}, [("PROCESSED", None)] * 6)
-
-
-def test_an_expired_claim_is_taken_over_and_its_owner_shut_out(six_events):
-    site = six_events.site()
-    holders = site.layers().stage_records()
-    stalled = claim_batch(site, 2, lease=timedelta(0))
-    assert [result.total for result in work(six_events.site(), 4)] == [2, 4]
-    with pytest.raises(ConcurrentChange):
-        finish_claim(site, stalled, holders, NOON)
-    assert staged_amounts(six_events) == {1: 50, 2: 60}
+def test_an_event_that_comes_late_with_a_low_id_is_processed(spark, six_events):
+    process(six_events.site(), None)
+    six_events.add(RAW, [raw_event(15, PAYMENTS, envelope(PAYMENTS, 3))])
+    assert [row.id for row in backlog_oldest_batch(spark, six_events.work_dir).collect()] == [15]
+    assert process(six_events.site(), None) == (1, 0, 1)
+
+    os.utime(six_events.add(RAW, [raw_event(5, PAYMENTS, envelope(PAYMENTS, 4))]), (0, 0))
+    assert process(six_events.site(), 1) == (1, 0, 1)
+    assert states(six_events) == [("PROCESSED", None)] * 8
+
+
+def test_two_overlapping_runs_cannot_both_commit(six_events, monkeypatch):
+    def plan_after_a_rival(*arguments):
+        monkeypatch.undo()
+        assert process(six_events.site(), 1) == (1, 0, 1)
+        return processing.plan_batch(*arguments)
+
+    monkeypatch.setattr(processing, "plan_batch", plan_after_a_rival)
+    with pytest.raises(ConcurrentChange, match="event_outcomes"):
+        process(six_events.site(), 4)
+    assert staged_amounts(six_events) == {1: 10}
+    assert states(six_events) == [("PROCESSED", None)] + [("NEW", None)] * 5

@@ -7,16 +7,22 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyrail.audits.integrity import audit_stage_lineage
 from tallyrail.audits.raw_events import check_stage_positions, validate_envelopes, validate_field_values
 from tallyrail.audits.topics import audit_key_partitions, audit_republished_records
-from tallyrail.entities import PAYMENTS
+from tallyrail.entities import PAYMENTS, TRANSACTIONS
+from tallyrail.operators.landing import unseen_messages
 from tallyrail.operators.merging import join_aggregate
 from tallyrail.plans.process import backlog_oldest_batch, process
 from tallyrail.reports.ledger import account_statements
 from tallyrail.reports.lookups import lookup_account_payments, lookup_core_created_range
 from tallyrail.reports.suspects import duplicate_payment_suspects, flag_unusual_transactions
-from tallyrail.sources.catalog import RAW
-from tests.building import envelope, raw_event
+from tallyrail.sources.catalog import MESSAGES, QUARANTINE, RAW, STAGE
+from tallyrail.sources.layers import read_layers
+from tallyrail.sources.warehouse import Warehouse
+from tallyrail.streaming import consumers
+from tallyrail.streaming.runner import Pace
+from tests.building import envelope, message, raw_event
 
 
 @pytest.fixture
@@ -77,3 +83,69 @@ def test_finished_events_are_not_read_again(bank, plan_of):
     bank.add(RAW, [raw_event(i, PAYMENTS, envelope(PAYMENTS, i)) for i in (7, 8)])
     process(bank.site(), 1)
     assert plan_of(bank.site().layers().backlog()).count("GreaterThan(id,7)") == 2
+
+
+@pytest.fixture
+def last_written(monkeypatch) -> dict[str, DataFrame]:
+    """By table, the rows of the last write."""
+    written, write_part = {}, Warehouse.write_part
+
+    def note(warehouse, write, folder):
+        written[write.table.name] = write.rows
+        write_part(warehouse, write, folder)
+
+    monkeypatch.setattr(Warehouse, "write_part", note)
+    return written
+
+
+def pushed_filters(plan: str, table: str) -> list[str]:
+    """The filters that reach each scan of the table."""
+    return re.findall(rf"Location: .*/{table}[/.].*\n(?:PartitionFilters.*\n)?(PushedFilters.*|)", plan)
+
+
+def test_a_small_batch_prunes_every_part_of_the_stage_table(bank, plan_of, last_written):
+    events = [raw_event(i, PAYMENTS, envelope(PAYMENTS, i), kafka_offset=i % 3) for i in range(4)]
+    bank.add(RAW, events)
+    assert [process(bank.site(), 1).errors for _ in events] == [0, 0, 0, 1]
+    assert len(bank.site().warehouse.snapshot().later_parts(STAGE[PAYMENTS])) == 3
+    scans = pushed_filters(plan_of(last_written["event_outcomes"]), "stage_payments")
+    assert len(scans) > 1 and all("LessThanOrEqual(payment_id,0)" in filters for filters in scans)
+
+
+@pytest.mark.parametrize(
+    ("job", "entity", "result", "history", "column"),
+    [
+        (consumers.stream_payment_completion, PAYMENTS, "payment_completion", "payment_sightings", "payment_id"),
+        (consumers.stream_account_bursts, TRANSACTIONS, "account_bursts", "window_sightings", "window_start"),
+    ],
+)
+def test_a_micro_batch_prunes_the_stored_sightings(bank, plan_of, last_written, job, entity, result, history, column):
+    for i in range(3):
+        bank.add(MESSAGES, [message(entity, i, envelope(entity, i + 1))])
+    bank.run(job, pace=Pace(max_bytes=1))
+    scans = pushed_filters(plan_of(last_written[result]), history)
+    assert scans and all(f"GreaterThanOrEqual({column}," in filters for filters in scans)
+
+
+def test_a_lookup_after_a_commit_still_skips_folders_and_other_accounts(bank, plan_of):
+    bank.add(RAW, [raw_event(i, PAYMENTS, envelope(PAYMENTS, i, status="COMPLETED")) for i in (1, 2)])
+    for _ in range(2):
+        process(bank.site(), 1)
+        found = bank.run(lookup_account_payments, account=501)
+    plan = plan_of(found)
+    assert found.count() == 2 and re.search(r"PartitionFilters: .*month#.*status_folder#\d+ = COMPLETED", plan)
+    assert "EqualTo(account_id,501)" in plan and "EqualTo(debtor_account,501)" in plan
+
+
+def test_only_what_a_join_has_left_is_parsed(spark, data_dir, plan_of):
+    layers = read_layers(spark, data_dir)
+    landing = unseen_messages(layers.read(MESSAGES), layers.read(RAW), QUARANTINE.empty(spark))
+    for rows, join in ((landing, "LeftAnti"), (audit_stage_lineage(spark, data_dir), "LeftSemi")):
+        # The steps are described from the scans upwards.
+        plan = plan_of(rows)
+        assert plan.index(f"Join type: {join}") < plan.index("split(replace(regexp_replace(")
+
+
+def test_usual_values_are_cast_outside_any_lambda(spark, data_dir, plan_of):
+    [projection] = [line for line in plan_of(validate_field_values(spark, data_dir)).splitlines() if "AS usual" in line]
+    assert "cast(found" in projection and "lambdafunction" not in projection

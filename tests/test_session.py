@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tallyrail.scratch import Scratch
 from tallyrail.session import configure, scratch_folder, side_by_side, spread
 
 
@@ -43,3 +45,16 @@ def test_a_failure_waits_for_the_other_actions(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(5).count())])
     assert counts == [5]
+
+
+def test_a_job_leaves_only_its_result_in_scratch_space(spark):
+    def exists(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file:")).exists()
+
+    with Scratch(spark) as scratch:
+        steps = [scratch.store(spark.range(3)) for _ in range(3)]
+        files = [step.inputFiles() for step in steps]
+        scratch.drop(steps[0], spark.range(1))
+        assert list(map(exists, files)) == [False, True, True]
+        result = scratch.keep(steps[2])
+    assert list(map(exists, files)) == [False, False, True] and result.count() == 3

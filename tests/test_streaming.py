@@ -9,13 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyrail.audits.reconciliation import reconcile_core_with_stage
 from tallyrail.entities import PAYMENTS, TRANSACTIONS
-from tallyrail.plans.extract import extract
-from tallyrail.sources.catalog import CORE, CORE_TABLES, MARKS, MESSAGES, OUTCOMES, RAW, STAGE, STAGE_TABLES
+from tallyrail.jobs import all_tables
+from tallyrail.plans.drills import stop_before_writing
+from tallyrail.plans.extract import extract, publish_keyed_log
+from tallyrail.plans.flow import install
+from tallyrail.plans.loading import RECEIPTS, load, load_core_payments
+from tallyrail.plans.process import process
+from tallyrail.plans.upkeep import compact, requeue_failed_events
+from tallyrail.sources.catalog import CORE, CORE_TABLES, INSERTS, MARKS, MESSAGES, OUTCOMES, RAW, STAGE, STAGE_TABLES
 from tallyrail.sources.folders import CommitLog
+from tallyrail.sources.layers import Installation
 from tallyrail.streaming import consumers, flow
 from tallyrail.streaming.runner import Pace
-from tests.building import core_row, envelope, marks, message, minutes, raw_event
+from tests.building import NOON, core_row, envelope, marks, message, minutes, raw_event
 from tests.comparing import assert_matches_sql, rows_of
 
 FILE_BY_FILE = Pace(max_bytes=1)
@@ -111,3 +119,64 @@ def test_following_the_topic_folders_stages_what_extracts_publish(bank):
         flow.follow_topics(bank.site(), Pace(), and_process=True)
     assert sorted(row.payment_id for row in bank.site().read(STAGE[PAYMENTS]).collect()) == [1, 2, 9]
     assert bank.site().read(OUTCOMES).count() == 3
+
+
+def test_inserts_pass_through_three_separate_streams_of_a_fresh_installation(spark, bank):
+    def catch_up() -> list[int]:
+        for job in (flow.stream_extract_events, flow.ingest_raw_events):
+            bank.run(job)
+        return sorted(row.record_id for row in bank.run(flow.stream_process_raw_events).collect())
+
+    def offer(payment_id: int) -> None:
+        bank.add(INSERTS[PAYMENTS], [core_row(PAYMENTS, payment_id, request_id=payment_id, submitted_at=NOON)])
+
+    bank.add(MARKS, marks())
+    bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, 5)])
+    site = Installation.start(spark, bank.data_dir, bank.work_dir, [*CORE_TABLES, MARKS, INSERTS[PAYMENTS]])
+    offer(6)
+    bank.run(load_core_payments)
+    offer(2)
+    requests = site.read(INSERTS[PAYMENTS])
+    assert stop_before_writing(site, RECEIPTS[PAYMENTS], lambda doomed: load(doomed, PAYMENTS, requests))
+    assert catch_up() == [5, 6]
+
+    bank.run(load_core_payments)
+    assert "core_payments" in compact(site, all_tables().values(), max_parts=0, whole=True)
+    assert catch_up() == [2, 5, 6]
+    assert site.topics.read().count() == site.read(RAW).count() == 3
+    assert reconcile_core_with_stage(spark, bank.work_dir).isEmpty()
+
+
+def test_the_extract_stream_keeps_its_starting_marks_and_reports_its_own_messages(bank):
+    bank.add(MARKS, marks())
+    bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, 1)])
+    bank.run(flow.stream_extract_events)
+    bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, 9)])
+    extract(bank.site(), [PAYMENTS])
+    bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, 4)])
+    assert sorted(row.event_id for row in bank.run(flow.stream_extract_events).collect()) == [1, 4, 9]
+
+
+def test_the_processor_takes_requeued_events_and_leaves_finished_ones_alone(bank):
+    bank.add(RAW, [raw_event(1, PAYMENTS, envelope(PAYMENTS, 1), processing_status="ERROR")])
+    bank.add(RAW, [raw_event(2, PAYMENTS, envelope(PAYMENTS, 2))])
+    process(bank.site(), now=NOON)
+    bank.run(requeue_failed_events)
+    assert sorted(row.raw_id for row in bank.run(flow.stream_process_raw_events).collect()) == [1, 2]
+    outcomes = rows_of(bank.site().read(OUTCOMES), "id")
+    assert [(row["processing_status"], row["processed_at"] == NOON) for row in outcomes] == [
+        ("PROCESSED", False), ("PROCESSED", True)
+    ]
+
+
+def test_jobs_that_start_empty_take_an_installation_as_their_data_folder(spark, bank):
+    bank.add(CORE[PAYMENTS], [core_row(PAYMENTS, 1)])
+    install(spark, bank.data_dir, bank.work_dir)
+    assert publish_keyed_log(spark, bank.work_dir).count() == 1
+    assert flow.stream_topics_to_stage(spark, bank.work_dir).count() == 1
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, bank):
+    bank.run(consumers.stream_first_publications, pace=Pace(state_partitions=3))
+    assert len(list(Path(bank.work_dir).glob("streams/first_publications/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tallyrail.plans.derived import decode_typed_events, load_payment_events, re
 from tallyrail.plans.ingest import ingest
 from tallyrail.plans.process import process
 from tallyrail.plans.upkeep import archive_raw_events, quarantine_dead_letters, requeue_failed_events, route_events
-from tallyrail.reports.lookups import lookup_account_transactions
+from tallyrail.reports.lookups import lay_out, lookup_account_transactions
 from tallyrail.sources.catalog import MESSAGES, RAW, STAGE
 from tests.building import NOON, envelope, message, raw_event, stage_row
 from tests.comparing import rows_of
@@ -66,7 +67,7 @@ def test_archived_events_keep_their_positions_and_ids(bank):
     assert [row.raw_id for row in bank.run(rebuild_stage_as_of).collect()] == [2]
 
 
-def test_a_lookup_table_is_made_again_only_after_a_change(bank):
+def test_lookups_see_every_change_without_writing_anything(bank):
     def look_up(**parameters) -> list[int]:
         return sorted(
             row.transaction_id for row in bank.run(lookup_account_transactions, account=501, **parameters).collect()
@@ -78,5 +79,14 @@ def test_a_lookup_table_is_made_again_only_after_a_change(bank):
     bank.add(RAW, [raw_event(3, TRANSACTIONS, envelope(TRANSACTIONS, 3))])
     assert (look_up(), look_up(status=""), look_up(status="COMPLETED")) == ([1, 2], [1], [])
     assert bank.site().warehouse.snapshot().version == 1
+    bank.add(RAW, [raw_event(4, TRANSACTIONS, envelope(TRANSACTIONS, 2, account_id=502))])
     process(bank.site())
-    assert look_up(status="COMPLETED") == [3]
+    files = set(Path(bank.work_dir).rglob("*"))
+    assert (look_up(), look_up(status="COMPLETED")) == ([1, 3], [3])
+    bank.add(STAGE[TRANSACTIONS], [stage_row(TRANSACTIONS, 5, 5), stage_row(TRANSACTIONS, 3, 6)])
+    assert look_up() == [1, 3, 5]
+    os.utime(bank.add(STAGE[TRANSACTIONS], [stage_row(TRANSACTIONS, 7, 7)]), (0, 0))
+    assert look_up() == [1, 3, 5, 7]
+    assert set(Path(bank.work_dir).rglob("*")) == files
+    lay_out(bank.site(), TRANSACTIONS)
+    assert look_up() == [1, 3, 5, 7]

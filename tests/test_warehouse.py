@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from tallyrail.session import side_by_side
+from tallyrail.sources import warehouse as storage
 from tallyrail.sources.folders import CommitLog
 from tallyrail.sources.warehouse import ConcurrentChange, Table, Warehouse, Write
 from tests.building import frame
@@ -70,6 +71,24 @@ def test_a_merge_and_a_write_may_overlap(spark, warehouse, merge_first):
         warehouse.commit(basis, [basis.merged(CURRENT)])
 
 
+def test_many_small_commits_leave_few_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MERGED_AT_ONCE", 3)
+    tables, most = [CURRENT, Table("feed", LOG.columns, streamed=True)], 0
+    for number in range(11):
+        row = {f"n{number:02}": number % 4}
+        warehouse.commit(warehouse.snapshot(), [write(spark, table, **row) for table in tables])
+        most = max(most, *map(len, warehouse.snapshot().parts.values()))
+    assert (most, [len(parts) for parts in warehouse.snapshot().parts.values()]) == (5, [3, 3])
+    assert (names(warehouse, CURRENT), len(names(warehouse, tables[1]))) == (["n07", "n08", "n09", "n10"], 11)
+
+
+def test_racing_writers_of_different_streamed_tables_all_commit(spark, warehouse):
+    tables, basis = [Table(f"feed{i}", LOG.columns, streamed=True) for i in range(6)], warehouse.snapshot()
+    writes = ([write(spark, table, a=1)] for table in tables)
+    side_by_side(spark, (partial(Warehouse(spark, warehouse.root).commit, basis, own) for own in writes))
+    assert [names(warehouse, table) for table in tables] == [["a"]] * 6
+
+
 def test_one_of_many_racing_writers_gets_each_number(spark, tmp_path):
     logs = [CommitLog(spark, str(tmp_path)) for _ in range(8)]
     for number in range(20):
