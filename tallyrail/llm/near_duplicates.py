@@ -80,9 +80,9 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, wid
     """Exactly one row of each group, one with its least ``doc_id``, and each distinct row without words."""
     groups = near_duplicate_groups(documents, threshold, width)
     first = groups.where("doc_id <=> component_id").groupBy("group", F.expr("IF(group IS NULL, document, NULL)"))
-    stays = first.agg(F.min("document").alias("document")).select("document")
     key = unused_name()
-    return with_results(documents, stays, "left_semi").withColumn(key, document_key()).dropDuplicates([key]).drop(key)
+    stays = first.agg(F.min("document").alias("document")).select("document", F.col("document").alias(key))
+    return with_results(documents, stays, "inner").dropDuplicates([key]).drop(key)
 
 
 def shingle_set(data: bytes, width: int) -> np.ndarray:
