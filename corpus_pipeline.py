@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, all documents that the stage before it kept, and the corpus
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, whatever their names, and
+no documents give no rows.
 """
 
 from __future__ import annotations
@@ -32,32 +33,41 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(has_letter())
-    return identify_languages(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    return _unboxed(identify_languages(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the least id."""
+    """Of each group of exact or near copies, keep the document with the least id.
+
+    A repeated row stays once. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs, NEAR_COPY_SIMILARITY)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs twice, and drop the documents of which that leaves only white space."""
+    """Cut every long passage that occurs twice, and drop the documents of which that leaves only white space.
+
+    ``n_chars`` follows the text. Documents without a repeat, null and empty ones among them, stay as they are.
+    """
     cut = remove_repeated_spans(_boxed(docs), REPEATED_PASSAGE_BYTES, whole_characters=True)
-    text, untouched = F.col("kept_bytes").cast("string"), F.size("spans") == 0
-    changed = F.col("row").withField("text", text)
+    is_cut = F.size("spans") > 0
+    cut = cut.withColumn("text", F.when(is_cut, F.col("kept_bytes").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    kept = cut.where(untouched | text.rlike(r"\S"))
-    return kept.select(F.when(untouched, F.col("row")).otherwise(changed).alias("row")).select("row.*")
+        n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("others.n_chars"))
+        cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return _unboxed(cut.where(~is_cut | F.col("text").rlike(r"\S")), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark; null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece with the end id alone, and a repeated row is packed twice.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -81,5 +91,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The id and the text beside the whole ``row``, where no column that an operator adds can replace one."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """The id and the text beside a struct of the ``others``, where no column that an operator adds can replace one."""
+    return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others")
+
+
+def _unboxed(boxed: DataFrame, like: DataFrame) -> DataFrame:
+    return boxed.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in like.columns))
