@@ -21,7 +21,7 @@ from tallyrail.llm.html_features import node_features
 from tallyrail.llm.html_layouts import compose_pages
 from tallyrail.llm.html_tree import MARK, TEXT, Node, parse_tree
 
-COMPOSED_PAGES = 900
+COMPOSED_PAGES = 1000
 MAX_TRAINING_PAGES = 2000
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from tallyrail.llm.html_tree import HEADINGS, HINTS, PROSE, TEXT, Node
 
 _TAG_GROUPS = [
-    {TEXT}, {"p"}, {"h1"}, HEADINGS - {"h1"}, {"ul", "ol", "dl", "li", "dd", "dt"}, {"table", "tr", "td", "th"},
+    {"p"}, {"h1"}, HEADINGS - {"h1"}, {"ul", "ol", "dl", "li", "dd", "dt"}, {"table", "tr", "td", "th"},
     {"pre", "blockquote", "figure", "figcaption"},
 ]
 _TAG_FLAGS = {tag: tuple(tag in group for group in _TAG_GROUPS) for tags in _TAG_GROUPS for tag in tags}
@@ -36,41 +36,21 @@ class _Page:
 
     def __init__(self, nodes: Sequence[Node]):
         self.nodes = nodes
-        self.chars = [len(node.text) for node in nodes]
-        self.link_chars = [node.link_chars for node in nodes]
-        self.tag_count = [node.inline_tags + 1 for node in nodes]
-        self.blocks = [int(node.tag == TEXT) for node in nodes]
-        self.end = list(range(1, len(nodes) + 1))
-        self.holds_article = [node.tag in ("h1", "main") for node in nodes]
-        for index in range(len(nodes) - 1, 0, -1):
-            parent = nodes[index].parent
-            for sums in (self.chars, self.link_chars, self.tag_count, self.blocks):
-                sums[parent] += sums[index]
-            self.end[parent] = max(self.end[parent], self.end[index])
-            self.holds_article[parent] |= self.holds_article[index]
-
-        self.depth, self.inherited, self.boilerplate, self.place = ([0] * len(nodes) for _ in range(4))
-        self.children: list[list[int]] = [[] for _ in nodes]
-        for index, node in enumerate(nodes[1:], start=1):
-            hints = node.hints & _CONTENT if self._wraps_page(index) else node.hints
-            self.depth[index] = self.depth[node.parent] + 1
-            self.inherited[index] = self.inherited[node.parent] | hints
-            self.boilerplate[index] = index if hints & ~_CONTENT else self.boilerplate[node.parent]
-            self.place[index] = len(self.children[node.parent])
-            if self.chars[index]:
-                self.children[node.parent].append(index)
-
+        self._sum_subtrees(nodes)
+        self._inherit(nodes)
+        self._follow_page_order(nodes)
         self.prose = self._prose_by_container()
         self.core = max(range(len(nodes)), key=self.prose.__getitem__)
         self.title = self._find_title()
         self.meets_core, self.meets_title = self._meeting_points(self.core), self._meeting_points(self.title)
 
     def tags(self, index: int) -> tuple:
-        flags = _TAG_FLAGS.get(self.nodes[self._element(index)].tag, _NO_FLAGS)
-        return self.nodes[index].tag == TEXT, *flags, self.depth[index]
+        node = self.nodes[index]
+        flags = _TAG_FLAGS.get(self.nodes[node.parent].tag if node.tag == TEXT else node.tag, _NO_FLAGS)
+        return node.tag == TEXT, *flags, self.depth[index], self.depth[index] - self.depth[self.outermost[index]]
 
     def density(self, index: int) -> tuple:
-        chars, parent = self.chars[index], self.nodes[self._element(index)].parent
+        chars, parent = self.chars[index], self.nodes[self.outermost[index]].parent
         return (
             chars,
             chars / (self.chars[0] or 1),
@@ -91,7 +71,7 @@ class _Page:
         )
 
     def siblings(self, index: int) -> tuple:
-        index = self._element(index)
+        index = self.outermost[index]
         parent, place = self.nodes[index].parent, self.place[index]
         row = self.children[parent]
         before = row[place - 1] if 0 < place <= len(row) else index
@@ -105,6 +85,8 @@ class _Page:
             self._link_density(before),
             self._link_density(after),
             self.prose[parent] / (self.prose[self.core] or 1),
+            self.blocks[index],
+            sum(other != index and self.blocks[other] == self.blocks[index] for other in (before, after)),
         )
 
     def landmarks(self, index: int) -> tuple:
@@ -113,32 +95,73 @@ class _Page:
             *self._relative(index, self.title, self.meets_title[index]),
             self.meets_core[self.title] <= index < self.end[self.meets_core[self.title]],
             self.holds_article[index],
+            self.heading_level[index],
+            abs(self.link_blocks_before[index] - self.link_blocks_before[self.title]),
         )
 
+    def _sum_subtrees(self, nodes: Sequence[Node]) -> None:
+        self.chars = [len(node.text) for node in nodes]
+        self.link_chars = [node.link_chars for node in nodes]
+        self.tag_count = [node.inline_tags + 1 for node in nodes]
+        self.blocks = [int(node.tag == TEXT) for node in nodes]
+        self.end = list(range(1, len(nodes) + 1))
+        self.holds_article = [node.tag in ("h1", "main") for node in nodes]
+        for index in range(len(nodes) - 1, 0, -1):
+            parent = nodes[index].parent
+            for sums in (self.chars, self.link_chars, self.tag_count, self.blocks):
+                sums[parent] += sums[index]
+            self.end[parent] = max(self.end[parent], self.end[index])
+            self.holds_article[parent] |= self.holds_article[index]
+
+    def _inherit(self, nodes: Sequence[Node]) -> None:
+        self.depth, self.inherited, self.boilerplate, self.place = ([0] * len(nodes) for _ in range(4))
+        self.children: list[list[int]] = [[] for _ in nodes]
+        for index, node in enumerate(nodes[1:], start=1):
+            hints = node.hints & _CONTENT if self._wraps_page(index) else node.hints
+            self.depth[index] = self.depth[node.parent] + 1
+            self.inherited[index] = self.inherited[node.parent] | hints
+            self.boilerplate[index] = index if hints & ~_CONTENT else self.boilerplate[node.parent]
+            self.place[index] = len(self.children[node.parent])
+            if self.chars[index]:
+                self.children[node.parent].append(index)
+
+        # A node stands among its siblings as the outermost element that holds nothing else.
+        self.outermost = list(range(len(nodes)))
+        for index, node in enumerate(nodes):
+            if node.parent and self.children[node.parent] == [index]:
+                self.outermost[index] = self.outermost[node.parent]
+
+    def _follow_page_order(self, nodes: Sequence[Node]) -> None:
+        """Note the level of the heading under which a node's first text stands, and the blocks of links before it."""
+        self.heading_level, self.link_blocks_before = [], []
+        level = link_blocks = 0
+        for index, node in enumerate(nodes):
+            level = int(node.tag[1]) if node.tag in HEADINGS else level
+            self.link_blocks_before.append(link_blocks)
+            if node.tag == TEXT or index + 1 == len(nodes):
+                self.heading_level += [level] * (index + 1 - len(self.heading_level))
+                link_blocks += self._link_density(index) > 0.5
+
     def _relative(self, index: int, landmark: int, meeting: int) -> tuple:
         """On which side of a landmark a node is, and the steps from each up to their common ancestor."""
         side = 0 if meeting in (index, landmark) else -1 if index < landmark else 1
-        return side, self.depth[landmark] - self.depth[meeting], self.depth[self._element(index)] - self.depth[meeting]
-
-    def _element(self, index: int) -> int:
-        """The node, or for a text that is all of its element, that element."""
-        node = self.nodes[index]
-        return node.parent if node.tag == TEXT and len(self.children[node.parent]) == 1 else index
+        return side, self.depth[landmark] - self.depth[meeting], self.depth[self.outermost[index]] - self.depth[meeting]
 
     def _link_density(self, index: int) -> float:
         return self.link_chars[index] / (self.chars[index] or 1)
 
     def _wraps_page(self, index: int) -> bool:
         """Whether an element is around the article, like a form around a whole page, whatever its name says."""
-        node = self.nodes[index]
-        is_large = 2 * self.chars[index] > self.chars[0] and node.hints & ~_CONTENT != _HEADER
-        return node.tag == "body" or (self.holds_article[index] and is_large)
+        node, share = self.nodes[index], self.chars[index] / (self.chars[0] or 1)
+        if not self.holds_article[index]:
+            return node.tag == "body" or (share == 1 and self.blocks[index] > 1)
+        return node.tag in ("body", "main", "article") or share > (0.9 if node.hints & _HEADER else 0.5)
 
     def _prose_by_container(self) -> list[float]:
         prose = [0.0] * len(self.nodes)
         for index, node in enumerate(self.nodes):
             if node.tag == TEXT:
-                block = node.parent if self.nodes[node.parent].tag in PROSE else self._element(index)
+                block = self.outermost[node.parent if self.nodes[node.parent].tag in PROSE else index]
                 weight = _CONTENT_BONUS if self.inherited[index] & _CONTENT else 1
                 weight = _BOILERPLATE_DISCOUNT if self.boilerplate[index] else weight
                 prose[self.nodes[block].parent] += weight * (len(node.text) - node.link_chars)

@@ -20,7 +20,7 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
-_MISLEADING_CLASSES = ("has-sidebar", "page menu-closed", "comments-open", "with-ads")
+_MISLEADING_CLASSES = ("has-sidebar", "page menu-closed", "comments-open", "with-ads", "top")
 
 
 def compose_pages(count: int, seed: int = 0) -> list[str]:
@@ -36,11 +36,14 @@ class _Composer:
         self._rng = rng
         self._named = rng.choice((1, 1, 1, 0.8, 0.5, 0))
         self._semantic = rng.choice((0, 0.5, 1, 1))
-        self._paragraph_tag = rng.choice(("p",) * 7 + ("div",))
+        self._paragraph_tag = rng.choice(("p",) * 10 + ("div", "span"))
+        self._link_rich, self._boxed = rng.random() < 0.12, rng.random() < 0.15
+        self._wordiness = rng.choice((1, 1, 1, 3)) if self._named == 1 else 1
         self._paragraph_words = rng.choice((20, 60, 60, 150, 400) + (3, 8) * (self._named == 1))
 
     def page(self) -> str:
-        middle = self._some(0.15, self._menu, self._advert) + self._article()
+        middle = self._some(0.15, self._menu, self._advert)
+        middle += self._some(0.94 if self._named == 1 else 1, self._article)
         middle += self._some(0.3, self._related, self._advert, self._form, self._comments)
         if self._chance(0.5):
             middle = f"<main>{middle}</main>" if self._chance(self._semantic * self._named) else self._wrap(middle)
@@ -52,7 +55,8 @@ class _Composer:
         bottom = self._some(0.15, self._comments, self._form, self._advert) + self._some(0.9, self._footer)
         body = self._wrap(top + self._wrap("".join(columns)) + bottom + self._some(0.2, self._notice))
         if self._chance(0.1):
-            body = f'<form class="{self._rng.choice(_MISLEADING_CLASSES)}">{body}</form>'
+            tag = self._rng.choice(("form", "div"))
+            body = f'<{tag} class="{self._rng.choice(_MISLEADING_CLASSES)}">{body}</{tag}>'
         return f"<html><body>{self._bare_text() if self._chance(0.04) else body}</body></html>"
 
     def _bare_text(self) -> str:
@@ -73,16 +77,23 @@ class _Composer:
         if self._chance(0.3):
             body = self._part("content", body, semantic=False)
         body += self._some(0.12 * self._named, self._details, self._comments, self._footer, self._sidebar)
+        if self._chance(0.1 * self._named):
+            return title + body
         return title + self._part("content", body) if self._chance(0.15) else self._part("content", title + body)
 
     def _section(self) -> str:
         heading = f"<h2 {MARK}>{self._words(8)}</h2>" if self._chance(0.3) else ""
+        if heading and self._chance(0.1):
+            heading = self._part("header", heading)
         most = self._rng.choice((1, 3, 6, 12))
         return heading + self._repeat(most, lambda: self._paragraph() + self._some(0.12, self._inset))
 
     def _paragraph(self) -> str:
-        tag = self._paragraph_tag
-        return f"<{tag} {MARK}>{self._prose(3 if self._chance(0.12) else self._paragraph_words)}</{tag}>"
+        tag, text = self._paragraph_tag, self._prose(3 if self._chance(0.12) else self._paragraph_words)
+        if self._link_rich:
+            text = self._repeat(8, lambda: f"{self._words(12)} {self._link()} ") + self._words(6)
+        paragraph = f"<{tag} {MARK}>{text}</{tag}><br>"
+        return f"<div>{paragraph}</div>" if self._boxed else paragraph
 
     def _inset(self) -> str:
         def cell() -> str:
@@ -93,6 +104,8 @@ class _Composer:
             ("blockquote", f"<p>{self._prose(50)}</p>"),
             ("blockquote", self._prose(50)),
             ("pre", self._words(40)),
+            ("dl", self._repeat(3, lambda: f"<dt>{self._words(3)}</dt><dd>{self._prose(25)}</dd>")),
+            ("div", self._wrap(f"<p>{self._prose(self._paragraph_words)}</p>") * (self._named == 1)),
             ("figure", f"<img><figcaption>{self._words(14)}</figcaption>"),
             ("table", self._repeat(4, lambda: f"<tr>{cell()}{cell()}</tr>")),
         ))
@@ -172,7 +185,8 @@ class _Composer:
         return self._some(0.6, lambda: f"<h3>{self._words(3)}</h3>")
 
     def _blurb(self, longest: int) -> str:
-        return f"<p>{self._prose(longest)}</p>" if self._chance(0.5) else self._prose(longest)
+        text = self._prose(longest * self._wordiness)
+        return f"<p>{text}</p>" if self._chance(0.5) else text
 
     def _prose(self, longest: int) -> str:
         inline = self._some(0.15, lambda: f" {self._link(5)} ", lambda: f" <em>{self._words(3)}</em> ")

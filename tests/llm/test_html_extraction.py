@@ -55,6 +55,17 @@ LAYOUTS = {
         <div id="main"><h2>{title}</h2>{one}<br><br>{two}<br>{three}</div><div id="foot">{short}</div>""",
     "lists_and_quotes": """<nav><ul>{links}</ul></nav><article><h1>{title}</h1><section><p>{one}</p></section>
         <section><ul><li>{two}</li></ul><blockquote><p>{three}</p></blockquote></section></article>""",
+    "tagged_article": """<div id="top"><nav><ul>{links}</ul></nav><article class="post tag-social category-ads">
+        <h1>{title}</h1><p>{one}</p><div><div><p>{two}</p></div></div><p>{three}</p></article>
+        <ol class="commentlist">{talk}</ol></div>""",
+    "no_container": """<nav><ul>{links}</ul></nav><h1>{title}</h1><p>{one}</p><div class="advert">{other}</div>
+        <p>{two}</p><p>{three}</p><footer>{other}</footer>""",
+    "teasers": """<div role="navigation"><ul>{links}</ul></div><div role="main"><h2>{title}</h2><div>{one}</div>
+        <div>{two}</div><div>{three}</div></div><aside><article><h2>More</h2><p>{other}</p></article></aside>""",
+    "split": """<div class="k1"><p>{short}</p><a href="/ok">Accept</a></div><div class="k2"><ul>{links}</ul></div>
+        <div class="k3"><div class="k4"><h1>{title}</h1></div><div class="k5"><p>{one}</p></div>
+        <div class="k5"><p>{two}</p></div><div class="k5"><p>{three}</p></div></div>
+        <div class="k6"><h4>About</h4><p>{other}</p><ul>{links}</ul></div>""",
     "bare": "<h1>{title}</h1><p>{one}</p><p>{two}</p><p>{three}</p>",
 }
 
