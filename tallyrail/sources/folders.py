@@ -103,6 +103,7 @@ def compare_files(spark: SparkSession, path: str, since: FileMark | None) -> tup
     changed or removed shows in the digest. No file is opened.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = files.coalesce(spark.sparkContext.defaultParallelism)
     files = files.selectExpr("unix_micros(modificationTime) AS written", "xxhash64(path, length, written) AS digest")
     newest, digest = since or (0, None)
     *mark, earlier = files.selectExpr(
