@@ -60,9 +60,11 @@ def remove_repeated_spans(
         raise ValueError(f"min_length must be {2 * _BLOCKS_PER_WINDOW} or more")
     with Scratch(documents.sparkSession) as scratch:
         occurrences = _suffixes_with_shared_seeds(documents, min_length, scratch)
-        suffixes = scratch.store(_distinct_suffixes(occurrences, documents))
-        ranks = _rank_by_doubling(suffixes, min_length // _BLOCKS_PER_WINDOW, scratch)
-        covered = scratch.store_result(_covered_by_document(occurrences, _repeated_parts(suffixes, ranks, min_length)))
+        with Scratch(documents.sparkSession) as doubling:
+            suffixes = doubling.store(_distinct_suffixes(occurrences, documents))
+            ranks = _rank_by_doubling(suffixes, min_length // _BLOCKS_PER_WINDOW, doubling)
+            ranked = scratch.store(suffixes.join(ranks, "suffix"))
+        covered = scratch.store_result(_covered_by_document(occurrences, _repeated_parts(ranked, min_length)))
     cut = row_udf(partial(_cut, whole_characters=whole_characters), _REMAINDER)
     return with_fields(with_results(documents, covered), cut(utf8(), "spans"))
 
@@ -166,12 +168,11 @@ def _rerank(positions: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     return positions.join(ranked, "key").drop("key"), tied
 
 
-def _repeated_parts(suffixes: DataFrame, ranks: DataFrame, min_length: int) -> DataFrame:
+def _repeated_parts(ranked: DataFrame, min_length: int) -> DataFrame:
     """The bytes of each context that repeated windows cover; they overlap, and so form one span.
 
     Where only copies of one context hold a rank, its windows need no names: all are repeated.
     """
-    ranked = suffixes.join(ranks, "suffix")
     all_windows = f"sequence(0, length - {min_length})"
     windows = ranked.where("holders > 1").selectExpr("*", f"explode({all_windows}) AS start")
     name = F.expr(f"xxhash64(lead - start, substring(bytes, start + 1, {min_length}))")
