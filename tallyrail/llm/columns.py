@@ -50,7 +50,8 @@ def with_results(documents: DataFrame, results: DataFrame, how: str = "left") ->
 def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the bytes of the ``text`` to rows that each have another ``document`` key."""
     texts = documents.select(document_key(), utf8().alias("text"))
-    return texts.join(wanted, "document").dropDuplicates(["document"])
+    # The key comes from the left side, whose type needs no cast, so the join's partitioning is used again.
+    return wanted.join(texts, "document").dropDuplicates(["document"])
 
 
 def batch_udf(function: Callable[..., Iterable], result_type: str) -> Callable[..., Column]:
