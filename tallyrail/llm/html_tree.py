@@ -30,6 +30,7 @@ HINTS = {
 
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -83,8 +84,8 @@ def parse_tree(html: str) -> list[Node]:
     Character references are decoded, and the white space in a text becomes single spaces.
     """
     builder = _TreeBuilder()
-    # To a browser a marked section is a comment, while some versions of the parser fail on unknown ones.
-    builder.feed(html.replace("<![", "<! ["))
+    # The parser fails on references with thousands of digits, and in some versions on unknown marked sections.
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     builder.close()
     return builder.nodes
 

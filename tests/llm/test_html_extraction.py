@@ -105,8 +105,9 @@ def test_held_out_composed_pages():
         ("<div>a<p>b</p>c</div><ul><li>d<ul><li>e</ul><li>f</ul>", list("abcdef")),
         ("<p hidden>x<p>a<div style='DISPLAY: none'><div>x</div>x</div></span></div><![odd]>b", ["a", "b"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;", ["A\ufffd\ufffd"]),
     ],
-    ids=["references", "unseen", "order", "broken", "deep"],
+    ids=["references", "unseen", "order", "broken", "deep", "odd_references"],
 )
 def test_visible_blocks(page, blocks):
     assert [node.text for node in parse_tree(page) if node.tag == TEXT] == blocks
