@@ -50,7 +50,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
     Some expressions take their settings from the active session, which a new thread lacks.
     """
-    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     for name, value in PREFERRED_SETTINGS.items():

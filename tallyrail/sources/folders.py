@@ -18,7 +18,8 @@ class Location:
     """A file or folder; the few operations on it that DataFrames do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        # By its whole name, as every step through the packages would be a failed search for a class.
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -30,6 +31,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def time_and_size(self) -> list[int]:
+        status = self._fs.getFileStatus(self._path)
+        return [1000 * status.getModificationTime(), status.getLen()]
+
     def rename_to(self, target: Location) -> bool:
         return self._fs.rename(self._path, target._path)
 
@@ -100,8 +105,11 @@ def compare_files(spark: SparkSession, path: str, since: FileMark | None) -> tup
     """A folder's mark now, and whether its files up to the time of an earlier mark are still just the same.
 
     If so, the others are :func:`newer_than` that mark. A file that was added with an old date,
-    changed or removed shows in the digest. No file is opened.
+    changed or removed shows in the digest. No file is opened. A table that is a single file
+    can only change as a whole.
     """
+    if (location := Location(spark, path)).is_file():
+        return location.time_and_size(), location.time_and_size() == since
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     files = files.coalesce(spark.sparkContext.defaultParallelism)
     files = files.selectExpr("unix_micros(modificationTime) AS written", "xxhash64(path, length, written) AS digest")

@@ -231,17 +231,17 @@ class Warehouse:
             clashes += [write.table.name for write in writes if _is_outdated(write, basis, last)]
             if clashes:
                 raise ConcurrentChange(f"Changed by another run: {', '.join(clashes)}")
-            if self._log.commit(last.version + 1, _document_after(last, named, progress), pending):
-                self._merge_small_parts([write.table for write in writes])
-                return last.version + 1
+            version, document = last.version + 1, _document_after(last, named, progress)
+            if self._log.commit(version, document, pending):
+                self._merge_small_parts(Snapshot(self.spark, self.root, version, **document), writes)
+                return version
 
     def write_part(self, write: Write, folder: str) -> None:
         """Write the files of one table; no reader sees them before the commit."""
         write.table.conform(write.rows).write.partitionBy(*write.table.folders).parquet(folder)
 
-    def _merge_small_parts(self, tables: Sequence[Table]) -> None:
-        last = self.snapshot()
-        tails = {table: last.later_parts(table)[-MERGED_AT_ONCE:] for table in tables}
+    def _merge_small_parts(self, last: Snapshot, writes: Sequence[Write]) -> None:
+        tails = {write.table: last.later_parts(write.table)[-MERGED_AT_ONCE:] for write in writes}
         merges = [
             last.merged(table, tail)
             for table, tail in tails.items()

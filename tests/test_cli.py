@@ -27,7 +27,10 @@ def test_the_steps_and_a_job_on_their_installation(spark, bank, capsys, tmp_path
     ]
     assert step("ingest") == {"landed": 3, "quarantined": 0}
     assert step("process", "--batch-size", "2") == {"processed": 2, "errors": 0, "total": 2}
-    assert step("flow")["process"]["total"] == 1
+    assert step("flow", "--export")["process"]["total"] == 1
+    exported = step("export")["payments"]
+    assert exported.endswith("exports/stage_payments/commit=0") and spark.read.parquet(exported).count() == 3
+    assert main(["index", bank.work_dir]) == main(["follow", bank.work_dir, "--state-partitions", "2"]) == 0
 
     output = str(tmp_path / "found")
     options = ["--account", "502", "--status", "CREATED", "--output", output]

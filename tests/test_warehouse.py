@@ -8,7 +8,7 @@ import pytest
 
 from tallyrail.session import side_by_side
 from tallyrail.sources import warehouse as storage
-from tallyrail.sources.folders import CommitLog
+from tallyrail.sources.folders import CommitLog, compare_files
 from tallyrail.sources.warehouse import ConcurrentChange, Table, Warehouse, Write
 from tests.building import frame
 
@@ -98,6 +98,15 @@ def test_one_of_many_racing_writers_gets_each_number(spark, tmp_path):
         assert CommitLog(spark, str(tmp_path)).last() == number
 
 
+def test_a_table_that_is_one_file_is_intact_until_it_changes(spark, tmp_path):
+    file = tmp_path / "table.parquet"
+    file.write_text("first")
+    mark, intact = compare_files(spark, str(file), None)
+    assert not intact and compare_files(spark, str(file), mark) == (mark, True)
+    file.write_text("second")
+    assert not compare_files(spark, str(file), mark)[1]
+
+
 def test_an_unknown_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing is installed"):
         Warehouse(spark, str(tmp_path)).snapshot()
