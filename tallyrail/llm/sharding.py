@@ -56,7 +56,7 @@ def row_size() -> Column:
 
 def sort_key(group: str = "text") -> Column:
     """Hexadecimal digits that put the groups in random order, and the rows of a group side by side."""
-    return F.concat(*(F.lpad(F.hex(F.xxhash64(column)), 16, "0") for column in (group, "doc_id")))
+    return F.concat(*(_digits(F.xxhash64(column)) for column in (group, "doc_id")))
 
 
 def shard_documents(documents: DataFrame, shards: int, tolerance: float = TOLERANCE, group: str = "text") -> DataFrame:
@@ -65,26 +65,30 @@ def shard_documents(documents: DataFrame, shards: int, tolerance: float = TOLERA
     Every border lies within ``tolerance`` times a shard's mean size of its ideal place, or
     at the nearest end of the row that covers that place. Rows that are equal in ``group``
     are neighbours, and a border parts them only where the tolerance demands it; give
-    ``doc_id`` to scatter copies instead. Rows that are also equal in ``doc_id`` are never
-    parted. With few or very large rows, some shards stay empty.
+    ``doc_id`` to scatter copies instead. If rows that are also equal in ``doc_id``, null
+    or not, stand in the way of a border, the documents are first stored with a number that
+    tells them apart. With few or very large rows, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     spark = documents.sparkSession
     parts = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / shards)
+    slack = [tolerance / shards if i % parts == 0 else 0.1 / (shards * parts) for i in range(1, shards * parts)]
+    key, place = unused_name(), unused_name()
+    keyed, measures = documents.withColumn(key, sort_key(group)), [F.col(key).alias("key"), row_size().alias("size")]
     with Scratch(spark) as scratch:
-        keys = scratch.store(documents.select(sort_key(group).alias("key"), row_size().alias("size")))
-        slack = [tolerance / shards if i % parts == 0 else 0.1 / (shards * parts) for i in range(1, shards * parts)]
-        splitters = find_splitters(keys, slack)
+        splitters, tied = find_splitters(scratch.store(keyed.select(measures)), slack)
+        if tied:
+            # Only a stored number is the same in every pass, and after the loss of an executor.
+            keyed = scratch.store_result(keyed.withColumn(key, F.concat(key, _digits(F.monotonically_increasing_id()))))
+            splitters, _ = find_splitters(scratch.store(keyed.select(measures)), slack)
 
     starts = [Probe("", 0, 0), *sorted(splitters[parts - 1 :: parts])]
     ranges = sorted({starts[0], *splitters})
     shard_of = [bisect_right(starts, start) - 1 for start in ranges]
     first_slot = [start.rows_below - starts[shard].rows_below for start, shard in zip(ranges, shard_of)]
 
-    key, place = unused_name(), unused_name()
-    placed = documents.withColumn(key, sort_key(group))
-    placed = placed.withColumn(place, _count_not_above([start.key for start in ranges[1:]], F.col(key)))
+    placed = keyed.withColumn(place, _count_not_above([start.key for start in ranges[1:]], F.col(key)))
     in_range = F.row_number().over(Window.partitionBy(place).orderBy(key)) - 1
     results = {
         "size": row_size(),
@@ -99,23 +103,26 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def find_splitters(keys: DataFrame, slack: Sequence[float]) -> list[Probe]:
+def find_splitters(keys: DataFrame, slack: Sequence[float]) -> tuple[list[Probe], bool]:
     """The splitters that divide rows with ``key`` and ``size`` into ranges of equal bytes.
 
     There is one for each entry of ``slack``, the share of all bytes by which it may be off.
+    The second result says whether several rows with one key have forced a splitter further off.
     """
     total_bytes, total_rows = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     everything = _Interval(Probe("", 0, 0), Probe(_ABOVE_ALL_KEYS, total_bytes, total_rows), "")
     targets = [Fraction(total_bytes * (index + 1), len(slack) + 1) for index in range(len(slack))]
-    unsettled, settled = dict.fromkeys(range(len(slack)), everything), {}
+    unsettled, settled, tied = dict.fromkeys(range(len(slack)), everything), {}, False
     while True:
         for index, (lower, upper, prefix) in list(unsettled.items()):
             nearest = min(lower, upper, key=lambda probe: abs(probe.bytes_below - targets[index]))
-            if prefix is None or abs(nearest.bytes_below - targets[index]) <= slack[index] * total_bytes:
+            close = abs(nearest.bytes_below - targets[index]) <= slack[index] * total_bytes
+            if close or prefix is None:
+                tied |= not close and upper.rows_below - lower.rows_below > 1
                 settled[index] = nearest
                 del unsettled[index]
         if not unsettled:
-            return [settled[index] for index in range(len(slack))]
+            return [settled[index] for index in range(len(slack))], tied
         finer = _refine(keys, set(unsettled.values()))
         lower_ends = [interval.lower.bytes_below for interval in finer]
         unsettled = {index: finer[bisect_right(lower_ends, targets[index]) - 1] for index in unsettled}
@@ -143,6 +150,10 @@ def _refine(keys: DataFrame, intervals: Iterable[_Interval]) -> list[_Interval]:
     return finer
 
 
+def _digits(number: Column) -> Column:
+    return F.lpad(F.hex(number), 16, "0")
+
+
 def _constant(values: Sequence[object], element_type: str) -> Column:
     """An array as one literal, which keeps the plan small."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

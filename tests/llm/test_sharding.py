@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
@@ -41,6 +41,19 @@ def test_borders_meet_the_tolerance_even_inside_a_large_group(spark, texts, shar
     assert [text for text, own in homes.items() if len(own) > 1] == [texts[0]]
 
 
+@pytest.mark.parametrize("doc_id, text", [(7, "the same row again"), (None, None)])
+def test_a_row_that_is_repeated_in_a_third_of_the_table_is_spread_over_shards(spark, doc_id, text):
+    given = [(doc_id, text)] * 3000 + [(i, f"text {i}") for i in range(6000)]
+    ids, texts = zip(*given)
+    rows = shard_documents(documents(spark, texts, doc_id=ids), 20, tolerance=0.01).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(given)
+    mean = sum(row["size"] for row in rows) / 20
+    for shard in range(20):
+        own = [row for row in rows if row.shard == shard]
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert sum(row["size"] for row in own) == pytest.approx(mean, rel=0.02)
+
+
 def test_documents_are_exchanged_once_inside_the_jvm_and_written_by_shard(spark, texts, tmp_path, capsys):
     sharded = shard_documents(documents(spark, texts), 2, group="doc_id")
     sharded.explain()
