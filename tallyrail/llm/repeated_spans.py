@@ -192,9 +192,10 @@ def _repeated_parts(ranked: DataFrame, min_length: int) -> DataFrame:
 
 
 def _covered_by_document(occurrences: DataFrame, parts: DataFrame) -> DataFrame:
+    """The distinct ``spans`` of each document, whose number its length bounds however often its row is repeated."""
     placed = occurrences.join(parts, "context").selectExpr("document", "start", "stop", "explode(starts) AS at")
     return placed.groupBy("document").agg(
-        F.expr("collect_list(struct(at + start AS start, at + stop AS stop)) AS spans")
+        F.expr("collect_set(struct(at + start AS start, at + stop AS stop)) AS spans")
     )
 
 

@@ -56,6 +56,13 @@ def test_texts_full_of_chance_repeats(spark):
     assert [(list(map(tuple, spans)), kept) for spans, kept in result] == by_every_window(texts, 19)
 
 
+def test_the_spans_gathered_for_a_row_do_not_grow_with_its_repeats(spark):
+    occurrences = spark.range(5000).selectExpr("1 AS document", "'one' AS context", "array(0, 900) AS starts")
+    parts = spark.range(1).selectExpr("'one' AS context", "10 AS start", "420 AS stop")
+    (covered,) = repeated_spans._covered_by_document(occurrences, parts).collect()
+    assert len(covered.spans) == 2 and sorted(map(tuple, covered.spans)) == [(10, 420), (910, 1320)]
+
+
 def test_a_partly_covered_character_can_stay(spark):
     # The first two characters end in the same byte, and the last two start with the same.
     texts = ["é" + "0123456789abcdefgh" + "ä", "ĩ" + "0123456789abcdefgh" + "ö"]
