@@ -9,7 +9,7 @@ estimate is plausible and its full sets then confirm it. No bucket is expanded i
 2. A bucket's *pivot* is its node with the fewest private shingles, and all buckets of a
    pivot are its *star*. Each node is compared with its best pivot, and takes that as its
    *label* if they are linked. This settles a group of near copies in linear time.
-3. Where a star still has several labels, the nodes without its pivot's label are compared
+3. Where a star still has several labels, the nodes without its commonest label are compared
    with all others, in tiles of bounded size that return only links which join something.
 
 Groups are the connected components of the labels. They are those of all similar pairs,
@@ -166,16 +166,22 @@ def _label_links(labels: DataFrame) -> DataFrame:
 
 
 def _labelled_members(stars: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of each ``star`` with their labels; an ``outsider`` has another label than the pivot."""
+    """The members of each ``star`` with their labels; an ``outsider`` lacks the star's commonest label.
+
+    The pivot's label would not do: a short pivot can be out of reach of its own star while longer members are linked.
+    """
     members = stars.withColumn("star", F.col("pivot.node")).drop("pivot").join(labels, "node")
-    members = members.join(labels.toDF("star", "star_label"), "star")
+    counts = members.groupBy("star", "label").count()
+    commonest = counts.groupBy("star").agg(F.max(F.struct("count", "label"))["label"].alias("star_label"))
+    members = join_aggregate(members, commonest, ["star"])
     return members.withColumn("outsider", F.expr("label != star_label")).drop("star_label")
 
 
 def _tile_links(members: DataFrame, nodes: DataFrame, least: Fraction, block_shingles: int) -> DataFrame:
     """The links between labels that comparing each star's outsiders with all its members finds.
 
-    The outsiders' blocks are numbered first. A tile is one of them and any later block.
+    The outsiders' blocks are numbered first. A tile is one of them and any later block, of
+    which there is always one, since no star has only outsiders.
     """
 
     def block_count(rows: str) -> Column:

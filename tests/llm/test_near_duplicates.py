@@ -54,6 +54,26 @@ def test_groups_equal_those_of_all_pairs_also_when_stars_are_cut_into_tiles(spar
     assert by_id(groups, "n_shingles", "component_id") == by_every_pair(texts, 85)
 
 
+@pytest.mark.parametrize("bare_excerpts", [0, 10])
+def test_long_documents_are_linked_where_their_pivots_are_too_short_to_be(spark, bare_excerpts):
+    rng = Random(0)
+    paragraphs = [[f"p{i}w{j}" for j in range(40)] for i in range(15)]
+
+    def text(held: int, own: int) -> str:
+        shared = [word for i in sorted(rng.sample(range(15), held)) for word in paragraphs[i]]
+        return " ".join(shared + [f"own{rng.random()}" for _ in range(own)])
+
+    # The excerpts have the fewest words of their own, yet too many to be near each other.
+    texts = [text(12, 43) for _ in range(300)] + [text(15, 48) for _ in range(2)]
+    # These give some of those pivots a label in another star.
+    texts += [text(12, 0) for _ in range(bare_excerpts)]
+    expected = by_every_pair(texts, 85)
+    assert expected[301][1] == 300
+
+    groups = near_duplicate_groups(documents(spark, texts), 0.85, block_shingles=15_000)
+    assert by_id(groups, "n_shingles", "component_id") == expected
+
+
 def test_sample_documents_match_the_sql(spark, samples):
     folder = samples / "sf0.01"
     with duckdb.connect() as connection:
