@@ -6,6 +6,9 @@ document are an *alignment*. Its slots are *consistent* if the document's values
 substitution of the item's: Ann cannot be Bob here and Tom there, nor can Ann and Eve both be
 Bob. Consistent alignments count towards the tokens of the item that a document covers.
 
+Every window is also joined by its own tokens in lower case, so a verbatim stretch matches
+however many numbers and names it has, and however it is capitalised.
+
 Everything is DataFrame functions. Documents are matched while they are scanned, and only
 matching windows are shuffled, unless the benchmark is too large to broadcast.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import document_key, with_results
-from tallyrail.llm.templates import NAME, PLACEHOLDERS, literal_count, template_of, tokens_of
+from tallyrail.llm.templates import NAME, PLACEHOLDERS, literal_count, lower_cased, template_of, tokens_of
 from tallyrail.scratch import Scratch
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -33,10 +36,10 @@ class Matching:
     """When a document holds an item.
 
     Windows have ``window`` tokens, or all those of a shorter item. One with fewer than
-    ``min_literals`` real words would match anything and is not used. A document must cover
-    ``min_tokens`` tokens of the item or ``min_share`` of them. Numbers and units can be equal
-    by chance, so only ``min_agreement`` of those slots must follow one substitution; all
-    names must.
+    ``min_literals`` real words would match anything as a template and matches only verbatim.
+    A document must cover ``min_tokens`` tokens of the item or ``min_share`` of them. Numbers
+    and units can be equal by chance, so only ``min_agreement`` of those slots must follow one
+    substitution; all names must.
     """
 
     window: int = 8
@@ -56,8 +59,8 @@ def find_leaks(
 
     ``matched_tokens`` and ``share`` say how much of the item is covered, and
     ``reparameterised`` whether any slot has another value. Punctuation and line breaks make
-    no difference, nor does writing all in upper or in lower case. Null, empty and too short
-    items match nothing, and a repeated item counts once.
+    no difference, nor does the case of a verbatim copy. Null items and those of fewer than
+    ``min_literals`` tokens match nothing, and a repeated item counts once.
     """
     with Scratch(documents.sparkSession) as scratch:
         size = F.sum(F.octet_length(F.array_join(F.concat("entries", "values"), "")) + _ROW_OVERHEAD_BYTES)
@@ -94,13 +97,14 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each item, with and without names, since a copy in one case shows none."""
+    """Each item's windows: verbatim, and as templates with and without names, since a copy in one case shows none."""
+    forms = [lower_cased(F.col("tokens")), *(template_of(F.col("tokens"), names) for names in (True, False))]
     items = benchmark.select("item_id", "text").distinct().select("*", tokens_of(F.col("text")).alias("tokens"))
     items = items.where(F.size("tokens") >= max(matching.min_literals, 1)).select(
         F.struct("item_id", F.xxhash64("text").alias("text_hash"), F.size("tokens").alias("length")).alias("item"),
         "tokens",
         F.least(F.size("tokens"), F.lit(matching.window)).alias("width"),
-        F.explode(F.array(*(template_of(F.col("tokens"), names) for names in (True, False)))).alias("template"),
+        F.explode(F.array(*forms)).alias("template"),
     )
     windows = items.selectExpr("*", "explode(sequence(1, size(tokens) - width + 1)) AS item_start").selectExpr(
         "item",
@@ -108,14 +112,16 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         "slice(template, item_start, width) AS entries",
         "transform(slice(tokens, item_start, width), token -> lower(token)) AS values",
     )
-    telling = windows.where(literal_count(F.col("entries")) >= matching.min_literals)
+    is_verbatim = F.col("entries") == F.col("values")
+    telling = windows.where(is_verbatim | (literal_count(F.col("entries")) >= matching.min_literals))
     return telling.distinct().withColumn("hash", F.xxhash64("entries"))
 
 
 def _document_windows(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
     # The generators keep Spark from computing the tokens anew wherever they are used.
     tokenised = documents.select(document_key(), F.explode(F.array(tokens_of(F.col("text")))).alias("tokens"))
-    templated = tokenised.select("*", F.explode(F.array(template_of(F.col("tokens")))).alias("template"))
+    forms = F.array(lower_cased(F.col("tokens")), template_of(F.col("tokens")))
+    templated = tokenised.select("*", F.explode(forms).alias("template"))
     sized = templated.select("*", F.explode(F.lit(list(widths))).alias("width")).where("size(tokens) >= width")
     windows = sized.selectExpr("*", "explode(sequence(1, size(tokens) - width + 1)) AS start")
     return windows.withColumn("hash", F.expr("xxhash64(slice(template, start, width))"))

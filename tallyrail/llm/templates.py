@@ -31,6 +31,11 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
 
 
+def lower_cased(tokens: Column) -> Column:
+    """Each token in lower case, with no placeholders."""
+    return F.transform(tokens, lambda token: F.lower(token))
+
+
 def template_of(tokens: Column, names: bool = True) -> Column:
     """One entry per token: its placeholder, or else the token in lower case.
 
@@ -50,7 +55,7 @@ def template_of(tokens: Column, names: bool = True) -> Column:
             slot = slot.when((word != written) & written.rlike(_CAPITALISED), NAME)
         return slot.otherwise(word)
 
-    return F.transform(F.transform(tokens, lambda token: F.lower(token)), entry)
+    return F.transform(lower_cased(tokens), entry)
 
 
 def literal_count(template: Column) -> Column:

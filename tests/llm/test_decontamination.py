@@ -31,7 +31,8 @@ CASES = {
     QUESTION.format("Bob", "Tom", "Jim", 3, 12, "miles"): None,
     QUESTION.format("Bob", "Bob", "Bob", 3, 12, "miles"): None,
     "A cart drops half of the melons in the river every day.": None,
-    GENERIC: None,
+    GENERIC: False,
+    "What is 7 and 9?": None,
     "": None,
 }
 
@@ -57,6 +58,24 @@ def test_items_are_found_under_one_substitution_only(spark, max_broadcast_bytes)
     assert [leak.document.doc_id for leak in leaks if leak.share < 1] == [3]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_verbatim_copies_are_covered_whatever_their_numbers_names_and_case(spark, max_broadcast_bytes):
+    items = [
+        "What is the mean of 12, 15, 18, 22, 27, 31, 35, 40, 44 and 51?",
+        "Which of these cities lies furthest north: Oslo, Helsinki, Stockholm, Tallinn, Saint Petersburg, Riga or "
+        "New York?",
+        AS_WRITTEN,
+    ]
+    copies = [(i, write(item)) for i, item in enumerate(items) for write in (str, str.title, str.upper, str.lower)]
+    unrelated = ["1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14 and 15", prose(0, 40).title()]
+    texts = [f"{prose(1, 40)} {text} {prose(2, 40)}" for text in [copy for _, copy in copies] + unrelated]
+    benchmark = spark.createDataFrame(table(item_id=range(len(items)), text=items))
+    leaks = find_leaks(documents(spark, texts), benchmark, max_broadcast_bytes=max_broadcast_bytes).collect()
+    assert sorted((leak.document.doc_id, leak.item_id, leak.share, leak.reparameterised) for leak in leaks) == [
+        (doc_id, item_id, 1, False) for doc_id, (item_id, _) in enumerate(copies)
+    ]
+
+
 def test_sample_documents_are_flagged_as_a_search_would_and_inside_the_jvm(spark, samples, capsys):
     folder = samples / "sf0.01"
     texts, items = (pq.read_table(folder / f"{t}.parquet")["text"].to_pylist() for t in ("documents", "benchmark"))
