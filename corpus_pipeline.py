@@ -21,8 +21,9 @@ from tallyrail.scratch import Scratch
 # Low enough for a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 NEAR_COPY_SIMILARITY = 0.8
-# Short enough for a passage of fifty short words, and far longer than any stock phrase.
+# A passage is long if it reaches either; both are far more than any stock phrase has.
 REPEATED_PASSAGE_BYTES = 240
+REPEATED_PASSAGE_WORDS = 51
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the text. Documents without a repeat, null and empty ones among them, stay as they are.
     """
-    cut = remove_repeated_spans(_boxed(docs), REPEATED_PASSAGE_BYTES, whole_characters=True)
+    cut = remove_repeated_spans(
+        _boxed(docs), REPEATED_PASSAGE_BYTES, whole_characters=True, min_words=REPEATED_PASSAGE_WORDS
+    )
     is_cut = F.size("spans") > 0
     cut = cut.withColumn("text", F.when(is_cut, F.col("kept_bytes").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -14,6 +14,9 @@ consecutive windows share a suffix. Together those windows are the suffix's *con
 3. The last doubling reaches the threshold. The other half of a window lies on both sides
    of its suffix, so a window is named by that rank, its offset and a hash of its bytes.
 
+Where a number of words makes a repeat too, the runs of so many words that are shorter than
+a window are counted by their digests. Windows cover the longer ones.
+
 All counts combine in each task before the shuffle, so a passage that a third of the
 documents share is no larger a group than any other.
 """
@@ -40,13 +43,15 @@ _RANKED_BLOCKS = 4
 _SEED_BLOCKS = 2
 _WINDOWS_AT_ONCE = 1 << 16
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 _SAMPLES = "array<struct<context binary, seed bigint, lead int, length int, starts array<int>>>"
+_WORD_RUNS = "array<struct<context binary, length int, starts array<int>>>"
 _REMAINDER = "n_bytes bigint, spans array<struct<start int, stop int>>, kept_bytes binary"
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_length: int = MIN_LENGTH, whole_characters: bool = False
+    documents: DataFrame, min_length: int = MIN_LENGTH, whole_characters: bool = False, min_words: int | None = None
 ) -> DataFrame:
     """Remove each byte that a string of ``min_length`` bytes covers which also starts somewhere else.
 
@@ -54,17 +59,26 @@ def remove_repeated_spans(
     repeated row that is long enough loses everything, and a shorter or null text nothing.
     Adds ``n_bytes`` of the UTF-8 text, the maximal removed ``spans`` as byte offsets, and
     the ``kept_bytes``. With ``whole_characters``, a character that is only partly covered
-    stays, so that the kept bytes are text.
+    stays, so that the kept bytes are text. With ``min_words``, a repeated run of so many words
+    goes too, however few bytes it has; words are separated by ASCII white space.
     """
     if min_length < 2 * _BLOCKS_PER_WINDOW:
         raise ValueError(f"min_length must be {2 * _BLOCKS_PER_WINDOW} or more")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be 1 or more")
     with Scratch(documents.sparkSession) as scratch:
         occurrences = _suffixes_with_shared_seeds(documents, min_length, scratch)
         with Scratch(documents.sparkSession) as doubling:
             suffixes = doubling.store(_distinct_suffixes(occurrences, documents))
             ranks = _rank_by_doubling(suffixes, min_length // _BLOCKS_PER_WINDOW, doubling)
             ranked = scratch.store(suffixes.join(ranks, "suffix"))
-        covered = scratch.store_result(_covered_by_document(occurrences, _repeated_parts(ranked, min_length)))
+        parts = _repeated_parts(ranked, min_length)
+        if min_words is not None:
+            find_runs = row_udf(partial(_short_word_runs, words=min_words, min_length=min_length), _WORD_RUNS)
+            runs = documents.select(document_key(), find_runs(utf8()).alias("runs"))
+            runs = scratch.store(runs.select("document", F.inline("runs")))
+            occurrences, parts = occurrences.drop("lead").unionByName(runs), parts.unionByName(_repeated_runs(runs))
+        covered = scratch.store_result(_covered_by_document(occurrences, parts))
     cut = row_udf(partial(_cut, whole_characters=whole_characters), _REMAINDER)
     return with_fields(with_results(documents, covered), cut(utf8(), "spans"))
 
@@ -191,6 +205,25 @@ def _repeated_parts(ranked: DataFrame, min_length: int) -> DataFrame:
     )
 
 
+def _short_word_runs(data: bytes, words: int, min_length: int) -> list[tuple]:
+    """The distinct runs of so many words that have under ``min_length`` bytes, with digest, length and starts."""
+    is_space = _IS_SPACE.take(np.frombuffer(b" " + data + b" ", np.uint8))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    stops = edges[2 * words - 1 :: 2]
+    starts = edges[: 2 * len(stops) : 2]
+    short = stops - starts < min_length
+    found: dict[tuple[bytes, int], list[int]] = {}
+    for start, stop in zip(starts[short].tolist(), stops[short].tolist()):
+        found.setdefault((xxhash.xxh3_128_digest(data[start:stop]), stop - start), []).append(start)
+    return [(*run, places) for run, places in found.items()]
+
+
+def _repeated_runs(runs: DataFrame) -> DataFrame:
+    """Each run of words that occurs twice, as a context that is covered whole."""
+    counted = runs.groupBy("context", "length").agg(F.sum(F.size("starts")).alias("copies"))
+    return counted.where("copies > 1").selectExpr("context", "0 AS start", "length AS stop")
+
+
 def _covered_by_document(occurrences: DataFrame, parts: DataFrame) -> DataFrame:
     """The distinct ``spans`` of each document, whose number its length bounds however often its row is repeated."""
     placed = occurrences.join(parts, "context").selectExpr("document", "start", "stop", "explode(starts) AS at")
