@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.llm.decontamination import drop_contaminated
-from tallyrail.llm.language_id import has_letter, identify_languages, train_language_model
+from tallyrail.llm.language_id import (
+    has_letter,
+    identify_languages,
+    train_language_model,
+    usual_trigrams,
+    with_familiarity,
+)
 from tallyrail.llm.near_duplicates import drop_near_duplicates
 from tallyrail.llm.packing import pack_documents
 from tallyrail.llm.repeated_spans import remove_repeated_spans
@@ -20,6 +26,8 @@ from tallyrail.scratch import Scratch
 
 # Low enough for a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
+# The score is never under one in the number of languages, so it alone cannot reject a text that is in none.
+MIN_FAMILIARITY = 0.25
 NEAR_COPY_SIMILARITY = 0.8
 # A passage is long if it reaches either; both are far more than any stock phrase has.
 REPEATED_PASSAGE_BYTES = 240
@@ -34,7 +42,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(has_letter())
-    return _unboxed(identify_languages(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
+    identified = with_familiarity(identify_languages(_boxed(docs), model), usual_trigrams(docs))
+    fits = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    return _unboxed(identified.where(fits), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

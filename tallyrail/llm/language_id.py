@@ -3,11 +3,14 @@
 The network labels every byte of a text, and the document's probabilities are the mean over
 all its bytes. Texts are read in segments of ``SEGMENT_BYTES``, each from a fresh state, so
 that hundreds of segments advance together however long or short the documents are.
+
+The network only chooses among the languages that it has learned. Whether a text is in one
+of them at all shows in how many of its byte trigrams are usual in the chosen language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.llm.columns import batch_udf, utf8, with_fields
+from tallyrail.llm.columns import batch_udf, row_udf, utf8, with_fields
 from tallyrail.llm.gru import PADDING, Network, new_network, position_probabilities, train
 
 UNDETERMINED = "und"
@@ -27,6 +30,8 @@ SEGMENT_BYTES = 128
 _SEGMENTS_AT_ONCE = 768
 _TRAINING_BYTES = 48
 _TRAINING_BATCH = 64
+_USUAL_SHARE = 0.9
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
 
 class LanguageModel(NamedTuple):
@@ -63,6 +68,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, predict(F.when(has_letter(), utf8()).otherwise(F.lit(b""))))
 
 
+def usual_trigrams(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict[str, np.ndarray]:
+    """For each ``lang``, the trigrams that are widespread in the excerpts from which the network learns it."""
+    excerpts = _excerpts_by_language(labelled.select("lang", "text").where("lang IS NOT NULL"), max_examples)
+    return {language: _widespread_trigrams(own) for language, own in excerpts.items()}
+
+
+def with_familiarity(identified: DataFrame, usual: Mapping[str, np.ndarray]) -> DataFrame:
+    """Add as ``familiarity`` the share of a text's trigrams that are usual in its ``lang_pred``; 0 without any."""
+    familiarity = row_udf(partial(_familiarity, usual), "double")
+    return identified.withColumn("familiarity", familiarity(utf8(), "lang_pred"))
+
+
 def has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
@@ -93,6 +110,30 @@ def _predict(model: LanguageModel, texts: Sequence[bytes]) -> list[tuple[str, fl
     return [(model.languages[index] if text else UNDETERMINED, score) for text, index, score in best]
 
 
+def _trigrams(text: bytes) -> np.ndarray:
+    """Each byte of each word with its two neighbours, as ascending numbers; all bytes beyond ASCII count as letters."""
+    symbols = np.frombuffer(b" " + text.translate(_LETTERS_ONLY) + b" ", np.uint8).astype(np.int32)
+    trigrams = symbols[:-2] << 16 | symbols[1:-1] << 8 | symbols[2:]
+    return np.sort(trigrams[symbols[1:-1] != ord(" ")])
+
+
+def _widespread_trigrams(excerpts: Sequence[bytes]) -> np.ndarray:
+    """The trigrams that the most excerpts hold, so that mislabelled noise does not vouch for itself.
+
+    Those of a single excerpt count only where there is so little text that they are the greater part.
+    """
+    trigrams, holders = np.unique(np.concatenate([np.unique(_trigrams(own)) for own in excerpts]), return_counts=True)
+    rarest, median = np.quantile(np.repeat(holders, holders), [1 - _USUAL_SHARE, 0.5], method="lower")
+    return trigrams[holders >= max(rarest, min(median, 2))]
+
+
+def _familiarity(usual: Mapping[str, np.ndarray], text: bytes, language: str) -> float:
+    trigrams, known = _trigrams(text), usual.get(language)
+    if known is None or not len(trigrams):
+        return 0.0
+    return np.count_nonzero(known.take(known.searchsorted(trigrams), mode="clip") == trigrams) / len(trigrams)
+
+
 def _excerpts_by_language(labelled: DataFrame, max_examples: int) -> dict[str, list[bytes]]:
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
