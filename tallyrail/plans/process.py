@@ -7,15 +7,26 @@ committed together, so each event takes effect exactly once, wherever a run stop
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.entities import CREDIT, ENTITIES, ENTITY_BY_NAME, PAYMENTS, PROCESSED, RECORD, TRANSACTIONS, Entity
+from tallyrail.entities import (
+    CREDIT,
+    ENTITIES,
+    ENTITY_BY_NAME,
+    PAYMENTS,
+    POSITION,
+    PROCESSED,
+    RECORD,
+    TRANSACTIONS,
+    Entity,
+)
 from tallyrail.functions.times import FIXED_RUN_TIME, run_time
+from tallyrail.operators.merging import broadcast_if_few
 from tallyrail.operators.pruning import near_positions
 from tallyrail.operators.records import from_records
 from tallyrail.operators.staging import assess, outcomes, winners
@@ -65,15 +76,12 @@ def process(
         events = events.where(F.col("event_type").isin(entity.event_types))
     if through_id is not None:
         events = events.where(F.col("id") <= through_id)
-    if batch_size is None:
-        holders = layers.stage_records(entities)
-    else:
+    if batch_size is not None:
         span = oldest_span(events, batch_size)
         if span is None:
             return ProcessResult(0, 0, 0)
         events = events.where(F.col("id").between(*span))
-        holders = layers.stage_records_where(near_positions(events), entities)
-    with cached(assess(events, holders)) as assessed:
+    with cached(assess(events, holders_near(layers, events, entities))) as assessed:
         batch = plan_batch(assessed, run_time(now))
         if batch.writes:
             finished = {} if entity else {FINISHED_EVENTS: {"files": files, "through_id": batch.last_id}}
@@ -82,6 +90,13 @@ def process(
     return batch.result
 
 
+def holders_near(layers: Layers, events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The staged records that may hold a position of the events, so that a run does not pay for all history."""
+    if not any(layers.snapshot.has(STAGE[entity]) for entity in entities):
+        return layers.stage_records(entities)
+    return broadcast_if_few(layers.stage_records_where(near_positions(events), entities).select(*RECORD, *POSITION))
+
+
 def plan_batch(assessed: DataFrame, now: datetime) -> Batch:
     """Count assessed events, and list the writes of their stage rows and their outcomes."""
     processed, total, last_id, changed = assessed.selectExpr(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ENTITIES, ENTITY_BY_NAME, NEW, SOURCE_SCHEMA, Entity
+from tallyrail.operators.merging import broadcast_if_few
 from tallyrail.operators.records import to_records, union_all
 from tallyrail.session import configure, scratch_folder, side_by_side
 from tallyrail.sources.catalog import (
@@ -95,11 +96,7 @@ class Layers:
     def raw_events(self) -> DataFrame:
         """The live raw events, each in its current state."""
         landed = self.read(RAW)
-        if not self.snapshot.has(OUTCOMES):
-            return landed
-        changes = self.read(OUTCOMES).selectExpr("id", f"struct({', '.join(STATE_TYPES)}) AS change")
-        current = (f"IF(change IS NULL, {c}, change.{c}) AS {c}" if c in STATE_TYPES else c for c in RAW.columns)
-        return landed.join(changes, "id", "left").selectExpr(*current)
+        return _in_current_state(landed, _changes(self.read(OUTCOMES))) if self.snapshot.has(OUTCOMES) else landed
 
     def raw_history(self) -> DataFrame:
         """The live and the archived raw events together."""
@@ -112,14 +109,14 @@ class Layers:
         What is known to be finished is skipped. That knowledge covers only the files that were
         there at the time, so an event that comes later is found however low its id.
         """
-        waiting = self.raw_events().where(IS_WAITING)
         if FINISHED_EVENTS not in self.progress:
-            return waiting
+            return self.raw_events().where(IS_WAITING)
         finished = self.progress[FINISHED_EVENTS]["through_id"]
         if (added := self._added_raw_files.rows) is not None:
             lowest = added.where(IS_WAITING).selectExpr("min(id)").first()[0]
             finished = finished if lowest is None else min(finished, lowest - 1)
-        return waiting.where(f"id > {finished}")
+        landed, outcomes = (self.read(table).where(f"id > {finished}") for table in (RAW, OUTCOMES))
+        return _in_current_state(landed, broadcast_if_few(_changes(outcomes))).where(IS_WAITING)
 
     def backlog_files(self) -> FileMark | None:
         """A mark of the adopted raw files; a backlog that is read after this call covers them all."""
@@ -200,6 +197,15 @@ def read_layers(spark: SparkSession, data_dir: str) -> Layers:
     return site.layers() if site.warehouse.exists() else Layers(_plain_tables(spark, data_dir, INPUT_TABLES))
 
 
+def _changes(outcomes: DataFrame) -> DataFrame:
+    return outcomes.selectExpr("id", f"struct({', '.join(STATE_TYPES)}) AS change")
+
+
+def _in_current_state(landed: DataFrame, changes: DataFrame) -> DataFrame:
+    current = (f"IF(change IS NULL, {c}, change.{c}) AS {c}" if c in STATE_TYPES else c for c in landed.columns)
+    return landed.join(changes, "id", "left").selectExpr(*current)
+
+
 def _plain_tables(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> Snapshot:
     root = Location(spark, data_dir).absolute()
     return Snapshot(spark, root, 0, {table.name: f"{root}/{table.name}.parquet" for table in tables}, {}, {})

@@ -185,7 +185,9 @@ class Snapshot:
             in_commit = re.fullmatch(r".*@(\d+)", part)
             return added_folder(self.root, table, in_commit[1]) if in_commit else f"{folder}/part={part}"
 
-        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*map(folder_of, parts))
+        # One scan of all parts would size its splits by the whole history, and leave the newest rows to a few tasks.
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        return union_all(reader.parquet(folder_of(part)) for part in parts)
 
 
 class Warehouse:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyrail.audits.integrity import audit_stage_lineage
 from tallyrail.audits.raw_events import check_stage_positions, validate_envelopes, validate_field_values
@@ -17,9 +18,10 @@ from tallyrail.plans.process import backlog_oldest_batch, process
 from tallyrail.reports.ledger import account_statements
 from tallyrail.reports.lookups import lookup_account_payments, lookup_core_created_range
 from tallyrail.reports.suspects import duplicate_payment_suspects, flag_unusual_transactions
+from tallyrail.session import default_settings
 from tallyrail.sources.catalog import MESSAGES, QUARANTINE, RAW, STAGE
 from tallyrail.sources.layers import read_layers
-from tallyrail.sources.warehouse import Warehouse
+from tallyrail.sources.warehouse import Table, Warehouse, Write
 from tallyrail.streaming import consumers
 from tallyrail.streaming.runner import Pace
 from tests.building import envelope, message, raw_event
@@ -149,3 +151,36 @@ def test_only_what_a_join_has_left_is_parsed(spark, data_dir, plan_of):
 def test_usual_values_are_cast_outside_any_lambda(spark, data_dir, plan_of):
     [projection] = [line for line in plan_of(validate_field_values(spark, data_dir)).splitlines() if "AS usual" in line]
     assert "cast(found" in projection and "lambdafunction" not in projection
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plan as for tables that Spark finds too large to broadcast."""
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def shuffles(plan: str, column: str) -> int:
+    """How many shuffles carry the column."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+def test_a_later_run_shuffles_its_events_against_neither_outcomes_nor_stage_rows(
+    bank, plan_of, last_written, large_tables
+):
+    for i in range(3):
+        bank.add(RAW, [raw_event(i, PAYMENTS, envelope(PAYMENTS, i), kafka_offset=i % 2)])
+        assert process(bank.site(), None).errors == (i == 2)
+    plan = plan_of(last_written["event_outcomes"])
+    # Stage rows have amounts and outcomes have errors; only decoded events have both.
+    assert shuffles(plan, "payload") == shuffles(plan, "amount#.* error_message") == 0
+
+
+def test_the_newest_part_of_a_long_history_is_shared_among_tasks(spark, tmp_path):
+    table, warehouse = Table("log", {"id": "bigint"}, streamed=True), Warehouse(spark, str(tmp_path))
+    warehouse.create({})
+    for first in range(0, 400, 100):
+        warehouse.commit(warehouse.snapshot(), [Write(table, spark.range(first, first + 100, 1, 4))])
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        tasks = warehouse.snapshot().read(table).groupBy(F.spark_partition_id()).count().collect()
+    assert [task["count"] for task in tasks] == [25] * 16
