@@ -127,7 +127,8 @@ class TopicFolders:
         subfolders = {"topic": F.col("kafka_topic"), "partition": F.col("partition_id")}
         messages = _STORED.conform(with_envelope(placed)).withColumns(subfolders)
         folder = self._log.hidden_folder()
-        messages.sortWithinPartitions(*subfolders, "kafka_offset").write.partitionBy(*subfolders).parquet(folder)
+        # Numbering has put the narrow records in offset order, so envelopes stream to their files and are never held.
+        messages.write.partitionBy(*subfolders).parquet(folder)
         return folder
 
     def _commit(self, folder: str, basis: dict, next_offsets: dict, micros: int, batch: Mapping[str, int]) -> None:

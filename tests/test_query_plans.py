@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyrail.audits.integrity import audit_stage_lineage
@@ -14,6 +14,7 @@ from tallyrail.audits.topics import audit_key_partitions, audit_republished_reco
 from tallyrail.entities import PAYMENTS, TRANSACTIONS
 from tallyrail.operators.landing import unseen_messages
 from tallyrail.operators.merging import join_aggregate
+from tallyrail.plans.extract import publish_keyed_log
 from tallyrail.plans.process import backlog_oldest_batch, process
 from tallyrail.reports.ledger import account_statements
 from tallyrail.reports.lookups import lookup_account_payments, lookup_core_created_range
@@ -184,3 +185,20 @@ def test_the_newest_part_of_a_long_history_is_shared_among_tasks(spark, tmp_path
     with default_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
         tasks = warehouse.snapshot().read(table).groupBy(F.spark_partition_id()).count().collect()
     assert [task["count"] for task in tasks] == [25] * 16
+
+
+def sorts(plan: str, column: str) -> int:
+    """How many sorts hold the column."""
+    return len(re.findall(rf"\) Sort\b.*\nInput .*\b{column}#", plan))
+
+
+def test_publishing_sorts_the_records_once_and_the_envelopes_never(spark, data_dir, plan_of, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def note(writer, folder):
+        plans.append(plan_of(writer._df))
+        parquet(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    publish_keyed_log(spark, data_dir)
+    assert [(sorts(plan, "amount"), sorts(plan, "message_value")) for plan in plans] == [(1, 0)]
