@@ -16,16 +16,21 @@ def unseen_messages(messages: DataFrame, landed: DataFrame, quarantined: DataFra
     """The messages with their headers, once per position, but for those that have been taken.
 
     Only the messages at positions that have not ``landed`` are parsed. A position in the
-    quarantine keeps out an unstorable message, but not a storable one.
+    quarantine keeps out an unstorable message, but not a storable one. The positions are
+    compared by themselves first, and payloads are shuffled and sorted only if some must go.
     """
-    unlanded = messages.join(landed, POSITION, "left_anti").dropDuplicates(POSITION)
+    unlanded = messages
+    if _any_redelivered(messages, landed):
+        unlanded = messages.join(landed, POSITION, "left_anti").dropDuplicates(POSITION)
     refused = quarantined.selectExpr(*POSITION, "false AS storable")
     return with_header(unlanded).join(refused, refused.columns, "left_anti")
 
 
-def to_raw_events(storable: DataFrame, last_id: int, now: datetime, row_count: int | None = None) -> DataFrame:
+def to_raw_events(
+    storable: DataFrame, last_id: int, now: datetime, row_count: int | None = None, byte_count: int = 0
+) -> DataFrame:
     """New raw events, numbered on from ``last_id`` in log order, which is the order they apply in."""
-    numbered = with_row_index(storable.drop("message_key"), [], LOG_ORDER, row_count)
+    numbered = with_row_index(storable.drop("message_key"), [], LOG_ORDER, row_count, byte_count)
     return numbered.selectExpr(
         f"{last_id} + 1 + row_index AS id",
         "event_id",
@@ -36,3 +41,11 @@ def to_raw_events(storable: DataFrame, last_id: int, now: datetime, row_count: i
         "NULL AS processed_at",
         "NULL AS error_message",
     ).withColumn("received_at", F.lit(now))
+
+
+def _any_redelivered(messages: DataFrame, landed: DataFrame) -> bool:
+    """Whether a message may share its position with another, or with a landed event; a no is certain."""
+    place = F.xxhash64(*POSITION).alias("place")
+    places = messages.selectExpr(*POSITION, "true AS offered").union(landed.selectExpr(*POSITION, "false"))
+    shared = places.groupBy(place).agg(F.expr("any(offered) AND count(*) > 1 AS redelivered"))
+    return not shared.where("redelivered").isEmpty()

@@ -88,11 +88,16 @@ def land(
     taken, (last_id, numbered) = side_by_side(
         site.spark, [lambda: _taken_positions(layers, messages), lambda: _last_raw_id(layers)]
     )
-    with cached(unseen_messages(messages, *taken)) as unseen:
-        result = IngestResult(*unseen.selectExpr("count_if(storable)", "count_if(NOT storable)").first())
+    unseen = unseen_messages(messages, *taken).selectExpr("*", "octet_length(message_value) AS payload_bytes")
+    with cached(unseen):
+        *counts, payload_bytes = unseen.selectExpr(
+            "count_if(storable)", "count_if(NOT storable)", "sum(payload_bytes) FILTER (WHERE storable)"
+        ).first()
+        result = IngestResult(*counts)
         writes = list(other_writes)
         if result.landed:
-            writes.append(Write(RAW, to_raw_events(unseen.where("storable"), last_id, now, result.landed)))
+            events = to_raw_events(unseen.where("storable"), last_id, now, result.landed, payload_bytes)
+            writes.append(Write(RAW, events))
             progress = {**progress, _LAST_RAW_ID: last_id + result.landed, _NUMBERED_FILES: numbered}
         if result.quarantined:
             writes.append(Write(QUARANTINE, unseen.where("NOT storable")))

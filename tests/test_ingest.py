@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallyrail.entities import CREDIT, PAYMENTS
+from tallyrail.operators import ordered
 from tallyrail.operators.pruning import near_positions
 from tallyrail.plans.ingest import UNREADABLE_LINES, arrivals, ingest, replay_dump
 from tallyrail.sources.catalog import MESSAGES, POSITION_TYPES, QUARANTINE, RAW
@@ -78,3 +79,13 @@ def test_a_quarantined_position_keeps_out_only_unstorable_messages(bank):
     for value, expected in (("{", (0, 1)), ("[", (0, 0)), ("{}", (1, 0))):
         bank.add(MESSAGES, [message(CREDIT, 1, value)])
         assert ingest(bank.site()) == expected
+
+
+def test_long_payloads_are_numbered_in_smaller_slices(spark, bank, monkeypatch):
+    count, payload = 4000 * spark.sparkContext.defaultParallelism, envelope(PAYMENTS, 1)
+    monkeypatch.setattr(ordered, "TARGET_SLICE_BYTES", 2000 * len(payload))
+    bank.add(MESSAGES, [message(PAYMENTS, offset, payload) for offset in range(count)])
+    assert ingest(bank.site()) == (count, 0)
+    landed = bank.site().read(RAW).selectExpr("id - kafka_offset AS lead", "input_file_name() AS file")
+    files = rows_of(landed.groupBy("lead", "file").count())
+    assert all(file["lead"] == 1 and file["count"] < 3000 for file in files)

@@ -15,6 +15,7 @@ from tallyrail.entities import PAYMENTS, TRANSACTIONS
 from tallyrail.operators.landing import unseen_messages
 from tallyrail.operators.merging import join_aggregate
 from tallyrail.plans.extract import publish_keyed_log
+from tallyrail.plans.ingest import ingest
 from tallyrail.plans.process import backlog_oldest_batch, process
 from tallyrail.reports.ledger import account_statements
 from tallyrail.reports.lookups import lookup_account_payments, lookup_core_created_range
@@ -202,3 +203,11 @@ def test_publishing_sorts_the_records_once_and_the_envelopes_never(spark, data_d
     monkeypatch.setattr(DataFrameWriter, "parquet", note)
     publish_keyed_log(spark, data_dir)
     assert [(sorts(plan, "amount"), sorts(plan, "message_value")) for plan in plans] == [(1, 0)]
+
+
+def test_messages_without_redeliveries_are_shuffled_and_sorted_once(bank, plan_of, last_written, large_tables):
+    bank.add(RAW, [raw_event(2, PAYMENTS, "{}")])
+    bank.add(MESSAGES, [message(PAYMENTS, i, envelope(PAYMENTS, i)) for i in (1, 3)])
+    assert ingest(bank.site()) == (2, 0)
+    plan = plan_of(last_written["raw_events"])
+    assert shuffles(plan, "message_value") == sorts(plan, "message_value") == 1
