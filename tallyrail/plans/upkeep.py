@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyrail.entities import ERROR, NEW, POSITION, PROCESSED, RECORD, SOURCE_SCHEMA
 from tallyrail.functions.sql_text import entity_of
 from tallyrail.functions.times import utc
-from tallyrail.operators.decoding import decode_events, well_formed_events
+from tallyrail.operators.decoding import decode_events
 from tallyrail.operators.merging import join_aggregate
 from tallyrail.operators.records import union_all
 from tallyrail.operators.validation import dead_letter_reason
@@ -50,12 +50,16 @@ def quarantine_dead_letters(spark: SparkSession, data_dir: str, work_dir: str |
     return site.read(DEAD_LETTERS)
 
 
-def retry_decisions(events: DataFrame) -> DataFrame:
-    """For each failed event, whether it is ``still_malformed``, ``superseded`` or can be ``requeued``."""
-    failed = decode_events(events.where(F.col("processing_status") == ERROR)).selectExpr(
-        "id", *(f"IF(well_formed, {column}, NULL) AS {column}" for column in RECORD)
-    )
-    applied = well_formed_events(events.where(F.col("processing_status") == PROCESSED))
+def event_records(events: DataFrame) -> DataFrame:
+    """Each raw event's id and status, and its record, which is null unless the event is well-formed."""
+    record = (f"IF(well_formed, {column}, NULL) AS {column}" for column in RECORD)
+    return decode_events(events).selectExpr("id", "processing_status", *record)
+
+
+def retry_decisions(records: DataFrame) -> DataFrame:
+    """For each failed one of the :func:`event_records`: ``still_malformed``, ``superseded`` or ``requeued``."""
+    failed = records.where(F.col("processing_status") == ERROR)
+    applied = records.where(F.col("processing_status") == PROCESSED).where("entity IS NOT NULL")
     last_applied = applied.groupBy(*RECORD).agg(F.max("id").alias("last_applied"))
     decision = """CASE WHEN entity IS NULL THEN 'still_malformed'
                        WHEN last_applied > id THEN 'superseded' ELSE 'requeued' END"""
@@ -67,7 +71,8 @@ def retry_decisions(events: DataFrame) -> DataFrame:
 def requeue(site: Installation) -> None:
     """Decide about the failed events, make the requeued ones wait again, and tell the streams of them."""
     layers = site.layers()
-    with cached(retry_decisions(layers.raw_history())) as decisions:
+    finished = layers.digested_history(event_records).where(F.col("processing_status").isin(ERROR, PROCESSED))
+    with cached(finished), cached(retry_decisions(finished)) as decisions:
         again = decisions.where(F.col("new_status") == NEW).selectExpr(
             "id", "new_status AS processing_status", "NULL AS processed_at", "NULL AS error_message", *RECORD
         )

@@ -7,7 +7,7 @@ reads the tables that it started from in place and never changes them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.entities import ENTITIES, ENTITY_BY_NAME, NEW, SOURCE_SCHEMA, Entity
-from tallyrail.operators.merging import broadcast_if_few
+from tallyrail.operators.merging import broadcast_if_few, with_key_among
+from tallyrail.operators.pruning import within_spans
 from tallyrail.operators.records import to_records, union_all
 from tallyrail.session import configure, scratch_folder, side_by_side
 from tallyrail.sources.catalog import (
@@ -95,14 +96,29 @@ class Layers:
 
     def raw_events(self) -> DataFrame:
         """The live raw events, each in its current state."""
-        landed = self.read(RAW)
-        return _in_current_state(landed, _changes(self.read(OUTCOMES))) if self.snapshot.has(OUTCOMES) else landed
+        return self._with_outcomes(self.read(RAW))
 
     def raw_history(self) -> DataFrame:
         """The live and the archived raw events together."""
         live = self.raw_events()
         return live.union(self.read(ARCHIVE).select(live.columns)) if self.snapshot.has(ARCHIVE) else live
 
+    def digested_history(self, digest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``digest`` makes of each live or archived raw event, with the event's current state.
+
+        Payloads are digested where they are read, so only the digests are shuffled to meet their
+        outcomes. ``digest`` must pass ``id`` and any state columns through without using the state.
+        """
+        live = self._with_outcomes(digest(self.read(RAW)))
+        return live.unionByName(digest(self.read(ARCHIVE).select(*RAW.columns))) if self.snapshot.has(ARCHIVE) else live
+
+    def waiting_among(self, ids: DataFrame) -> DataFrame:
+        """The raw events with those ids that wait to be processed."""
+        landed = self.read(RAW).where(within_spans(ids, ["id"]))
+        if self.snapshot.has(OUTCOMES):
+            landed = _in_current_state(landed, broadcast_if_few(_changes(self.read(OUTCOMES, keys_of=ids))))
+        return with_key_among(landed.where(IS_WAITING), ids)
+
     def backlog(self) -> DataFrame:
         """The raw events that wait to be processed.
 
@@ -122,6 +138,9 @@ class Layers:
         """A mark of the adopted raw files; a backlog that is read after this call covers them all."""
         return self._added_raw_files.mark
 
+    def _with_outcomes(self, landed: DataFrame) -> DataFrame:
+        return _in_current_state(landed, _changes(self.read(OUTCOMES))) if self.snapshot.has(OUTCOMES) else landed
+
     @cached_property
     def _added_raw_files(self) -> NewFiles:
         return self.snapshot.new_files(RAW, self.progress.get(FINISHED_EVENTS, {}).get("files"))

@@ -13,14 +13,14 @@ from tallyrail.functions.times import run_time
 from tallyrail.operators.constraints import INSERTED
 from tallyrail.operators.decoding import decode_messages
 from tallyrail.operators.merging import later_than_stored
-from tallyrail.operators.pruning import near_positions, within_spans
+from tallyrail.operators.pruning import near_positions
 from tallyrail.operators.records import last_per_key, to_records, union_all
 from tallyrail.operators.staging import STAGED_COLUMNS, assess
 from tallyrail.operators.validation import dead_letter_reason
 from tallyrail.plans.extract import required_marks
 from tallyrail.plans.ingest import ingest, land
 from tallyrail.plans.loading import RECEIPTS, load
-from tallyrail.plans.process import plan_batch, process, stage_writes, with_processed_counts
+from tallyrail.plans.process import holders_near, plan_batch, process, stage_writes, with_processed_counts
 from tallyrail.plans.upkeep import requeue
 from tallyrail.session import cached, side_by_side
 from tallyrail.sources.broker import Broker
@@ -96,11 +96,8 @@ def follow_backlog(site: Installation, pace: Pace) -> None:
     at_start = site.layers(0)
 
     def merge(ids: DataFrame, layers: Layers, progress: Mapping[str, int]) -> None:
-        waiting = layers.raw_events().where(within_spans(ids, ["id"])).where(IS_WAITING).join(ids, "id", "left_semi")
-        holders = at_start.stage_records()
-        if any(map(at_start.snapshot.has, STAGE_TABLES)):
-            holders = holders.where(near_positions(waiting))
-        with cached(assess(waiting, holders)) as assessed:
+        waiting = layers.waiting_among(ids)
+        with cached(assess(waiting, holders_near(at_start, waiting))) as assessed:
             writes = plan_batch(assessed, run_time(None)).writes
             site.commit(layers, _unless_overtaken(layers, writes, ["raw_id"]), progress)
 

@@ -12,11 +12,13 @@ from tallyrail.audits.integrity import audit_stage_lineage
 from tallyrail.audits.raw_events import check_stage_positions, validate_envelopes, validate_field_values
 from tallyrail.audits.topics import audit_key_partitions, audit_republished_records
 from tallyrail.entities import PAYMENTS, TRANSACTIONS
+from tallyrail.operators import merging
 from tallyrail.operators.landing import unseen_messages
 from tallyrail.operators.merging import join_aggregate
 from tallyrail.plans.extract import publish_keyed_log
 from tallyrail.plans.ingest import ingest
 from tallyrail.plans.process import backlog_oldest_batch, process
+from tallyrail.plans.upkeep import requeue
 from tallyrail.reports.ledger import account_statements
 from tallyrail.reports.lookups import lookup_account_payments, lookup_core_created_range
 from tallyrail.reports.suspects import duplicate_payment_suspects, flag_unusual_transactions
@@ -25,8 +27,9 @@ from tallyrail.sources.catalog import MESSAGES, QUARANTINE, RAW, STAGE
 from tallyrail.sources.layers import read_layers
 from tallyrail.sources.warehouse import Table, Warehouse, Write
 from tallyrail.streaming import consumers
+from tallyrail.streaming.flow import follow_backlog
 from tallyrail.streaming.runner import Pace
-from tests.building import envelope, message, raw_event
+from tests.building import envelope, frame, message, raw_event
 
 
 @pytest.fixture
@@ -211,3 +214,23 @@ def test_messages_without_redeliveries_are_shuffled_and_sorted_once(bank, plan_o
     assert ingest(bank.site()) == (2, 0)
     plan = plan_of(last_written["raw_events"])
     assert shuffles(plan, "message_value") == sorts(plan, "message_value") == 1
+
+
+def test_neither_the_processor_nor_a_requeue_shuffles_payloads(bank, plan_of, last_written, large_tables):
+    statuses = {1: "ERROR", 2: "NEW", 3: "ERROR"}
+    bank.add(RAW, [raw_event(i, PAYMENTS, envelope(PAYMENTS, i), processing_status=s) for i, s in statuses.items()])
+    plans = []
+    for job, arguments in ((follow_backlog, [Pace()]), (requeue, []), (follow_backlog, [Pace()])):
+        job(bank.site(), *arguments)
+        plans.append(plan_of(last_written["event_outcomes"]))
+    assert [shuffles(plan, "payload") for plan in plans] == [0, 0, 0]
+    assert bank.site().read(STAGE[PAYMENTS]).count() == 3
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(6, "LeftSemi"), (2, "LeftAnti"), (1, None)])
+def test_rows_are_picked_alike_whichever_keys_are_few(spark, plan_of, monkeypatch, large_tables, limit, broadcast):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_VALUES", limit)
+    rows = frame(spark, [{"id": i} for i in (None, 1, 1, 2, 3, 4, 4)], id="bigint")
+    picked = merging.with_key_among(rows, frame(spark, [{"id": i} for i in (None, 1, 2, 2, 3, 9)], id="bigint"))
+    assert re.findall(r"BroadcastHashJoin (\w+)", plan_of(picked)) == ([broadcast] if broadcast else [])
+    assert sorted(row.id for row in picked.collect()) == [1, 1, 2, 3]
