@@ -49,6 +49,19 @@ def test_repeats_at_and_around_the_threshold(spark, tmp_path):
     ]
 
 
+def test_the_report_ends_with_the_text_that_is_left(spark, tmp_path):
+    passage, short, clean = prose(1, 90), prose(2, 90)[:399], prose(3, 200, "bb")
+    texts = [f"One:{passage}!", f"Two;{passage}?", passage, clean, short, short, "", None]
+    # Made up so that a cut splits a character: the last ones start with the same byte.
+    texts += [f"<{passage}ä", f">{passage}ö"]
+
+    result = repeated_span_removal(spark, write_corpus(tmp_path, documents=table(doc_id=range(len(texts)), text=texts)))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    left = ["One:!", "Two;?", "", clean, short, short, "", "", "<\ufffd", ">\ufffd"]
+    # Collecting strings would mend invalid UTF-8 on the way, so the bytes are compared.
+    assert by_id(result.selectExpr("doc_id", "binary(text) AS bytes"), "bytes") == [text.encode() for text in left]
+
+
 def test_texts_full_of_chance_repeats(spark):
     rng = Random(0)
     texts = ["".join(rng.choices(rng.choice(("ab", "aab", "aé")), k=rng.randrange(120))) for _ in range(400)]
